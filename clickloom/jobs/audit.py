@@ -10,7 +10,7 @@ from clickloom.settings import Settings, SourceSelection
 
 def row_count_reconciliation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Account for every raw row as migrated, skipped or dropped as a copy; show undeclared and empty relations."""
-    migration = Migration(spark, data_dir, settings)
+    migration = Migration(spark, data_dir, settings).prepare(contexts=False)
     rows = reconciliation.raw_ids(migration.raw_tables(SourceSelection()), settings)
     return reconciliation.row_fates(rows, migration.declared, migration.routes, settings)
 
@@ -33,7 +33,7 @@ def rule_conflict_audit(spark: SparkSession, data_dir: str, settings: Settings =
 
 def rename_rule_usage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show what every rename rule matches and wins, to find dead and shadowed rules."""
-    migration = Migration(spark, data_dir, settings)
+    migration = Migration(spark, data_dir, settings).prepare(contexts=False)
     base = migration.base_events()
     return rule_audits.rename_usage(base, migration.survivors(base), migration.rename_rules)
 
@@ -46,13 +46,13 @@ def context_rule_fanout(spark: SparkSession, data_dir: str, settings: Settings =
 
 def missing_context_diagnosis(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Explain why events lack a UI or email context: no rule, an inactive or ignored rule, or a failed condition."""
-    migration = Migration(spark, data_dir, settings)
+    migration = Migration(spark, data_dir, settings).prepare()
     events = migration.classified_events()
     return rule_audits.missing_contexts(events, migration.context_rules, migration.relation_rules, settings)
 
 
 def conditional_rule_hits(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count for every conditional rule the events that meet its condition and those that get its payload."""
-    migration = Migration(spark, data_dir, settings)
+    migration = Migration(spark, data_dir, settings).prepare()
     events = migration.classified_events()
     return rule_audits.conditional_hits(events, migration.context_rules, migration.relation_rules, settings)

@@ -11,7 +11,7 @@ from clickloom.settings import Context, Settings
 
 def resolve_rename_rules(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find the winning rename rule of every relation, by exact or wildcard pattern and priority."""
-    migration = Migration(spark, data_dir, settings)
+    migration = Migration(spark, data_dir, settings).prepare(contexts=False)
     return rule_audits.relation_winners(migration.base_events(), migration.routes)
 
 
@@ -64,6 +64,6 @@ def split_context_tables(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def _attach(spark: SparkSession, data_dir: str, settings: Settings, *columns: str) -> DataFrame:
-    migration = Migration(spark, data_dir, settings)
+    migration = Migration(spark, data_dir, settings).prepare()
     events = migration.enrich(migration.base_events())
     return events.selectExpr(*columns, *(context.column for context in settings.contexts))

@@ -15,7 +15,7 @@ def suggest_event_names(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, cut: datetime = datetime(2025, 1, 16)
 ) -> DataFrame:
     """Suggest a standard name for each event received from `cut` on, learned from earlier events with a rule."""
-    migration = Migration(spark, data_dir, settings)
+    migration = Migration(spark, data_dir, settings).prepare(contexts=False)
     return event_names.suggest_from(migration.survivors(migration.base_events()), cut, settings)
 
 

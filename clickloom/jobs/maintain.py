@@ -28,7 +28,7 @@ def append_new_events(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, cuts: Sequence[datetime] = LOAD_CUTS
 ) -> DataFrame:
     """Migrate the rows load by load, appending only events whose id isn't stored yet."""
-    migration = Migration(spark, data_dir, settings)
+    migration = Migration(spark, data_dir, settings).prepare()
     return append_loads(migration, cut_into_loads(migration.base_events(), cuts))
 
 
@@ -36,7 +36,7 @@ def merge_late_copies(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, cuts: Sequence[datetime] = LOAD_CUTS
 ) -> DataFrame:
     """Migrate the rows load by load, replacing a stored event whenever a better copy arrives."""
-    migration = Migration(spark, data_dir, settings)
+    migration = Migration(spark, data_dir, settings).prepare()
     return merge_loads(migration, cut_into_loads(migration.base_events(), cuts))
 
 
@@ -47,7 +47,7 @@ def backfill_event_days(
 
     If there is no such table yet, it starts from the rows received before the window's end.
     """
-    migration = Migration(spark, data_dir, settings)
+    migration = Migration(spark, data_dir, settings).prepare()
     base, table = migration.base_events(), migration.table("events_by_day", partition_by=["event_date"])
     if not table.exists:
         on_time = base.where(within("collector_tstamp", TimeRange(end=window.end)))

@@ -98,7 +98,7 @@ def rollout_sources_in_stages(
     stages: Mapping[str, SourceSelection] = ROLLOUT_STAGES,
 ) -> DataFrame:
     """Rebuild the final table from ever more sources, and measure the saved table after each stage."""
-    migration = Migration(spark, data_dir, settings)
+    migration = Migration(spark, data_dir, settings).prepare()
     table = migration.table(FINAL_TABLE)
     sizes = []
     for label, sources in stages.items():
@@ -111,7 +111,7 @@ def ramp_row_caps(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, caps: Sequence[int] = (1000, 10_000, 100_000)
 ) -> DataFrame:
     """Rehearse the migration at rising, repeatable row caps per relation and show how each source grows."""
-    migration = Migration(spark, data_dir, settings)
+    migration = Migration(spark, data_dir, settings).prepare(contexts=False)
     return reconciliation.growth_by_cap(migration.base_events(), migration.routes, caps)
 
 
@@ -123,7 +123,7 @@ def release_with_rollback(
     added_sources: Sequence[str] = ("radio_android", "site_web", "shop_web"),
 ) -> DataFrame:
     """Add sources to the live table one at a time, keeping the previous table whenever a candidate fails."""
-    migration = Migration(spark, data_dir, settings)
+    migration = Migration(spark, data_dir, settings).prepare()
     live = migration.table("live_events")
     if not live.exists:
         start_live_table(migration, live, first_sources)

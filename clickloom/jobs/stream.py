@@ -24,7 +24,7 @@ def stream_base_events(spark: SparkSession, data_dir: str, settings: Settings =
 
 def stream_append_new_events(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Migrate arriving rows into an append-only table that has each id once; rows without an id are set aside."""
-    migration = Migration(spark, data_dir, settings)
+    migration = Migration(spark, data_dir, settings).prepare()
     table = migration.table("streamed_new_events")
     events.start_append_stream(migration, table, migration.table("streamed_rows_without_id")).awaitTermination()
     return table.read().select(*summary_columns(settings))
@@ -32,7 +32,7 @@ def stream_append_new_events(spark: SparkSession, data_dir: str, settings: Setti
 
 def stream_merge_final_events(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep a final table current, replacing an event whenever a better copy arrives."""
-    migration = Migration(spark, data_dir, settings)
+    migration = Migration(spark, data_dir, settings).prepare()
     table = migration.table("streamed_final_events")
     events.start_merge_stream(migration, table).awaitTermination()
     return table.read().select(*final_columns(settings), *settings.extra_columns)
@@ -48,7 +48,7 @@ def stream_hourly_quality(spark: SparkSession, data_dir: str, settings: Settings
 
 def stream_unmapped_relations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Alert on arriving relations that the manifest doesn't declare or that no rename rule covers."""
-    migration = Migration(spark, data_dir, settings)
+    migration = Migration(spark, data_dir, settings).prepare(contexts=False)
     table = migration.table("relation_alerts")
     monitors.start_relation_monitor(migration, table).awaitTermination()
     return table.read()

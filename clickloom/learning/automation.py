@@ -11,58 +11,73 @@ from clickloom.sinks.scratch import materialize
 
 # Volume and breadth are judged against the audience: suspicion starts at this quantile of all visitors, but not
 # below the floor, and is complete at a multiple of it.
-BUSY_QUANTILE = 0.99
-BUSY_FLOOR = 20
-MACHINE_MULTIPLE = 8
-# An even rhythm says nothing with fewer pauses than this.
-MIN_PAUSES = 20
+BUSY_QUANTILE = 0.95
+BUSY_FLOOR = 10
+MACHINE_MULTIPLE = 10
+# A rhythm says nothing with fewer moments of activity than this.
+MIN_MOMENTS = 30
 
 
-def score_visitors(final: DataFrame, threshold: float = 0.6) -> DataFrame:
-    """Every visitor's behaviour, scores from 0 to 1 for timing, breadth and volume, and their mean.
+def score_visitors(final: DataFrame, threshold: float = 0.55) -> DataFrame:
+    """Every visitor's behaviour, scores from 0 to 1 for timing, breadth and volume, and their weighted mean.
 
-    Timing is machine-like if it goes on around the clock, has an even rhythm, or comes in inhuman bursts.
+    People come in sessions of quick steps and long rests. Timing is machine-like if it is steady instead, trickles
+    in without sessions, goes on all day, or comes in inhuman bursts. It makes up half of the score, so a devoted
+    reader isn't flagged for volume and breadth alone.
     """
     behaviour = materialize(_behaviour(final))
-    (busy_events,), (busy_pages,) = (
-        quantiles or [0] for quantiles in behaviour.approxQuantile(["event_count", "distinct_pages"], [BUSY_QUANTILE], 1e-4)
+    quantiles = behaviour.approxQuantile(["event_count", "distinct_pages"], [BUSY_QUANTILE], 1e-4)
+    busy_events, busy_pages = (max([BUSY_FLOOR, *found]) for found in quantiles)
+    steady, trickling = _ramp("pause_variation", 1.3, 0.9), _ramp("moments / active_hours", 1.5, 1.1)
+    rhythm = f"if(moments >= {MIN_MOMENTS}, greatest({steady}, {trickling}), 0)"
+    all_day, bursts = _ramp("active_hours / active_days", 8, 16), _ramp("peak_hourly_events", 300, 1000)
+    scores = named(
+        timing_score=f"greatest({rhythm}, {all_day}, {bursts})",
+        breadth_score=_excess("distinct_pages", busy_pages),
+        volume_score=_excess("event_count", busy_events),
     )
-    sleepless = _ramp("hours_of_day", 16, 23)
-    even = f"if(pauses >= {MIN_PAUSES}, {_ramp('pause_variation', 0.4, 0.1)}, 0)"
-    bursts = _ramp("peak_hourly_events", 200, 1000)
     return (
-        behaviour.select(
-            "*",
-            *named(
-                timing_score=f"greatest({sleepless}, {even}, {bursts})",
-                breadth_score=_excess("distinct_pages", busy_pages),
-                volume_score=_excess("event_count", busy_events),
-            ),
-        )
-        .selectExpr("* EXCEPT (pauses)", "(timing_score + breadth_score + volume_score) / 3 AS score")
+        behaviour.select("*", *scores)
+        .selectExpr("* EXCEPT (moments)", "(2 * timing_score + breadth_score + volume_score) / 4 AS score")
         .selectExpr("*", f"score >= {threshold} AS is_automated")
     )
 
 
 def _behaviour(final: DataFrame) -> DataFrame:
-    """One row per visitor, built up from seconds to hours, so that a window never holds more than 3,600 rows."""
+    """One row per visitor, built up from seconds to hours, so that a window never holds more than 3,600 rows.
+
+    Page pings come from a timer even for people, so they add to the volume but not to the rhythm.
+    """
     second = time_slot("coalesce(derived_tstamp, collector_tstamp)", timedelta(seconds=1))
-    events = materialize(final.where(HAS_VISITOR).selectExpr("domain_userid", f"{second} AS second", "page_urlpath"))
+    events = materialize(
+        final.where(HAS_VISITOR).selectExpr(
+            "domain_userid", f"{second} AS second", "page_urlpath", "event != 'page_ping' AS is_action"
+        )
+    )
+    previous = "lag(if(acted, second, NULL)) IGNORE NULLS OVER (PARTITION BY domain_userid, hour ORDER BY second)"
     hours = (
         events.groupBy("domain_userid", "second")
-        .agg(*named(events="count(*)"))
+        .agg(*named(events="count(*)", acted="any(is_action)"))
         .selectExpr("*", "floor(second / 3600) AS hour")
-        .selectExpr("*", "second - lag(second) OVER (PARTITION BY domain_userid, hour ORDER BY second) AS pause")
+        .selectExpr("*", f"if(acted, second - {previous}, NULL) AS pause")
         .groupBy("domain_userid", "hour")
-        .agg(*named(events="sum(events)", pauses="count(pause)", total="sum(pause)", squares="sum(pause * pause)"))
+        .agg(
+            *named(
+                events="sum(events)",
+                moments="count_if(acted)",
+                pauses="count(pause)",
+                total="sum(pause)",
+                squares="sum(pause * pause)",
+            )
+        )
     )
     timing = hours.groupBy("domain_userid").agg(
         *named(
             event_count="sum(events)",
+            moments="sum(moments)",
+            active_days="bigint(size(collect_set(floor(hour / 24))))",
             active_hours="count(*)",
-            hours_of_day="bit_count(bit_or(shiftleft(1L, int(pmod(hour, 24)))))",
             peak_hourly_events="max(events)",
-            pauses="sum(pauses)",
             pause_variation="sqrt(abs(double(sum(squares)) * sum(pauses) / pow(sum(total), 2) - 1))",
         )
     )
@@ -71,9 +86,9 @@ def _behaviour(final: DataFrame) -> DataFrame:
 
 
 def _ramp(value: str, human: float, machine: float) -> str:
-    """0 at or beyond the human end, 1 at or beyond the machine end, and linear in between."""
-    return f"least(1D, greatest(0D, ({value} - {human}) / double({machine - human})))"
+    """0 at or beyond the human end and for null, 1 at or beyond the machine end, and linear in between."""
+    return f"least(1D, greatest(0D, ({value} - {human}) / ({machine}D - {human}D)))"
 
 
 def _excess(count: str, busy: float) -> str:
-    return _ramp(f"log({MACHINE_MULTIPLE}, greatest({count}, 1) / {max(busy, BUSY_FLOOR)}D)", 0, 1)
+    return _ramp(f"log({MACHINE_MULTIPLE}, {count} / double({busy}))", 0, 1)

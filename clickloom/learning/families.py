@@ -8,6 +8,7 @@ similarity to the others follows from the sum of the family's vectors, so relati
 from pyspark.sql import DataFrame
 
 from clickloom.functions.expressions import named
+from clickloom.functions.text import SOURCE
 from clickloom.sinks.scratch import materialize
 
 # How much each aspect of two relations counts in their similarity.
@@ -19,29 +20,43 @@ _NAME = "substring(source_relation, instr(source_relation, '.') + 1)"
 _WORDS = rf"regexp_extract_all({_NAME}, r'[\p{{L}}\p{{N}}]+', 0)"
 
 
-def relation_families(base: DataFrame, profile: DataFrame, min_similarity: float = 0.6) -> DataFrame:
+def relation_families(
+    base: DataFrame, profile: DataFrame, min_cohesion: float = 0.6, min_similarity: float = 0.5
+) -> DataFrame:
     """Every base relation with its family, which is named after its largest member, and a pattern that covers it.
 
-    A relation joins the largest proposed family whose members, and the relation itself, are on average at least
-    `min_similarity` alike. One that finds none is a family of its own.
+    A relation joins the largest proposed family that qualifies, and is a family of its own if none does. The
+    pattern may also match other relations; `rename_conflicts` shows that once it is made a rule.
 
     Args:
         profile: The `column_profile` of the raw tables.
+        min_cohesion: How alike the members of a family must be on average.
+        min_similarity: How alike a relation must be to the other members on average.
     """
     relations = materialize(_describe(base, profile))
-    memberships = _memberships(_traits(relations), _vectors(relations), min_similarity)
-    family = "OVER (PARTITION BY coalesce(trait, source_relation))"
-    names = f"collect_list(source_relation) {family}"
+    memberships = (
+        _affinities(_traits(relations), _vectors(relations))
+        .where(f"cohesion >= {min_cohesion} AND similarity >= {min_similarity}")
+        .groupBy("source_relation")
+        .agg(*named(best="max(struct(members, cohesion, trait, similarity))"))
+    )
+    family = "OVER (PARTITION BY coalesce(best.trait, source_relation))"
     return (
         relations.join(memberships, "source_relation", "left")
-        .selectExpr("*", f"min_by(source_relation, struct(-base_rows, source_relation)) {family} AS family", f"{names} AS names")
+        .selectExpr(
+            "*",
+            f"min_by(source_relation, struct(-base_rows, source_relation)) {family} AS family",
+            f"count(*) {family} AS family_size",
+            f"min({SOURCE}) {family} = max({SOURCE}) {family} AS one_source",
+            f"collect_set({_NAME}) {family} AS names",
+        )
         .selectExpr(
             "source_relation",
             "base_rows",
             "family",
-            "size(names) AS family_size",
-            "if(size(names) > 1, similarity, NULL) AS similarity",
-            f"{_covering_pattern('names')} AS suggested_pattern",
+            "family_size",
+            "if(family_size > 1, best.similarity, NULL) AS similarity",
+            f"concat(if(one_source, {SOURCE}, '%'), '.', {_covering_pattern('names')}) AS suggested_pattern",
         )
     )
 
@@ -96,7 +111,8 @@ def _traits(relations: DataFrame) -> DataFrame:
     )
 
 
-def _memberships(traits: DataFrame, vectors: DataFrame, min_similarity: float) -> DataFrame:
+def _affinities(traits: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Each relation's `similarity` to the others with a trait, and the `cohesion` of them all."""
     others = "sum(weight) OVER (PARTITION BY trait, aspect, feature) - weight"
     return (
         traits.join(vectors, "source_relation")
@@ -104,10 +120,6 @@ def _memberships(traits: DataFrame, vectors: DataFrame, min_similarity: float) -
         .groupBy("source_relation", "trait", "members")
         .agg(*named(similarity="round(sum(weight * others) / (members - 1), 6)"))
         .selectExpr("*", "round(avg(similarity) OVER (PARTITION BY trait), 6) AS cohesion")
-        .where(f"least(similarity, cohesion) >= {min_similarity}")
-        .groupBy("source_relation")
-        .agg(*named(best="max(struct(members, cohesion, trait, similarity))"))
-        .select("source_relation", "best.trait", "best.similarity")
     )
 
 

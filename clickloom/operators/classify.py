@@ -3,11 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from clickloom.functions.expressions import is_one_of
-from clickloom.functions.text import SOURCE
-from clickloom.operators.rename_rules import DEFAULT_PRIORITY, winning_rules
+from clickloom.operators.rename_rules import DEFAULT_PRIORITY, with_winning_rules
 
 # Event names that are also event types; every other event has the type 'unstruct'.
 TYPED_EVENT_NAMES = ("page_view", "page_ping")
@@ -19,18 +17,15 @@ RELATION_ORDER = (
 COPY_ORDER = f"{RELATION_ORDER}, load_id"
 
 
-def relation_routes(relations: DataFrame, rules: DataFrame, manifest: DataFrame) -> DataFrame:
-    """One row per relation with all that it decides for its rows: the winning rename rule and the app id."""
-    winners = winning_rules(relations, rules)
-    apps = manifest.selectExpr("source_name AS app_source", "app_id")
-    routed = relations.join(winners, "source_relation", "left").join(apps, F.expr(f"app_source = {SOURCE}"), "left")
-    return routed.selectExpr(
+def relation_routes(relations: DataFrame, rules: DataFrame) -> DataFrame:
+    """For relations with their `source_app_id`, all that they decide for their rows: the rename rule and the app."""
+    return with_winning_rules(relations.select("source_relation", "source_app_id"), rules).selectExpr(
         "source_relation",
-        "rule_id AS rename_rule_id",
-        "source_pattern AS rename_pattern",
-        "priority AS rename_priority",
-        "target_event AS rename_target",
-        "app_id AS source_app_id",
+        "winner.rule_id AS rename_rule_id",
+        "winner.source_pattern AS rename_pattern",
+        "winner.priority AS rename_priority",
+        "winner.target_event AS rename_target",
+        "source_app_id",
     )
 
 

@@ -11,7 +11,7 @@ from clickloom.functions.expressions import literal, quoted
 from clickloom.settings import Context, Field, Settings
 
 LINEAGE_COLUMNS = ("load_id", "table_schema", "table_name")
-RAW_RELATION = "lower(concat(table_schema, '.', table_name))"
+RAW_RELATION = "lower(concat_ws('.', table_schema, table_name))"
 
 
 class RawColumns:

@@ -7,21 +7,22 @@ from pyspark.sql.types import StringType
 
 from clickloom.functions.expressions import literal, named, quoted
 from clickloom.functions.text import matches_wildcards
-from clickloom.operators.conform import RAW_RELATION
 from clickloom.settings import Context, Settings
 
+# Null if either name is, so that such a rule belongs to no relation.
+_RULE_RELATION = "lower(concat(table_schema, '.', table_name))"
 _NO_CONDITION = "CAST(NULL AS struct<field: string, operator: string, value: string>)"
 
 
 def static_rules(table: DataFrame) -> DataFrame:
     """A static rule table in the common shape of all context rules, with a null `condition`."""
-    return _common_shape(table, RAW_RELATION, "context_type", "rule_id", "is_active", _NO_CONDITION)
+    return _common_shape(table, _RULE_RELATION, "context_type", "rule_id", "is_active", _NO_CONDITION)
 
 
 def conditional_rules(table: DataFrame) -> DataFrame:
     """A conditional rule table in the common shape of all context rules."""
     condition = "named_struct('field', condition_field, 'operator', condition_operator, 'value', condition_value)"
-    return _common_shape(table, RAW_RELATION, "context_type", "rule_id", "is_active", condition)
+    return _common_shape(table, _RULE_RELATION, "context_type", "rule_id", "is_active", condition)
 
 
 def inline_rules(entries: DataFrame) -> DataFrame:

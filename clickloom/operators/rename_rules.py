@@ -5,6 +5,7 @@ events. Events then find their rule by an equi-join.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clickloom.functions.expressions import named
 from clickloom.functions.text import matches_wildcards
@@ -15,26 +16,23 @@ RULE_PRIORITY = f"coalesce(priority, {DEFAULT_PRIORITY})"
 RULE_ORDER = f"struct({RULE_PRIORITY}, source_pattern, rule_id)"
 
 
-def match_rules(relations: DataFrame, rules: DataFrame) -> DataFrame:
-    """One row per `source_relation` and rule whose pattern matches it regardless of case, active or not.
+def match_rules(relations: DataFrame, rules: DataFrame, how: str = "inner") -> DataFrame:
+    """Join each `source_relation` to the rules whose pattern matches it regardless of case, active or not.
 
     The two sides meet on the pattern's text up to its first wildcard, which makes this a hash join.
     """
-    prefixes = relations.selectExpr(
-        "source_relation", "explode(sequence(0, length(source_relation))) AS prefix_length"
-    ).selectExpr("source_relation", "left(source_relation, prefix_length) AS prefix")
-    patterns = rules.selectExpr("*", "regexp_extract(lower(source_pattern), '^[^%_]*', 0) AS prefix")
+    prefixes = relations.selectExpr("*", "explode(sequence(0, length(source_relation))) AS prefix_length")
+    same_prefix = "left(source_relation, prefix_length) = regexp_extract(lower(source_pattern), '^[^%_]*', 0)"
     is_exact = "pattern_type = 'EXACT' AND source_relation = lower(source_pattern)"
     is_like = f"pattern_type = 'LIKE' AND {matches_wildcards('source_relation', 'lower(source_pattern)')}"
-    return prefixes.join(patterns, "prefix").where(f"({is_exact}) OR ({is_like})").drop("prefix")
+    return prefixes.join(rules, F.expr(f"{same_prefix} AND (({is_exact}) OR ({is_like}))"), how).drop("prefix_length")
 
 
-def winning_rules(relations: DataFrame, rules: DataFrame) -> DataFrame:
-    """The best active rule of each relation that has one: lowest priority, then pattern, then rule id."""
+def with_winning_rules(relations: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add to each relation its best active rule as `winner`, or null: lowest priority, then pattern, then id."""
     rule = "struct(rule_id, source_pattern, priority, target_event)"
     return (
-        match_rules(relations, rules.where("is_active"))
-        .groupBy("source_relation")
-        .agg(*named(winner=f"min_by({rule}, {RULE_ORDER})"))
-        .selectExpr("source_relation", "winner.*")
+        match_rules(relations, rules.where("is_active"), "left")
+        .groupBy(*relations.columns)
+        .agg(*named(winner=f"min_by({rule}, {RULE_ORDER}) FILTER (WHERE source_pattern IS NOT NULL)"))
     )

@@ -6,11 +6,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickloom.concurrency import computed_once, side_by_side
 from clickloom.functions.expressions import quoted
 from clickloom.functions.times import within
 from clickloom.operators import classify, context_rules
@@ -22,7 +22,7 @@ from clickloom.presets import DEFAULTS
 from clickloom.settings import Settings, SourceSelection
 from clickloom.sinks.scratch import scratch_folder
 from clickloom.sinks.tables import SavedTable
-from clickloom.sources.manifest import declared_relations, is_selected
+from clickloom.sources.manifest import declared_relations, is_selected, relations_in
 from clickloom.sources.warehouse import Warehouse
 
 BASE_TABLE = "base_events"
@@ -59,18 +59,18 @@ class Migration:
         self.settings = settings
         self.warehouse = Warehouse(spark, data_dir, settings.layout)
 
-    @property
+    @computed_once
     def manifest(self) -> DataFrame:
         """The source manifest."""
         return self.warehouse.table(self.settings.layout.manifest)
 
-    @property
+    @computed_once
     def rename_rules(self) -> DataFrame:
         """The rename rules, active or not."""
         rules = self.warehouse.table(self.settings.layout.rename_rules)
         return rules.fillna({"is_active": True}) if self.settings.use_draft_rules else rules
 
-    @cached_property
+    @computed_once
     def context_rules(self) -> DataFrame:
         """The context rules in use, active or not, in their common shape."""
         layout, table = self.settings.layout, self.warehouse.table
@@ -81,23 +81,24 @@ class Migration:
             rules = rules.union(context_rules.conditional_rules(table(layout.conditional_rules)))
         return rules
 
-    @cached_property
+    @computed_once
     def declared(self) -> DataFrame:
         """The relations that the manifest declares."""
         return small_lookup(declared_relations(self.manifest))
 
-    @cached_property
+    @computed_once
     def routes(self) -> DataFrame:
         """The winning rename rule and the app id of every declared relation."""
-        return self.routes_for(self.declared, self.rename_rules)
+        manifest, rules = side_by_side(self.spark, [lambda: self.manifest, lambda: self.rename_rules])
+        return small_lookup(classify.relation_routes(declared_relations(manifest), rules))
 
-    @cached_property
+    @computed_once
     def relation_rules(self) -> DataFrame | None:
         """The active context rules of every relation; None if no context takes rules."""
         ruled = [context for context in self.settings.contexts if context.static_rules or context.condition_fields]
         return small_lookup(context_rules.rules_by_relation(self.context_rules, ruled)) if ruled else None
 
-    @cached_property
+    @computed_once
     def output_dir(self) -> str:
         """The folder of this target's saved tables."""
         return f"{self.settings.output_dir or scratch_folder(self.spark).path}/{self.settings.target}"
@@ -106,9 +107,14 @@ class Migration:
         """A saved table of this target, whether or not it exists yet."""
         return SavedTable(self.spark, f"{self.output_dir}/{name}", partition_by, storage)
 
-    def routes_for(self, relations: DataFrame, rename_rules: DataFrame) -> DataFrame:
-        """The routes of these relations under these rename rules."""
-        return small_lookup(classify.relation_routes(relations.select("source_relation"), rename_rules, self.manifest))
+    def prepare(self, contexts: bool = True) -> Migration:
+        """Open the input and resolve the rules side by side. This only saves time; it would happen on first use."""
+        self._while_resolving_rules(self.base_events if self.settings.read_saved else self.raw_tables, contexts)
+        return self
+
+    def routes_in(self, base: DataFrame) -> DataFrame:
+        """Like `routes`, for base rows from elsewhere, whose relations the manifest may not declare."""
+        return small_lookup(classify.relation_routes(relations_in(base, self.manifest), self.rename_rules))
 
     def selected(self, sources: SourceSelection | None = None) -> DataFrame:
         """The relations to migrate, by the settings unless other sources are named."""
@@ -150,12 +156,18 @@ class Migration:
 
     def final_events(self) -> DataFrame:
         """The final events for reports: the saved table with `read_saved`, else straight from the raw tables."""
-        return self.table(FINAL_TABLE).read() if self.settings.read_saved else self.build_final(self.build_base())
+        if self.settings.read_saved:
+            return self.table(FINAL_TABLE).read()
+        return self.build_final(self._while_resolving_rules(self.build_base, contexts=True))
 
     def classified_events(self) -> DataFrame:
         """The events of `base_events` without contexts, but with the base fields and route of their copy."""
-        return classify.name_events(self.survivors(self.base_events()))
+        return classify.name_events(self.survivors(self._while_resolving_rules(self.base_events, contexts=False)))
 
     def plain_events(self) -> DataFrame:
         """Like `final_events`, for reports that use no context and so need no context rules."""
         return self.final_events() if self.settings.read_saved else self.classified_events()
+
+    def _while_resolving_rules(self, task: Callable, contexts: bool):
+        lookups = [lambda: self.routes, lambda: self.relation_rules] if contexts else [lambda: self.routes]
+        return side_by_side(self.spark, [task, *lookups])[0]

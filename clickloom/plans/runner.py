@@ -38,6 +38,8 @@ def run_migration(
     unknown = {*stages, *views} - set(STAGES)
     if unknown or not stages:
         raise ValueError(f"Choose stages from {STAGES}, not {sorted(unknown)}")
+    if "base" in stages and "final" in stages:
+        migration.prepare()
     base_table, final_table = migration.table(BASE_TABLE), migration.table(FINAL_TABLE)
     run = _fingerprint(migration) if "final" in stages else None
 
@@ -51,8 +53,7 @@ def run_migration(
         return MigrationResult(base, None)
 
     # A base saved by an earlier run may hold relations that the manifest no longer declares.
-    relations = migration.declared if "base" in stages else base.select("source_relation").distinct()
-    final = migration.build_final(base, routes=migration.routes_for(relations, migration.rename_rules))
+    final = migration.build_final(base, routes=migration.routes if "base" in stages else migration.routes_in(base))
     if "final" in views:
         return MigrationResult(base, _offer_view(migration, FINAL_TABLE, final))
     base_version = base_table.current.number if base_table.exists else None
@@ -66,7 +67,7 @@ def save_base(migration: Migration, name: str = BASE_TABLE) -> DataFrame:
 
 def save_final(migration: Migration, name: str = FINAL_TABLE) -> DataFrame:
     """Replace a saved table by the final events, without saving a base on the way, and return them as saved."""
-    return migration.table(name).replace(migration.build_final(migration.base_events()))
+    return migration.table(name).replace(migration.build_final(migration.prepare().base_events()))
 
 
 def _base_rows(migration: Migration) -> DataFrame:

@@ -9,6 +9,8 @@ SESSION_OPTIONS = {
     "spark.sql.adaptive.enabled": "true",
     # Split the skewed partitions of a join even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Every raw table has its own generated classes, which overflow the default cache of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

@@ -3,15 +3,22 @@
 from pyspark.sql import DataFrame
 
 from clickloom.functions.expressions import is_one_of
+from clickloom.functions.text import SOURCE
 from clickloom.settings import SourceSelection
 
 
 def declared_relations(manifest: DataFrame) -> DataFrame:
-    """One row per declared `source_relation`, with its `source_name` and that source's `included` flag."""
-    tables = manifest.selectExpr(
-        "source_name", "included", "explode(array_distinct(table_names)) AS table_name"
-    ).where("table_name IS NOT NULL")
-    return tables.selectExpr("concat(source_name, '.', table_name) AS source_relation", "source_name", "included")
+    """One row per declared `source_relation`, with the name, the `included` flag and the app id of its source."""
+    tables = manifest.selectExpr("*", "explode(array_distinct(table_names)) AS table_name")
+    return tables.where("table_name IS NOT NULL").selectExpr(
+        "concat(source_name, '.', table_name) AS source_relation", "source_name", "included", "app_id AS source_app_id"
+    )
+
+
+def relations_in(base: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The relations that occur in base rows, declared or not, with the app id of their source."""
+    relations = base.select("source_relation").distinct().selectExpr("*", f"{SOURCE} AS source_name")
+    return relations.join(manifest.selectExpr("source_name", "app_id AS source_app_id"), "source_name", "left")
 
 
 def is_selected(sources: SourceSelection | None) -> str:

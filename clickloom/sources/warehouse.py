@@ -1,18 +1,14 @@
 """Reading raw tables and rule tables, each with its own schema, from a folder or a catalog."""
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from collections.abc import Callable
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from clickloom.concurrency import side_by_side
 from clickloom.functions.expressions import literal, quoted
 from clickloom.settings import Layout
 
-PARALLEL_OPENS = 16
-Item = TypeVar("Item")
-
 
 class Warehouse:
     """The input tables at one location.
@@ -61,14 +57,9 @@ class Warehouse:
             return rows.selectExpr("*", f"{literal(source)} AS table_schema", f"{literal(table)} AS table_name")
 
         if self.layout.raw_tables:
-            return self._open_all(read, self.layout.raw_tables)
-        return self._open_all(read_relation, sorted(row.source_relation for row in relations().collect()))
-
-    def _open_all(self, read: Callable[[Item], DataFrame], names: Iterable[Item]) -> list[DataFrame]:
-        """Opening a table waits for a file listing and a footer, so many are opened side by side."""
-        with ThreadPoolExecutor(PARALLEL_OPENS) as pool:
-            opening = [pool.submit(inheritable_thread_target(self.spark)(read), name) for name in names]
-            return [table.result() for table in opening]
+            return side_by_side(self.spark, (partial(read, name) for name in self.layout.raw_tables))
+        names = sorted(row.source_relation for row in relations().collect())
+        return side_by_side(self.spark, (partial(read_relation, name) for name in names))
 
     def _path(self, name: tuple[str, ...]) -> str:
         return f"{self.location}/{'/'.join(name)}.{self.layout.storage}"
