@@ -5,14 +5,15 @@ from pyspark.sql import types as T
 from clickloom.functions.times import EPOCH
 
 WHOLE_NUMBER_TYPES = ("tinyint", "smallint", "int", "bigint")
+_ENDS_WITH_OFFSET = r"r':[\d.]+ ?[+-][\d:]+\s*$'"
 
 
 def convert(value: str, source: T.DataType, target: str) -> str:
     """The value as the target type, or null where it doesn't fit; never an error, never a cut-off fraction."""
     if source.simpleString() == target:
         return value
-    if target == "timestamp_ntz" and isinstance(source, T.TimestampType):
-        return f"({EPOCH} + unix_micros({value}) * INTERVAL 1 MICROSECOND)"
+    if target == "timestamp_ntz":
+        return _as_utc_time(value, source)
     if target in WHOLE_NUMBER_TYPES and isinstance(source, T.FractionalType):
         return f"if({value} % 1 = 0, try_cast({value} AS {target}), NULL)"
     if target.startswith("decimal") and isinstance(source, T.NumericType):
@@ -21,6 +22,15 @@ def convert(value: str, source: T.DataType, target: str) -> str:
     return text if target == "string" else f"try_cast({text} AS {target})"
 
 
+def _as_utc_time(value: str, source: T.DataType) -> str:
+    """A plain cast would give the session's local time for an instant, and would ignore an offset in text."""
+    if isinstance(source, T.TimestampType):
+        return f"({EPOCH} + unix_micros({value}) * INTERVAL 1 MICROSECOND)"
+    text = _as_text(value, source)
+    instant = _as_utc_time(f"try_cast({text} AS timestamp_ltz)", T.TimestampType())
+    return f"if({text} RLIKE {_ENDS_WITH_OFFSET}, {instant}, try_cast({text} AS timestamp_ntz))"
+
+
 def _as_text(value: str, source: T.DataType) -> str:
     if isinstance(source, T.ArrayType | T.MapType | T.StructType):
         return f"to_json({value})"

@@ -19,7 +19,8 @@ def literal(value: str | date | datetime) -> str:
         return f"TIMESTAMP_NTZ '{utc.isoformat(sep=' ')}'"
     if isinstance(value, date):
         return f"DATE '{value.isoformat()}'"
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    # Spark fills in ${variables} even inside quotes, so a dollar sign is escaped too.
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
 def is_one_of(value: str, texts: Iterable[str]) -> str:

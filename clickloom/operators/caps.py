@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from clickloom.functions.expressions import named, quoted
+from clickloom.functions.expressions import named
 from clickloom.functions.text import is_present
 from clickloom.operators.lookups import small_lookup
 
@@ -23,17 +23,16 @@ def first_rows(base: DataFrame, cap: int) -> DataFrame:
     """
     if cap < 1:
         raise ValueError(f"A row cap must be at least 1, not {cap}")
-    columns = [quoted(name) for name in base.columns]
-    candidates = base.join(small_lookup(_load_id_bounds(base, cap)), "source_relation", "left").where(
-        "last_candidate IS NULL OR load_id <= last_candidate"
-    )
     running = "sum(copies) OVER (PARTITION BY source_relation ORDER BY load_id ROWS UNBOUNDED PRECEDING)"
     return (
-        candidates.groupBy(*columns)
+        base.selectExpr("source_relation", "load_id", "struct(*) AS row")
+        .join(small_lookup(_load_id_bounds(base, cap)), "source_relation", "left")
+        .where("last_candidate IS NULL OR load_id <= last_candidate")
+        .groupBy("source_relation", "load_id", "row")
         .agg(*named(copies="count(*)"))
         .selectExpr("*", f"{running} AS last_place")
         .where(f"last_place - copies < {cap}")
-        .selectExpr(*columns, f"explode(sequence(last_place - copies + 1, least(last_place, {cap}))) AS row_place")
+        .selectExpr("row.*", f"explode(sequence(last_place - copies + 1, least(last_place, {cap}))) AS row_place")
     )
 
 
