@@ -25,6 +25,19 @@ def conflicting_copies(spark: SparkSession, data_dir: str, settings: Settings =
     return reconciliation.conflicting_copies(Migration(spark, data_dir, settings).base_events())
 
 
+def values_lost_with_copies(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Count the events whose surviving copy lacks a field that a dropped copy has, to see if the right copies win."""
+    migration = Migration(spark, data_dir, settings).prepare(contexts=False)
+    fields = [field.name for field in settings.fields]
+    return reconciliation.lost_values(migration.base_events(), migration.routes, fields)
+
+
+def app_id_origins(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show where each source's app ids come from, to find the sources that the manifest should give one."""
+    migration = Migration(spark, data_dir, settings).prepare(contexts=False)
+    return rule_audits.app_id_origins(migration.survivors(migration.base_events()))
+
+
 def rule_conflict_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find relations that several rename rules match, or none, with the number of rows affected."""
     migration = Migration(spark, data_dir, settings)

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickloom.operators.context_rules import inline_rules
 from clickloom.plans.migration import Migration
 from clickloom.plans.runner import save_final
 from clickloom.presets import DEFAULTS
@@ -18,7 +19,7 @@ def validate_migration(spark: SparkSession, data_dir: str, settings: Settings =
     """
     migration = Migration(spark, data_dir, settings)
     final = migration.final_events() if settings.read_saved else save_final(migration, "candidate_events")
-    verdicts = validation.check_expectations(final, migration.routes, migration.context_rules, settings)
+    verdicts = validation.check_expectations(final, migration.routes_in(final), migration.context_rules, settings)
     return migration.table("validation_verdicts").replace(verdicts)
 
 
@@ -84,6 +85,13 @@ def context_payload_validation(spark: SparkSession, data_dir: str, settings: Set
     return contexts.payload_verdicts(Migration(spark, data_dir, settings).final_events(), settings)
 
 
+def context_accuracy(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Check the UI and email contexts that the rule tables gave against the inline entries that document them."""
+    migration = Migration(spark, data_dir, settings)
+    documented = inline_rules(migration.warehouse.table(settings.layout.inline_contexts))
+    return contexts.accuracy(migration.final_events(), documented, settings)
+
+
 def scale_snapshot(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, label: str = "Current Scale"
 ) -> DataFrame:

@@ -17,18 +17,24 @@ from clickloom.sinks.scratch import materialize, staged
 from clickloom.sinks.tables import FILE_COLUMN, SavedTable
 
 EVENT_DATE = "to_date(derived_tstamp) AS event_date"
+_COPY_RANK = f"""CAST(struct({COPY_ORDER})
+    AS struct<priority long, no_rule boolean, pattern string, relation string, load_id long>) AS copy_rank"""
 
 
 def append_load(migration: Migration, table: SavedTable, load: DataFrame, load_number: int) -> None:
-    """Migrate a load of base rows and append the events whose id isn't stored yet, with their `load_number`."""
-    _require_one_row_per_id(migration)
-    events = migration.build_final(load, f"{load_number} AS load_number")
+    """Migrate a load of base rows and append the events whose id isn't stored yet, with their `load_number`.
+
+    Where events without an id are kept, they are recognised by the raw row they came from, in `raw_row`.
+    """
+    needs_row = "event_id IS NULL" if migration.settings.keep_null_ids else "false"
+    raw_row = f"if({needs_row}, concat(source_relation, '#', load_id), NULL) AS raw_row"
+    events = migration.build_final(load, f"{load_number} AS load_number", raw_row)
     if not table.exists:
         table.append(events)
         return
     with staged(events) as arriving:
-        stored = possible_matches(table.read().select("event_id"), arriving, "event_id")
-        table.append(arriving.alias("new").join(stored.alias("old"), same_key("new", "old", "event_id"), "left_anti"))
+        stored = possible_matches(table.read().select("event_id", "raw_row"), arriving, "event_id").alias("old")
+        table.append(arriving.alias("new").join(stored, same_key("new", "old", "event_id", "raw_row"), "left_anti"))
 
 
 def merge_load(migration: Migration, table: SavedTable, load: DataFrame, load_number: int) -> None:
@@ -38,10 +44,7 @@ def merge_load(migration: Migration, table: SavedTable, load: DataFrame, load_nu
     them. Whatever the loads and their order, the table equals a full rebuild.
     """
     _require_one_row_per_id(migration)
-    rank = f"CAST(struct({COPY_ORDER}) AS struct<priority int, no_rule boolean, pattern string, relation string, row long>)"
-    events = migration.build_final(
-        load, f"{rank} AS copy_rank", f"{load_number} AS first_load", f"{load_number} AS last_load"
-    )
+    events = migration.build_final(load, _COPY_RANK, f"{load_number} AS first_load", f"{load_number} AS last_load")
     if not table.exists:
         table.append(events)
         return
@@ -118,4 +121,4 @@ def _rows_with_ids_of(wanted: DataFrame, rows: DataFrame, *keys: str) -> DataFra
 
 def _require_one_row_per_id(migration: Migration) -> None:
     if migration.settings.keep_null_ids:
-        raise ValueError("Updates find events by their id, so they cannot be combined with keep_null_ids")
+        raise ValueError("Events are replaced by their id, which cannot be combined with keep_null_ids")

@@ -15,7 +15,7 @@ from clickloom.functions.expressions import quoted
 from clickloom.functions.times import within
 from clickloom.operators import classify, context_rules
 from clickloom.operators.caps import first_rows
-from clickloom.operators.conform import conform
+from clickloom.operators.conform import conform, union_all
 from clickloom.operators.contexts import attach_contexts
 from clickloom.operators.lookups import small_lookup
 from clickloom.presets import DEFAULTS
@@ -67,19 +67,19 @@ class Migration:
     @computed_once
     def rename_rules(self) -> DataFrame:
         """The rename rules, active or not."""
-        rules = self.warehouse.table(self.settings.layout.rename_rules)
+        rules = self.warehouse.rule_table(self.settings.layout.rename_rules)
         return rules.fillna({"is_active": True}) if self.settings.use_draft_rules else rules
 
     @computed_once
     def context_rules(self) -> DataFrame:
         """The context rules in use, active or not, in their common shape."""
-        layout, table = self.settings.layout, self.warehouse.table
+        layout, warehouse = self.settings.layout, self.warehouse
         if self.settings.use_inline_contexts:
-            return context_rules.inline_rules(table(layout.inline_contexts))
-        rules = context_rules.static_rules(table(layout.static_rules))
+            return context_rules.inline_rules(warehouse.table(layout.inline_contexts))
+        readers = [lambda: context_rules.static_rules(warehouse.rule_table(layout.static_rules))]
         if self.settings.conditional_contexts:
-            rules = rules.union(context_rules.conditional_rules(table(layout.conditional_rules)))
-        return rules
+            readers.append(lambda: context_rules.conditional_rules(warehouse.rule_table(layout.conditional_rules)))
+        return union_all(side_by_side(self.spark, readers))
 
     @computed_once
     def declared(self) -> DataFrame:

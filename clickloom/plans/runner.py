@@ -38,26 +38,29 @@ def run_migration(
     unknown = {*stages, *views} - set(STAGES)
     if unknown or not stages:
         raise ValueError(f"Choose stages from {STAGES}, not {sorted(unknown)}")
-    if "base" in stages and "final" in stages:
+    runs_both = set(stages) == set(STAGES)
+    if runs_both:
         migration.prepare()
     base_table, final_table = migration.table(BASE_TABLE), migration.table(FINAL_TABLE)
-    run = _fingerprint(migration) if "final" in stages else None
+    run = _fingerprint(migration) if runs_both and not views else None
 
     if "base" in views:
         base = _offer_view(migration, BASE_TABLE, _base_rows(migration))
     elif "base" not in stages or (resume and _stopped_before_final(run, base_table, final_table)):
         base = base_table.read()
     else:
-        base = base_table.replace(_base_rows(migration), run=run if "final" not in views else None)
+        base = base_table.replace(_base_rows(migration), run=run)
+        _name_in_catalog(migration, BASE_TABLE, base_table)
     if "final" not in stages:
         return MigrationResult(base, None)
 
     # A base saved by an earlier run may hold relations that the manifest no longer declares.
-    final = migration.build_final(base, routes=migration.routes if "base" in stages else migration.routes_in(base))
+    final = migration.build_final(base, routes=migration.routes if runs_both else migration.routes_in(base))
     if "final" in views:
         return MigrationResult(base, _offer_view(migration, FINAL_TABLE, final))
-    base_version = base_table.current.number if base_table.exists else None
-    return MigrationResult(base, final_table.replace(final, base_version=base_version))
+    final = final_table.replace(final, base_version=base_table.current.number if base_table.exists else None)
+    _name_in_catalog(migration, FINAL_TABLE, final_table)
+    return MigrationResult(base, final)
 
 
 def save_base(migration: Migration, name: str = BASE_TABLE) -> DataFrame:
@@ -79,6 +82,13 @@ def _offer_view(migration: Migration, name: str, rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _name_in_catalog(migration: Migration, name: str, table: SavedTable) -> None:
+    """Point a lasting view at the table's new folder, which switches all SQL readers over in one step."""
+    if database := migration.settings.output_database:
+        view = ".".join(map(quoted, [*database.split("."), f"{migration.settings.target}_{name}"]))
+        migration.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{quoted(table.location)}")
+
+
 def _fingerprint(migration: Migration) -> str:
     return hashlib.sha256(repr((migration.warehouse.location, migration.settings)).encode()).hexdigest()
 

@@ -106,15 +106,47 @@ def payload_verdicts(final: DataFrame, settings: Settings) -> DataFrame:
         WHEN exists(elements, element -> NOT {is_present(string_member("element", "name"))}) THEN 'no_name'
         WHEN context_type = 'email_list' AND exists(elements, element -> ({is_integer}) IS NOT TRUE) THEN 'bad_id'
         ELSE 'ok' END"""
-    custom = ["ui_element", "email_list", "resource"]
     return (
-        with_short_names(final, settings, *custom)
-        .unpivot("source_relation", custom, "context_type", "context")
+        _distinct_contexts(final, settings, ["ui_element", "email_list", "resource"])
         .where(has_context("context"))
-        .groupBy("source_relation", "context_type", "context")
-        .agg(*named(events="count(*)"))
         .selectExpr("*", f"{envelopes.data_of('context')} AS data")
         .selectExpr("*", "try_cast(data AS array<variant>) AS elements")
         .groupBy("source_relation", "context_type", *named(verdict=verdict))
         .agg(*named(event_count="sum(events)"))
     )
+
+
+def accuracy(final: DataFrame, documented_rules: DataFrame, settings: Settings) -> DataFrame:
+    """How far each relation's UI and email contexts agree with a mapping document, given as static rules.
+
+    Events are matching, differing, missing (documented but absent) or undocumented. Relations that neither have
+    nor should have a context are left out.
+    """
+    contexts = ["ui_element", "email_list"]
+    documented = documented_rules.groupBy("source_relation", "context_type").agg(*named(wanted="min_by(payload, rule_id)"))
+    return (
+        _distinct_contexts(final, settings, contexts)
+        .selectExpr("*", f"if({has_context('context')}, {envelopes.data_text('context')}, NULL) AS found")
+        .join(documented, ["source_relation", "context_type"], "left")
+        .where("coalesce(found, wanted) IS NOT NULL")
+        .groupBy("source_relation", "context_type")
+        .agg(
+            *named(
+                matching_events="sum(if(found = wanted, events, 0))",
+                differing_events="sum(if(found != wanted, events, 0))",
+                missing_events="sum(if(found IS NULL, events, 0))",
+                undocumented_events="sum(if(wanted IS NULL, events, 0))",
+                accurate="every(found <=> wanted)",
+            )
+        )
+    )
+
+
+def _distinct_contexts(final: DataFrame, settings: Settings, contexts: list[str]) -> DataFrame:
+    """The `events` of each relation, `context_type` and `context` text."""
+    return (
+        with_short_names(final, settings, *contexts)
+        .unpivot("source_relation", contexts, "context_type", "context")
+        .groupBy("source_relation", "context_type", "context")
+        .agg(*named(events="count(*)"))
+    )

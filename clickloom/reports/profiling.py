@@ -1,4 +1,8 @@
-"""Schema drift in the raw tables: what the columns hold, and what the field map makes of them."""
+"""Schema drift in the raw tables: what the columns hold, and what the field map makes of them.
+
+The counting reports reduce each row to a pattern: the state of each column. Rows fall into few patterns, so
+counting patterns and taking only those apart replaces hundreds of aggregates or a row per value.
+"""
 
 from collections.abc import Callable, Sequence
 
@@ -10,32 +14,34 @@ from clickloom.settings import Field, Settings
 
 _MASK_BITS = 64
 
+# The states that a column can have in a row, as one-byte literals. Each report uses only some of them.
+ABSENT, FILLED, EMPTY, CHOSEN, OVERRULED, RECOVERABLE = (f"{state}Y" for state in range(6))
+
 
 def column_profile(tables: Sequence[DataFrame], settings: Settings) -> DataFrame:
     """For each relation and raw column with values: how often it is filled or empty, when, and if it is mapped."""
     names = list(dict.fromkeys(name for table in tables for name in RawColumns(table).names))
 
-    def state(raw: RawColumns, name: str) -> str:
-        is_empty = f"{raw.value(name)} = ''" if raw.is_text(name) else "false"
-        return f"CASE WHEN {is_empty} THEN 'e' WHEN {raw.is_filled(name)} THEN 'v' ELSE '-' END"
-
     def project(raw: RawColumns) -> list[str]:
+        texts = (raw.value(name) if raw.is_text(name) else f"if({raw.is_filled(name)}, 'x', NULL)" for name in names)
+        # A loop, because code generated for each of so many columns would be too long for the JVM to compile.
+        state = f"CASE WHEN text IS NULL THEN {ABSENT} WHEN text = '' THEN {EMPTY} ELSE {FILLED} END"
         received = raw.field(settings.field("collector_tstamp"))
-        return [_pattern([state(raw, name) for name in names]), f"{received} AS received"]
+        return [f"transform(array({', '.join(texts)}), text -> {state}) AS pattern", f"{received} AS received"]
 
     return (
         stack(tables, project)
         .groupBy("source_relation", "pattern")
         .agg(*named(rows="count(*)", earliest="min(received)", latest="max(received)"))
-        .transform(_states)
+        .selectExpr("*", "posexplode(pattern) AS (place, state)")
         .groupBy("source_relation", *named(column_name=f"{text_array(names)}[place]"))
         .agg(
             *named(
                 relation_rows="sum(rows)",
-                filled_rows="sum(if(state != '-', rows, 0))",
-                empty_rows="sum(if(state = 'e', rows, 0))",
-                first_seen="min(earliest) FILTER (WHERE state != '-')",
-                last_seen="max(latest) FILTER (WHERE state != '-')",
+                filled_rows=f"sum(if(state != {ABSENT}, rows, 0))",
+                empty_rows=f"sum(if(state = {EMPTY}, rows, 0))",
+                first_seen=f"min(earliest) FILTER (WHERE state != {ABSENT})",
+                last_seen=f"max(latest) FILTER (WHERE state != {ABSENT})",
             )
         )
         .where("filled_rows > 0")
@@ -49,11 +55,11 @@ def alias_usage(tables: Sequence[DataFrame], relations: DataFrame, settings: Set
 
     def state(raw: RawColumns, field: Field, alias: str) -> str:
         if alias not in raw:
-            return "'-'"
+            return ABSENT
         value = raw.value(alias, field.data_type)
         earlier = raw.field(Field(field.name, field.aliases[: field.aliases.index(alias)], field.data_type))
-        return f"""CASE WHEN {value} IS NULL THEN '-' WHEN {earlier} IS NULL THEN 'c'
-            WHEN {earlier} != {value} THEN 'o' ELSE 'v' END"""
+        return f"""CASE WHEN {value} IS NULL THEN {ABSENT} WHEN {earlier} IS NULL THEN {CHOSEN}
+            WHEN {earlier} != {value} THEN {OVERRULED} ELSE {FILLED} END"""
 
     labels = [
         f"""struct({literal(field.name)} AS field_name, {literal(alias)} AS raw_column,
@@ -65,9 +71,9 @@ def alias_usage(tables: Sequence[DataFrame], relations: DataFrame, settings: Set
         relations,
         labels,
         lambda raw: [state(raw, field, alias) for field, alias in aliases],
-        filled_rows="state != '-'",
-        chosen_rows="state = 'c'",
-        overruled_rows="state = 'o'",
+        filled_rows=f"state != {ABSENT}",
+        chosen_rows=f"state = {CHOSEN}",
+        overruled_rows=f"state = {OVERRULED}",
     )
 
 
@@ -116,7 +122,7 @@ def alias_suggestions(
 
     def state(raw: RawColumns, guess: Row) -> str:
         recovers = f"{raw.field(fed[guess.nearest])} IS NULL" if guess.nearest else "false"
-        return f"CASE WHEN NOT ({raw.is_filled(guess.name)}) THEN '-' WHEN {recovers} THEN 'r' ELSE 'v' END"
+        return f"if({raw.is_filled(guess.name)}, if({recovers}, {RECOVERABLE}, {FILLED}), {ABSENT})"
 
     def label(guess: Row) -> str:
         if guess.nearest:
@@ -134,8 +140,8 @@ def alias_suggestions(
         relations,
         [label(guess) for guess in guesses],
         lambda raw: [state(raw, guess) for guess in guesses],
-        filled_rows="state != '-'",
-        recovered="state = 'r'",
+        filled_rows=f"state != {ABSENT}",
+        recovered=f"state = {RECOVERABLE}",
     )
     return counts.selectExpr(
         "raw_column",
@@ -197,18 +203,6 @@ def content_matches(
     )
 
 
-def _pattern(states: Sequence[str]) -> str:
-    """A row's states, one letter per column.
-
-    Rows fall into few patterns, so counting patterns replaces hundreds of aggregates or a row per value.
-    """
-    return f"concat({', '.join(states)}) AS pattern"
-
-
-def _states(patterns: DataFrame) -> DataFrame:
-    return patterns.selectExpr("*", "posexplode(split(pattern, '')) AS (place, state)")
-
-
 def _count_states(
     tables: Sequence[DataFrame],
     relations: DataFrame,
@@ -218,15 +212,16 @@ def _count_states(
 ) -> DataFrame:
     """One row per label with its members and, for each keyword, the rows whose state meets that condition."""
     patterns = (
-        stack(tables, lambda raw: [_pattern(states(raw))])
+        stack(tables, lambda raw: [f"array({', '.join(states(raw))}) AS pattern"])
         .join(relations, "source_relation", "left_semi")
         .groupBy("pattern")
         .agg(*named(rows="count(*)"))
     )
     # A pattern that no row has keeps every label in the result even if there are no rows.
-    blank = relations.sparkSession.sql(f"SELECT repeat('-', {len(labels)}) AS pattern, 0L AS rows")
+    blank = relations.sparkSession.sql(f"SELECT array_repeat({ABSENT}, {len(labels)}) AS pattern, 0L AS rows")
     return (
-        _states(patterns.union(blank))
+        patterns.union(blank)
+        .selectExpr("rows", "posexplode(pattern) AS (place, state)")
         .groupBy("place")
         .agg(*named(**{name: f"sum(if({condition}, rows, 0))" for name, condition in counted.items()}))
         .selectExpr(f"array({', '.join(labels)})[place] AS label", *counted)

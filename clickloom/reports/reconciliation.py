@@ -1,13 +1,14 @@
 """Accounting for every row on its way from the raw tables to one event per id."""
 
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
-from clickloom.functions.expressions import literal, named, quoted
+from clickloom.functions.expressions import literal, named, quoted, text_array
 from clickloom.functions.text import SOURCE
 from clickloom.operators.caps import first_rows
-from clickloom.operators.classify import RELATION_ORDER, best_copies, route
+from clickloom.operators.classify import COPY_ORDER, RELATION_ORDER, best_copies, route
 from clickloom.operators.conform import RawColumns, stack
 from clickloom.reports.validation import AcceptanceTargets
 from clickloom.reports.volumes import relation_counts
@@ -16,6 +17,7 @@ from clickloom.sinks.scratch import materialize
 from clickloom.sources.manifest import is_selected
 
 CONFLICT_FIELDS = ("domain_userid", "event_name", "page_url", "user_id", "user_ipaddress")
+_BITS_PER_WORD = 64
 
 
 def raw_ids(tables: Sequence[DataFrame], settings: Settings) -> DataFrame:
@@ -124,6 +126,32 @@ def conflicting_copies(base: DataFrame, fields: Sequence[str] = CONFLICT_FIELDS)
     )
 
 
+def lost_values(base: DataFrame, routes: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """For each surviving relation and field, the events that lack a value which one of their dropped copies has.
+
+    Only one bit per field, for whether it is filled, is shuffled with each id.
+    """
+    words = list(batched(fields, _BITS_PER_WORD))
+    filled = {
+        f"filled_{number}": " | ".join(f"shiftleft(bigint({quoted(name)} IS NOT NULL), {bit})" for bit, name in enumerate(word))
+        for number, word in enumerate(words)
+    }
+    survivor = f"min(struct({COPY_ORDER}, {', '.join(filled)}))"
+    lost = f"array({', '.join(f'bit_or({word}) & ~{survivor}.{word}' for word in filled)})"
+    return (
+        route(base, routes)
+        .select("*", *named(**filled))
+        .groupBy("event_id")
+        .agg(*named(source_relation=f"{survivor}.source_relation", lost=lost))
+        .groupBy("source_relation", "lost")
+        .agg(*named(events="count(*)"))
+        .selectExpr("*", f"posexplode({text_array(fields)}) AS (place, field_name)")
+        .where(f"getbit(lost[int(place DIV {_BITS_PER_WORD})], place % {_BITS_PER_WORD}) = 1")
+        .groupBy("source_relation", "field_name")
+        .agg(*named(event_count="sum(events)"))
+    )
+
+
 def growth_by_cap(base: DataFrame, routes: DataFrame, caps: Sequence[int]) -> DataFrame:
     """Each source's rows and events when every relation is cut to its first rows, for several caps at once."""
     # One row beyond the largest cap shows whether that cap cuts a relation.

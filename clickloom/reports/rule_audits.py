@@ -6,6 +6,8 @@ Events are counted first and the counts are then joined to the rules, so no even
 from pyspark.sql import DataFrame
 
 from clickloom.functions.expressions import is_one_of, literal, named, quoted
+from clickloom.functions.text import SOURCE
+from clickloom.operators.classify import name_events
 from clickloom.operators.context_rules import condition_holds, conditions_column, static_column, supplying_rule
 from clickloom.operators.rename_rules import RULE_ORDER, RULE_PRIORITY, match_rules
 from clickloom.reports.volumes import relation_counts
@@ -94,6 +96,13 @@ def rename_usage(base: DataFrame, events: DataFrame, rules: DataFrame) -> DataFr
     )
 
 
+def app_id_origins(survivors: DataFrame) -> DataFrame:
+    """Events per source and app id, and whether that came from the 'manifest', the 'event' itself or 'nowhere'."""
+    origin = "CASE WHEN source_app_id IS NOT NULL THEN 'manifest' WHEN app_id IS NOT NULL THEN 'event' ELSE 'nowhere' END"
+    events = name_events(survivors.selectExpr("*", f"{origin} AS app_id_origin"))
+    return events.groupBy(*named(source_schema=SOURCE), "app_id", "app_id_origin").agg(*named(event_count="count(*)"))
+
+
 def context_fanout(events: DataFrame, context_rules: DataFrame) -> DataFrame:
     """Relations with several active rules of one kind, and the rows that pairing them with events would make."""
     rule_counts = (

@@ -35,50 +35,24 @@ def require_final_layout(final: DataFrame, settings: Settings) -> None:
 
 
 def check_expectations(final: DataFrame, routes: DataFrame, context_rules: DataFrame, settings: Settings) -> DataFrame:
-    """One row per expectation with the events that offend it. All are checked, in one pass over the table."""
+    """One row per expectation with the number of events that offend it; a failed one doesn't stop the others."""
     require_final_layout(final, settings)
-    foreign_schemas = (
-        f"{has_context(name)} AND NOT {schema_of(name)} <=> {literal(settings.context(name).schema_uri)}"
-        for name in ("ui_element", "email_list")
-    )
-    unreadable_list = f"{int_member('first_list', 'id')} IS NULL OR {member_text('first_list', 'name')} IS NULL"
-    offences = {
-        "null_id": "lacks_id",
-        "repeated_id": "false",
-        "null_relation": "source_relation IS NULL",
-        "unclassified": "rename_rule_id IS NULL",
-        "foreign_schema": " OR ".join(foreign_schemas),
-        "missing_ui": f"has_ui_rule AND NOT {has_context('ui_element')}",
-        "missing_email": f"has_email_rule AND NOT {has_context('email_list')}",
-        "bad_ui": f"{has_context('ui_element')} AND {member_text('first_element', 'name')} IS NULL",
-        "bad_email": f"{has_context('email_list')} AND ({unreadable_list})",
-    }
-    ruled = context_rules.where("is_active").groupBy("source_relation")
-    kinds = (
-        with_short_names(final, settings, "ui_element", "email_list")
-        .groupBy("source_relation", "ui_element", "email_list", *named(lacks_id="event_id IS NULL"))
-        .agg(*named(events="count(*)"))
-        .transform(route, routes)
-        .join(
-            ruled.agg(*named(has_ui_rule="any(context_type = 'ui_element')", has_email_rule="any(context_type = 'email_list')")),
-            "source_relation",
-            "left",
-        )
-        .select("*", *named(first_element=first_element("ui_element"), first_list=first_element("email_list")))
-    )
+    offences = _offences(settings)
     checks = ", ".join(f"'{name}', if({offence}, events, 0)" for name, offence in offences.items())
-    findings = kinds.selectExpr(f"stack({len(offences)}, {checks}) AS (check_name, bad)", "events")
-    # This part has a row for every check even if the table is empty.
-    repeats = ", ".join(f"'{name}', {'repeated' if name == 'repeated_id' else '0L'}" for name in offences)
-    repeated = (
+    findings = _kinds_of_events(final, routes, context_rules, settings).selectExpr(
+        f"stack({len(offences) + 1}, 'repeated_id', 0L, {checks}) AS (check_name, bad)", "events"
+    )
+    # A total has a row even for an empty table, so it also lists the other checks, with nothing to add to them.
+    others = ", ".join(f"'{name}', 0L" for name in offences)
+    repeats = (
         final.where("event_id IS NOT NULL")
         .groupBy("event_id")
         .agg(*named(copies="count(*)"))
         .selectExpr("coalesce(sum(copies) FILTER (WHERE copies > 1), 0) AS repeated")
-        .selectExpr(f"stack({len(offences)}, {repeats}) AS (check_name, bad)", "0L AS events")
+        .selectExpr(f"stack({len(offences) + 1}, 'repeated_id', repeated, {others}) AS (check_name, bad)", "0L AS events")
     )
     return (
-        findings.union(repeated)
+        findings.union(repeats)
         .groupBy("check_name")
         .agg(*named(bad_events="sum(bad)", total_events="sum(events)", passed="sum(bad) = 0"))
     )
@@ -93,23 +67,57 @@ def compare_tables(old: DataFrame, new: DataFrame) -> DataFrame:
     if sorted(old.dtypes) != sorted(new.dtypes):
         raise ValueError(f"The tables differ in their columns: {sorted(set(old.dtypes) ^ set(new.dtypes))}")
 
+    def keyed(table: DataFrame, side: str) -> DataFrame:
+        row = f"struct({', '.join(map(quoted, old.columns))}) AS {side}"
+        return table.where("event_id IS NOT NULL").selectExpr("event_id", row)
+
     def difference(name: str) -> str:
         before, after = f"old.{quoted(name)}", f"new.{quoted(name)}"
-        comparable = "true" if name == "event_id" else "old.event_id = new.event_id"
-        entry = f"array({literal(name)}, CAST({before} AS string), CAST({after} AS string))"
+        comparable = "true" if name == "event_id" else "old IS NOT NULL AND new IS NOT NULL"
+        entry = f"struct({literal(name)} AS column_name, string({before}) AS old_value, string({after}) AS new_value)"
         return f"if({comparable} AND NOT {before} <=> {after}, {entry}, NULL)"
 
-    same = " AND ".join(f"old.{quoted(name)} <=> new.{quoted(name)}" for name in old.columns)
-    old, new = old.where("event_id IS NOT NULL").alias("old"), new.where("event_id IS NOT NULL").alias("new")
     return (
-        old.join(new, *named(paired="old.event_id = new.event_id"), "full")
-        .where(f"NOT ({same})")
+        keyed(old, "old")
+        .join(keyed(new, "new"), "event_id", "full")
+        .where("NOT old <=> new")
         .selectExpr(
-            "coalesce(old.event_id, new.event_id) AS event_id",
+            "event_id",
             "coalesce(old.source_relation, new.source_relation) AS source_relation",
-            f"explode(array_compact(array({', '.join(map(difference, old.columns))}))) AS change",
-        )
-        .selectExpr(
-            "event_id", "change[0] AS column_name", "source_relation", "change[1] AS old_value", "change[2] AS new_value"
+            f"inline(array_compact(array({', '.join(map(difference, old.columns))})))",
         )
+        .select("event_id", "column_name", "source_relation", "old_value", "new_value")
+    )
+
+
+def _offences(settings: Settings) -> dict[str, str]:
+    """The expectations that an event can offend on its own, as conditions on `_kinds_of_events`."""
+    has_ui, has_email = has_context("ui_element"), has_context("email_list")
+    first_list = first_element("email_list")
+    foreign_schemas = (
+        f"{has_context(name)} AND NOT {schema_of(name)} <=> {literal(settings.context(name).schema_uri)}"
+        for name in ("ui_element", "email_list")
+    )
+    unreadable_list = f"{int_member(first_list, 'id')} IS NULL OR {member_text(first_list, 'name')} IS NULL"
+    return {
+        "null_id": "lacks_id",
+        "null_relation": "source_relation IS NULL",
+        "unclassified": "rename_rule_id IS NULL",
+        "foreign_schema": " OR ".join(foreign_schemas),
+        "missing_ui": f"array_contains(ruled_types, 'ui_element') AND NOT {has_ui}",
+        "missing_email": f"array_contains(ruled_types, 'email_list') AND NOT {has_email}",
+        "bad_ui": f"{has_ui} AND {member_text(first_element('ui_element'), 'name')} IS NULL",
+        "bad_email": f"{has_email} AND ({unreadable_list})",
+    }
+
+
+def _kinds_of_events(final: DataFrame, routes: DataFrame, context_rules: DataFrame, settings: Settings) -> DataFrame:
+    """Events counted by all that the checks look at, so that equal contexts are parsed once, with their rules."""
+    ruled = context_rules.where("is_active").groupBy("source_relation").agg(*named(ruled_types="collect_set(context_type)"))
+    return (
+        with_short_names(final, settings, "ui_element", "email_list")
+        .groupBy("source_relation", "ui_element", "email_list", *named(lacks_id="event_id IS NULL"))
+        .agg(*named(events="count(*)"))
+        .transform(route, routes)
+        .join(ruled, "source_relation", "left")
     )

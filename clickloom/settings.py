@@ -111,6 +111,7 @@ class Settings:
         use_inline_contexts: Take payloads from the inline entries instead of the context rule tables.
         target: "prod", or "dev" to cap every relation at `dev_row_cap` rows and save apart.
         output_dir: Folder of the saved tables; None takes a new one in the shared scratch folder.
+        output_database: A catalog database in which the saved stages get names that SQL can query.
         read_saved: Reports read the tables saved in `output_dir` instead of deriving them from raw rows.
         clock: The UTC time that reports take as now; None is the real time.
         stream_interval: How often streams look for files, such as "5 minutes"; None stops once caught up.
@@ -132,6 +133,7 @@ class Settings:
     target: str = "prod"
     dev_row_cap: int = 10_000
     output_dir: str | None = None
+    output_database: str | None = None
     read_saved: bool = False
     clock: datetime | None = None
     stream_interval: str | None = None

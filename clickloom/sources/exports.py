@@ -16,9 +16,19 @@ _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'fal
 
 
 def read_export_folders(spark: SparkSession, export_dir: str) -> DataFrame:
-    """Every line of the folders `source_relation=<source.table>`, as `source_relation` and `line_text`."""
-    lines = spark.read.schema("line_text string, source_relation string").text(export_dir)
-    return lines.selectExpr("lower(source_relation) AS source_relation", "line_text")
+    """Every line as `line_text`, with the `source_relation` that its folder is named after.
+
+    A folder's name is `source.table`, or `source_relation=source.table` as Spark's partitioned writer leaves it.
+    """
+
+    def unescaped(text: str) -> str:
+        return f"url_decode(replace({text}, '+', '%2B'))"
+
+    lines = spark.read.text(export_dir, recursiveFileLookup=True).selectExpr(
+        "value AS line_text", f"""{unescaped("split_part(_metadata.file_path, '/', -2)")} AS folder"""
+    )
+    partition_value = unescaped("regexp_substr(folder, '(?<=^source_relation=).*')")
+    return lines.selectExpr(f"lower(coalesce({partition_value}, folder)) AS source_relation", "line_text")
 
 
 def ingest_lines(lines: DataFrame, accepted: SavedTable, quarantine: SavedTable, settings: Settings) -> None:
@@ -40,14 +50,19 @@ def judge_lines(lines: DataFrame, settings: Settings) -> DataFrame:
     }
 
     def raw_column(key: str) -> str:
-        text = f"get(members, CAST(array_position(keys, {literal(key)}) AS int) - 1).value"
-        valid_time = f"try_cast(regexp_substr({text}, {literal(TIME_PATTERN)}) AS timestamp_ntz)"
+        text = f"mapped.{quoted(key)}"
+        valid_time = f"try_cast(regexp_extract({text}, {literal(TIME_PATTERN)}, 0) AS timestamp_ntz)"
         return f"{valid_time if key in times else text} AS {quoted(key)}"
 
+    keys = sorted(settings.mapped_columns)
+    shape = ", ".join(f"{quoted(key)} string" for key in keys)
+    first_of_each_key = "transform(array_distinct(keys), key -> members[int(array_position(keys, key)) - 1].value)"
+    normalized = f"to_json(map_from_arrays(array_distinct(keys), {first_of_each_key}))"
     raw = (
         _with_object(lines, "string")
         .selectExpr("*", "filter(map_entries(object), member -> member.value IS NOT NULL) AS members")
         .selectExpr("*", "transform(members, member -> lower(member.key)) AS keys")
+        .selectExpr("*", f"from_json({normalized}, {literal(shape)}) AS mapped")
         .selectExpr(
             "source_relation",
             "line_text",
@@ -55,7 +70,7 @@ def judge_lines(lines: DataFrame, settings: Settings) -> DataFrame:
             "substring_index(source_relation, '.', 1) AS table_schema",
             "substring(source_relation, instr(source_relation, '.') + 1) AS table_name",
             "xxhash64(line_text) AS load_id",
-            *map(raw_column, sorted(settings.mapped_columns)),
+            *map(raw_column, keys),
         )
     )
     columns = RawColumns(raw)

@@ -32,6 +32,12 @@ class Warehouse:
                 self._opened[name] = self.spark.read.load(self._path(name), self.layout.storage, header=True)
         return self._opened[name]
 
+    def rule_table(self, name: str) -> DataFrame:
+        """A table of rules. One without `rule_id` gets a hash of each rule, so ties fall the same way every run."""
+        rules = self.table(name)
+        has_ids = "rule_id" in map(str.lower, rules.columns)
+        return rules if has_ids else rules.selectExpr("xxhash64(to_json(struct(*))) AS rule_id", "*")
+
     def stream(self, *name: str, files_per_batch: int) -> DataFrame:
         """A table as a stream of its files, with the schema it has now."""
         reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)

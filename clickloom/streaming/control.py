@@ -8,6 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from clickloom.settings import Settings
 from clickloom.sinks.tables import SavedTable
 
+STATE_PARTITIONS = 4
+
 
 def start_stream(
     rows: DataFrame,
@@ -26,6 +28,23 @@ def start_stream(
     return writer.option("checkpointLocation", f"{table.path}/_progress").start()
 
 
+def start_totals(
+    totals: DataFrame, table: SavedTable, settings: Settings, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> StreamingQuery:
+    """Replace the table after each batch by a small streaming aggregate, passed through `finish`.
+
+    A stream keeps one state store per shuffle partition and takes their number from the session when it starts.
+    A few totals need only a few, not the thousands that suit the events.
+    """
+    options, name = totals.sparkSession.conf, "spark.sql.shuffle.partitions"
+    usual = options.get(name)
+    options.set(name, STATE_PARTITIONS)
+    try:
+        return start_stream(totals, table, lambda rows, _: table.replace(finish(rows)), settings, "complete")
+    finally:
+        options.set(name, usual)
+
+
 def is_new_batch(table: SavedTable, batch_number: int) -> bool:
     """Whether the table, whose writes note their `batch`, has yet to take in this batch."""
     return batch_number > table.notes.get("batch", -1)

@@ -11,7 +11,7 @@ from clickloom.operators.conform import stack
 from clickloom.plans.migration import Migration
 from clickloom.sinks.tables import SavedTable
 from clickloom.sources.manifest import is_selected
-from clickloom.streaming.control import start_stream
+from clickloom.streaming.control import start_totals
 
 
 def start_quality_monitor(migration: Migration, table: SavedTable) -> StreamingQuery:
@@ -28,7 +28,7 @@ def start_quality_monitor(migration: Migration, table: SavedTable) -> StreamingQ
             )
         )
     )
-    return start_stream(hours, table, lambda totals, _: table.replace(totals), migration.settings, "complete")
+    return start_totals(hours, table, migration.settings)
 
 
 def start_relation_monitor(migration: Migration, table: SavedTable) -> StreamingQuery:
@@ -46,10 +46,11 @@ def start_relation_monitor(migration: Migration, table: SavedTable) -> Streaming
     problem = f"""CASE WHEN source_name IS NULL THEN 'undeclared'
         WHEN {is_selected(settings.sources)} AND rename_rule_id IS NULL THEN 'no_rule' END"""
 
-    def write_alerts(totals: DataFrame, _: int) -> None:
-        judged = route(totals.join(migration.declared, "source_relation", "left"), migration.routes).selectExpr(
-            "source_relation", f"{problem} AS problem", "row_count", "first_received", "last_received"
+    def alerts(totals: DataFrame) -> DataFrame:
+        return (
+            route(totals.join(migration.declared, "source_relation", "left"), migration.routes)
+            .selectExpr("source_relation", f"{problem} AS problem", "row_count", "first_received", "last_received")
+            .where("problem IS NOT NULL")
         )
-        table.replace(judged.where("problem IS NOT NULL"))
 
-    return start_stream(arrivals, table, write_alerts, settings, "complete")
+    return start_totals(arrivals, table, settings, alerts)

@@ -3,7 +3,7 @@ from datetime import datetime
 
 from clickloom import Migration
 from clickloom.jobs import maintain
-from clickloom.sources.exports import discover_schema
+from clickloom.sources.exports import discover_schema, read_export_folders
 from tests.support import bag, frame, rows_of
 
 GOOD = '{"id":"a","received_at":"2024-12-01T08:30:00Z"}'
@@ -27,7 +27,7 @@ STATUSES = {
 
 
 def export_folder(tmp_path, lines):
-    folder = tmp_path / "exports" / "source_relation=Blog.Pages"
+    folder = tmp_path / "exports" / "Blog.Pages"
     folder.mkdir(parents=True)
     (folder / "part.jsonl").write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
     return str(folder.parent)
@@ -72,3 +72,12 @@ def test_a_key_drifts_only_between_types_other_than_null(spark):
         ("b", "null", 1, 3, False),
         ("c", "object", 1, 3, False),
     ]
+
+
+def test_folders_that_spark_partitioned_give_the_same_lineage(spark, tmp_path):
+    lines = [("blog.a b+c%/d", GOOD)]
+    table = frame(spark, "source_relation string, line_text string", lines)
+    table.write.partitionBy("source_relation").text(str(tmp_path / "full"))
+    table.where("false").write.partitionBy("source_relation").text(str(tmp_path / "empty"))
+    assert rows_of(read_export_folders(spark, str(tmp_path / "full"))) == lines
+    assert rows_of(read_export_folders(spark, str(tmp_path / "empty"))) == []

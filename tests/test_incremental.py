@@ -84,3 +84,13 @@ def test_a_release_needs_fewer_than_one_percent_unclassified(spark, warehouse, s
     live = Migration(spark, warehouse.path, settings).table("live_events")
     live.roll_back()
     assert (live.read().count(), live.notes["sources"]) == (100, ["first", "second"])
+
+
+def test_kept_events_without_an_id_are_appended_once(spark, warehouse, settings):
+    warehouse.declare("web", "pages")
+    warehouse.add("web_pages", *(warehouse.raw("web.pages", None, received_at=at(days=day)) for day in (0, 0, 2)))
+    for _ in range(2):
+        stored = maintain.append_new_events(spark, warehouse.path, settings.changed(keep_null_ids=True), [at(days=1)])
+    assert sorted(rows_of(stored, "load_number")) == [(1,), (1,), (2,)]
+    with pytest.raises(ValueError, match="keep_null_ids"):
+        maintain.merge_late_copies(spark, warehouse.path, settings.changed(keep_null_ids=True))

@@ -1,4 +1,5 @@
 import shutil
+from dataclasses import replace
 
 import pytest
 
@@ -84,3 +85,19 @@ def test_relations_can_be_tables_of_their_own(spark, warehouse, settings, tmp_pa
         ("a", "site.pages", "web", "page_view", None),
         ("b", "server.joined", "unknown", "joined", "7"),
     ]
+
+
+def test_sql_readers_see_each_new_final_table_under_one_name(spark, migration, warehouse):
+    spark.sql("CREATE DATABASE IF NOT EXISTS migrated")
+    run_migration(migration(output_database="migrated"))
+    warehouse.add("web_pages", warehouse.raw("web.pages", "c"))
+    assert ids(spark.table("migrated.prod_final_events")) == "ab"
+    run_migration(migration(output_database="migrated"))
+    assert ids(spark.table("migrated.prod_final_events")) == "abc"
+
+
+def test_rule_tables_need_no_ids(spark, migration, warehouse, settings):
+    columns = "target_event string, source_pattern string, pattern_type string, priority int, is_active boolean"
+    frame(spark, columns, [("page_view", "%", "LIKE", 1, True)]).write.parquet(f"{warehouse.path}/plain.parquet")
+    events = migration(layout=replace(settings.layout, rename_rules="plain")).plain_events()
+    assert rows_of(events, "event") == [("page_view",)] * 2
