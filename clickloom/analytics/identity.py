@@ -57,7 +57,7 @@ def identity_links(tables: Sequence[DataFrame], settings: Settings) -> DataFrame
         return [f"{others} AS others", f"{raw.field(settings.field('user_id'))} AS b"]
 
     signed_in = stack(tables, project).where(is_present("b"))
-    return signed_in.selectExpr("explode(others) AS a", "b").where(is_present("a"))
+    return signed_in.selectExpr("explode_outer(others) AS a", "b").where(is_present("a"))
 
 
 def stitch(links: DataFrame) -> DataFrame:

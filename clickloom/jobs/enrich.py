@@ -18,7 +18,9 @@ def resolve_rename_rules(spark: SparkSession, data_dir: str, settings: Settings
 def classify_events(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep the best copy of every event id, rename and type the event, and assign its app id."""
     events = Migration(spark, data_dir, settings).classified_events()
-    return events.select("event_id", "source_relation", "load_id", "app_id", "original_event_name", "event_name", "event")
+    return events.select(
+        "event_id", "source_relation", "load_id", "app_id", "original_event_name", "event_name", "event"
+    )
 
 
 def attach_mobile_contexts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

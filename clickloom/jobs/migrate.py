@@ -104,7 +104,8 @@ def rollout_sources_in_stages(
     for label, sources in stages.items():
         saved = table.replace(migration.build_final(migration.build_base(sources)), stage=label)
         sizes.append(volumes.scale_snapshot(saved, label, settings.now()).first())
-    return local_rows(spark, sizes, "scale_level string, total_rows long, unique_sources long, measured_at timestamp_ntz")
+    columns = "scale_level string, total_rows long, unique_sources long, measured_at timestamp_ntz"
+    return local_rows(spark, sizes, columns)
 
 
 def ramp_row_caps(

@@ -138,7 +138,7 @@ def clock_and_arrival_audit(spark: SparkSession, data_dir: str, settings: Settin
 
 
 def acceptance_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Judge each source against the success targets for completeness, classification and conversion errors."""
+    """Measure each source against the success targets for completeness, classification and conversion errors."""
     migration = Migration(spark, data_dir, settings).prepare(contexts=False)
     rows = reconciliation.raw_ids(migration.raw_tables(), settings)
     return reconciliation.acceptance(rows.join(migration.selected(), "source_relation", "left_semi"), migration.routes)

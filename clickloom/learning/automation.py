@@ -9,7 +9,7 @@ from clickloom.functions.expressions import named
 from clickloom.functions.times import time_slot
 from clickloom.sinks.scratch import materialize
 
-# Volume and breadth are judged against the audience: suspicion starts at this quantile of all visitors, but not
+# Volume and breadth are measured against the audience: suspicion starts at this quantile of all visitors, but not
 # below the floor, and is complete at a multiple of it.
 BUSY_QUANTILE = 0.95
 BUSY_FLOOR = 10

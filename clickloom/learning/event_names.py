@@ -37,7 +37,8 @@ def describe(events: DataFrame, settings: Settings) -> DataFrame:
         *properties,
     ]
     words = r"regexp_extract_all(lower(concat_ws(' ', event, event_name)), r'[\p{L}\p{N}]+', 0)"
-    return events.selectExpr("*", f"array_distinct(array_compact(concat(array({', '.join(traits)}), {words}))) AS tokens")
+    tokens = f"array_distinct(array_compact(concat(array({', '.join(traits)}), {words})))"
+    return events.selectExpr("*", f"{tokens} AS tokens")
 
 
 def suggest_names(examples: DataFrame, events: DataFrame) -> DataFrame:

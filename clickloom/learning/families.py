@@ -70,9 +70,8 @@ def _describe(base: DataFrame, profile: DataFrame) -> DataFrame:
         .groupBy("source_relation")
         .agg(*named(base_rows="sum(rows)", pages="collect_list(struct(feature, sqrt(rows) AS amount))"))
     )
-    columns = profile.groupBy("source_relation").agg(
-        *named(columns="sort_array(collect_list(struct(column_name AS feature, filled_rows / relation_rows AS amount)))")
-    )
+    filled = "struct(column_name AS feature, filled_rows / relation_rows AS amount)"
+    columns = profile.groupBy("source_relation").agg(*named(columns=f"sort_array(collect_list({filled}))"))
     return pages.join(columns, "source_relation")
 
 

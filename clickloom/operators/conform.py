@@ -95,7 +95,10 @@ def conform(tables: Sequence[DataFrame], settings: Settings) -> DataFrame:
             f"{raw.load_id} AS load_id",
             *(f"{raw.field(field)} AS {quoted(field.name)}" for field in settings.fields),
             *(f"{_object(raw, context)} AS {quoted(context.data_column)}" for context in settings.column_contexts),
-            *(f"{raw.value(name, kind) if name in raw else 'NULL'} AS {quoted(name)}" for name, kind in carried.items()),
+            *(
+                f"{raw.value(name, data_type) if name in raw else 'NULL'} AS {quoted(name)}"
+                for name, data_type in carried.items()
+            ),
         ]
 
     return stack(tables, project)

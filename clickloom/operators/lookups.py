@@ -29,7 +29,8 @@ def small_lookup(rows: DataFrame) -> DataFrame:
 def local_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few rows as a DataFrame. Through Arrow they become part of the plan and need no Python workers."""
     shape = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.table({name: [row[place] for row in rows] for place, name in enumerate(shape.names)}), shape)
+    columns = {name: [row[place] for row in rows] for place, name in enumerate(shape.names)}
+    return spark.createDataFrame(pa.table(columns), shape)
 
 
 def possible_matches(history: DataFrame, load: DataFrame, key: str) -> DataFrame:

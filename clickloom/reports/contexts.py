@@ -123,7 +123,9 @@ def accuracy(final: DataFrame, documented_rules: DataFrame, settings: Settings)
     nor should have a context are left out.
     """
     contexts = ["ui_element", "email_list"]
-    documented = documented_rules.groupBy("source_relation", "context_type").agg(*named(wanted="min_by(payload, rule_id)"))
+    documented = documented_rules.groupBy("source_relation", "context_type").agg(
+        *named(wanted="min_by(payload, rule_id)")
+    )
     return (
         _distinct_contexts(final, settings, contexts)
         .selectExpr("*", f"if({has_context('context')}, {envelopes.data_text('context')}, NULL) AS found")

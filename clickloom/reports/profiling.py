@@ -1,79 +1,73 @@
 """Schema drift in the raw tables: what the columns hold, and what the field map makes of them.
 
-The counting reports reduce each row to a pattern: the state of each column. Rows fall into few patterns, so
-counting patterns and taking only those apart replaces hundreds of aggregates or a row per value.
+The counting reports reduce each row to a pattern with one flag per column, which is null where the column is. Rows
+fall into few patterns, so counting those and then taking them apart replaces hundreds of aggregates.
+
+Arrays are taken apart with the outer form of `posexplode`. For the plain form, Spark pushes a test for an empty array
+down to the scan, which builds every array twice.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from clickloom.functions.expressions import literal, named, text_array
+from clickloom.functions.expressions import is_one_of, literal, named, text_array
 from clickloom.operators.conform import RawColumns, stack, unmapped_columns
+from clickloom.operators.lookups import local_rows
 from clickloom.settings import Field, Settings
 
 _MASK_BITS = 64
 
-# The states that a column can have in a row, as one-byte literals. Each report uses only some of them.
-ABSENT, FILLED, EMPTY, CHOSEN, OVERRULED, RECOVERABLE = (f"{state}Y" for state in range(6))
-
 
 def column_profile(tables: Sequence[DataFrame], settings: Settings) -> DataFrame:
     """For each relation and raw column with values: how often it is filled or empty, when, and if it is mapped."""
     names = list(dict.fromkeys(name for table in tables for name in RawColumns(table).names))
 
+    def is_empty(raw: RawColumns, name: str) -> str:
+        return f"{raw.value(name)} = ''" if raw.is_text(name) else f"if({raw.is_filled(name)}, false, NULL)"
+
     def project(raw: RawColumns) -> list[str]:
-        texts = (raw.value(name) if raw.is_text(name) else f"if({raw.is_filled(name)}, 'x', NULL)" for name in names)
-        # A loop, because code generated for each of so many columns would be too long for the JVM to compile.
-        state = f"CASE WHEN text IS NULL THEN {ABSENT} WHEN text = '' THEN {EMPTY} ELSE {FILLED} END"
         received = raw.field(settings.field("collector_tstamp"))
-        return [f"transform(array({', '.join(texts)}), text -> {state}) AS pattern", f"{received} AS received"]
+        return [f"array({', '.join(is_empty(raw, name) for name in names)}) AS pattern", f"{received} AS received"]
 
     return (
         stack(tables, project)
         .groupBy("source_relation", "pattern")
         .agg(*named(rows="count(*)", earliest="min(received)", latest="max(received)"))
-        .selectExpr("*", "posexplode(pattern) AS (place, state)")
+        .selectExpr("*", "posexplode_outer(pattern) AS (place, is_empty)")
         .groupBy("source_relation", *named(column_name=f"{text_array(names)}[place]"))
         .agg(
             *named(
                 relation_rows="sum(rows)",
-                filled_rows=f"sum(if(state != {ABSENT}, rows, 0))",
-                empty_rows=f"sum(if(state = {EMPTY}, rows, 0))",
-                first_seen=f"min(earliest) FILTER (WHERE state != {ABSENT})",
-                last_seen=f"max(latest) FILTER (WHERE state != {ABSENT})",
+                filled_rows="sum(rows) FILTER (WHERE is_empty IS NOT NULL)",
+                empty_rows="sum(if(is_empty, rows, 0))",
+                first_seen="min(earliest) FILTER (WHERE is_empty IS NOT NULL)",
+                last_seen="max(latest) FILTER (WHERE is_empty IS NOT NULL)",
             )
         )
         .where("filled_rows > 0")
-        .selectExpr("*", f"array_contains({text_array(sorted(settings.mapped_columns))}, column_name) AS mapped")
+        .selectExpr("*", f"{is_one_of('column_name', sorted(settings.mapped_columns))} AS mapped")
     )
 
 
 def alias_usage(tables: Sequence[DataFrame], relations: DataFrame, settings: Settings) -> DataFrame:
     """For fields with several raw columns, how often each is filled, chosen, or overruled by another value."""
     aliases = [(field, alias) for field in settings.fields if len(field.aliases) > 1 for alias in field.aliases]
-
-    def state(raw: RawColumns, field: Field, alias: str) -> str:
-        if alias not in raw:
-            return ABSENT
-        value = raw.value(alias, field.data_type)
-        earlier = raw.field(Field(field.name, field.aliases[: field.aliases.index(alias)], field.data_type))
-        return f"""CASE WHEN {value} IS NULL THEN {ABSENT} WHEN {earlier} IS NULL THEN {CHOSEN}
-            WHEN {earlier} != {value} THEN {OVERRULED} ELSE {FILLED} END"""
-
     labels = [
-        f"""struct({literal(field.name)} AS field_name, {literal(alias)} AS raw_column,
-            {field.aliases.index(alias) + 1} AS precedence)"""
-        for field, alias in aliases
+        (place, field.name, alias, field.aliases.index(alias) + 1) for place, (field, alias) in enumerate(aliases)
     ]
-    return _count_states(
-        tables,
-        relations,
-        labels,
-        lambda raw: [state(raw, field, alias) for field, alias in aliases],
-        filled_rows=f"state != {ABSENT}",
-        chosen_rows=f"state = {CHOSEN}",
-        overruled_rows=f"state = {OVERRULED}",
+
+    def agrees_with_field(raw: RawColumns) -> list[str]:
+        return [f"{raw.value(alias, field.data_type)} = {raw.field(_up_to(field, alias))}" for field, alias in aliases]
+
+    earlier_aliases = "slice(pattern, place - precedence + 2, precedence - 1)"
+    return _count_flags(
+        _patterns(tables, relations, agrees_with_field),
+        local_rows(relations.sparkSession, labels, "place int, field_name string, raw_column string, precedence int"),
+        filled_rows="flag IS NOT NULL",
+        chosen_rows=f"flag AND size(array_compact({earlier_aliases})) = 0",
+        overruled_rows="NOT flag",
     )
 
 
@@ -120,28 +114,19 @@ def alias_suggestions(
     ranked = [*members, *sorted(settings.fields, key=lambda field: field.name, reverse=True)]
     fed = {alias.lower(): field for field in ranked for alias in field.aliases}
 
-    def state(raw: RawColumns, guess: Row) -> str:
-        recovers = f"{raw.field(fed[guess.nearest])} IS NULL" if guess.nearest else "false"
-        return f"if({raw.is_filled(guess.name)}, if({recovers}, {RECOVERABLE}, {FILLED}), {ABSENT})"
-
-    def label(guess: Row) -> str:
-        if guess.nearest:
-            nearest, distance, field = literal(guess.nearest), guess.distance, literal(fed[guess.nearest].name)
-        else:
-            nearest = distance = field = "NULL"
-        return f"""struct({literal(guess.name)} AS raw_column, string({nearest}) AS nearest_column,
-            int({distance}) AS distance, string({field}) AS field_name)"""
-
-    if not guesses:
-        shape = "raw_column string, filled_rows long, nearest_column string, distance int, field_name string"
-        return relations.sparkSession.createDataFrame([], f"{shape}, recoverable_rows long")
-    counts = _count_states(
-        tables,
-        relations,
-        [label(guess) for guess in guesses],
-        lambda raw: [state(raw, guess) for guess in guesses],
-        filled_rows=f"state != {ABSENT}",
-        recovered=f"state = {RECOVERABLE}",
+    def recovers(raw: RawColumns) -> list[str]:
+        return [
+            f"if({raw.is_filled(name)}, {f'{raw.field(fed[nearest])} IS NULL' if nearest else 'false'}, NULL)"
+            for name, _, nearest in guesses
+        ]
+
+    labels = [(place, *guess, guess.nearest and fed[guess.nearest].name) for place, guess in enumerate(guesses)]
+    shape = "place int, raw_column string, distance int, nearest_column string, field_name string"
+    counts = _count_flags(
+        _patterns(tables, relations, recovers),
+        local_rows(relations.sparkSession, labels, shape),
+        filled_rows="flag IS NOT NULL",
+        recovered="flag",
     )
     return counts.selectExpr(
         "raw_column",
@@ -178,7 +163,7 @@ def content_matches(
     return (
         stack(tables, project)
         .join(relations, "source_relation", "left_semi")
-        .selectExpr("posexplode(texts) AS (place, value)")
+        .selectExpr("posexplode_outer(texts) AS (place, value)")
         .where("value != ''")
         .groupBy("value")
         .agg(*named(mask=f"array({words})"))
@@ -203,29 +188,28 @@ def content_matches(
     )
 
 
-def _count_states(
-    tables: Sequence[DataFrame],
-    relations: DataFrame,
-    labels: Sequence[str],
-    states: Callable[[RawColumns], list[str]],
-    **counted: str,
-) -> DataFrame:
-    """One row per label with its members and, for each keyword, the rows whose state meets that condition."""
-    patterns = (
-        stack(tables, lambda raw: [f"array({', '.join(states(raw))}) AS pattern"])
+def _up_to(field: Field, alias: str) -> Field:
+    """The field without the raw columns that rank below this one."""
+    return replace(field, aliases=field.aliases[: field.aliases.index(alias) + 1])
+
+
+def _patterns(tables: Sequence[DataFrame], relations: DataFrame, flags: Callable[[RawColumns], list[str]]) -> DataFrame:
+    """How many `rows` of these relations have each `pattern` of flags."""
+    return (
+        stack(tables, lambda raw: [f"CAST(array({', '.join(flags(raw))}) AS array<boolean>) AS pattern"])
         .join(relations, "source_relation", "left_semi")
         .groupBy("pattern")
         .agg(*named(rows="count(*)"))
     )
-    # A pattern that no row has keeps every label in the result even if there are no rows.
-    blank = relations.sparkSession.sql(f"SELECT array_repeat({ABSENT}, {len(labels)}) AS pattern, 0L AS rows")
+
+
+def _count_flags(patterns: DataFrame, labels: DataFrame, **counted: str) -> DataFrame:
+    """Every label with, for each keyword, the rows whose `flag` at the label's `place` meets that condition."""
     return (
-        patterns.union(blank)
-        .selectExpr("rows", "posexplode(pattern) AS (place, state)")
-        .groupBy("place")
+        labels.join(patterns.selectExpr("*", "posexplode_outer(pattern) AS (place, flag)"), "place", "left")
+        .groupBy(*labels.columns)
         .agg(*named(**{name: f"sum(if({condition}, rows, 0))" for name, condition in counted.items()}))
-        .selectExpr(f"array({', '.join(labels)})[place] AS label", *counted)
-        .select("label.*", *counted)
+        .drop("place")
     )
 
 

@@ -31,7 +31,7 @@ def raw_ids(tables: Sequence[DataFrame], settings: Settings) -> DataFrame:
 
 
 def acceptance(rows: DataFrame, routes: DataFrame, targets: AcceptanceTargets = AcceptanceTargets()) -> DataFrame:
-    """Judge each source of these `raw_ids` for completeness, classification and conversion errors."""
+    """Measure each source of these `raw_ids` against the targets for completeness, classification and conversion errors."""
     in_source = f"row_number() OVER (PARTITION BY event_id, {SOURCE} ORDER BY source_relation)"
     return (
         _copies_per_relation(rows, routes)
@@ -131,11 +131,11 @@ def lost_values(base: DataFrame, routes: DataFrame, fields: Sequence[str]) -> Da
 
     Only one bit per field, for whether it is filled, is shuffled with each id.
     """
-    words = list(batched(fields, _BITS_PER_WORD))
-    filled = {
-        f"filled_{number}": " | ".join(f"shiftleft(bigint({quoted(name)} IS NOT NULL), {bit})" for bit, name in enumerate(word))
-        for number, word in enumerate(words)
-    }
+
+    def bits(names: Sequence[str]) -> str:
+        return " | ".join(f"if({quoted(name)} IS NULL, 0L, shiftleft(1L, {bit}))" for bit, name in enumerate(names))
+
+    filled = {f"filled_{number}": bits(names) for number, names in enumerate(batched(fields, _BITS_PER_WORD))}
     survivor = f"min(struct({COPY_ORDER}, {', '.join(filled)}))"
     lost = f"array({', '.join(f'bit_or({word}) & ~{survivor}.{word}' for word in filled)})"
     return (

@@ -98,7 +98,8 @@ def rename_usage(base: DataFrame, events: DataFrame, rules: DataFrame) -> DataFr
 
 def app_id_origins(survivors: DataFrame) -> DataFrame:
     """Events per source and app id, and whether that came from the 'manifest', the 'event' itself or 'nowhere'."""
-    origin = "CASE WHEN source_app_id IS NOT NULL THEN 'manifest' WHEN app_id IS NOT NULL THEN 'event' ELSE 'nowhere' END"
+    origin = """CASE WHEN source_app_id IS NOT NULL THEN 'manifest' WHEN app_id IS NOT NULL THEN 'event'
+        ELSE 'nowhere' END"""
     events = name_events(survivors.selectExpr("*", f"{origin} AS app_id_origin"))
     return events.groupBy(*named(source_schema=SOURCE), "app_id", "app_id_origin").agg(*named(event_count="count(*)"))
 
@@ -153,7 +154,7 @@ def conditional_hits(
 
     `documented_events` are supplied if all conditions are tried, `applied_events` under the given settings.
     """
-    contexts = settings.conditional_contexts
+    contexts, every_condition = settings.conditional_contexts, settings.changed(try_all_conditions=True)
 
     def suppliers(mode: Settings) -> str:
         return f"array({', '.join(f'{supplying_rule(context, mode)}.rule_id' for context in contexts)})"
@@ -161,7 +162,7 @@ def conditional_hits(
     relation_conditions = ", ".join(quoted(conditions_column(context)) for context in contexts)
     hits = (
         _condition_cases(events, relation_rules, settings)
-        .select("*", *named(documented=suppliers(settings.changed(try_all_conditions=True)), applied=suppliers(settings)))
+        .select("*", *named(documented=suppliers(every_condition), applied=suppliers(settings)))
         .selectExpr("*", f"explode(concat({relation_conditions})) AS tested")
         .groupBy("tested.rule_id")
         .agg(

@@ -12,7 +12,8 @@ from clickloom.operators.timelines import summarize_spans
 
 def silences(base: DataFrame, now: datetime, longer_than: timedelta = timedelta(hours=24)) -> DataFrame:
     """The stretches in which a relation received nothing; `ongoing` marks one that lasts until now."""
-    spans = summarize_spans(base.where("collector_tstamp IS NOT NULL"), "source_relation", "collector_tstamp", longer_than)
+    arrivals = base.where("collector_tstamp IS NOT NULL")
+    spans = summarize_spans(arrivals, "source_relation", "collector_tstamp", longer_than)
     until = f"coalesce(resumed, {literal(now)})"
     return (
         spans.selectExpr("*", "lead(span_start) OVER (PARTITION BY source_relation ORDER BY span_start) AS resumed")

@@ -49,7 +49,7 @@ def check_expectations(final: DataFrame, routes: DataFrame, context_rules: DataF
         .groupBy("event_id")
         .agg(*named(copies="count(*)"))
         .selectExpr("coalesce(sum(copies) FILTER (WHERE copies > 1), 0) AS repeated")
-        .selectExpr(f"stack({len(offences) + 1}, 'repeated_id', repeated, {others}) AS (check_name, bad)", "0L AS events")
+        .selectExpr(f"stack({len(offences) + 1}, 'repeated_id', repeated, {others})", "0L AS events")
     )
     return (
         findings.union(repeats)
@@ -113,11 +113,11 @@ def _offences(settings: Settings) -> dict[str, str]:
 
 def _kinds_of_events(final: DataFrame, routes: DataFrame, context_rules: DataFrame, settings: Settings) -> DataFrame:
     """Events counted by all that the checks look at, so that equal contexts are parsed once, with their rules."""
-    ruled = context_rules.where("is_active").groupBy("source_relation").agg(*named(ruled_types="collect_set(context_type)"))
+    ruled = context_rules.where("is_active").groupBy("source_relation")
     return (
         with_short_names(final, settings, "ui_element", "email_list")
         .groupBy("source_relation", "ui_element", "email_list", *named(lacks_id="event_id IS NULL"))
         .agg(*named(events="count(*)"))
         .transform(route, routes)
-        .join(ruled, "source_relation", "left")
+        .join(ruled.agg(*named(ruled_types="collect_set(context_type)")), "source_relation", "left")
     )

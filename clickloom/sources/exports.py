@@ -33,13 +33,13 @@ def read_export_folders(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def ingest_lines(lines: DataFrame, accepted: SavedTable, quarantine: SavedTable, settings: Settings) -> None:
     """Replace `accepted` by the usable lines in the base layout, and `quarantine` by the others with the reason."""
-    with staged(judge_lines(lines, settings)) as judged:
-        raw = judged.where("status = 'ok'").drop("source_relation", "status", "line_text")
+    with staged(parse_lines(lines, settings)) as parsed:
+        raw = parsed.where("status = 'ok'").drop("source_relation", "status", "line_text")
         accepted.replace(objects_as_json(conform([raw], settings), settings))
-        quarantine.replace(judged.where("status != 'ok'").select("source_relation", "status", "line_text"))
+        quarantine.replace(parsed.where("status != 'ok'").select("source_relation", "status", "line_text"))
 
 
-def judge_lines(lines: DataFrame, settings: Settings) -> DataFrame:
+def parse_lines(lines: DataFrame, settings: Settings) -> DataFrame:
     """Parse each line once into the mapped raw columns and give it a `status`; rejected lines keep their text.
 
     The status is the first that applies of 'not_json', 'no_id', 'bad_time' and 'ok'. Keys count regardless of

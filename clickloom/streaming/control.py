@@ -29,7 +29,10 @@ def start_stream(
 
 
 def start_totals(
-    totals: DataFrame, table: SavedTable, settings: Settings, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    totals: DataFrame,
+    table: SavedTable,
+    settings: Settings,
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> StreamingQuery:
     """Replace the table after each batch by a small streaming aggregate, passed through `finish`.
 

@@ -34,7 +34,7 @@ def start_quality_monitor(migration: Migration, table: SavedTable) -> StreamingQ
 def start_relation_monitor(migration: Migration, table: SavedTable) -> StreamingQuery:
     """Keep one alert for every arriving relation that is 'undeclared', or is migrated but has 'no_rule'.
 
-    All relations are counted and judged afterwards, so a restart with a mended manifest or rule clears the alert.
+    All relations are counted and checked afterwards, so a restart with a mended manifest or rule clears the alert.
     """
     settings = migration.settings
     received = settings.field("collector_tstamp")

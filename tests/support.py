@@ -68,7 +68,8 @@ class SmallWarehouse:
         """Write one more file of a table."""
         schema = self._schemas[table]
         assert all(set(row) <= set(schema.names) for row in rows), f"{table} lacks some of these columns"
-        pq.write_table(pa.Table.from_pylist(list(rows), schema), f"{self.path}/{table}.parquet/{next(self._numbers)}.parquet")
+        file = f"{self.path}/{table}.parquet/{next(self._numbers)}.parquet"
+        pq.write_table(pa.Table.from_pylist(list(rows), schema), file)
 
     def raw(self, relation: str, event_id: str | None, **columns: object) -> dict:
         """A raw row with a new load id, received and timed at noon unless told otherwise."""
@@ -76,19 +77,18 @@ class SmallWarehouse:
         return defaults | _lineage(relation) | columns
 
     def declare(self, source: str, *tables: str | None, app_id: str | None = None, included: bool = True) -> None:
-        self.add("source_manifest", {"source_name": source, "app_id": app_id, "included": included, "table_names": tables})
+        entry = {"source_name": source, "app_id": app_id, "included": included, "table_names": tables}
+        self.add("source_manifest", entry)
 
-    def rename(
-        self, pattern: str | None, target: str | None, priority: int | None, kind: str = "LIKE", active: bool | None = True
-    ) -> int:
+    def rename(self, pattern: str | None, target: str | None, priority: int | None, kind="LIKE", active=True) -> int:
         rule = {"source_pattern": pattern, "target_event": target, "priority": priority, "pattern_type": kind}
         return self._add_rule("rename_rules", rule, active)
 
-    def static(self, relation: str, context: str, payload: str | None, active: bool | None = True) -> int:
+    def static(self, relation: str, context: str, payload: str | None, active=True) -> int:
         rule = _lineage(relation) | {"context_type": context, "context_data": payload}
         return self._add_rule("static_context_rules", rule, active)
 
-    def conditional(self, relation: str, context: str, condition: tuple, payload: str | None, active: bool = True) -> int:
+    def conditional(self, relation: str, context: str, condition: tuple, payload: str | None, active=True) -> int:
         rule = _lineage(relation) | {"context_type": context, "context_data": payload}
         rule |= zip(("condition_field", "condition_operator", "condition_value"), condition)
         return self._add_rule("conditional_context_rules", rule, active)

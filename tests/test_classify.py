@@ -37,7 +37,12 @@ def test_the_copy_with_the_best_rule_survives(spark, warehouse):
     warehouse.rename("web.best", "x", 1)
     warehouse.rename("web.unranked", "x", None)
     warehouse.rename("web.worst", "x", 1_000_000)
-    contests = {"priority": ["unranked", "best"], "any rule": ["a", "unranked"], "no rule": ["worst", "b"], "": ["b", "a"]}
+    contests = {
+        "priority": ["unranked", "best"],
+        "any rule": ["a", "unranked"],
+        "no rule": ["worst", "b"],
+        "": ["b", "a"],
+    }
     rows = [warehouse.raw(f"web.{table}", event_id) for event_id, tables in contests.items() for table in tables]
     warehouse.add("web_actions", *rows, *rows, *(warehouse.raw("web.a", "resent", load_id=n) for n in (901, 900, 902)))
     events = rows_of(enrich.classify_events(spark, warehouse.path), "event_id", "source_relation", "load_id")
@@ -99,7 +104,8 @@ def test_a_time_range_applies_before_copies_compete(spark, warehouse):
         warehouse.raw("web.b", "split"),
         warehouse.raw("web.a", "timeless", timestamp=None),
     )
-    assert rows_of(migrate.migrate_time_range(spark, warehouse.path), "event_id", "source_relation") == [("split", "web.b")]
+    final = migrate.migrate_time_range(spark, warehouse.path)
+    assert rows_of(final, "event_id", "source_relation") == [("split", "web.b")]
 
 
 def test_lookups_too_large_to_broadcast_give_the_same_events(spark, tiny_tables, monkeypatch):

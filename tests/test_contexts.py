@@ -73,7 +73,8 @@ def test_the_resource_context_needs_an_id_and_loses_the_brand(spark, warehouse):
 def test_standard_contexts_take_no_rules(spark, warehouse):
     warehouse.declare("app", "screens")
     warehouse.static("app.screens", "mobile_context", '{"never":"used"}')
-    warehouse.add("ios_events", warehouse.raw("app.screens", "bare"), warehouse.raw("app.screens", "os", context_os_name=""))
+    warehouse.add("ios_events", warehouse.raw("app.screens", "bare"))
+    warehouse.add("ios_events", warehouse.raw("app.screens", "os", context_os_name=""))
     final = Migration(spark, warehouse.path).final_events()
     assert data_by_id(final, "mobile_context") == {"bare": None, "os": {"osType": ""}}
 
@@ -101,7 +102,8 @@ def test_child_tables_hold_every_element_of_every_shape(spark, warehouse):
     for table, payload in payloads.items():
         warehouse.static(f"web.{table}", "ui_element", payload)
     warehouse.add("web_actions", *(warehouse.raw(f"web.{table}", table) for table in payloads))
-    assert sorted(rows_of(enrich.split_context_tables(spark, warehouse.path), "event_id", "element_index", "element")) == [
+    elements = enrich.split_context_tables(spark, warehouse.path)
+    assert sorted(rows_of(elements, "event_id", "element_index", "element")) == [
         *(("mixed", place, text) for place, text in enumerate(['{"a":"é😀"}', '{"a":"é😀"}', '"text"', "null", "[1]"])),
         ("object", 0, '{"a":1}'),
         ("scalar", 0, "7"),
@@ -114,7 +116,9 @@ def test_documents_give_back_the_final_table(spark, warehouse):
     tricky = '"}\n{\\  é😀}'
     warehouse.add(
         "web_pages",
-        warehouse.raw("web.pages", tricky, title=tricky, resource_id="r", context_library_version="}", screen_width="3"),
+        warehouse.raw(
+            "web.pages", tricky, title=tricky, resource_id="r", context_library_version="}", screen_width="3"
+        ),
         warehouse.raw("web.pages", None, timestamp=datetime(2024, 3, 10, 2, 30), browser_cookie_enabled=False),
     )
     final = {row["event_id"]: row for row in Migration(spark, warehouse.path).final_events().toArrow().to_pylist()}

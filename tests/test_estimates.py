@@ -34,7 +34,8 @@ def test_rolling_visitors(spark, small_tables, base):
         if source
     }
     result = rows_of(profile.approx_rolling_visitors(spark, small_tables))
-    assert sorted(row[:2] for row in result) == sorted({(source, day) for source in visits for day, _ in visits[source]})
+    days = {(source, day) for source in visits for day, _ in visits[source]}
+    assert sorted(row[:2] for row in result) == sorted(days)
     for source, last_day, *estimates in result:
         exact = [len({who for day, who in visits[source] if 0 <= (last_day - day).days < span}) for span in (1, 7, 28)]
         assert estimates == close_to(exact)
@@ -42,7 +43,8 @@ def test_rolling_visitors(spark, small_tables, base):
 
 def test_field_cardinality(spark, small_tables, base):
     result = rows_of(profile.approx_field_cardinality(spark, small_tables))
-    assert Counter(row[:2] for row in result) == Counter((source, field.name) for source in base for field in DEFAULTS.fields)
+    keys = Counter((source, field.name) for source in base for field in DEFAULTS.fields)
+    assert Counter(row[:2] for row in result) == keys
     for source, field, filled_rows, distinct_values in result:
         values = [row[field] for row in base[source] if row[field] is not None]
         assert filled_rows == len(values)
@@ -80,6 +82,7 @@ def test_a_tenth_of_the_visitors_is_drawn_whole_whoever_else_is_there(spark, sma
     assert abs(len(drawn) - len(histories) / 10) <= 1.2 * sqrt(len(histories)) + 1
     assert drawn == {visitor: [len(histories[visitor]), len(set(histories[visitor]))] for visitor in drawn}
 
-    in_both = {visitor for (visitor,) in rows_of(Migration(spark, tiny_tables).build_base(), "domain_userid")} & set(histories)
+    fewer = rows_of(Migration(spark, tiny_tables).build_base(), "domain_userid")
+    in_both = {visitor for (visitor,) in fewer} & set(histories)
     drawn_from_fewer = {row[0] for row in rows_of(profile.sample_visitor_histories(spark, tiny_tables))}
     assert drawn_from_fewer & in_both == set(drawn) & in_both

@@ -37,7 +37,8 @@ def test_every_line_is_accepted_or_quarantined_once_however_often_it_runs(spark,
     exports = export_folder(tmp_path, [*STATUSES, GOOD])
     for _ in range(2):
         result = maintain.ingest_export_files(spark, exports, settings)
-    assert bag(result, "source_relation", "status") == Counter(("blog.pages", each) for each in [*STATUSES.values(), "ok"])
+    expected = Counter(("blog.pages", status) for status in [*STATUSES.values(), "ok"])
+    assert bag(result, "source_relation", "status") == expected
     quarantine = Migration(spark, exports, settings).table("export_quarantine").read()
     assert dict(rows_of(quarantine, "line_text", "status")) == {
         line: status for line, status in STATUSES.items() if status != "ok"
@@ -48,7 +49,8 @@ def test_accepted_lines_have_the_base_layout(spark, tmp_path, settings):
     more = '"user_id":null,"USERID":50,"name":{"b": [1, true]},"timestamp":"soon","screen_width":"1366","title":"é\\n"'
     exports = export_folder(tmp_path, [f'{GOOD[:-1]},{more},"screen_height":7.5,"browser_cookie_enabled":true}}'])
     maintain.ingest_export_files(spark, exports, settings)
-    (row,) = Migration(spark, exports, settings).table("exported_base_events").read().drop("load_id").toArrow().to_pylist()
+    accepted = Migration(spark, exports, settings).table("exported_base_events").read()
+    (row,) = accepted.drop("load_id").toArrow().to_pylist()
     assert {name: value for name, value in row.items() if value not in (None, "{}")} == {
         "source_relation": "blog.pages",
         "event_id": "a",

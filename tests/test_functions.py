@@ -12,6 +12,7 @@ from clickloom.settings import TimeRange
 from tests.support import at, frame, rows_of
 
 few_examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)
+query_pieces = st.sampled_from(["?", "&", "&k=", "k", "=", "+", "%", "%41", "%ff", "%C3%A9", "\n"])
 
 
 def test_names_and_texts_survive_quoting(spark):
@@ -33,7 +34,7 @@ def test_wildcards_match_like_a_regular_expression(spark, pairs):
 
 
 @few_examples
-@given(st.lists(st.lists(st.sampled_from(["?", "&", "&k=", "k", "=", "+", "%", "%41", "%ff", "%C3%A9", "\n"])), min_size=200))
+@given(st.lists(st.lists(query_pieces), min_size=200))
 def test_query_parameters_decode_like_the_standard_library(spark, pieces):
     def expected(query):
         parameters = (piece.partition("=") for piece in query.removeprefix("?").split("&"))
@@ -48,7 +49,8 @@ def test_query_parameters_decode_like_the_standard_library(spark, pieces):
 def test_time_arithmetic_ignores_daylight_saving_and_floors_before_1970(spark):
     in_gap, early = datetime(2024, 3, 10, 2, 30), datetime(1969, 12, 31, 23, 59, 59, 999_999)
     rows = frame(spark, "time timestamp_ntz", [(in_gap,), (early,)])
-    assert rows_of(rows, times.hour_start("time"), times.week_start("time"), times.time_slot("time", timedelta(days=1))) == [
+    day = times.time_slot("time", timedelta(days=1))
+    assert rows_of(rows, times.hour_start("time"), times.week_start("time"), day) == [
         (datetime(2024, 3, 10, 2), date(2024, 3, 4), 19_792),
         (datetime(1969, 12, 31, 23), date(1969, 12, 29), -1),
     ]
@@ -70,7 +72,8 @@ def test_only_whole_numbers_and_strings_of_digits_are_ids(spark):
 
 def test_wrapped_data_comes_back_unchanged(spark):
     data = '[{"price":1.50,"schema":"😀"}]'
-    wrapped = frame(spark, "data string", [(data,), (None,)]).selectExpr(f"{envelopes.wrap('data', 'iglu:a')} AS context")
+    rows = frame(spark, "data string", [(data,), (None,)])
+    wrapped = rows.selectExpr(f"{envelopes.wrap('data', 'iglu:a')} AS context")
     assert rows_of(wrapped, envelopes.has_context("context"), envelopes.schema_of("context")) == [
         (True, "iglu:a"),
         (False, None),

@@ -58,7 +58,8 @@ def test_a_backfill_moves_ids_into_the_window_and_leaves_other_days_unwritten(sp
         ]
     table = Migration(spark, warehouse.path, settings).table("events_by_day")
     files = rows_of(table.read_with_files(), "event_id", f"concat('write=', {FILE_COLUMN})")
-    assert {event_id for event_id, file in files if file.startswith(table.current.folders[0])} == {"other day", "timeless"}
+    unwritten = {event_id for event_id, file in files if file.startswith(table.current.folders[0])}
+    assert unwritten == {"other day", "timeless"}
 
 
 def test_reapplied_rules_equal_a_rebuild_and_a_second_run_changes_nothing(spark, tiny_tables, settings):

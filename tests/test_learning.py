@@ -50,7 +50,8 @@ def test_returning_visitors_outscore_the_others_without_a_look_at_the_future(spa
 def test_a_history_too_short_to_learn_from_still_gives_scores(spark, warehouse):
     warehouse.declare("web", "pages")
     warehouse.add("web_pages", warehouse.raw("web.pages", "a", anonymous_id="v"))
-    assert rows_of(learn.predict_returning_visitors(spark, warehouse.path, cut=date(2024, 12, 11))) == [("v", 1, False, 0.5)]
+    scores = learn.predict_returning_visitors(spark, warehouse.path, cut=date(2024, 12, 11))
+    assert rows_of(scores) == [("v", 1, False, 0.5)]
 
 
 def test_the_visitors_found_to_be_automated_are_those_that_admit_it(spark, small_tables):
@@ -92,7 +93,8 @@ def test_misspelt_and_translated_tables_join_their_family(spark, warehouse):
 
 def test_families_agree_with_the_hand_written_rules(spark, small_tables):
     names = dict(rows_of(Migration(spark, small_tables).routes, "source_relation", "rename_target"))
-    result = rows_of(learn.group_similar_relations(spark, small_tables), "source_relation", "family", "suggested_pattern")
+    grouped = learn.group_similar_relations(spark, small_tables)
+    result = rows_of(grouped, "source_relation", "family", "suggested_pattern")
     families = {family for _, family, _ in result}
     agreeing = sum(max(Counter(names[row[0]] for row in result if row[1] == family).values()) for family in families)
     assert len(families) < len(result) / 3

@@ -49,11 +49,13 @@ def test_a_visitor_s_events_are_aggregated_before_they_meet(spark, tiny_tables,
 
 def test_a_read_of_one_day_and_source_skips_the_other_folders(spark, warehouse, settings, plan_of):
     warehouse.declare("web", "pages")
-    warehouse.add("web_pages", *(warehouse.raw("web.pages", str(time), timestamp=time) for time in (at(), at(days=1), None)))
+    times = (at(), at(days=1), None)
+    warehouse.add("web_pages", *(warehouse.raw("web.pages", str(time), timestamp=time) for time in times))
     for _ in range(2):
         counts = migrate.write_clustered_events(spark, warehouse.path, settings)
     assert rows_of(counts, "event_count") == [(1,)] * 3
     saved = Migration(spark, warehouse.path, settings).table("clustered_events").read_with_files()
     one_day = saved.where("event_date = DATE '2024-12-10' AND source_schema = 'web'")
-    assert re.search(r"PartitionFilters: .*event_date.* = 2024-12-10.*source_schema.* = web", plan_of(one_day, "formatted"))
+    plan = plan_of(one_day, "formatted")
+    assert re.search(r"PartitionFilters: .*event_date.* = 2024-12-10.*source_schema.* = web", plan)
     assert "/event_date=2024-12-10/source_schema=web/" in one_day.first()[FILE_COLUMN]

@@ -72,8 +72,9 @@ def test_validation_finds_what_was_done_to_a_table(spark, warehouse):
 
 def test_comparing_shows_changed_values_and_ids_on_one_side(spark):
     schema = "event_id string, source_relation string, width int, title string"
-    old = frame(spark, schema, [("same", "r", None, "t"), ("changed", "r", 1, None), ("gone", "r", 1, "t"), (None, "r", 1, "t")])
-    new = frame(spark, schema, [("same", "r", None, "t"), ("changed", "r", 2, ""), ("added", "s", 1, "t")])
+    same = ("same", "r", None, "t")
+    old = frame(spark, schema, [same, ("changed", "r", 1, None), ("gone", "r", 1, "t"), (None, "r", 1, "t")])
+    new = frame(spark, schema, [same, ("changed", "r", 2, ""), ("added", "s", 1, "t")])
     assert sorted(rows_of(validation.compare_tables(old, new))) == [
         ("added", "event_id", "s", None, "added"),
         ("changed", "title", "r", None, ""),
@@ -118,7 +119,8 @@ def journey(warehouse):
 
 def test_pings_go_to_the_latest_view_of_their_page(spark, warehouse, journey):
     journey(("page_view", None, 0), ("page_view", "b", 0), ("page_view", "a", 0), ("page_view", "later", 40))
-    journey(("page_ping", "before", -1), ("page_ping", "at once", 0), ("page_ping", "just", 30), ("page_ping", "over", 31))
+    journey(("page_ping", "before", -1), ("page_ping", "at once", 0))
+    journey(("page_ping", "just", 30), ("page_ping", "over", 31))
     journey(("page_ping", "second view", 41.51), ("page_ping", "other page", 42, {"page_path": "/x"}))
     engagement = rows_of(analyze.page_view_engagement(spark, warehouse.path), "event_id", "pings", "engaged_seconds")
     assert sorted(engagement, key=str) == [("a", 2, 1800), ("b", 0, 0), ("later", 1, 90), (None, 0, 0)]
@@ -127,7 +129,8 @@ def test_pings_go_to_the_latest_view_of_their_page(spark, warehouse, journey):
 def test_funnel_steps_must_follow_strictly_and_touches_expire(spark, warehouse, journey):
     mail = {"context_campaign_source": "letter", "context_campaign_medium": "mail"}
     month = 30 * 1440
-    journey(("page_view", "touch", 0, mail), ("link_click", "c1", 1), ("sign_up", "in time", month), ("sign_up", "late", month + 1))
+    journey(("page_view", "touch", 0, mail), ("link_click", "c1", 1))
+    journey(("sign_up", "in time", month), ("sign_up", "late", month + 1))
     journey(("page_view", "v2", 0), ("link_click", "c2", 0), ("sign_up", "untouched", 1), visitor="hasty")
     journey(("page_view", "v3", 0, mail), ("sign_up", "nobody", 1), visitor="")
     assert set(rows_of(analyze.signup_funnel(spark, warehouse.path))) == {("mail", 1, 1, 1), (None, 1, 0, 0)}
@@ -136,8 +139,9 @@ def test_funnel_steps_must_follow_strictly_and_touches_expire(spark, warehouse,
 
 
 def test_anonymous_events_take_the_nearest_user_of_their_device(spark, warehouse, journey):
-    journey(("page_view", "before", 0), ("page_view", "z", 1, {"user_id": "z"}), ("page_view", "m", 1, {"user_id": "m"}))
-    journey(("page_view", "between", 1, {"user_id": ""}), ("page_view", "a", 2, {"user_id": "a"}), ("page_view", None, 3))
+    journey(("page_view", "before", 0), ("page_view", None, 3))
+    journey(("page_view", "z", 1, {"user_id": "z"}), ("page_view", "m", 1, {"user_id": "m"}))
+    journey(("page_view", "between", 1, {"user_id": ""}), ("page_view", "a", 2, {"user_id": "a"}))
     journey(("page_view", "no device", 3), ("page_view", "q", 3, {"user_id": "q"}), visitor="")
     assert set(rows_of(analyze.backfill_user_ids(spark, warehouse.path))) == {
         *((user, user, "own") for user in "zmaq"),

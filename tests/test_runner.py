@@ -68,7 +68,8 @@ def test_relations_can_be_tables_of_their_own(spark, warehouse, settings, tmp_pa
     warehouse.declare("server", "joined")
     warehouse.declare("never_opened", "missing")
     warehouse.rename("%.pages", "page_view", 1)
-    tables = {(name,): spark.read.parquet(f"{warehouse.path}/{name}.parquet") for name in ("source_manifest", "rename_rules")}
+    rule_tables = ("source_manifest", "rename_rules")
+    tables = {(name,): spark.read.parquet(f"{warehouse.path}/{name}.parquet") for name in rule_tables}
     tables["site", "pages"] = frame(spark, "id string, name string", [("a", "Home"), ("a", "Home")])
     tables["server", "joined"] = frame(spark, "ID string, EVENT string, USER_ID long", [("b", "joined", 7)])
     location = "rules" if storage == "catalog" else str(tmp_path / storage)
@@ -79,7 +80,8 @@ def test_relations_can_be_tables_of_their_own(spark, warehouse, settings, tmp_pa
             rows.write.saveAsTable(f"{database}.{table}")
         else:
             rows.write.save(f"{location}/{'/'.join(name)}.{storage}", storage)
-    own_tables = settings.changed(layout=Layout(storage), contexts=(), sources=SourceSelection(exclude=("never_opened",)))
+    sources = SourceSelection(exclude=("never_opened",))
+    own_tables = settings.changed(layout=Layout(storage), contexts=(), sources=sources)
     final = Migration(spark, location, own_tables).final_events()
     assert sorted(rows_of(final, "event_id", "source_relation", "app_id", "event_name", "user_id")) == [
         ("a", "site.pages", "web", "page_view", None),

@@ -71,7 +71,8 @@ def test_each_id_is_appended_once_from_one_of_its_copies(spark, run_in_pieces, w
 
 def test_a_late_view_joins_two_visits(spark, warehouse, settings):
     def deliver(*times):
-        warehouse.add("web_pages", *(warehouse.raw("any.pages", "e", anonymous_id="v", timestamp=time) for time in times))
+        views = (warehouse.raw("any.pages", "e", anonymous_id="v", timestamp=time) for time in times)
+        warehouse.add("web_pages", *views)
 
     deliver(at(0), at(days=4000))
     deliver(at(60), at(91), None)
