@@ -58,9 +58,9 @@ def funnel(final: DataFrame, steps: Mapping[str, str], by: str) -> DataFrame:
     reached = [entered]
     for step in list(meets)[1:]:
         reached[-1] = materialize(reached[-1])
-        attempts = events.where(step).select("domain_userid", "derived_tstamp")
+        attempts = events.where(step).select("domain_userid", "derived_tstamp", "event_id")
         reached.append(
-            salted_join(attempts, reached[-1], ["domain_userid"], spread_by="derived_tstamp")
+            salted_join(attempts, reached[-1], ["domain_userid"], spread_by="event_id")
             .where("derived_tstamp > reached_at")
             .groupBy("domain_userid", "channel")
             .agg(*named(reached_at="min(derived_tstamp)"))

@@ -7,6 +7,7 @@ from clickloom.plans.migration import Migration
 from clickloom.presets import DEFAULTS, PRODUCT_CONTEXT
 from clickloom.reports import rule_audits
 from clickloom.settings import Context, Settings
+from clickloom.sinks.tables import FileLayout
 
 
 def resolve_rename_rules(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -62,7 +63,7 @@ def split_context_tables(spark: SparkSession, data_dir: str, settings: Settings
     """
     migration = Migration(spark, data_dir, settings)
     elements = context_elements(migration.final_events(), settings)
-    return migration.table("context_elements", partition_by=["context_name"]).replace(elements)
+    return migration.table("context_elements", FileLayout(partition_by=["context_name"])).replace(elements)
 
 
 def _attach(spark: SparkSession, data_dir: str, settings: Settings, *columns: str) -> DataFrame:

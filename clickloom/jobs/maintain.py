@@ -48,7 +48,7 @@ def backfill_event_days(
     If there is no such table yet, it starts from the rows received before the window's end.
     """
     migration = Migration(spark, data_dir, settings).prepare()
-    base, table = migration.base_events(), migration.table("events_by_day", partition_by=["event_date"])
+    base, table = migration.base_events(), migration.table("events_by_day", incremental.BY_EVENT_DATE)
     if not table.exists:
         on_time = base.where(within("collector_tstamp", TimeRange(end=window.end)))
         table.append(migration.build_final(on_time, incremental.EVENT_DATE, "false AS backfilled"))
@@ -95,7 +95,7 @@ def append_loads(migration: Migration, loads: Iterable[Load]) -> DataFrame:
 
 def merge_loads(migration: Migration, loads: Iterable[Load]) -> DataFrame:
     """Merge these loads in turn into the merged table and summarize its events."""
-    table = migration.table("merged_events")
+    table = migration.table("merged_events", incremental.BY_DAY_RECEIVED)
     for number, rows in loads:
         incremental.merge_load(migration, table, rows, number)
     return table.read().select(*summary_columns(migration.settings), "first_load", "last_load")

@@ -17,6 +17,7 @@ from clickloom.presets import DEFAULTS
 from clickloom.reports import reconciliation, volumes
 from clickloom.settings import Settings, SourceSelection, TimeRange
 from clickloom.sinks.documents import to_documents
+from clickloom.sinks.tables import FileLayout
 
 YEAR_2024 = TimeRange(datetime(2024, 1, 1), datetime(2025, 1, 1))
 PILOT_SOURCES = ("site_web", "radio_android")
@@ -139,13 +140,15 @@ def release_with_rollback(
 def write_clustered_events(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Save the final events in folders by day and source, so that reads can skip the rest, and count each folder."""
     migration = Migration(spark, data_dir, settings)
-    layout = ("event_date", "source_schema")
+    folders = ("event_date", "source_schema")
+    layout = FileLayout(partition_by=folders, gather_by=folders, sort_by=["source_relation", "derived_tstamp"])
     events = migration.final_events().selectExpr("*", EVENT_DATE, f"{SOURCE} AS source_schema")
-    return volumes.partition_volumes(migration.table("clustered_events", layout).replace(events), *layout)
+    return volumes.partition_volumes(migration.table("clustered_events", layout).replace(events), *folders)
 
 
 def export_event_documents(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Deliver the final events as JSON-lines files for downstream loaders, and return the lines as saved."""
     migration = Migration(spark, data_dir, settings)
-    lines = migration.table("event_documents", storage="text").replace(to_documents(migration.final_events(), settings))
+    documents = to_documents(migration.final_events(), settings)
+    lines = migration.table("event_documents", FileLayout(storage="text")).replace(documents)
     return lines.selectExpr("get_json_object(document, '$.event_id') AS event_id", "document")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.jobs.maintain import summary_columns
 from clickloom.operators.conform import conform
+from clickloom.plans.incremental import BY_DAY_RECEIVED
 from clickloom.plans.migration import Migration, final_columns
 from clickloom.presets import DEFAULTS
 from clickloom.settings import Settings
@@ -33,7 +34,7 @@ def stream_append_new_events(spark: SparkSession, data_dir: str, settings: Setti
 def stream_merge_final_events(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep a final table current, replacing an event whenever a better copy arrives."""
     migration = Migration(spark, data_dir, settings).prepare()
-    table = migration.table("streamed_final_events")
+    table = migration.table("streamed_final_events", BY_DAY_RECEIVED)
     events.start_merge_stream(migration, table).awaitTermination()
     return table.read().select(*final_columns(settings), *settings.extra_columns)
 
@@ -59,7 +60,7 @@ def stream_visit_sessions(
 ) -> DataFrame:
     """Keep web visits current from the stream of page views, joining visits when a late view falls between them."""
     migration = Migration(spark, data_dir, settings)
-    table = migration.table("web_visits")
+    table = migration.table("web_visits", visits.BY_VISIT_DAY)
     views = conform([migration.warehouse.stream(page_views, files_per_batch=settings.files_per_batch)], settings)
     visits.start_visit_stream(views, table, settings).awaitTermination()
     return table.read()

@@ -14,8 +14,12 @@ from clickloom.operators.lookups import possible_matches, same_key
 from clickloom.plans.migration import Migration
 from clickloom.settings import TimeRange
 from clickloom.sinks.scratch import materialize, staged
-from clickloom.sinks.tables import FILE_COLUMN, SavedTable
+from clickloom.sinks.tables import FILE_COLUMN, FileLayout, SavedTable
 
+# For `merge_load`: late copies beat recent events, so files by day of receipt keep old history from being rewritten.
+BY_DAY_RECEIVED = FileLayout(gather_by=["to_date(collector_tstamp)"])
+# For `backfill`, on a table that has the column `EVENT_DATE`.
+BY_EVENT_DATE = FileLayout(partition_by=["event_date"], gather_by=["event_date"])
 EVENT_DATE = "to_date(derived_tstamp) AS event_date"
 _COPY_RANK = f"""CAST(struct({COPY_ORDER})
     AS struct<priority long, no_rule boolean, pattern string, relation string, load_id long>) AS copy_rank"""
@@ -29,12 +33,10 @@ def append_load(migration: Migration, table: SavedTable, load: DataFrame, load_n
     needs_row = "event_id IS NULL" if migration.settings.keep_null_ids else "false"
     raw_row = f"if({needs_row}, concat(source_relation, '#', load_id), NULL) AS raw_row"
     events = migration.build_final(load, f"{load_number} AS load_number", raw_row)
-    if not table.exists:
-        table.append(events)
-        return
-    with staged(events) as arriving:
-        stored = possible_matches(table.read().select("event_id", "raw_row"), arriving, "event_id").alias("old")
-        table.append(arriving.alias("new").join(stored, same_key("new", "old", "event_id", "raw_row"), "left_anti"))
+    if table.exists:
+        stored = possible_matches(table.read().select("event_id", "raw_row"), load, "event_id").alias("old")
+        events = events.alias("new").join(stored, same_key("new", "old", "event_id", "raw_row"), "left_anti")
+    table.append(events)
 
 
 def merge_load(migration: Migration, table: SavedTable, load: DataFrame, load_number: int) -> None:
@@ -59,7 +61,7 @@ def merge_load(migration: Migration, table: SavedTable, load: DataFrame, load_nu
 
 
 def backfill(migration: Migration, table: SavedTable, base: DataFrame, window: TimeRange) -> None:
-    """Rebuild a window of event time in a table laid out by `event_date`, marking the events as `backfilled`.
+    """Rebuild a window of event time in a table laid out `BY_EVENT_DATE`, marking the events as `backfilled`.
 
     Stored events outside the window go only if a rebuilt event has their id.
     """

@@ -6,7 +6,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +21,7 @@ from clickloom.operators.lookups import small_lookup
 from clickloom.presets import DEFAULTS
 from clickloom.settings import Settings, SourceSelection
 from clickloom.sinks.scratch import scratch_folder
-from clickloom.sinks.tables import SavedTable
+from clickloom.sinks.tables import FileLayout, SavedTable
 from clickloom.sources.manifest import declared_relations, is_selected, relations_in
 from clickloom.sources.warehouse import Warehouse
 
@@ -103,9 +103,9 @@ class Migration:
         """The folder of this target's saved tables."""
         return f"{self.settings.output_dir or scratch_folder(self.spark).path}/{self.settings.target}"
 
-    def table(self, name: str, partition_by: Sequence[str] = (), storage: str = "parquet") -> SavedTable:
+    def table(self, name: str, layout: FileLayout | None = None) -> SavedTable:
         """A saved table of this target, whether or not it exists yet."""
-        return SavedTable(self.spark, f"{self.output_dir}/{name}", partition_by, storage)
+        return SavedTable(self.spark, f"{self.output_dir}/{name}", layout)
 
     def prepare(self, contexts: bool = True) -> Migration:
         """Open the input and resolve the rules side by side. This only saves time; it would happen on first use."""

@@ -31,7 +31,7 @@ def raw_ids(tables: Sequence[DataFrame], settings: Settings) -> DataFrame:
 
 
 def acceptance(rows: DataFrame, routes: DataFrame, targets: AcceptanceTargets = AcceptanceTargets()) -> DataFrame:
-    """Measure each source of these `raw_ids` against the targets for completeness, classification and conversion errors."""
+    """Each source of these `raw_ids` against the targets for completeness, classification and conversion errors."""
     in_source = f"row_number() OVER (PARTITION BY event_id, {SOURCE} ORDER BY source_relation)"
     return (
         _copies_per_relation(rows, routes)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from clickloom.functions.envelopes import first_element, has_context, int_member, member_text, schema_of
 from clickloom.functions.expressions import literal, named, quoted
 from clickloom.operators.classify import route
+from clickloom.operators.lookups import same_key, small_lookup
 from clickloom.plans.migration import final_columns
 from clickloom.reports.contexts import with_short_names
 from clickloom.settings import Settings
@@ -62,14 +63,17 @@ def compare_tables(old: DataFrame, new: DataFrame) -> DataFrame:
     """One row per event and column whose values differ between two final tables; null equals null.
 
     An id that only one table has gives a single row, for the column `event_id`. Events without an id can't be
-    paired and are left out.
+    paired and are left out. Settings and rules act on whole relations, so only the relations whose checksums
+    differ are shuffled and compared value by value.
     """
     if sorted(old.dtypes) != sorted(new.dtypes):
         raise ValueError(f"The tables differ in their columns: {sorted(set(old.dtypes) ^ set(new.dtypes))}")
+    old, new = (table.select(*map(quoted, old.columns)).where("event_id IS NOT NULL") for table in (old, new))
+    changed = small_lookup(_changed_relations(old, new)).alias("changed")
 
     def keyed(table: DataFrame, side: str) -> DataFrame:
-        row = f"struct({', '.join(map(quoted, old.columns))}) AS {side}"
-        return table.where("event_id IS NOT NULL").selectExpr("event_id", row)
+        rows = table.alias("stored").join(changed, same_key("stored", "changed", "source_relation"), "left_semi")
+        return rows.selectExpr("event_id", f"struct(*) AS {side}")
 
     def difference(name: str) -> str:
         before, after = f"old.{quoted(name)}", f"new.{quoted(name)}"
@@ -90,6 +94,21 @@ def compare_tables(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def _changed_relations(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The relations in which the row hashes of the two tables don't cancel out."""
+    # A hash skips nulls, so without the flags a value could move to the next column unnoticed.
+    content = ", ".join(f"{quoted(name)} IS NULL, {quoted(name)}" for name in old.columns)
+    row_hash = f"CAST(xxhash64({content}) AS decimal(28, 0))"
+    return (
+        old.selectExpr("source_relation", f"{row_hash} AS signed_hash")
+        .union(new.selectExpr("source_relation", f"-{row_hash}"))
+        .groupBy("source_relation")
+        .agg(*named(balance="sum(signed_hash)"))
+        .where("balance != 0")
+        .select("source_relation")
+    )
+
+
 def _offences(settings: Settings) -> dict[str, str]:
     """The expectations that an event can offend on its own, as conditions on `_kinds_of_events`."""
     has_ui, has_email = has_context("ui_element"), has_context("email_list")

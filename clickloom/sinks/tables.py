@@ -26,14 +26,40 @@ FILE_COLUMN = "stored_file"
 _FILE_NAME = "substring_index(_metadata.file_path, '/write=', -1)"
 
 
+@dataclass(frozen=True)
+class FileLayout:
+    """How a table's rows are spread over files.
+
+    Attributes:
+        partition_by: Columns whose values become folders, which reads can skip.
+        gather_by: Expressions whose equal values are brought together, at the price of a shuffle. Adaptive
+            execution merges small groups into few files and splits a hot one over many tasks.
+        sort_by: Columns that order the rows in each file, so that reads can skip parts of it.
+    """
+
+    storage: str = "parquet"
+    partition_by: Sequence[str] = ()
+    gather_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
+
+    def write(self, rows: DataFrame, path: str) -> None:
+        """Write the rows to a new folder."""
+        if self.gather_by:
+            keyed = rows.selectExpr("*", f"hash({', '.join(self.gather_by)}) AS file_group")
+            rows = keyed.hint("rebalance", "file_group").drop("file_group")
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        rows.write.save(path, self.storage, partitionBy=list(self.partition_by))
+
+
 @dataclass(frozen=True)
 class Version:
     """One state of a table: its folders, the files in them that were since rewritten, and the writer's notes."""
 
-    schema: str
+    schema: dict
+    layout: FileLayout
     folders: list[str]
     rewritten_files: list[str] = field(default_factory=list)
-    partition_by: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
     number: int = 0
 
@@ -42,17 +68,16 @@ class SavedTable:
     """A table in a folder, as of when it was opened or last written through this object.
 
     The version before the current one always stays readable as a backup. Older folders are removed only if
-    this object wrote them.
+    this object wrote them. Without a `layout`, a table keeps the one it has.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), storage: str = "parquet"):
+    def __init__(self, spark: SparkSession, path: str, layout: FileLayout | None = None):
         self.spark = spark
         self.path = path
-        self._storage = storage
         self._versions = Folder(spark, f"{path}/_versions")
         self._written: list[OwnFolder] = []
         self.current = self._load(self._latest_number())
-        self._partition_by = list(partition_by or (self.current.partition_by if self.current else ()))
+        self._layout = layout or (self.current.layout if self.current else FileLayout())
 
     @property
     def exists(self) -> bool:
@@ -79,9 +104,9 @@ class SavedTable:
     def read_with_files(self, version: Version | None = None) -> DataFrame:
         """The rows with the file that holds each in `FILE_COLUMN`. A filter on that column skips whole files."""
         version = self._require(version or self.current)
-        schema = StructType.fromJson(json.loads(version.schema))
+        schema = StructType.fromJson(version.schema)
         folders = [f"{self.path}/data/{name}" for name in version.folders]
-        rows = self.spark.read.load(folders, self._storage, schema, basePath=f"{self.path}/data")
+        rows = self.spark.read.load(folders, version.layout.storage, schema, basePath=f"{self.path}/data")
         rows = rows.selectExpr(*map(quoted, schema.names), f"{_FILE_NAME} AS {FILE_COLUMN}")
         return rows.where(f"NOT {is_one_of(FILE_COLUMN, version.rewritten_files)}")
 
@@ -98,7 +123,7 @@ class SavedTable:
         """Add rows and remove stored ones in one step, rewriting only the files that lose rows.
 
         Removed are the rows that `outdated` names by their key columns and `FILE_COLUMN`, and those that meet
-        the condition `outdated_where`.
+        the condition `outdated_where`. Only the names of their files leave the executors.
         """
         stored = self.read_with_files()
         losing = outdated.select(FILE_COLUMN).union(stored.where(outdated_where).select(FILE_COLUMN)).distinct()
@@ -110,12 +135,7 @@ class SavedTable:
 
     def stage(self, rows: DataFrame) -> Version:
         """Write rows where no reader of the table sees them, to be checked and then published or abandoned."""
-        folder = OwnFolder(self.spark, f"{self.path}/data", "write=")
-        self._written.append(folder)
-        # Rebalancing merges small partitions into few files and splits a hot one over many tasks.
-        arranged = rows.hint("rebalance", *self._partition_by) if self._partition_by else rows
-        arranged.write.save(folder.path, self._storage, partitionBy=self._partition_by)
-        return Version(rows.schema.json(), [folder.name], partition_by=self._partition_by)
+        return Version(rows.schema.jsonValue(), self._layout, [self._write(rows, self._layout)])
 
     def publish(self, version: Version, **notes: object) -> None:
         """Make a staged version the current one."""
@@ -143,17 +163,22 @@ class SavedTable:
         if self.current is None:
             self.publish(self.stage(rows), **notes)
             return
-        stored = StructType.fromJson(json.loads(self.current.schema))
-        same_columns = {column.name: column.dataType.simpleString() for column in stored} == dict(rows.dtypes)
-        if not same_columns or self.current.partition_by != self._partition_by:
-            raise ValueError(f"New rows don't have the columns and layout of {self.path}; replace the table instead")
+        columns = {column.name: column.dataType.simpleString() for column in StructType.fromJson(self.current.schema)}
+        if columns != dict(rows.dtypes):
+            raise ValueError(f"The new rows don't have the columns of {self.path}; replace the table instead")
         extended = replace(
             self.current,
-            folders=self.current.folders + self.stage(rows).folders,
+            folders=[*self.current.folders, self._write(rows, self.current.layout)],
             rewritten_files=self.current.rewritten_files + rewritten_files,
         )
         self.publish(extended, **notes)
 
+    def _write(self, rows: DataFrame, layout: FileLayout) -> str:
+        folder = OwnFolder(self.spark, f"{self.path}/data", "write=")
+        self._written.append(folder)
+        layout.write(rows, folder.path)
+        return folder.name
+
     def _latest_number(self) -> int:
         """Versions are numbered without gaps, so a few probes find the last of however many."""
         number, step = 0, 1
@@ -165,7 +190,10 @@ class SavedTable:
         return number
 
     def _load(self, number: int) -> Version | None:
-        return Version(**json.loads(self._versions.read_text(f"{number}.json"))) if number else None
+        if number == 0:
+            return None
+        saved = json.loads(self._versions.read_text(f"{number}.json"))
+        return Version(**saved | {"layout": FileLayout(**saved["layout"])})
 
     def _require(self, version: Version | None) -> Version:
         if version is None:

@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 from clickloom.operators.conform import objects_as_json
 from clickloom.plans.incremental import append_load, merge_load
 from clickloom.plans.migration import Migration
-from clickloom.sinks.scratch import staged
 from clickloom.sinks.tables import SavedTable
 from clickloom.streaming.control import append_once, start_stream
 
@@ -21,9 +20,8 @@ def start_append_stream(migration: Migration, table: SavedTable, without_id: Sav
     """Append an event for every id that is new, and set the base rows without an id aside."""
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        with staged(batch) as rows:
-            append_once(without_id, objects_as_json(rows.where("event_id IS NULL"), migration.settings), number)
-            append_load(migration, table, rows.where("event_id IS NOT NULL"), number)
+        append_once(without_id, objects_as_json(batch.where("event_id IS NULL"), migration.settings), number)
+        append_load(migration, table, batch.where("event_id IS NOT NULL"), number)
 
     return start_stream(migration.build_base(streaming=True), table, write_batch, migration.settings)
 

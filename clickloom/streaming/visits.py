@@ -12,9 +12,12 @@ from clickloom.operators.lookups import possible_matches
 from clickloom.operators.timelines import number_sessions, summarize_spans
 from clickloom.settings import Settings
 from clickloom.sinks.scratch import staged
-from clickloom.sinks.tables import FILE_COLUMN, SavedTable
+from clickloom.sinks.tables import FILE_COLUMN, FileLayout, SavedTable
 from clickloom.streaming.control import is_new_batch, start_stream
 
+# New views extend recent visits, so files by day keep old visits from being rewritten.
+BY_VISIT_DAY = FileLayout(gather_by=["to_date(visit_start)"])
+
 
 def start_visit_stream(
     views: DataFrame, table: SavedTable, settings: Settings, gap: timedelta = SESSION_GAP

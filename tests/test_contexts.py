@@ -113,7 +113,7 @@ def test_child_tables_hold_every_element_of_every_shape(spark, warehouse):
 def test_documents_give_back_the_final_table(spark, warehouse):
     warehouse.declare("web", "pages")
     # Made-up text that looks like the JSON around it.
-    tricky = '"}\n{\\  é😀}'
+    tricky = '"}\n{\\ \u2028é😀}'
     warehouse.add(
         "web_pages",
         warehouse.raw(

@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from clickloom.sinks.scratch import shared_folder, staged
-from clickloom.sinks.tables import FILE_COLUMN, SavedTable
+from clickloom.sinks.tables import FILE_COLUMN, FileLayout, SavedTable
 from tests.support import frame, rows_of
 
 
@@ -20,7 +20,7 @@ def stored(table):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return SavedTable(spark, str(tmp_path / "odd name"), partition_by=["kind"])
+    return SavedTable(spark, str(tmp_path / "odd name"), FileLayout(partition_by=["kind"], gather_by=["kind"]))
 
 
 def test_a_table_that_was_never_saved_says_so(table):
