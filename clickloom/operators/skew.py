@@ -10,21 +10,19 @@ from clickloom.operators.lookups import small_lookup
 CROWDED_ROWS = 100_000
 
 
-def crowded_keys(rows: DataFrame, keys: Sequence[str], crowded_rows: int = CROWDED_ROWS) -> DataFrame:
-    """The keys with more than `crowded_rows` rows, and in `shards` how many parts of that size they fill."""
-    sizes = rows.groupBy(*keys).agg(*named(shards=f"ceil(count(*) / {crowded_rows})"))
+def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with more than `CROWDED_ROWS` rows, and in `shards` how many parts of that size they fill."""
+    sizes = rows.groupBy(*keys).agg(*named(shards=f"ceil(count(*) / {CROWDED_ROWS})"))
     return small_lookup(sizes.where("shards > 1"))
 
 
-def salted_join(
-    many: DataFrame, one: DataFrame, keys: Sequence[str], spread_by: str, crowded_rows: int = CROWDED_ROWS
-) -> DataFrame:
+def salted_join(many: DataFrame, one: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
     """Inner-join rows to the one row of their key, splitting crowded keys by a hash of `spread_by`.
 
     Adaptive execution cannot split a join that follows or feeds an aggregation on the same key; this is for
     those. `many` is read twice, so it should be a stored table.
     """
-    crowded = crowded_keys(many, keys, crowded_rows)
+    crowded = crowded_keys(many, keys)
 
     def sharded(rows: DataFrame, shard: str) -> DataFrame:
         return rows.join(crowded, list(keys), "left").selectExpr("* EXCEPT (shards)", f"{shard} AS shard")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from clickloom.functions.expressions import named
 from clickloom.functions.times import interval, time_slot
-from clickloom.operators.skew import CROWDED_ROWS, crowded_keys
+from clickloom.operators.skew import crowded_keys
 
 FILL_SLOT = timedelta(minutes=1)
 
@@ -33,9 +33,7 @@ def number_sessions(spans: DataFrame, key: str, gap: timedelta) -> DataFrame:
     return marked.selectExpr("* EXCEPT (opens_session)", f"sum(opens_session) OVER ({timeline}) AS session_index")
 
 
-def fill_forward(
-    rows: DataFrame, keys: Sequence[str], time: str, value: str, crowded_rows: int = CROWDED_ROWS
-) -> DataFrame:
+def fill_forward(rows: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
     """An as-of lookup: replace each null `value` by the latest one of the same keys at or before the row's time.
 
     Of several values at one time the smallest counts. Rows with a null key or time stay as they are. Ordinary
@@ -45,7 +43,7 @@ def fill_forward(
     keys = list(keys)
     is_placed = " AND ".join(f"{column} IS NOT NULL" for column in [*keys, time])
     placed = rows.where(is_placed)
-    crowded = crowded_keys(placed, keys, crowded_rows)
+    crowded = crowded_keys(placed, keys)
     return (
         rows.where(f"NOT ({is_placed})")
         .unionByName(_fill_in_order(placed.join(crowded, keys, "left_anti"), keys, time, value))

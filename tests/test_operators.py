@@ -7,10 +7,10 @@ from itertools import pairwise
 
 import pytest
 
+from clickloom.operators import skew
 from clickloom.operators.caps import first_rows
 from clickloom.operators.graphs import connected_components, follow_pointers
 from clickloom.operators.lookups import possible_matches
-from clickloom.operators.skew import salted_join
 from clickloom.operators.timelines import fill_forward, number_sessions, summarize_spans
 from tests.support import at, bag, frame, rows_of
 
@@ -35,7 +35,8 @@ def test_first_rows_are_those_with_the_lowest_load_ids(spark, cap):
 
 
 @pytest.mark.parametrize("crowded_rows", [1, 50, 10_000])
-def test_fill_forward_is_the_same_for_crowded_and_ordinary_keys(spark, crowded_rows):
+def test_fill_forward_is_the_same_for_crowded_and_ordinary_keys(spark, monkeypatch, crowded_rows):
+    monkeypatch.setattr(skew, "CROWDED_ROWS", crowded_rows)
     chance = random.Random(1)
     keys = ["crawler"] * 12 + [None, *"abcdefgh"]
     times = [None, at(days=-20_069), *(at(quarter / 4) for quarter in range(80))]
@@ -48,7 +49,7 @@ def test_fill_forward_is_the_same_for_crowded_and_ordinary_keys(spark, crowded_r
         return -max(earlier)[1] if earlier else None
 
     table = frame(spark, "n int, key string, time timestamp_ntz, value int", rows)
-    result = fill_forward(table, ["key"], "time", "value", crowded_rows)
+    result = fill_forward(table, ["key"], "time", "value")
     assert bag(result, "n", "value") == Counter((n, filled(*row)) for n, *row in rows)
 
 
@@ -67,10 +68,11 @@ def test_sessions_from_spans_equal_sessions_from_events(spark):
     assert {(key, session): events for key, session, events in rows_of(sessions)} == expected
 
 
-def test_a_salted_join_equals_a_plain_one(spark):
+def test_a_salted_join_equals_a_plain_one(spark, monkeypatch):
+    monkeypatch.setattr(skew, "CROWDED_ROWS", 20)
     many = frame(spark, "key string, n int", [("hot" if n % 2 else f"k{n % 30}", n) for n in range(300)] + [(None, 0)])
     one = frame(spark, "key string, label string", [("hot", "H"), ("k2", "K"), ("unused", "U"), (None, "N")])
-    assert bag(salted_join(many, one, ["key"], "n", crowded_rows=20)) == bag(many.join(one, "key"))
+    assert bag(skew.salted_join(many, one, ["key"], "n")) == bag(many.join(one, "key"))
 
 
 def test_possible_matches_keep_every_match_and_little_else(spark):
