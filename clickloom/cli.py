@@ -9,7 +9,7 @@ from clickloom.plans.runner import STAGES
 from clickloom.presets import DEFAULTS
 from clickloom.session import open_session
 from clickloom.settings import TARGETS, Settings, SourceSelection
-from clickloom.settings_file import load_settings
+from clickloom.settings_file import job_options, load_settings
 
 JOB_MODULES = (migrate, enrich, validate, audit, profile, maintain, stream, analyze, learn)
 
@@ -27,23 +27,30 @@ def all_jobs() -> dict[str, Callable]:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     if options.command == "list":
         for name, job in all_jobs().items():
             print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")
         return
-    settings = _settings(options)
-    spark = open_session(options.master)
-    if options.command == "migrate":
-        result = migrate.run_full_migration(spark, options.input, settings, options.stages, options.views)
-    else:
-        result = all_jobs()[options.job](spark, options.input, settings)
+    try:
+        settings, (job, keywords) = _settings(options), _job(options)
+    except (ValueError, OSError) as mistake:
+        parser.error(str(mistake))
+    result = job(open_session(options.master), options.input, settings, **keywords)
     if options.result:
         result.write.parquet(options.result)
     else:
         result.show(options.rows, truncate=False)
 
 
+def _job(options: argparse.Namespace) -> tuple[Callable, dict]:
+    if options.command == "migrate":
+        return migrate.run_full_migration, {"stages": options.stages, "views": options.views}
+    job = all_jobs()[options.job]
+    return job, job_options(job, options.option)
+
+
 def _settings(options: argparse.Namespace) -> Settings:
     settings = load_settings(options.settings) if options.settings else DEFAULTS
     overrides = {"output_dir": options.output, "target": options.target, "read_saved": options.read_saved}
@@ -73,4 +80,5 @@ def _parser() -> argparse.ArgumentParser:
     migration.add_argument("--views", nargs="+", choices=STAGES, default=(), help="stages to compute without saving")
     job = commands.add_parser("run", parents=[shared], help="run one job")
     job.add_argument("job", choices=all_jobs(), metavar="JOB")
+    job.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="a job argument, in TOML")
     return parser

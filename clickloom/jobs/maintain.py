@@ -1,8 +1,7 @@
 """Jobs that keep a migration going: new loads, late rows, changed rules and exported files."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping
 from datetime import datetime
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,30 +13,31 @@ from clickloom.presets import DEFAULTS
 from clickloom.settings import Settings, TimeRange
 from clickloom.sources.exports import ingest_lines, read_export_folders
 
-LOAD_CUTS = (datetime(2025, 1, 1), datetime(2025, 1, 16))
+# Loads by number, each with the times at which its rows were received.
+LOADS = {
+    1: TimeRange(end=datetime(2025, 1, 1)),
+    2: TimeRange(datetime(2025, 1, 1), datetime(2025, 1, 16)),
+    3: TimeRange(start=datetime(2025, 1, 16)),
+}
 BACKFILL_WINDOW = TimeRange(datetime(2024, 12, 18), datetime(2025, 1, 1))
-INGEST_SUMMARY_FIELDS = (
-    *("event_id", "domain_userid", "user_id", "event_name", "page_url"),
-    *("collector_tstamp", "derived_tstamp"),
-)
 
 Load = tuple[int, DataFrame]
 
 
 def append_new_events(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, cuts: Sequence[datetime] = LOAD_CUTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, loads: Mapping[int, TimeRange] = LOADS
 ) -> DataFrame:
     """Migrate the rows load by load, appending only events whose id isn't stored yet."""
     migration = Migration(spark, data_dir, settings).prepare()
-    return append_loads(migration, cut_into_loads(migration.base_events(), cuts))
+    return append_loads(migration, cut_into_loads(migration.base_events(), loads))
 
 
 def merge_late_copies(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, cuts: Sequence[datetime] = LOAD_CUTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, loads: Mapping[int, TimeRange] = LOADS
 ) -> DataFrame:
     """Migrate the rows load by load, replacing a stored event whenever a better copy arrives."""
     migration = Migration(spark, data_dir, settings).prepare()
-    return merge_loads(migration, cut_into_loads(migration.base_events(), cuts))
+    return merge_loads(migration, cut_into_loads(migration.base_events(), loads))
 
 
 def backfill_event_days(
@@ -75,14 +75,14 @@ def ingest_export_files(spark: SparkSession, export_dir: str, settings: Settings
     migration = Migration(spark, export_dir, settings)
     accepted, quarantine = migration.table("exported_base_events"), migration.table("export_quarantine")
     ingest_lines(read_export_folders(spark, export_dir), accepted, quarantine, settings)
-    loaded = accepted.read().selectExpr("source_relation", "'ok' AS status", *INGEST_SUMMARY_FIELDS)
+    fields = ["event_id", "domain_userid", "user_id", "event_name", "page_url", "collector_tstamp", "derived_tstamp"]
+    loaded = accepted.read().selectExpr("source_relation", "'ok' AS status", *fields)
     return loaded.unionByName(quarantine.read().drop("line_text"), allowMissingColumns=True)
 
 
-def cut_into_loads(base: DataFrame, cuts: Sequence[datetime]) -> list[Load]:
-    """The base rows as loads numbered from 1, cut at these times of receipt."""
-    periods = (TimeRange(start, end) for start, end in pairwise([None, *sorted(cuts), None]))
-    return [(number, base.where(within("collector_tstamp", period))) for number, period in enumerate(periods, start=1)]
+def cut_into_loads(base: DataFrame, loads: Mapping[int, TimeRange]) -> list[Load]:
+    """Each load's number with the base rows that were received in its time."""
+    return [(number, base.where(within("collector_tstamp", received))) for number, received in loads.items()]
 
 
 def append_loads(migration: Migration, loads: Iterable[Load]) -> DataFrame:

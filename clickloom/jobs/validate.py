@@ -31,8 +31,8 @@ def compare_migration_runs(
     By default the proposal is to keep events without an id and to try all conditional rules.
     """
     proposed = proposed or settings.changed(keep_null_ids=True, try_all_conditions=True)
-    old = save_final(Migration(spark, data_dir, settings), "compared_events_old")
-    new = save_final(Migration(spark, data_dir, proposed), "compared_events_new")
+    old = save_final(Migration(spark, data_dir, settings), "compared_old")
+    new = save_final(Migration(spark, data_dir, proposed.changed(output_dir=settings.output_dir)), "compared_new")
     return validation.compare_tables(old, new)
 
 
@@ -65,14 +65,12 @@ def completeness_summary(spark: SparkSession, data_dir: str, settings: Settings
 
 def ui_context_sample(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show the first ten events with a UI context, with the action and name read out of the payload."""
-    final = Migration(spark, data_dir, settings).final_events()
-    return contexts.sample(final, settings.context("ui_element").column, contexts.UI_MEMBERS)
+    return contexts.sample(Migration(spark, data_dir, settings).final_events(), settings, "ui_element")
 
 
 def email_context_sample(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show the first ten events with an email list context, with the list's id and name read out of the payload."""
-    final = Migration(spark, data_dir, settings).final_events()
-    return contexts.sample(final, settings.context("email_list").column, contexts.EMAIL_MEMBERS)
+    return contexts.sample(Migration(spark, data_dir, settings).final_events(), settings, "email_list")
 
 
 def context_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

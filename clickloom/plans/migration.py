@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from clickloom.concurrency import computed_once, side_by_side
 from clickloom.functions.expressions import quoted
 from clickloom.functions.times import within
-from clickloom.operators import classify, context_rules
+from clickloom.operators import classify
 from clickloom.operators.caps import first_rows
 from clickloom.operators.conform import conform, union_all
+from clickloom.operators.context_rules import conditional_rules, inline_rules, rules_by_relation, static_rules
 from clickloom.operators.contexts import attach_contexts
 from clickloom.operators.lookups import small_lookup
 from clickloom.presets import DEFAULTS
@@ -29,14 +30,12 @@ BASE_TABLE = "base_events"
 FINAL_TABLE = "final_events"
 
 # The base fields that the final table takes over unchanged, in its column order.
-COPIED_FIELDS = (
-    *("event_id", "user_id", "domain_userid"),
-    *("collector_tstamp", "derived_tstamp", "dvce_created_tstamp", "dvce_sent_tstamp"),
-    *("user_ipaddress", "useragent", "page_url", "page_title", "page_referrer", "page_urlpath"),
-    *("os_timezone", "br_lang", "br_cookies", "dvce_screenwidth", "dvce_screenheight"),
-    *("event_vendor", "name_tracker", "v_tracker"),
-    *("mkt_content", "mkt_medium", "mkt_name", "mkt_term", "mkt_source", "mkt_campaign"),
-)
+COPIED_FIELDS = """
+    event_id user_id domain_userid collector_tstamp derived_tstamp dvce_created_tstamp dvce_sent_tstamp
+    user_ipaddress useragent page_url page_title page_referrer page_urlpath
+    os_timezone br_lang br_cookies dvce_screenwidth dvce_screenheight event_vendor name_tracker v_tracker
+    mkt_content mkt_medium mkt_name mkt_term mkt_source mkt_campaign
+""".split()
 
 
 def final_columns(settings: Settings) -> dict[str, str]:
@@ -75,10 +74,10 @@ class Migration:
         """The context rules in use, active or not, in their common shape."""
         layout, warehouse = self.settings.layout, self.warehouse
         if self.settings.use_inline_contexts:
-            return context_rules.inline_rules(warehouse.table(layout.inline_contexts))
-        readers = [lambda: context_rules.static_rules(warehouse.rule_table(layout.static_rules))]
+            return inline_rules(warehouse.table(layout.inline_contexts))
+        readers = [lambda: static_rules(warehouse.rule_table(layout.static_rules))]
         if self.settings.conditional_contexts:
-            readers.append(lambda: context_rules.conditional_rules(warehouse.rule_table(layout.conditional_rules)))
+            readers.append(lambda: conditional_rules(warehouse.rule_table(layout.conditional_rules)))
         return union_all(side_by_side(self.spark, readers))
 
     @computed_once
@@ -96,7 +95,7 @@ class Migration:
     def relation_rules(self) -> DataFrame | None:
         """The active context rules of every relation; None if no context takes rules."""
         ruled = [context for context in self.settings.contexts if context.static_rules or context.condition_fields]
-        return small_lookup(context_rules.rules_by_relation(self.context_rules, ruled)) if ruled else None
+        return small_lookup(rules_by_relation(self.context_rules, ruled)) if ruled else None
 
     @computed_once
     def output_dir(self) -> str:

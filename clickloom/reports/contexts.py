@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from clickloom.functions import envelopes
 from clickloom.functions.envelopes import has_context, int_member, member_text, member_type, string_member
-from clickloom.functions.expressions import literal, named, quoted
+from clickloom.functions.expressions import literal, named
 from clickloom.functions.text import SOURCE, is_present
 from clickloom.settings import Settings
 
-# What is read from an `element` of each context's payload.
-UI_MEMBERS = {"action": member_text("element", "action"), "name": member_text("element", "name")}
-EMAIL_MEMBERS = {"list_id": int_member("element", "id"), "list_name": member_text("element", "name")}
+# The columns of a sample: how each is read from an element of the payload, and from which member.
+SAMPLED_MEMBERS = {
+    "ui_element": {"action": (member_text, "action"), "name": (member_text, "name")},
+    "email_list": {"list_id": (int_member, "id"), "list_name": (member_text, "name")},
+}
 
 
 def with_short_names(final: DataFrame, settings: Settings, *contexts: str) -> DataFrame:
@@ -78,14 +80,16 @@ def coverage(final: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def sample(final: DataFrame, column: str, members: dict[str, str], size: int = 10) -> DataFrame:
+def sample(final: DataFrame, settings: Settings, context: str, size: int = 10) -> DataFrame:
     """The first events by relation and id with a context, its `full_data`, and members of its first element."""
-    context = quoted(column)
+    element = envelopes.first_element(context)
+    members = {column: read(element, member) for column, (read, member) in SAMPLED_MEMBERS[context].items()}
     return (
-        final.where(has_context(context))
+        with_short_names(final, settings, context)
+        .where(has_context(context))
         .orderBy("source_relation", F.asc_nulls_last("event_id"))
         .limit(size)
-        .selectExpr("*", f"{envelopes.first_element(context)} AS element")
+        # With more than one projection here, Spark sorts all events instead of keeping the first of each task.
         .select("event_id", "source_relation", *named(**members, full_data=envelopes.data_text(context)))
     )
 

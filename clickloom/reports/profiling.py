@@ -114,16 +114,14 @@ def alias_suggestions(
     ranked = [*members, *sorted(settings.fields, key=lambda field: field.name, reverse=True)]
     fed = {alias.lower(): field for field in ranked for alias in field.aliases}
 
-    def recovers(raw: RawColumns) -> list[str]:
-        return [
-            f"if({raw.is_filled(name)}, {f'{raw.field(fed[nearest])} IS NULL' if nearest else 'false'}, NULL)"
-            for name, _, nearest in guesses
-        ]
+    def recovers(raw: RawColumns, guess: Row) -> str:
+        field_is_null = f"{raw.field(fed[guess.nearest])} IS NULL" if guess.nearest else "false"
+        return f"if({raw.is_filled(guess.name)}, {field_is_null}, NULL)"
 
     labels = [(place, *guess, guess.nearest and fed[guess.nearest].name) for place, guess in enumerate(guesses)]
     shape = "place int, raw_column string, distance int, nearest_column string, field_name string"
     counts = _count_flags(
-        _patterns(tables, relations, recovers),
+        _patterns(tables, relations, lambda raw: [recovers(raw, guess) for guess in guesses]),
         local_rows(relations.sparkSession, labels, shape),
         filled_rows="flag IS NOT NULL",
         recovered="flag",

@@ -1,9 +1,11 @@
-"""Reading settings from a TOML file; `examples/settings.toml` shows every section."""
+"""Reading settings and job options written in TOML; `examples/settings.toml` shows every section."""
 
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import is_dataclass
 from datetime import UTC, date, datetime, time
 from pathlib import Path
+from typing import get_args, get_origin, get_type_hints
 
 from clickloom.presets import DEFAULTS
 from clickloom.settings import Context, Field, Layout, Settings, SourceSelection, TimeRange
@@ -11,21 +13,49 @@ from clickloom.settings import Context, Field, Layout, Settings, SourceSelection
 _SECTIONS = {"layout": Layout, "sources": SourceSelection, "time_range": TimeRange}
 
 
-def load_settings(path: str | Path, defaults: Settings = DEFAULTS) -> Settings:
-    """The defaults with a file's entries laid over them. A field or context replaces the one of its name."""
+def load_settings(path: str | Path) -> Settings:
+    """The defaults with a file's entries laid over them. A field or context replaces the one of its name.
+
+    `without_contexts` removes default contexts. The clock is the real one unless the file sets it.
+    """
     entries = _normalized(tomllib.loads(Path(path).read_text(encoding="utf-8")))
     try:
-        fields = _fields(entries.pop("fields", {}), {field.name: field.data_type for field in defaults.fields})
+        fields = _fields(entries.pop("fields", {}), {field.name: field.data_type for field in DEFAULTS.fields})
         contexts = [
             Context(name, **(entry | {"fields": _fields(entry.get("fields", {}), {})}))
             for name, entry in entries.pop("contexts", {}).items()
         ]
+        removed = set(map(DEFAULTS.context, entries.pop("without_contexts", ())))
+        kept = DEFAULTS.changed(contexts=tuple(each for each in DEFAULTS.contexts if each not in removed), clock=None)
         sections = {name: section(**entries.pop(name)) for name, section in _SECTIONS.items() if name in entries}
-        return defaults.with_fields(*fields).with_contexts(*contexts).changed(**sections, **entries)
+        return kept.with_fields(*fields).with_contexts(*contexts).changed(**sections, **entries)
     except (KeyError, TypeError) as error:
         raise ValueError(f"{path} has a missing or unknown entry: {error}") from error
 
 
+def job_options(job: Callable, assignments: Iterable[str]) -> dict:
+    """Keyword arguments for a job, from assignments such as `window = {start = 2025-01-01, end = 2025-01-08}`.
+
+    An argument that takes settings is given as the path of their file.
+    """
+    types = get_type_hints(job)
+    options = _normalized(tomllib.loads("\n".join(assignments)))
+    if unknown := options.keys() - types.keys():
+        raise ValueError(f"{job.__name__} has no option named {sorted(unknown)}")
+    return {name: _as_type(value, types[name]) for name, value in options.items()}
+
+
+def _as_type(value, wanted: type):
+    if Settings in (wanted, *get_args(wanted)):
+        return load_settings(value)
+    if is_dataclass(wanted):
+        return wanted(**value)
+    if get_origin(wanted) is Mapping:
+        key_type, item_type = get_args(wanted)
+        return {key_type(key): _as_type(item, item_type) for key, item in value.items()}
+    return value.date() if wanted is date else value
+
+
 def _fields(entries: Mapping, known_types: Mapping[str, str]) -> tuple[Field, ...]:
     """Each entry is a raw column, a list of them, or a table with `aliases` and maybe a `type`."""
     fields = []

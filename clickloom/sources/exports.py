@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.functions.envelopes import json_type
-from clickloom.functions.expressions import literal, named, quoted
+from clickloom.functions.expressions import is_one_of, literal, named, quoted
 from clickloom.functions.text import is_present
 from clickloom.operators.conform import RawColumns, conform, objects_as_json
 from clickloom.settings import Settings
@@ -56,11 +56,12 @@ def parse_lines(lines: DataFrame, settings: Settings) -> DataFrame:
 
     keys = sorted(settings.mapped_columns)
     shape = ", ".join(f"{quoted(key)} string" for key in keys)
+    is_usable = f"member.value IS NOT NULL AND {is_one_of('lower(member.key)', keys)}"
     first_of_each_key = "transform(array_distinct(keys), key -> members[int(array_position(keys, key)) - 1].value)"
     normalized = f"to_json(map_from_arrays(array_distinct(keys), {first_of_each_key}))"
     raw = (
         _with_object(lines, "string")
-        .selectExpr("*", "filter(map_entries(object), member -> member.value IS NOT NULL) AS members")
+        .selectExpr("*", f"filter(map_entries(object), member -> {is_usable}) AS members")
         .selectExpr("*", "transform(members, member -> lower(member.key)) AS keys")
         .selectExpr("*", f"from_json({normalized}, {literal(shape)}) AS mapped")
         .selectExpr(

@@ -7,6 +7,8 @@ from clickloom.plans.migration import FINAL_TABLE, final_columns
 from clickloom.sinks.tables import FILE_COLUMN, SavedTable
 from tests.support import at, bag, rows_of
 
+TWO_LOADS = {1: TimeRange(end=at(days=1)), 2: TimeRange(start=at(days=1))}
+
 
 def test_merged_loads_equal_a_rebuild_in_any_order_and_after_a_stop(spark, tiny_tables, settings, monkeypatch):
     migration = Migration(spark, tiny_tables, settings)
@@ -32,7 +34,7 @@ def test_an_appended_event_is_never_changed_or_doubled(spark, warehouse, setting
     late = [warehouse.raw("web.click", event_id, received_at=at(days=2)) for event_id in ("a", None, "b")]
     warehouse.add("web_actions", *early, *late)
     for _ in range(2):
-        stored = maintain.append_new_events(spark, warehouse.path, settings, cuts=[at(days=1)])
+        stored = maintain.append_new_events(spark, warehouse.path, settings, TWO_LOADS)
         assert sorted(rows_of(stored, "event_id", "source_relation", "load_number"), key=str) == [
             ("a", "web.tracks", 1),
             ("b", "web.click", 2),
@@ -91,7 +93,7 @@ def test_kept_events_without_an_id_are_appended_once(spark, warehouse, settings)
     warehouse.declare("web", "pages")
     warehouse.add("web_pages", *(warehouse.raw("web.pages", None, received_at=at(days=day)) for day in (0, 0, 2)))
     for _ in range(2):
-        stored = maintain.append_new_events(spark, warehouse.path, settings.changed(keep_null_ids=True), [at(days=1)])
+        stored = maintain.append_new_events(spark, warehouse.path, settings.changed(keep_null_ids=True), TWO_LOADS)
     assert sorted(rows_of(stored, "load_number")) == [(1,), (1,), (2,)]
     with pytest.raises(ValueError, match="keep_null_ids"):
         maintain.merge_late_copies(spark, warehouse.path, settings.changed(keep_null_ids=True))

@@ -59,3 +59,9 @@ def test_a_read_of_one_day_and_source_skips_the_other_folders(spark, warehouse,
     plan = plan_of(one_day, "formatted")
     assert re.search(r"PartitionFilters: .*event_date.* = 2024-12-10.*source_schema.* = web", plan)
     assert "/event_date=2024-12-10/source_schema=web/" in one_day.first()[FILE_COLUMN]
+
+
+@pytest.mark.parametrize("job", [validate.ui_context_sample, validate.email_context_sample, validate.daily_quality])
+def test_top_rows_are_taken_without_a_full_sort(spark, tiny_tables, plan_of, job):
+    plan = plan_of(job(spark, tiny_tables))
+    assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan

@@ -1,12 +1,13 @@
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
 from clickloom import DEFAULTS, Context, Field, SourceSelection, TimeRange
 from clickloom.cli import all_jobs, main
+from clickloom.jobs import maintain, validate
 from clickloom.presets import PRODUCT_CONTEXT
-from clickloom.settings_file import load_settings
+from clickloom.settings_file import job_options, load_settings
 from tests.support import rows_of
 
 EXAMPLE = Path(__file__).parent.parent / "examples" / "settings.toml"
@@ -22,6 +23,23 @@ def test_a_file_is_laid_over_the_defaults():
     assert "context_campaign_sourse" in settings.field("mkt_source").aliases
 
 
+def test_a_file_can_remove_contexts_and_runs_on_the_real_clock(tmp_path):
+    (tmp_path / "lean.toml").write_text('without_contexts = ["ui_element", "email_list", "resource"]')
+    settings = load_settings(tmp_path / "lean.toml")
+    assert settings.contexts == DEFAULTS.contexts[:2]
+    assert settings.now() > DEFAULTS.now()
+
+
+def test_job_options_take_the_types_of_the_job():
+    assert job_options(maintain.merge_late_copies, ["loads.4 = {start = 2025-02-01T01:00:00+01:00}"]) == {
+        "loads": {4: TimeRange(start=datetime(2025, 2, 1))}
+    }
+    assert job_options(validate.daily_volume_outliers, ["last_day = 2025-03-01"]) == {"last_day": date(2025, 3, 1)}
+    assert job_options(validate.compare_migration_runs, [f"proposed = '{EXAMPLE}'"])["proposed"].keep_null_ids
+    with pytest.raises(ValueError, match="weeks"):
+        job_options(validate.daily_quality, ["weeks = 2"])
+
+
 def test_mistakes_in_settings_are_named(tmp_path):
     (tmp_path / "typo.toml").write_text("keep_nul_ids = true")
     with pytest.raises(ValueError, match="keep_nul_ids"):
