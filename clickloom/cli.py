@@ -1,4 +1,4 @@
-"""The command line: `python -m clickloom list`, `migrate` and `run`."""
+"""The command line: `python -m clickloom list`, `migrate`, `run` and `table`."""
 
 import argparse
 import inspect
@@ -10,8 +10,10 @@ from clickloom.presets import DEFAULTS
 from clickloom.session import open_session
 from clickloom.settings import TARGETS, Settings, SourceSelection
 from clickloom.settings_file import job_options, load_settings
+from clickloom.sinks.tables import SavedTable
 
 JOB_MODULES = (migrate, enrich, validate, audit, profile, maintain, stream, analyze, learn)
+TABLE_ACTIONS = {"compact": SavedTable.compact, "roll-back": SavedTable.roll_back}
 
 
 def all_jobs() -> dict[str, Callable]:
@@ -27,16 +29,20 @@ def all_jobs() -> dict[str, Callable]:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
-    parser = _parser()
-    options = parser.parse_args(arguments)
-    if options.command == "list":
-        for name, job in all_jobs().items():
-            print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")
-        return
+    options = _parser().parse_args(arguments)
+    options.execute(options)
+
+
+def _list_jobs(options: argparse.Namespace) -> None:
+    for name, job in all_jobs().items():
+        print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")
+
+
+def _run_job(options: argparse.Namespace) -> None:
     try:
         settings, (job, keywords) = _settings(options), _job(options)
     except (ValueError, OSError) as mistake:
-        parser.error(str(mistake))
+        raise SystemExit(f"clickloom: {mistake}") from mistake
     result = job(open_session(options.master), options.input, settings, **keywords)
     if options.result:
         result.write.parquet(options.result)
@@ -44,6 +50,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(options.rows, truncate=False)
 
 
+def _tend_table(options: argparse.Namespace) -> None:
+    table = SavedTable(open_session(options.master), options.folder)
+    TABLE_ACTIONS[options.action](table)
+    print(f"{options.folder} is now at version {table.current.number}")
+
+
 def _job(options: argparse.Namespace) -> tuple[Callable, dict]:
     if options.command == "migrate":
         return migrate.run_full_migration, {"stages": options.stages, "views": options.views}
@@ -60,7 +72,11 @@ def _settings(options: argparse.Namespace) -> Settings:
 
 
 def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
+    session = argparse.ArgumentParser(add_help=False)
+    session.add_argument("--master", help="Spark master, unless spark-submit names one")
+
+    shared = argparse.ArgumentParser(add_help=False, parents=[session])
+    shared.set_defaults(execute=_run_job)
     shared.add_argument("--input", required=True, help="folder or database with the raw and rule tables")
     shared.add_argument("--output", help="folder for saved tables (default: a new scratch folder)")
     shared.add_argument("--settings", help="TOML file to lay over the default settings")
@@ -70,15 +86,18 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--read-saved", action="store_true", help="report on the tables saved in the output folder")
     shared.add_argument("--result", help="write the whole result to this new Parquet folder instead of showing it")
     shared.add_argument("--rows", type=int, default=50, help="how many rows of the result to show")
-    shared.add_argument("--master", help="Spark master, unless spark-submit names one")
 
     parser = argparse.ArgumentParser(prog="clickloom", description="Migrate and check clickstream history.")
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the jobs")
+    commands.add_parser("list", help="list the jobs").set_defaults(execute=_list_jobs)
     migration = commands.add_parser("migrate", parents=[shared], help="build the base and final tables")
     migration.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES, help="stages to run")
     migration.add_argument("--views", nargs="+", choices=STAGES, default=(), help="stages to compute without saving")
     job = commands.add_parser("run", parents=[shared], help="run one job")
     job.add_argument("job", choices=all_jobs(), metavar="JOB")
     job.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="a job argument, in TOML")
+    table = commands.add_parser("table", parents=[session], help="compact a saved table or undo its last write")
+    table.add_argument("action", choices=TABLE_ACTIONS)
+    table.add_argument("folder", help="the table's folder, <output>/<target>/<name>")
+    table.set_defaults(execute=_tend_table)
     return parser

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickloom.concurrency import side_by_side
 from clickloom.operators.context_rules import inline_rules
 from clickloom.plans.migration import Migration
 from clickloom.plans.runner import save_final
@@ -31,9 +32,10 @@ def compare_migration_runs(
     By default the proposal is to keep events without an id and to try all conditional rules.
     """
     proposed = proposed or settings.changed(keep_null_ids=True, try_all_conditions=True)
-    old = save_final(Migration(spark, data_dir, settings), "compared_old")
-    new = save_final(Migration(spark, data_dir, proposed.changed(output_dir=settings.output_dir)), "compared_new")
-    return validation.compare_tables(old, new)
+    old = Migration(spark, data_dir, settings)
+    new = Migration(spark, data_dir, proposed.changed(output_dir=settings.output_dir))
+    saved = side_by_side(spark, [lambda: save_final(old, "compared_old"), lambda: save_final(new, "compared_new")])
+    return validation.compare_tables(*saved)
 
 
 def classification_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -28,7 +28,7 @@ def score_visitors(final: DataFrame, threshold: float = 0.55) -> DataFrame:
     behaviour = materialize(_behaviour(final))
     quantiles = behaviour.approxQuantile(["event_count", "distinct_pages"], [BUSY_QUANTILE], 1e-4)
     busy_events, busy_pages = (max([BUSY_FLOOR, *found]) for found in quantiles)
-    steady, trickling = _ramp("pause_variation", 1.3, 0.9), _ramp("moments / active_hours", 1.5, 1.1)
+    steady, trickling = _ramp("pause_variation", 0.6, 0.2), _ramp("moments / active_hours", 1.5, 1.1)
     rhythm = f"if(moments >= {MIN_MOMENTS}, greatest({steady}, {trickling}), 0)"
     all_day, bursts = _ramp("active_hours / active_days", 8, 16), _ramp("peak_hourly_events", 300, 1000)
     scores = named(

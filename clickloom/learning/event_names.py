@@ -6,7 +6,6 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from clickloom.functions.expressions import literal, named, quoted, text_array
 from clickloom.settings import Settings
@@ -53,8 +52,14 @@ def suggest_names(examples: DataFrame, events: DataFrame) -> DataFrame:
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
     labels = StringIndexer(inputCol="rule_name", outputCol="label", stringOrderType="alphabetAsc").fit(folded)
     model = NaiveBayes(smoothing=0.001, weightCol="weight").fit(hashing.transform(labels.transform(folded)))
-    return model.transform(hashing.transform(events)).select(
-        *map(quoted, events.columns),
-        *named(suggested_name=f"{text_array(labels.labels)}[int(prediction)]"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
+    # Tokens repeat one another, which makes naive Bayes sure of everything; so their evidence is averaged, not added.
+    odds = "exp((score - array_max(scores)) / size(tokens))"
+    return (
+        model.transform(hashing.transform(events))
+        .withColumn("scores", vector_to_array("rawPrediction"))
+        .selectExpr(
+            *map(quoted, events.columns),
+            f"{text_array(labels.labels)}[int(prediction)] AS suggested_name",
+            f"1 / aggregate(scores, 0D, (total, score) -> total + {odds}) AS confidence",
+        )
     )

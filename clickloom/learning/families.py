@@ -123,7 +123,7 @@ def _affinities(traits: DataFrame, vectors: DataFrame) -> DataFrame:
 
 
 def _covering_pattern(names: str) -> str:
-    """A LIKE pattern made of the start and the end that all the names share."""
+    """A LIKE pattern made of the start and the end that all the names share; null if they share neither."""
     first = f"{names}[0]"
 
     def shared_length(side: str) -> str:
@@ -132,4 +132,5 @@ def _covering_pattern(names: str) -> str:
 
     start = shared_length("left")
     end = f"least({shared_length('right')}, array_min(transform({names}, name -> length(name))) - {start})"
-    return f"if(size({names}) = 1, {first}, concat(left({first}, {start}), '%', right({first}, {end})))"
+    pattern = f"concat(left({first}, {start}), '%', right({first}, {end}))"
+    return f"if(size({names}) = 1, {first}, nullif({pattern}, '%'))"

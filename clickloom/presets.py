@@ -4,11 +4,6 @@ from datetime import datetime
 
 from clickloom.settings import Context, Field, Layout, Settings
 
-
-def _link_tags(*tags: str) -> tuple[str, ...]:
-    return tuple(f"context_campaign_{tag}" for tag in tags)
-
-
 # The standard fields in base table order, each with its raw columns by precedence.
 # The misspelt link tags are real column names: trackers make a column of whatever a link carries.
 FIELDS = (
@@ -32,12 +27,28 @@ FIELDS = (
     Field("user_ipaddress", ("context_ip",)),
     Field("useragent", ("context_user_agent", "user_agent")),
     Field("v_tracker", ("context_library_version",)),
-    Field("mkt_content", _link_tags("content", "contnet")),
-    Field("mkt_medium", _link_tags("medium", "utm_medium", "amp_medium", "meduim")),
-    Field("mkt_name", _link_tags("campaign_name", "name")),
-    Field("mkt_term", _link_tags("term", "utm_term")),
-    Field("mkt_source", _link_tags("source", "utm_source", "suorce")),
-    Field("mkt_campaign", _link_tags("utm_campaign", "campaign", "amp_medium", "cmapaign")),
+    Field("mkt_content", ("context_campaign_content", "context_campaign_contnet")),
+    Field(
+        "mkt_medium",
+        (
+            "context_campaign_medium",
+            "context_campaign_utm_medium",
+            "context_campaign_amp_medium",
+            "context_campaign_meduim",
+        ),
+    ),
+    Field("mkt_name", ("context_campaign_campaign_name", "context_campaign_name")),
+    Field("mkt_term", ("context_campaign_term", "context_campaign_utm_term")),
+    Field("mkt_source", ("context_campaign_source", "context_campaign_utm_source", "context_campaign_suorce")),
+    Field(
+        "mkt_campaign",
+        (
+            "context_campaign_utm_campaign",
+            "context_campaign_campaign",
+            "context_campaign_amp_medium",
+            "context_campaign_cmapaign",
+        ),
+    ),
     Field("page_title", ("context_page_title", "title", "page_title")),
     Field("page_urlpath", ("context_page_path", "path", "page_path")),
     Field("page_referrer", ("context_page_referrer", "referrer")),

@@ -20,6 +20,7 @@ def test_suggested_names_match_the_rules_on_later_events(spark, small_tables):
     assert right.mean() >= 0.95
     assert right[labelled.rule_name != "page_view"].mean() >= 0.85
     assert result.suggested_name.notna().all() and result.confidence.between(0, 1).all()
+    assert labelled.confidence.mean() > result.confidence.drop(labelled.index).mean() + 0.2
 
 
 def test_bare_events_get_the_only_known_name_and_none_without_examples(spark, warehouse):
@@ -99,5 +100,8 @@ def test_families_agree_with_the_hand_written_rules(spark, small_tables):
     agreeing = sum(max(Counter(names[row[0]] for row in result if row[1] == family).values()) for family in families)
     assert len(families) < len(result) / 3
     assert agreeing / len(result) >= 0.8
-    for relation, _, pattern in result:
+    patterned = [(relation, pattern) for relation, _, pattern in result if pattern]
+    assert len(patterned) >= 0.95 * len(result)
+    for relation, pattern in patterned:
+        assert not pattern.endswith(".%")
         assert re.fullmatch(re.escape(pattern).replace("%", ".*"), relation)

@@ -70,3 +70,5 @@ def test_the_command_line_migrates_and_reports_on_what_it_saved(spark, warehouse
     assert "web.pages" in capsys.readouterr().out
     main(["run", "source_volumes", *places, "--read-saved", "--result", str(tmp_path / "volumes")])
     assert rows_of(spark.read.parquet(str(tmp_path / "volumes")), "source_schema", "row_count") == [("web", 1)]
+    main(["table", "compact", str(tmp_path / "out" / "prod" / "final_events")])
+    assert "version 2" in capsys.readouterr().out

@@ -1,5 +1,6 @@
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import unquote
 
 import pytest
 from pyspark.errors import PySparkException
@@ -46,6 +47,10 @@ def test_an_update_rewrites_only_the_files_that_lose_rows(spark, table):
     assert stored(table) == [2, 3, 4, 5]
     assert {n for n, file in files_after.items() if files_before.get(n) == file} == {2, 4}
 
+    # A rewritten file isn't even opened any more, so made-up damage to it goes unnoticed.
+    Path(table.path, "data", f"write={unquote(files_before[1])}").write_text("not Parquet")
+    assert stored(table) == [2, 3, 4, 5]
+
 
 def test_rolling_back_restores_rows_and_notes(spark, table):
     for n in range(1, 7):
