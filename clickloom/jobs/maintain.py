@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickloom.functions.times import within
 from clickloom.plans import incremental
 from clickloom.plans.migration import BASE_TABLE, FINAL_TABLE, Migration
-from clickloom.plans.runner import run_migration
+from clickloom.plans.runner import name_in_catalog, run_migration
 from clickloom.presets import DEFAULTS
 from clickloom.settings import Settings, TimeRange
 from clickloom.sources.exports import ingest_lines, read_export_folders
@@ -67,7 +67,10 @@ def reapply_changed_rules(
     if not migration.table(FINAL_TABLE).exists:
         run_migration(migration)
     revised = Migration(spark, data_dir, settings.changed(use_draft_rules=promote_drafts or settings.use_draft_rules))
-    return incremental.reapply_rules(revised, migration.table(FINAL_TABLE), migration.table(BASE_TABLE).read())
+    final = migration.table(FINAL_TABLE)
+    changes = incremental.reapply_rules(revised, final, migration.table(BASE_TABLE).read())
+    name_in_catalog(migration, final)
+    return changes
 
 
 def ingest_export_files(spark: SparkSession, export_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -12,7 +12,7 @@ from clickloom.operators.lookups import local_rows
 from clickloom.plans.incremental import EVENT_DATE
 from clickloom.plans.migration import FINAL_TABLE, Migration
 from clickloom.plans.release import release_source, start_live_table
-from clickloom.plans.runner import STAGES, run_migration, save_base, save_final
+from clickloom.plans.runner import STAGES, run_migration, save, save_base, save_final
 from clickloom.presets import DEFAULTS
 from clickloom.reports import reconciliation, volumes
 from clickloom.settings import Settings, SourceSelection, TimeRange
@@ -103,7 +103,7 @@ def rollout_sources_in_stages(
     table = migration.table(FINAL_TABLE)
     sizes = []
     for label, sources in stages.items():
-        saved = table.replace(migration.build_final(migration.build_base(sources)), stage=label)
+        saved = save(migration, table, migration.build_final(migration.build_base(sources)))
         sizes.append(volumes.scale_snapshot(saved, label, settings.now()).first())
     columns = "scale_level string, total_rows long, unique_sources long, measured_at timestamp_ntz"
     return local_rows(spark, sizes, columns)

@@ -3,6 +3,7 @@
 import hashlib
 from collections.abc import Collection
 from dataclasses import dataclass
+from posixpath import basename
 
 from pyspark.sql import DataFrame
 
@@ -43,15 +44,14 @@ def run_migration(
     if runs_both:
         migration.prepare()
     base_table, final_table = migration.table(BASE_TABLE), migration.table(FINAL_TABLE)
-    run = _fingerprint(migration) if runs_both and not views else None
+    attempt = _attempt_id(migration, final_table) if runs_both and not views else None
 
     if "base" in views:
         base = _offer_view(migration, BASE_TABLE, _base_rows(migration))
-    elif "base" not in stages or (resume and _stopped_before_final(run, base_table, final_table)):
+    elif "base" not in stages or (resume and attempt and base_table.notes.get("attempt") == attempt):
         base = base_table.read()
     else:
-        base = base_table.replace(_base_rows(migration), run=run)
-        _name_in_catalog(migration, BASE_TABLE, base_table)
+        base = save(migration, base_table, _base_rows(migration), attempt=attempt)
     if "final" not in stages:
         return MigrationResult(base, None)
 
@@ -59,19 +59,34 @@ def run_migration(
     final = migration.build_final(base, routes=migration.routes if runs_both else migration.routes_in(base))
     if "final" in views:
         return MigrationResult(base, _offer_view(migration, FINAL_TABLE, final))
-    final = final_table.replace(final, base_version=base_table.current.number if base_table.exists else None)
-    _name_in_catalog(migration, FINAL_TABLE, final_table)
-    return MigrationResult(base, final)
+    return MigrationResult(base, save(migration, final_table, final))
 
 
 def save_base(migration: Migration, name: str = BASE_TABLE) -> DataFrame:
     """Replace a saved table by the base rows and return them as saved."""
-    return migration.table(name).replace(_base_rows(migration))
+    return save(migration, migration.table(name), _base_rows(migration))
 
 
 def save_final(migration: Migration, name: str = FINAL_TABLE) -> DataFrame:
     """Replace a saved table by the final events, without saving a base on the way, and return them as saved."""
-    return migration.table(name).replace(migration.build_final(migration.prepare().base_events()))
+    return save(migration, migration.table(name), migration.build_final(migration.prepare().base_events()))
+
+
+def save(migration: Migration, table: SavedTable, rows: DataFrame, **notes: object) -> DataFrame:
+    """Replace a saved table, also under its name in the catalog, and return the rows as saved."""
+    saved = table.replace(rows, **notes)
+    name_in_catalog(migration, table)
+    return saved
+
+
+def name_in_catalog(migration: Migration, table: SavedTable) -> None:
+    """Point a lasting view in `output_database` at the table's folder, which switches all SQL readers at once."""
+    database = migration.settings.output_database
+    if not database:
+        return
+    table.compact()
+    view = ".".join(map(quoted, [*database.split("."), f"{migration.settings.target}_{basename(table.path)}"]))
+    migration.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{quoted(table.location)}")
 
 
 def _base_rows(migration: Migration) -> DataFrame:
@@ -83,17 +98,7 @@ def _offer_view(migration: Migration, name: str, rows: DataFrame) -> DataFrame:
     return rows
 
 
-def _name_in_catalog(migration: Migration, name: str, table: SavedTable) -> None:
-    """Point a lasting view at the table's new folder, which switches all SQL readers over in one step."""
-    if database := migration.settings.output_database:
-        view = ".".join(map(quoted, [*database.split("."), f"{migration.settings.target}_{name}"]))
-        migration.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{quoted(table.location)}")
-
-
-def _fingerprint(migration: Migration) -> str:
-    return hashlib.sha256(repr((migration.warehouse.location, migration.settings)).encode()).hexdigest()
-
-
-def _stopped_before_final(run: str | None, base: SavedTable, final: SavedTable) -> bool:
-    started = run is not None and base.notes.get("run") == run
-    return started and final.notes.get("base_version") != base.current.number
+def _attempt_id(migration: Migration, final: SavedTable) -> str:
+    """The same for all runs with equal input and settings until the final table changes."""
+    attempt = (migration.warehouse.location, migration.settings, final.current.number if final.exists else 0)
+    return hashlib.sha256(repr(attempt).encode()).hexdigest()

@@ -7,6 +7,8 @@ from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
 TARGETS = ("prod", "dev")
+# The fields that the migration itself works with; all others are only carried along.
+CORE_FIELDS = ("event_id", "app_id", "event", "event_name", "collector_tstamp", "derived_tstamp")
 
 
 @dataclass(frozen=True)
@@ -144,9 +146,9 @@ class Settings:
             raise ValueError(f"Unknown target {self.target!r}; choose from {TARGETS}")
         if self.read_saved and not self.output_dir:
             raise ValueError("read_saved needs the output_dir of an earlier migration")
-        unknown = set(self.condition_fields) - {field.name for field in self.fields}
-        if unknown:
-            raise ValueError(f"Conditions use fields that are not mapped: {sorted(unknown)}")
+        unmapped = {*CORE_FIELDS, *self.condition_fields} - {field.name for field in self.fields}
+        if unmapped:
+            raise ValueError(f"These fields are needed but not mapped: {sorted(unmapped)}")
 
     def changed(self, **changes: object) -> Settings:
         """A copy with some settings replaced."""

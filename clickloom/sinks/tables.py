@@ -156,8 +156,9 @@ class SavedTable:
         self.publish(backup, **backup.notes)
 
     def compact(self) -> None:
-        """Rewrite a table that many appends and updates have fragmented into one plain folder."""
-        self.replace(self.read(), **self.notes)
+        """Rewrite a table that appends and updates have fragmented into one plain folder; leave any other alone."""
+        if len(self._require(self.current).folders) > 1:
+            self.replace(self.read(), **self.notes)
 
     def _add(self, rows: DataFrame, rewritten_files: list[str], notes: dict) -> None:
         if self.current is None:
@@ -166,10 +167,15 @@ class SavedTable:
         columns = {column.name: column.dataType.simpleString() for column in StructType.fromJson(self.current.schema)}
         if columns != dict(rows.dtypes):
             raise ValueError(f"The new rows don't have the columns of {self.path}; replace the table instead")
+        folder = self._write(rows, self.current.layout)
+        # A load that changes nothing must not push the backup out.
+        if not rewritten_files and notes == self.notes and self.read(replace(self.current, folders=[folder])).isEmpty():
+            self._written.pop().remove()
+            return
         extended = replace(
             self.current,
-            folders=[*self.current.folders, self._write(rows, self.current.layout)],
-            rewritten_files=self.current.rewritten_files + rewritten_files,
+            folders=[*self.current.folders, folder],
+            rewritten_files=[*self.current.rewritten_files, *rewritten_files],
         )
         self.publish(extended, **notes)
 

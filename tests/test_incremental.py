@@ -25,6 +25,7 @@ def test_merged_loads_equal_a_rebuild_in_any_order_and_after_a_stop(spark, tiny_
     assert bag(migration.table("merged").read(), *final_columns(settings)) == first
     merge(0)
     assert merge(1) == merge(2) == bag(migration.final_events())
+    assert migration.table("merged").current.number == 3
 
 
 def test_an_appended_event_is_never_changed_or_doubled(spark, warehouse, settings):

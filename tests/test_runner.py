@@ -4,7 +4,7 @@ from dataclasses import replace
 import pytest
 
 from clickloom import Layout, Migration, SourceSelection, run_migration
-from clickloom.jobs import migrate, validate
+from clickloom.jobs import maintain, migrate, validate
 from clickloom.plans.migration import BASE_TABLE, FINAL_TABLE
 from tests.support import NOON, frame, rows_of
 
@@ -103,3 +103,14 @@ def test_rule_tables_need_no_ids(spark, migration, warehouse, settings):
     frame(spark, columns, [("page_view", "%", "LIKE", 1, True)]).write.parquet(f"{warehouse.path}/plain.parquet")
     events = migration(layout=replace(settings.layout, rename_rules="plain")).plain_events()
     assert rows_of(events, "event") == [("page_view",)] * 2
+
+
+def test_a_rule_change_reaches_sql_readers_and_is_not_taken_for_a_stop(spark, migration, warehouse):
+    spark.sql("CREATE DATABASE IF NOT EXISTS revised")
+    named = migration(output_database="revised")
+    run_migration(named)
+    warehouse.rename("%", "page_view", 1)
+    assert maintain.reapply_changed_rules(spark, warehouse.path, named.settings).count() == 2
+    assert rows_of(spark.table("revised.prod_final_events"), "event") == [("page_view",)] * 2
+    warehouse.add("web_pages", warehouse.raw("web.pages", "c"))
+    assert ids(run_migration(migration(output_database="revised")).final) == "abc"

@@ -8,6 +8,7 @@ from clickloom.cli import all_jobs, main
 from clickloom.jobs import maintain, validate
 from clickloom.presets import PRODUCT_CONTEXT
 from clickloom.settings_file import job_options, load_settings
+from clickloom.sinks.tables import SavedTable
 from tests.support import rows_of
 
 EXAMPLE = Path(__file__).parent.parent / "examples" / "settings.toml"
@@ -48,6 +49,8 @@ def test_mistakes_in_settings_are_named(tmp_path):
         DEFAULTS.changed(target="staging")
     with pytest.raises(ValueError, match="output_dir"):
         DEFAULTS.changed(read_saved=True)
+    with pytest.raises(ValueError, match="event_id"):
+        DEFAULTS.changed(fields=(), contexts=())
     with pytest.raises(ValueError, match="colour"):
         DEFAULTS.with_contexts(Context("theme", "iglu:a", "com_example", condition_fields=("colour",)))
     with pytest.raises(ValueError, match="sku"):
@@ -70,5 +73,14 @@ def test_the_command_line_migrates_and_reports_on_what_it_saved(spark, warehouse
     assert "web.pages" in capsys.readouterr().out
     main(["run", "source_volumes", *places, "--read-saved", "--result", str(tmp_path / "volumes")])
     assert rows_of(spark.read.parquet(str(tmp_path / "volumes")), "source_schema", "row_count") == [("web", 1)]
-    main(["table", "compact", str(tmp_path / "out" / "prod" / "final_events")])
-    assert "version 2" in capsys.readouterr().out
+
+
+def test_the_command_line_rolls_back_and_compacts_a_table(spark, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr("clickloom.cli.open_session", lambda master: spark)
+    table = SavedTable(spark, str(tmp_path))
+    for number in range(3):
+        table.append(spark.range(number, number + 1))
+    main(["table", "roll-back", table.path])
+    main(["table", "compact", table.path])
+    assert "version 5" in capsys.readouterr().out
+    assert sorted(rows_of(spark.read.parquet(SavedTable(spark, table.path).location))) == [(0,), (1,)]
