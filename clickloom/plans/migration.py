@@ -108,7 +108,7 @@ class Migration:
 
     def prepare(self, contexts: bool = True) -> Migration:
         """Open the input and resolve the rules side by side. This only saves time; it would happen on first use."""
-        self._while_resolving_rules(self.base_events if self.settings.read_saved else self.raw_tables, contexts)
+        self._while_resolving_rules(lambda: self.settings.read_saved or self.raw_tables(), contexts)
         return self
 
     def routes_in(self, base: DataFrame) -> DataFrame:
@@ -151,7 +151,9 @@ class Migration:
 
     def base_events(self) -> DataFrame:
         """The base rows for reports: the saved table with `read_saved`, else straight from the raw tables."""
-        return self.table(BASE_TABLE).read() if self.settings.read_saved else self.build_base()
+        if self.settings.read_saved:
+            return self.table(BASE_TABLE).read().where(within("derived_tstamp", self.settings.time_range))
+        return self.build_base()
 
     def final_events(self) -> DataFrame:
         """The final events for reports: the saved table with `read_saved`, else straight from the raw tables."""

@@ -115,6 +115,7 @@ class Settings:
         output_dir: Folder of the saved tables; None takes a new one in the shared scratch folder.
         output_database: A catalog database in which the saved stages get names that SQL can query.
         read_saved: Reports read the tables saved in `output_dir` instead of deriving them from raw rows.
+            They then cover the sources that were saved.
         clock: The UTC time that reports take as now; None is the real time.
         stream_interval: How often streams look for files, such as "5 minutes"; None stops once caught up.
         files_per_batch: Most files that a stream takes from one raw table in one batch.

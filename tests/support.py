@@ -68,8 +68,10 @@ class SmallWarehouse:
         """Write one more file of a table."""
         schema = self._schemas[table]
         assert all(set(row) <= set(schema.names) for row in rows), f"{table} lacks some of these columns"
-        file = f"{self.path}/{table}.parquet/{next(self._numbers)}.parquet"
-        pq.write_table(pa.Table.from_pylist(list(rows), schema), file)
+        # A running stream must never see a half-written file.
+        draft = Path(self.path, "draft")
+        pq.write_table(pa.Table.from_pylist(list(rows), schema), draft)
+        draft.rename(f"{self.path}/{table}.parquet/{next(self._numbers)}.parquet")
 
     def raw(self, relation: str, event_id: str | None, **columns: object) -> dict:
         """A raw row with a new load id, received and timed at noon unless told otherwise."""

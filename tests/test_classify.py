@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pytest
+
 from clickloom import DEFAULTS, Migration, SourceSelection
 from clickloom.jobs import enrich, migrate
 from clickloom.operators import lookups
@@ -96,7 +98,8 @@ def test_source_lists(spark, warehouse):
     assert selected(SourceSelection(include=("unknown",))) == ""
 
 
-def test_a_time_range_applies_before_copies_compete(spark, warehouse):
+@pytest.mark.parametrize("read_saved", [False, True])
+def test_a_time_range_applies_before_copies_compete(spark, warehouse, settings, read_saved):
     warehouse.declare("web", "a", "b")
     warehouse.add(
         "web_actions",
@@ -104,7 +107,8 @@ def test_a_time_range_applies_before_copies_compete(spark, warehouse):
         warehouse.raw("web.b", "split"),
         warehouse.raw("web.a", "timeless", timestamp=None),
     )
-    final = migrate.migrate_time_range(spark, warehouse.path)
+    migrate.build_base_events(spark, warehouse.path, settings)
+    final = migrate.migrate_time_range(spark, warehouse.path, settings.changed(read_saved=read_saved))
     assert rows_of(final, "event_id", "source_relation") == [("split", "web.b")]
 
 

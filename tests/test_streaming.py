@@ -11,6 +11,7 @@ from clickloom.jobs import stream
 from clickloom.jobs.definitions import definition
 from clickloom.presets import RAW_TABLES
 from clickloom.sinks.tables import SavedTable
+from clickloom.streaming.events import start_base_stream
 from tests.support import SETTING_TABLES, assert_matches_sql, at, bag, rows_of
 
 
@@ -83,3 +84,19 @@ def test_a_late_view_joins_two_visits(spark, warehouse, settings):
         ("v", at(91), at(91), 1),
         ("v", at(days=4000), at(days=4000), 1),
     ]
+
+
+def test_a_stream_with_an_interval_keeps_taking_in_files(spark, warehouse, settings):
+    warehouse.declare("web", "pages")
+    migration = Migration(spark, warehouse.path, settings.changed(stream_interval="1 second"))
+    running = start_base_stream(migration, migration.table("feed"))
+    try:
+        for event_id in "ab":
+            warehouse.add("web_pages", warehouse.raw("web.pages", event_id))
+            running.processAllAvailable()
+        # A look for files that was already under way may have missed the last one.
+        running.processAllAvailable()
+        assert running.isActive
+    finally:
+        running.stop()
+    assert sorted(rows_of(migration.table("feed").read(), "event_id")) == [("a",), ("b",)]
