@@ -3,6 +3,8 @@
 Each operation publishes one new version of the table, so a stop leaves the previous one readable, and each can
 be repeated without effect. Of the stored events only a few narrow columns are scanned, and only files that lose
 an event are rewritten.
+
+Where events without an id are kept, loads recognise them by the raw row they came from, stored in `raw_row`.
 """
 
 from pyspark.sql import DataFrame
@@ -21,21 +23,17 @@ BY_DAY_RECEIVED = FileLayout(gather_by=["to_date(collector_tstamp)"])
 # For `backfill`, on a table that has the column `EVENT_DATE`.
 BY_EVENT_DATE = FileLayout(partition_by=["event_date"], gather_by=["event_date"])
 EVENT_DATE = "to_date(derived_tstamp) AS event_date"
+_EVENT_KEY = ("event_id", "raw_row")
 _COPY_RANK = f"""CAST(struct({COPY_ORDER})
     AS struct<priority long, no_rule boolean, pattern string, relation string, load_id long>) AS copy_rank"""
 
 
 def append_load(migration: Migration, table: SavedTable, load: DataFrame, load_number: int) -> None:
-    """Migrate a load of base rows and append the events whose id isn't stored yet, with their `load_number`.
-
-    Where events without an id are kept, they are recognised by the raw row they came from, in `raw_row`.
-    """
-    needs_row = "event_id IS NULL" if migration.settings.keep_null_ids else "false"
-    raw_row = f"if({needs_row}, concat(source_relation, '#', load_id), NULL) AS raw_row"
-    events = migration.build_final(load, f"{load_number} AS load_number", raw_row)
+    """Migrate a load of base rows and append the events whose id isn't stored yet, with their `load_number`."""
+    events = migration.build_final(load, _raw_row(migration), f"{load_number} AS load_number")
     if table.exists:
-        stored = possible_matches(table.read().select("event_id", "raw_row"), load, "event_id").alias("old")
-        events = events.alias("new").join(stored, same_key("new", "old", "event_id", "raw_row"), "left_anti")
+        stored = possible_matches(table.read().select(*_EVENT_KEY), load, "event_id")
+        events = events.alias("new").join(stored.alias("old"), same_key("new", "old", *_EVENT_KEY), "left_anti")
     table.append(events)
 
 
@@ -43,21 +41,21 @@ def merge_load(migration: Migration, table: SavedTable, load: DataFrame, load_nu
     """Migrate a load of base rows, insert its new ids, and replace stored events of which it has a better copy.
 
     Events are stored with their `copy_rank`, the `first_load` that had their id and the `last_load` that changed
-    them. Whatever the loads and their order, the table equals a full rebuild.
+    them. Whatever the loads and their order, each id ends up with the event that a full rebuild gives it.
     """
-    _require_one_row_per_id(migration)
-    events = migration.build_final(load, _COPY_RANK, f"{load_number} AS first_load", f"{load_number} AS last_load")
+    loads = f"{load_number} AS first_load", f"{load_number} AS last_load"
+    events = migration.build_final(load, _raw_row(migration), _COPY_RANK, *loads)
     if not table.exists:
         table.append(events)
         return
-    with staged(events) as arriving, staged(_stored_rivals(table, arriving)) as rivals:
+    with staged(events) as arriving, staged(_stored_rivals(migration, table, arriving)) as rivals:
         winners = (
             arriving.alias("new")
-            .join(rivals.alias("old"), same_key("new", "old", "event_id"), "left")
+            .join(rivals.alias("old"), same_key("new", "old", *_EVENT_KEY), "left")
             .where("old.beaten IS NOT FALSE")
             .selectExpr("new.* EXCEPT (first_load)", "least(old.first_load, new.first_load) AS first_load")
         )
-        table.update(winners, rivals.where("beaten").select("event_id", FILE_COLUMN))
+        table.update(winners, rivals.where("beaten").select(*_EVENT_KEY, FILE_COLUMN))
 
 
 def backfill(migration: Migration, table: SavedTable, base: DataFrame, window: TimeRange) -> None:
@@ -65,14 +63,14 @@ def backfill(migration: Migration, table: SavedTable, base: DataFrame, window: T
 
     Stored events outside the window go only if a rebuilt event has their id.
     """
-    _require_one_row_per_id(migration)
     if not (window.start and window.end):
         raise ValueError("A backfill window needs a start and an end")
     in_window = within("derived_tstamp", window)
     window_days = f"event_date BETWEEN to_date({literal(window.start)}) AND to_date({literal(window.end)})"
     with staged(migration.build_final(base.where(in_window), EVENT_DATE, "true AS backfilled")) as fresh:
         outside = table.read_with_files().where(f"{in_window} IS NOT TRUE").select("event_id", FILE_COLUMN)
-        with staged(_rows_with_ids_of(fresh, outside, "event_id")) as moved:
+        identified = fresh.where("event_id IS NOT NULL") if migration.settings.keep_null_ids else fresh
+        with staged(_rows_with_ids_of(identified, outside, "event_id")) as moved:
             table.update(fresh, moved, outdated_where=f"{window_days} AND {in_window}")
 
 
@@ -81,7 +79,8 @@ def reapply_rules(migration: Migration, table: SavedTable, base: DataFrame) -> D
 
     Survivors are chosen anew on the few columns that decide it. Only the events that changed are built in full.
     """
-    _require_one_row_per_id(migration)
+    if migration.settings.keep_null_ids:
+        raise ValueError("Changes are listed by event id; with keep_null_ids, run the final stage again instead")
     changes = materialize(
         table.read_with_files()
         .alias("old")
@@ -105,22 +104,25 @@ def reapply_rules(migration: Migration, table: SavedTable, base: DataFrame) -> D
     return changes.drop(FILE_COLUMN)
 
 
-def _stored_rivals(table: SavedTable, arriving: DataFrame) -> DataFrame:
-    """The stored events that share an id with an arriving one, and whether they are `beaten` by it."""
-    stored = table.read_with_files().select("event_id", "copy_rank", "first_load", FILE_COLUMN)
+def _raw_row(migration: Migration) -> str:
+    is_needed = "event_id IS NULL" if migration.settings.keep_null_ids else "false"
+    return f"if({is_needed}, concat(source_relation, '#', load_id), NULL) AS raw_row"
+
+
+def _stored_rivals(migration: Migration, table: SavedTable, arriving: DataFrame) -> DataFrame:
+    """The stored events that share their key with an arriving one, and whether they are `beaten` by it."""
+    stored = table.read_with_files().select(*_EVENT_KEY, "copy_rank", "first_load", FILE_COLUMN)
+    old, new = possible_matches(stored, arriving, "event_id"), arriving.select(*_EVENT_KEY, "copy_rank")
+    if migration.settings.keep_null_ids:
+        # Repeats of a raw row without an id are all kept, and must not be paired with one another.
+        old, new = old.dropDuplicates(_EVENT_KEY), new.dropDuplicates(_EVENT_KEY)
     return (
-        possible_matches(stored, arriving, "event_id")
-        .alias("old")
-        .join(arriving.select("event_id", "copy_rank").alias("new"), same_key("old", "new", "event_id"))
-        .selectExpr("old.event_id", "old.first_load", FILE_COLUMN, "new.copy_rank < old.copy_rank AS beaten")
+        old.alias("old")
+        .join(new.alias("new"), same_key("old", "new", *_EVENT_KEY))
+        .selectExpr("old.* EXCEPT (copy_rank)", "old.raw_row IS NULL AND new.copy_rank < old.copy_rank AS beaten")
     )
 
 
 def _rows_with_ids_of(wanted: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
     candidates = possible_matches(rows, wanted, "event_id").alias("candidate")
     return candidates.join(wanted.select(*keys).alias("wanted"), same_key("candidate", "wanted", *keys), "left_semi")
-
-
-def _require_one_row_per_id(migration: Migration) -> None:
-    if migration.settings.keep_null_ids:
-        raise ValueError("Events are replaced by their id, which cannot be combined with keep_null_ids")

@@ -90,11 +90,23 @@ def test_a_release_needs_fewer_than_one_percent_unclassified(spark, warehouse, s
     assert (live.read().count(), live.notes["sources"]) == (100, ["first", "second"])
 
 
-def test_kept_events_without_an_id_are_appended_once(spark, warehouse, settings):
+@pytest.mark.parametrize(
+    ("job", "loads"),
+    [
+        (maintain.append_new_events, TWO_LOADS),
+        (maintain.merge_late_copies, TWO_LOADS),
+        (maintain.backfill_event_days, TimeRange(at(days=1), at(days=3))),
+    ],
+)
+def test_kept_events_without_an_id_are_neither_lost_nor_doubled(spark, warehouse, settings, job, loads):
     warehouse.declare("web", "pages")
-    warehouse.add("web_pages", *(warehouse.raw("web.pages", None, received_at=at(days=day)) for day in (0, 0, 2)))
+    rows = [warehouse.raw("web.pages", None, received_at=at(days=day), timestamp=at(days=day)) for day in (0, 0, 2)]
+    warehouse.add("web_pages", *rows, rows[-1])
     for _ in range(2):
-        stored = maintain.append_new_events(spark, warehouse.path, settings.changed(keep_null_ids=True), TWO_LOADS)
-    assert sorted(rows_of(stored, "load_number")) == [(1,), (1,), (2,)]
+        stored = job(spark, warehouse.path, settings.changed(keep_null_ids=True), loads)
+        assert sorted(rows_of(stored, "derived_tstamp")) == [(at(days=day),) for day in (0, 0, 2, 2)]
+
+
+def test_rule_changes_cannot_be_listed_for_kept_events_without_an_id(spark, warehouse, settings):
     with pytest.raises(ValueError, match="keep_null_ids"):
-        maintain.merge_late_copies(spark, warehouse.path, settings.changed(keep_null_ids=True))
+        maintain.reapply_changed_rules(spark, warehouse.path, settings.changed(keep_null_ids=True))
