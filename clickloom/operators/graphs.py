@@ -8,27 +8,39 @@ from pyspark.sql import DataFrame
 
 from clickloom.functions.expressions import named
 from clickloom.operators.conform import union_all
-from clickloom.sinks.scratch import materialize
+from clickloom.sinks.scratch import Scratch, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For undirected links `(a, b)`, every `node` with a `component` label that exactly the connected nodes share.
+    """For undirected links `(a, b)`, every `node` with a `component` label that exactly the connected nodes share."""
+    with Scratch(links.sparkSession) as scratch:
+        _, renamings = contract(links, scratch)
+        return materialize(last_names(renamings).selectExpr("node", "name AS component"))
+
+
+def contract(links: DataFrame, scratch: Scratch, links_left: int = 0) -> tuple[DataFrame, list[DataFrame]]:
+    """Merge linked nodes until at most `links_left` links remain; return those and each step's `(node, name)`.
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis"):
     each node takes the name of its neighbour with the lowest hash, which merges nodes and shrinks the graph by a
     constant share per step, for long chains and large stars alike.
     """
-    edges = materialize(_distinct_edges(links))
+    edges = scratch.save(_distinct_edges(links))
     renamings = []
-    while not renamings or not edges.isEmpty():
+    while not renamings or edges.count() > links_left:
         # Keeping a hash for two steps lets a star, whose centre now bears its lowest name, collapse at once.
-        names = materialize(_lowest_neighbours(edges, seed=len(renamings) // 2))
+        names = scratch.save(_lowest_neighbours(edges, seed=len(renamings) // 2))
         renamings.append(names)
-        edges = materialize(_distinct_edges(_renamed(_renamed(edges, "a", names), "b", names).where("a != b")))
-    components = renamings.pop()
-    for names in reversed(renamings):
-        components = _renamed(names, "name", components)
-    return components.selectExpr("node", "name AS component")
+        edges = scratch.save(_distinct_edges(_renamed(_renamed(edges, "a", names), "b", names).where("a != b")))
+    return edges, renamings
+
+
+def last_names(renamings: list[DataFrame]) -> DataFrame:
+    """Every `node` of the first renaming with the `name` that it bears after all of them."""
+    *earlier, final = renamings
+    for names in reversed(earlier):
+        final = _renamed(names, "name", final)
+    return final
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
@@ -37,23 +49,23 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     Returns `node`, the last `target`, the `hops` to it, and `ended`, which is false for nodes in or before a
     loop. Every step doubles the distance jumped and rewrites only the nodes that are still under way.
     """
-    under_way = materialize(pointers.selectExpr("node", "target", "1L AS hops", "false AS ended"))
-    finished = []
-    while True:
-        onward = union_all([under_way, *finished]).toDF("target", "next_target", "next_hops", "next_ended")
-        jumped = materialize(
-            under_way.join(onward, "target", "left").selectExpr(
-                "node",
-                "coalesce(next_target, target) AS target",
-                "hops + coalesce(next_hops, 0) AS hops",
-                "coalesce(next_ended, true) AS ended",
-            )
-        )
-        finished.append(jumped.where("ended"))
-        under_way = jumped.where("NOT ended")
+    with Scratch(pointers.sparkSession) as scratch:
+        under_way = scratch.save(pointers.selectExpr("node", "target", "1L AS hops", "false AS ended"))
+        finished = []
         # A chain with an end finishes at least one node per step, so after a step without any, only loops are left.
-        if finished[-1].isEmpty():
-            return union_all([under_way, *finished])
+        while not finished or not finished[-1].isEmpty():
+            onward = union_all([under_way, *finished]).toDF("target", "next_target", "next_hops", "next_ended")
+            jumped = scratch.save(
+                under_way.join(onward, "target", "left").selectExpr(
+                    "node",
+                    "coalesce(next_target, target) AS target",
+                    "hops + coalesce(next_hops, 0) AS hops",
+                    "coalesce(next_ended, true) AS ended",
+                )
+            )
+            finished.append(jumped.where("ended"))
+            under_way = jumped.where("NOT ended")
+        return materialize(union_all([under_way, *finished]))
 
 
 def _distinct_edges(links: DataFrame) -> DataFrame:

@@ -14,6 +14,11 @@ class Folder:
         self._root = self._new_path(path)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, with the storage that a bare path stands for."""
+        return self._files.makeQualified(self._root).toUri().toASCIIString()
+
     def has(self, name: str) -> bool:
         """Whether a file or folder of this name is in it."""
         return self._files.exists(self._child(name))

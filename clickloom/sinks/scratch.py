@@ -3,6 +3,8 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import count
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,32 +17,52 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not runs_locally(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="clickloom-"))
     return context.getCheckpointDir()
 
 
+def runs_locally(spark: SparkSession) -> bool:
+    """Whether the whole session is one process on one machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def scratch_folder(spark: SparkSession) -> OwnFolder:
     """A new folder in the shared folder."""
     return OwnFolder(spark, shared_folder(spark), "clickloom-")
 
 
+class Scratch:
+    """The intermediate tables of one computation, which are removed when its `with` block ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = scratch_folder(spark)
+        self._numbers = count()
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows once and return them from a table that lasts as long as the block."""
+        return _write_and_read(rows, f"{self._folder.path}/{next(self._numbers)}")
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._folder.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return them from a scratch table, which stays for the plans built on it."""
-    return _write_and_read(rows, scratch_folder(rows.sparkSession))
+    return _write_and_read(rows, scratch_folder(rows.sparkSession).path)
 
 
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, for rows that are needed only inside the block."""
-    folder = scratch_folder(rows.sparkSession)
-    try:
-        yield _write_and_read(rows, folder)
-    finally:
-        folder.remove()
+    with Scratch(rows.sparkSession) as scratch:
+        yield scratch.save(rows)
 
 
-def _write_and_read(rows: DataFrame, folder: OwnFolder) -> DataFrame:
-    rows.write.parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
