@@ -27,7 +27,7 @@ def pack_documents(
     random groups of about `group_bytes`, each packed on its own, so the text is shuffled once and the result does not
     depend on how the input is partitioned.
 
-    Returns a row per piece: `doc_id`, `copy` (which tells rows with one id apart, from 0), `start` and `length` in the
+    Returns a row per piece: `doc_id`, `copy` (which numbers the rows of one id from 0), `start` and `length` in the
     document, its `doc_tokens`, the `sequence_id` (unique, not consecutive), the `offset` there, and the `ids` as
     little-endian 32-bit integers.
 
@@ -60,8 +60,9 @@ def pack_documents(
 
     texts = docs.select(doc_id(), whole_text())
     total_bytes = texts.agg(F.sum(F.octet_length("text").cast("long") + ROW_BYTES)).first()[0] or 0
-    group_of_text = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(total_bytes // group_bytes + 1))
-    return map_groups(texts.withColumn("group", group_of_text), ["group"], pack, PIECE)
+    lot = F.xxhash64(F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
+    grouped = texts.withColumn("group", F.pmod(lot, F.lit(total_bytes // group_bytes + 1)))
+    return map_groups(grouped, ["group"], pack, PIECE)
 
 
 def assemble_sequences(pieces: DataFrame, sequence_tokens: int = 1024, pad_id: int = 0) -> DataFrame:

@@ -44,7 +44,8 @@ class Encoder:
         data, offsets = flat_bytes(texts)
         blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[blanks[self._starts_word[data[blanks + 1]]]] = is_cut[offsets] = True
+        is_cut[offsets] = True
+        is_cut[blanks[self._starts_word[data[blanks + 1]] & ~is_cut[blanks + 1]]] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_column(data, cuts).dictionary_encode()
         encoded = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
