@@ -27,13 +27,15 @@ BYTES_PER_COMPARISON = 2**22
 _SPAN = pa.schema({"doc_id": pa.int64(), "text_hash": pa.int64(), "start": pa.int32(), "end": pa.int32()})
 
 
-def remove_repeats(docs: DataFrame, window_bytes: int = 400, whole_characters: bool = False) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, window_bytes: int = 400, whole_characters: bool = False, anchor_segments: int = 2048
+) -> DataFrame:
     """Remove each byte that lies in a string of `window_bytes` which also starts at another place.
 
     The other place may be in any document, and may overlap; no occurrence is spared. Returns every row with all its
     columns, the removed `spans` (maximal runs, as UTF-8 offsets `start` and `end`) and the `kept` bytes; input columns
     of these two names are replaced. With `whole_characters`, what a span leaves of a character is dropped too, so that
-    `kept` is valid text.
+    `kept` is valid text. See `repeated_spans` for `anchor_segments`.
 
     A null text is empty, and texts of any length are searched whole. A repeated row is a copy like any other, and
     rows with null or shared ids are told apart by their texts. An empty table gives an empty result.
@@ -45,7 +47,7 @@ def remove_repeats(docs: DataFrame, window_bytes: int = 400, whole_characters: b
         return pa.array((_without(text.as_py(), runs, whole_characters) for text, runs in pairs), pa.binary())
 
     keyed = docs.select(doc_key(), F.struct("*").dropFields("spans", "kept").alias("document"))
-    joined = keyed.join(repeated_spans(docs, window_bytes), "doc_key", "left")
+    joined = keyed.join(repeated_spans(docs, window_bytes, anchor_segments), "doc_key", "left")
     marked = joined.selectExpr("document.*", "coalesce(spans, array()) AS spans")
     return marked.withColumn("kept", cut_out(whole_text().cast("binary"), "spans"))
 
