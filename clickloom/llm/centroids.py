@@ -32,18 +32,21 @@ def balanced_centroids(sample: np.ndarray, count: int, random: np.random.Generat
 
 
 class CentroidGraph:
-    """Centroids linked to their nearest others, and in a ring that keeps separate clusters connected."""
+    """Centroids linked to their nearest others and, so that walks can cross between clusters, to far ones.
+
+    Centroids come in the order of the splits, so steps of 1, 2, 4 and more places lead to ever more distant parts.
+    """
 
     def __init__(self, centroids: np.ndarray):
         self._centroids = centroids
-        ring = (np.arange(len(centroids))[:, None] + [-1, 1]) % len(centroids)
-        self._links = np.column_stack([nearest_centroids(centroids, centroids, GRAPH_DEGREE + 1), ring.astype(np.int32)])
+        steps = 2 ** np.arange(len(centroids).bit_length())
+        far = (np.arange(len(centroids))[:, None] + np.r_[steps, -steps]) % len(centroids)
+        self._links = np.column_stack([nearest_centroids(centroids, centroids, GRAPH_DEGREE + 1), far.astype(np.int32)])
 
     def search(self, query: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The `width` nearest centroids that a best-first walk finds, nearest first, and their distances."""
         seen = np.zeros(len(self._centroids), bool)
         frontier, best = [], []
-        # Centroids come in the order of the splits, so evenly spaced ones lie in every large cluster.
         reached = np.arange(0, len(self._centroids), GRAPH_DEGREE)
         while True:
             fresh = np.unique(reached[~seen[reached]])

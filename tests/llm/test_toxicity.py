@@ -71,7 +71,7 @@ def test_unlabelled_documents_are_judged_by_their_true_nearest_examples(spark, k
 
 
 def test_the_filter_keeps_clean_documents_with_all_their_columns(spark, known):
-    docs = documents(spark, [*labelled_rows(), (None, "grobnik vroksa an"), (None, "an er"), (1, "zwerfel plümpf on")])
+    docs = documents(spark, [*labelled_rows(), (None, "grobnik vroksa an"), (None, "an er"), (303, "zwerfel on")])
     kept = drop_toxic(docs, known)
     assert kept.columns == docs.columns
     assert Counter(rows_of(kept, "doc_id")) == Counter([(None,), *((number,) for number in range(400) if number % 7)])
