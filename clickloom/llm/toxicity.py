@@ -1,11 +1,12 @@
 """Toxicity scores from the most similar labelled documents.
 
-Over all words, the nearest documents would share a topic, not a tone. So the vocabulary is the words that are
-significantly more common in toxic examples, and all other words count as one further term. A document's TF-IDF vector
-then says which telling words it uses and how much they stand out from the rest of it.
+Over all words, the nearest documents would share a topic, not a tone. So the vocabulary is the words and word stems
+that are significantly more common in toxic examples, and all other words count as one further term. A document's TF-IDF
+vector then says which telling words it uses and how much they stand out from the rest of it.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -20,6 +21,10 @@ from clickloom.llm.columns import doc_id, doc_key, whole_text
 from clickloom.sinks.scratch import Scratch, materialize
 
 LONGEST_TERM = 64
+# Inflected forms of a word are found through its first letters.
+STEM_LENGTHS = (4, 5, 6, 7)
+# A term is judged by at most this many uses per example, and must occur in at least as many toxic examples.
+USES_PER_EXAMPLE = 3
 # Keeps the vote of an identical example finite.
 DISTANCE_FLOOR = 0.05
 _KEY = "doc_key struct<doc_id: long, text_hash: long>"
@@ -143,40 +148,55 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return words.dictionary, owners[filled], occurrences[filled]
 
 
+def _forms(words: pa.Array) -> Iterator[pa.Array]:
+    """The words themselves and then their stems, such as `abus*`; null where a word is too short for a stem."""
+    yield words
+    for length in STEM_LENGTHS:
+        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), "*", "")
+        yield pc.if_else(pc.greater_equal(pc.utf8_length(words), length), stems, None)
+
+
 def _telling_words(examples: DataFrame, limit: int) -> list[str]:
-    """The words whose excess in toxic examples passes a likelihood-ratio test, corrected for the number of words."""
+    """The words and stems that are mostly used in toxic examples, by a likelihood-ratio test, strongest first."""
 
-    def count_presence(batches: Batches) -> Batches:
+    def count_uses(batches: Batches) -> Batches:
         for batch in text_slices(batches):
             words, owners, occurrences = _words(batch["text"])
-            owners, present = np.divmod(pc.unique(owners << 32 | occurrences).to_numpy(), 2**32)
-            toxic = np.bincount(present, batch["toxic"].to_numpy()[owners], len(words)).astype(np.int64)
-            yield pa.record_batch({"word": words, "toxic": toxic, "texts": np.bincount(present, minlength=len(words))})
+            for forms in map(pc.dictionary_encode, _forms(words)):
+                used = forms.indices.fill_null(-1).to_numpy()[occurrences]
+                pairs, uses = np.unique((owners << 32 | used)[used >= 0], return_counts=True)
+                uses, is_toxic = uses.clip(max=USES_PER_EXAMPLE), batch["toxic"].to_numpy()[pairs >> 32]
+                sums = {"uses": uses, "toxic_uses": uses * is_toxic, "toxic_texts": is_toxic}
+                sums = {name: np.bincount(pairs % 2**32, values, len(forms.dictionary)) for name, values in sums.items()}
+                yield pa.record_batch({"word": forms.dictionary} | {name: sums[name].astype(int) for name in sums})
 
     all_texts, all_toxic = examples.selectExpr("count(*)", "count_if(toxic = 1)").first()
     if not 0 < all_toxic < all_texts:
         return []
     share = all_toxic / all_texts
     valid = examples.select(F.make_valid_utf8("text").alias("text"), "toxic")
-    present = map_batches(valid, count_presence, "word string, toxic long, texts long")
-    words = present.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
-    toxic, texts = F.col("toxic"), F.col("texts")
-    clean_term = F.when(texts > toxic, (texts - toxic) * F.log((texts - toxic) / texts / (1 - share))).otherwise(0)
-    tested = words.withColumn("evidence", toxic * F.log(toxic / texts / share) + clean_term)
-    # By chance, evidence of e has a probability of about exp(-e); the words worth testing grow with the examples.
-    telling = tested.where((toxic > texts * share) & (F.length("word") <= LONGEST_TERM))
-    telling = telling.where(F.col("evidence") >= math.log(all_texts))
-    return [word for (word,) in telling.orderBy(F.desc("evidence"), "word").select("word").take(limit)]
+    counted = map_batches(valid, count_uses, "word string, uses long, toxic_uses long, toxic_texts long")
+    words = counted.groupBy("word").sum().toDF(*counted.columns)
+    toxic, uses = F.col("toxic_uses"), F.col("uses")
+    is_telling = (F.col("toxic_texts") >= USES_PER_EXAMPLE) & (toxic > uses * (1 + share) / 2)
+    clean_term = F.when(uses > toxic, (uses - toxic) * F.log((uses - toxic) / uses / (1 - share))).otherwise(0)
+    evidence = toxic * F.log(toxic / uses / share) + clean_term
+    # By chance, evidence of e has a probability of about exp(-e), and the number of terms grows with the examples.
+    telling = words.where(is_telling & (F.length("word") <= LONGEST_TERM) & (evidence >= 2 * math.log(all_texts)))
+    # Of equally telling terms the narrowest goes first, so a stem is used only where it adds something.
+    strongest = telling.orderBy(evidence.desc(), F.col("word").endswith("*"), F.length("word").desc(), "word")
+    return [word for (word,) in strongest.select("word").take(limit)]
 
 
 def _term_counts(texts: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Each text's `terms` in ascending order and their `counts`. The last term stands for all other words."""
+    """Each text's ascending `terms` and their `counts`. A word is its strongest term, or else the one after all."""
 
     def count_terms(batches: Batches) -> Batches:
         known = pa.array(vocabulary, pa.string())
         for batch in text_slices(batches):
             words, owners, occurrences = _words(batch["text"])
-            term_of_word = pc.index_in(words, value_set=known).fill_null(len(known)).to_numpy()
+            matches = (pc.index_in(forms, value_set=known) for forms in _forms(words))
+            term_of_word = pc.min_element_wise(*matches).fill_null(len(known)).to_numpy()
             pairs, counts = np.unique(owners << 32 | term_of_word[occurrences], return_counts=True)
             offsets = np.searchsorted(pairs >> 32, np.arange(len(batch) + 1))
             terms, counts = (pa.ListArray.from_arrays(offsets, values.astype(np.int32)) for values in (pairs, counts))
