@@ -76,10 +76,3 @@ def int_member(value: str, name: str) -> str:
     number = f"try_cast({text} AS double)"
     is_whole = rf"if({member_type(value, name)} = 'STRING', {text} RLIKE r'^[0-9]+\z', {number} % 1 = 0)"
     return f"if({is_whole}, try_cast({number} AS int), NULL)"
-
-
-def json_type(value: str) -> str:
-    """The JSON type of a variant: 'string', 'number', 'boolean', 'array', 'object' or 'null'."""
-    return f"""CASE substring_index(coalesce(schema_of_variant({value}), 'VOID'), '<', 1)
-        WHEN 'STRING' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'ARRAY' THEN 'array'
-        WHEN 'OBJECT' THEN 'object' WHEN 'VOID' THEN 'null' ELSE 'number' END"""

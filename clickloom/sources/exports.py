@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.functions.envelopes import json_type
 from clickloom.functions.expressions import is_one_of, literal, named, quoted
 from clickloom.functions.text import is_present
 from clickloom.operators.conform import RawColumns, conform, objects_as_json
@@ -13,6 +12,15 @@ from clickloom.sinks.tables import SavedTable
 # A UTC time such as 2024-12-01T08:30:00Z, with up to six decimals.
 TIME_PATTERN = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?Z\z"
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+# Spark's parser rounds numbers to doubles and gives every value as bare text. So before parsing, the string "x" is
+# marked as ":x" and the number 1.50 as "1.50:", which keeps both the digits and the types.
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"(?<![\w.+-])-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,}\]])"
+_UNMARKED_TOKEN = literal(f'"({_STRING_BODY})"|({_NUMBER})')
+_MARKED_TOKEN = literal(f'("):({_STRING_BODY}")|"([^":]++):"')
+_KEY_NAME = "lower(substring(member.key, 2))"
+_JSON_TYPE = """CASE coalesce(left(member.value, 1), 'n') WHEN ':' THEN 'string' WHEN '[' THEN 'array'
+    WHEN '{' THEN 'object' WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN 'n' THEN 'null' ELSE 'number' END"""
 
 
 def read_export_folders(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -56,13 +64,14 @@ def parse_lines(lines: DataFrame, settings: Settings) -> DataFrame:
 
     keys = sorted(settings.mapped_columns)
     shape = ", ".join(f"{quoted(key)} string" for key in keys)
-    is_usable = f"member.value IS NOT NULL AND {is_one_of('lower(member.key)', keys)}"
-    first_of_each_key = "transform(array_distinct(keys), key -> members[int(array_position(keys, key)) - 1].value)"
+    is_usable = f"member.value IS NOT NULL AND {is_one_of(_KEY_NAME, keys)}"
+    marked = "transform(array_distinct(keys), key -> members[int(array_position(keys, key)) - 1].value)"
+    first_of_each_key = f"transform({marked}, value -> {_unmarked('value')})"
     normalized = f"to_json(map_from_arrays(array_distinct(keys), {first_of_each_key}))"
     raw = (
-        _with_object(lines, "string")
+        _with_object(lines)
         .selectExpr("*", f"filter(map_entries(object), member -> {is_usable}) AS members")
-        .selectExpr("*", "transform(members, member -> lower(member.key)) AS keys")
+        .selectExpr("*", f"transform(members, member -> {_KEY_NAME}) AS keys")
         .selectExpr("*", f"from_json({normalized}, {literal(shape)}) AS mapped")
         .selectExpr(
             "source_relation",
@@ -86,12 +95,12 @@ def parse_lines(lines: DataFrame, settings: Settings) -> DataFrame:
 
 def discover_schema(lines: DataFrame) -> DataFrame:
     """For each relation, top-level key and JSON type, the object lines that have it, and whether the key drifts."""
-    typed_key = f"named_struct('key_name', lower(member.key), 'json_type', {json_type('member.value')})"
+    typed_key = f"named_struct('key_name', {_KEY_NAME}, 'json_type', {_JSON_TYPE})"
     shape = f"array_distinct(transform(map_entries(object), member -> {typed_key}))"
     # Every object line also gives one entry without a key, which counts the relation's lines in the same pass.
     line_marker = "named_struct('key_name', CAST(NULL AS string), 'json_type', CAST(NULL AS string))"
     counts = (
-        _with_object(lines, "variant")
+        _with_object(lines)
         .selectExpr("source_relation", f"inline(concat({shape}, array({line_marker})))")
         .groupBy("source_relation", "key_name", "json_type")
         .agg(*named(line_count="count(*)"))
@@ -103,16 +112,24 @@ def discover_schema(lines: DataFrame) -> DataFrame:
     ).where("key_name IS NOT NULL")
 
 
-def _with_object(lines: DataFrame, value_type: str) -> DataFrame:
-    """Add `object`, the map of a line's top-level members; null unless the line is exactly one JSON object.
+def _unmarked(value: str) -> str:
+    """A marked value as text: a string as it was, and anything else as JSON text with the digits that it came with."""
+    nested = f"regexp_replace({value}, {_MARKED_TOKEN}, {literal('$1$2$3')})"
+    return f"""CASE WHEN startswith({value}, ':') THEN substring({value}, 2)
+        WHEN left({value}, 1) IN ('[', '{{') THEN {nested} ELSE replace({value}, ':') END"""
+
+
+def _with_object(lines: DataFrame) -> DataFrame:
+    """Add `object`, the map of a line's marked top-level members; null unless the line is exactly one JSON object.
 
     Spark's parser ignores whatever follows the first value. So the line is parsed as an array's first element,
     and counts only if the second and last is a seal that was put right behind it.
     """
-    sealed = """concat('[', line_text, ',{"', seal, '":0}]')"""
+    marked = f"""regexp_replace(line_text, {_UNMARKED_TOKEN}, {literal('"$2:$1"')})"""
+    sealed = f"""concat('[', {marked}, ',{{"', seal, '":0}}]')"""
     return (
         lines.selectExpr("*", "CAST(xxhash64(line_text) AS string) AS seal")
-        .selectExpr("*", f"from_json({sealed}, 'array<map<string, {value_type}>>', {_STRICT_JSON}) AS pair")
+        .selectExpr("*", f"from_json({sealed}, 'array<map<string, string>>', {_STRICT_JSON}) AS pair")
         .selectExpr(
             "* EXCEPT (seal, pair)",
             "if(size(pair) = 2 AND map_contains_key(get(pair, 1), seal), get(pair, 0), NULL) AS object",

@@ -1,9 +1,9 @@
 from collections import Counter
 from datetime import datetime
 
-from clickloom import Migration
+from clickloom import DEFAULTS, Migration
 from clickloom.jobs import maintain
-from clickloom.sources.exports import discover_schema, read_export_folders
+from clickloom.sources.exports import discover_schema, parse_lines, read_export_folders
 from tests.support import bag, frame, rows_of
 
 GOOD = '{"id":"a","received_at":"2024-12-01T08:30:00Z"}'
@@ -16,6 +16,7 @@ STATUSES = {
     '{"id":null,"ID":"b","id":"c","received_at":"2024-12-01T08:30:00Z"}': "ok",
     **dict.fromkeys(["", "null", "[]", f"[{GOOD}]", '"text"', GOOD[:-1], GOOD.replace('"', "'")], "not_json"),
     **dict.fromkeys([GOOD + GOOD, f"{GOOD},{GOOD}", f"{GOOD},{GOOD}]", f"{GOOD} x", '{"id":NaN}'], "not_json"),
+    **dict.fromkeys(["{1:2}", '{"id":01}', '{"id":1.}', '{"id":--1}', '{"id":"a 1,}'], "not_json"),
     **dict.fromkeys(["{}", '{"id":""}', '{"id":null}', f'{{"nested":{GOOD}}}'], "no_id"),
     '{"id":"a"}': "bad_time",
     '{"id":"a","received_at":1733041800}': "bad_time",
@@ -83,3 +84,19 @@ def test_folders_that_spark_partitioned_give_the_same_lineage(spark, tmp_path):
     table.where("false").write.partitionBy("source_relation").text(str(tmp_path / "empty"))
     assert rows_of(read_export_folders(spark, str(tmp_path / "full"))) == lines
     assert rows_of(read_export_folders(spark, str(tmp_path / "empty"))) == []
+
+
+def test_numbers_keep_their_digits_at_any_depth(spark):
+    values = '"id":12345678901234567890.5,"user_id":5000002445.0,"name":[-1E+400, {"a:":"\\"1,", "":0.10}],"url":":7:"'
+    line = f'{{{values},"received_at":"2024-12-01T08:30:00Z"}}'
+    parsed = parse_lines(frame(spark, "source_relation string, line_text string", [("r.t", line)]), DEFAULTS)
+    assert rows_of(parsed, "id", "user_id", "name", "url") == [
+        ("12345678901234567890.5", "5000002445.0", '[-1E+400,{"a:":"\\"1,","":0.10}]', ":7:")
+    ]
+
+
+def test_nested_keys_may_repeat_and_quoted_values_are_strings(spark):
+    line = '{"a":{"k":1,"k":2},"b":"true","c":false,"d":"[1]","e":"%s"}' % ("\\n" * 50_000)
+    found = discover_schema(frame(spark, "source_relation string, line_text string", [("r", line)]))
+    types = {"a": "object", "b": "string", "c": "boolean", "d": "string", "e": "string"}
+    assert dict(rows_of(found, "key_name", "json_type")) == types
