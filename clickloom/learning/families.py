@@ -1,6 +1,6 @@
 """Finding families of relations that hold the same kind of event under translated or misspelt names.
 
-Every relation becomes a unit vector over its name, its filled columns and the site sections it fires on. Each
+Every relation becomes a unit vector over its name, its filled columns and the pages it fires on. Each
 trait that relations share, such as a word or a name one slip away, proposes a family. A member's mean cosine
 similarity to the others follows from the sum of the family's vectors, so relations are never paired up.
 """
@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame
 
 from clickloom.functions.expressions import named
 from clickloom.functions.text import SOURCE
-from clickloom.sinks.scratch import materialize
+from clickloom.operators.rename_rules import match_rules
+from clickloom.sinks.scratch import Scratch, materialize
 
 # How much each aspect of two relations counts in their similarity.
 ASPECT_WEIGHTS = {"name": 0.6, "columns": 0.3, "pages": 0.1}
-# Sections are hashed, so that a site with ids as first path segments cannot blow up the vectors.
-SECTION_BUCKETS = 128
 
 _NAME = "substring(source_relation, instr(source_relation, '.') + 1)"
 _WORDS = rf"regexp_extract_all({_NAME}, r'[\p{{L}}\p{{N}}]+', 0)"
@@ -25,76 +24,94 @@ def relation_families(
 ) -> DataFrame:
     """Every base relation with its family, which is named after its largest member, and a pattern that covers it.
 
-    A relation joins the largest proposed family that qualifies, and is a family of its own if none does. The
-    pattern may also match other relations; `rename_conflicts` shows that once it is made a rule.
+    A relation joins the largest proposed family that qualifies, and is a family of its own if none does. Families
+    that end up with the same pattern are merged, since no rule could tell them apart. Every pattern is then tried as a
+    rule, and `outsiders` lists the relations of other families that it would also match.
 
     Args:
         profile: The `column_profile` of the raw tables.
         min_cohesion: How alike the members of a family must be on average.
         min_similarity: How alike a relation must be to the other members on average.
     """
-    relations = materialize(_describe(base, profile))
-    memberships = (
-        _affinities(_traits(relations), _vectors(relations))
-        .where(f"cohesion >= {min_cohesion} AND similarity >= {min_similarity}")
-        .groupBy("source_relation")
-        .agg(*named(best="max(struct(members, cohesion, trait, similarity))"))
-    )
-    family = "OVER (PARTITION BY coalesce(best.trait, source_relation))"
+    with Scratch(base.sparkSession) as scratch:
+        pages = scratch.save(base.groupBy("source_relation", "page_urlpath").agg(*named(rows="count(*)")))
+        relations = scratch.save(_describe(pages, profile))
+        memberships = (
+            _affinities(_traits(relations), _vectors(relations, pages))
+            .where(f"cohesion >= {min_cohesion} AND similarity >= {min_similarity}")
+            .groupBy("source_relation")
+            .agg(*named(best="max(struct(members, cohesion, trait, similarity))"))
+        )
+        families = scratch.save(_families(relations.join(memberships, "source_relation", "left")))
+        tried = families.join(_outsiders(families), "family", "left")
+        return materialize(tried.selectExpr(*families.columns, "coalesce(outsiders, array()) AS outsiders"))
+
+
+def _families(members: DataFrame) -> DataFrame:
+    proposed = "OVER (PARTITION BY coalesce(best.trait, source_relation))"
+    family = "OVER (PARTITION BY coalesce(suggested_pattern, best.trait, source_relation))"
+    pattern = f"concat(if(one_source, {SOURCE}, '%'), '.', {_covering_pattern('names')})"
     return (
-        relations.join(memberships, "source_relation", "left")
-        .selectExpr(
+        members.selectExpr(
             "*",
-            f"min_by(source_relation, struct(-base_rows, source_relation)) {family} AS family",
-            f"count(*) {family} AS family_size",
-            f"min({SOURCE}) {family} = max({SOURCE}) {family} AS one_source",
-            f"collect_set({_NAME}) {family} AS names",
+            f"min({SOURCE}) {proposed} = max({SOURCE}) {proposed} AS one_source",
+            f"sort_array(collect_set({_NAME}) {proposed}) AS names",
         )
+        .selectExpr("*", f"{pattern} AS suggested_pattern")
         .selectExpr(
             "source_relation",
             "base_rows",
-            "family",
-            "family_size",
-            "if(family_size > 1, best.similarity, NULL) AS similarity",
-            f"concat(if(one_source, {SOURCE}, '%'), '.', {_covering_pattern('names')}) AS suggested_pattern",
+            f"min_by(source_relation, struct(-base_rows, source_relation)) {family} AS family",
+            f"count(*) {family} AS family_size",
+            f"if(count(*) {family} > 1, best.similarity, NULL) AS similarity",
+            "suggested_pattern",
         )
     )
 
 
-def _describe(base: DataFrame, profile: DataFrame) -> DataFrame:
-    """One row per relation with its rows, and with `(feature, amount)` lists for its pages and columns."""
-    section = f"pmod(xxhash64(split_part(page_urlpath, '/', 2)), {SECTION_BUCKETS})"
-    pages = (
-        base.groupBy("source_relation", *named(feature=f"string({section})"))
-        .agg(*named(rows="count(*)"))
-        .groupBy("source_relation")
-        .agg(*named(base_rows="sum(rows)", pages="collect_list(struct(feature, sqrt(rows) AS amount))"))
-    )
+def _outsiders(families: DataFrame) -> DataFrame:
+    rules = families.selectExpr("family", "suggested_pattern AS source_pattern", "'LIKE' AS pattern_type").distinct()
+    matched = match_rules(families.selectExpr("source_relation", "family AS own_family"), rules)
+    listed = "sort_array(collect_list(source_relation))"
+    return matched.where("family != own_family").groupBy("family").agg(*named(outsiders=listed))
+
+
+def _describe(pages: DataFrame, profile: DataFrame) -> DataFrame:
+    """One row per relation with its rows, and with a `(feature, amount)` list of its columns."""
     filled = "struct(column_name AS feature, filled_rows / relation_rows AS amount)"
     columns = profile.groupBy("source_relation").agg(*named(columns=f"sort_array(collect_list({filled}))"))
-    return pages.join(columns, "source_relation")
+    return pages.groupBy("source_relation").agg(*named(base_rows="sum(rows)")).join(columns, "source_relation")
 
 
-def _vectors(relations: DataFrame) -> DataFrame:
+def _vectors(relations: DataFrame, pages: DataFrame) -> DataFrame:
     """`(source_relation, aspect, feature, weight)`. Features that most relations have count little."""
     padded = f"concat('_', {_NAME}, '_')"
-    trigrams = f"transform(sequence(1, length({_NAME})), start -> substring({padded}, start, 3))"
-    name = f"transform(array_distinct({trigrams}), feature -> struct(feature, 1D AS amount))"
-    aspects = ", ".join(
-        f"struct('{aspect}' AS aspect, {weight}D AS share, {aspect} AS features)"
-        for aspect, weight in ASPECT_WEIGHTS.items()
+    trigrams = f"array_distinct(transform(sequence(1, length({_NAME})), start -> substring({padded}, start, 3)))"
+    features = (
+        relations.selectExpr("source_relation", "'name' AS aspect", f"explode({trigrams}) AS feature", "1D AS amount")
+        .union(relations.selectExpr("source_relation", "'columns'", "inline(columns)"))
+        .union(_pages_and_sections(pages).selectExpr("source_relation", "'pages'", "path", "sqrt(rows)"))
     )
+    share = f"map({', '.join(f'{aspect!r}, {weight}D' for aspect, weight in ASPECT_WEIGHTS.items())})[aspect]"
     rarity = f"sqrt(ln(1 + {relations.count()} / count(*) OVER (PARTITION BY aspect, feature)))"
-    length = "sqrt(sum(amount * amount) OVER (PARTITION BY source_relation, aspect))"
-    return (
-        relations.selectExpr("*", f"{name} AS name")
-        .selectExpr("source_relation", f"inline(array({aspects}))")
-        .selectExpr("source_relation", "aspect", "share", "inline(features)")
-        .selectExpr("* EXCEPT (amount)", f"amount * {rarity} AS amount")
-        .selectExpr("source_relation", "aspect", "feature", f"sqrt(share) * amount / {length} AS weight")
+    rare = features.selectExpr("* EXCEPT (amount)", f"amount * {rarity} AS amount")
+    lengths = rare.groupBy("source_relation", "aspect").agg(*named(length="sqrt(sum(amount * amount))"))
+    return rare.join(lengths, ["source_relation", "aspect"]).selectExpr(
+        "source_relation", "aspect", "feature", f"sqrt({share}) * amount / length AS weight"
     )
 
 
+def _pages_and_sections(pages: DataFrame) -> DataFrame:
+    """The `rows` of each relation for every whole `path`, and again for every section that a path lies in.
+
+    Small relations seldom fire on the very same pages, but do share sections.
+    """
+    depths = "sequence(1, coalesce(regexp_count(page_urlpath, '/'), 0) + 1)"
+    within = pages.selectExpr("*", f"explode({depths}) AS depth")
+    paths = within.groupBy("source_relation", *named(path="substring_index(page_urlpath, '/', depth)"))
+    return paths.agg(*named(rows="sum(rows)"))
+
+
 def _traits(relations: DataFrame) -> DataFrame:
     """`(source_relation, trait, members)` for the traits that at least two relations have."""
     words = f"transform({_WORDS}, word -> concat('word:', word))"
@@ -123,7 +140,7 @@ def _affinities(traits: DataFrame, vectors: DataFrame) -> DataFrame:
 
 
 def _covering_pattern(names: str) -> str:
-    """A LIKE pattern made of the start and the end that all the names share; null if they share neither."""
+    """A LIKE pattern made of the start and the end that all the names share, or else of a word in them all."""
     first = f"{names}[0]"
 
     def shared_length(side: str) -> str:
@@ -133,4 +150,7 @@ def _covering_pattern(names: str) -> str:
     start = shared_length("left")
     end = f"least({shared_length('right')}, array_min(transform({names}, name -> length(name))) - {start})"
     pattern = f"concat(left({first}, {start}), '%', right({first}, {end}))"
-    return f"if(size({names}) = 1, {first}, nullif({pattern}, '%'))"
+    words = rf"regexp_extract_all({first}, r'[\p{{L}}\p{{N}}]+', 0)"
+    shared_words = f"filter({words}, word -> forall({names}, name -> contains(name, word)))"
+    longest_word = f"array_max(transform({shared_words}, word -> named_struct('size', length(word), 'word', word))).word"
+    return f"if(size({names}) = 1, {first}, coalesce(nullif({pattern}, '%'), concat('%', {longest_word}, '%')))"

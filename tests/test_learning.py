@@ -105,3 +105,16 @@ def test_families_agree_with_the_hand_written_rules(spark, small_tables):
     for relation, pattern in patterned:
         assert not pattern.endswith(".%")
         assert re.fullmatch(re.escape(pattern).replace("%", ".*"), relation)
+
+    assert len({pattern for _, _, pattern in result if pattern}) == len({family for _, family, pattern in result if pattern})
+    for family, pattern, outsiders in rows_of(grouped.select("family", "suggested_pattern", "outsiders").dropna()):
+        matches = re.compile(re.escape(pattern).replace("%", ".*").replace("_", ".")).fullmatch
+        assert outsiders == sorted(relation for relation, own, _ in result if own != family and matches(relation))
+
+
+def test_pages_that_share_their_first_segment_still_tell_relations_apart(spark, warehouse):
+    paths = {"story_a": "/en/story", "story_b": "/en/story", "story_c": "/en/shop"}
+    warehouse.declare("web", *paths)
+    warehouse.add("web_actions", *(warehouse.raw(f"web.{name}", "e", page_path=path) for name, path in paths.items()))
+    similarity = dict(rows_of(learn.group_similar_relations(spark, warehouse.path), "source_relation", "similarity"))
+    assert similarity["web.story_a"] == similarity["web.story_b"] > similarity["web.story_c"] + 0.02
