@@ -62,7 +62,7 @@ def identity_links(tables: Sequence[DataFrame], settings: Settings) -> DataFrame
 
 def stitch(links: DataFrame) -> DataFrame:
     """Every linked identifier with its person: the smallest identifier it is connected to, and how many there are."""
-    members = materialize(connected_components(links))
+    members = connected_components(links)
     persons = members.groupBy("component").agg(*named(person_id="min(node)", identifiers="count(*)"))
     return salted_join(members, persons, ["component"], spread_by="node").selectExpr(
         "node AS identifier", "person_id", "identifiers"

@@ -52,19 +52,22 @@ def _run_job(options: argparse.Namespace) -> None:
 
 def _tend_table(options: argparse.Namespace) -> None:
     table = SavedTable(open_session(options.master), options.folder)
+    if options.action == "unused":
+        print(*table.unused_folders(), sep="\n")
+        return
     TABLE_ACTIONS[options.action](table)
     print(f"{options.folder} is now at version {table.current.number}")
 
 
 def _job(options: argparse.Namespace) -> tuple[Callable, dict]:
     if options.command == "migrate":
-        return migrate.run_full_migration, {"stages": options.stages, "views": options.views}
+        return migrate.run_full_migration, {"stages": options.stages, "views": options.views, "resume": options.resume}
     job = all_jobs()[options.job]
     return job, job_options(job, options.option)
 
 
 def _settings(options: argparse.Namespace) -> Settings:
-    settings = load_settings(options.settings) if options.settings else DEFAULTS
+    settings = load_settings(options.settings) if options.settings else DEFAULTS.changed(clock=None)
     overrides = {"output_dir": options.output, "target": options.target, "read_saved": options.read_saved}
     if options.include or options.exclude:
         overrides["sources"] = SourceSelection(tuple(options.include), tuple(options.exclude))
@@ -92,12 +95,13 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="list the jobs").set_defaults(execute=_list_jobs)
     migration = commands.add_parser("migrate", parents=[shared], help="build the base and final tables")
     migration.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES, help="stages to run")
-    migration.add_argument("--views", nargs="+", choices=STAGES, default=(), help="stages to compute without saving")
+    migration.add_argument("--views", nargs="+", choices=STAGES, default=(), help="stages to offer as lasting views")
+    migration.add_argument("--no-resume", dest="resume", action="store_false", help="never reuse a stopped run's base")
     job = commands.add_parser("run", parents=[shared], help="run one job")
     job.add_argument("job", choices=all_jobs(), metavar="JOB")
     job.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="a job argument, in TOML")
-    table = commands.add_parser("table", parents=[session], help="compact a saved table or undo its last write")
-    table.add_argument("action", choices=TABLE_ACTIONS)
+    table = commands.add_parser("table", parents=[session], help="look after a saved table")
+    table.add_argument("action", choices=[*TABLE_ACTIONS, "unused"], help="unused lists the folders that can be deleted")
     table.add_argument("folder", help="the table's folder, <output>/<target>/<name>")
     table.set_defaults(execute=_tend_table)
     return parser

@@ -9,10 +9,15 @@ from clickloom.settings import Settings, SourceSelection
 
 
 def row_count_reconciliation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Account for every raw row as migrated, skipped or dropped as a copy; show undeclared and empty relations."""
-    migration = Migration(spark, data_dir, settings).prepare(contexts=False)
+    """Account for every raw row as migrated, skipped or dropped as a copy; show undeclared and empty relations.
+
+    Events are counted in the saved final table if there is one.
+    """
+    migration = Migration(spark, data_dir, settings).as_saved().prepare(contexts=False)
     rows = reconciliation.raw_ids(migration.raw_tables(SourceSelection()), settings)
-    return reconciliation.row_fates(rows, migration.declared, migration.routes, settings)
+    selected = rows.join(migration.selected(), "source_relation", "left_semi")
+    outcomes = reconciliation.copy_outcomes(selected, migration.routes, settings, migration.saved_events())
+    return reconciliation.row_fates(rows, outcomes, migration.declared, migration.settings)
 
 
 def duplicate_id_overlap(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -17,7 +17,11 @@ def defined_jobs() -> list[str]:
 
 def definition(job: str) -> str:
     """One statement over the input tables that gives the job's result."""
-    query = (_FOLDER / f"{job}.sql").read_text()
+    return with_steps((_FOLDER / f"{job}.sql").read_text())
+
+
+def with_steps(query: str) -> str:
+    """A query with the shared steps that it selects from."""
     steps = ",\n".join(f"{name} AS (\n{text})" for name, text in _steps_behind(query).items())
     return f"WITH {steps}\nSELECT * FROM (\n{query})" if steps else query
 

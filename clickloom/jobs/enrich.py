@@ -1,13 +1,19 @@
 """Jobs that show single steps of the final stage: rules, classification and each kind of context."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from clickloom.concurrency import side_by_side
+from clickloom.operators.conform import union_all
 from clickloom.operators.contexts import context_elements, origin_column
+from clickloom.operators.nested import nest_contexts, payload_members
 from clickloom.plans.migration import Migration
+from clickloom.plans.runner import run_migration
 from clickloom.presets import DEFAULTS, PRODUCT_CONTEXT
 from clickloom.reports import rule_audits
 from clickloom.settings import Context, Settings
-from clickloom.sinks.tables import FileLayout
+from clickloom.sinks.scratch import staged
 
 
 def resolve_rename_rules(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -58,12 +64,28 @@ def add_product_context(
 def split_context_tables(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Unnest the contexts of the final events into one child table each, which join back on the event id.
 
-    The child tables are the folders `context_name=<name>` of one saved table, so they take one pass over the
-    events and are replaced together.
+    Each is saved as `context_<name>`, even if it is empty. The events are migrated once, and every child then reads
+    only its own column of them.
+    """
+    migration = Migration(spark, data_dir, settings)
+    columns = [context.column for context in settings.contexts]
+
+    def save_child(events: DataFrame, context: Context) -> DataFrame:
+        elements = context_elements(events, settings.only_contexts(context.name))
+        return migration.table(f"context_{context.name}").replace(elements)
+
+    with staged(migration.final_events().select("event_id", "collector_tstamp", *columns)) as events:
+        return union_all(side_by_side(spark, (partial(save_child, events, each) for each in settings.contexts)))
+
+
+def publish_nested_contexts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Publish the final events as `nested_events`, with contexts that SQL can index, and read their members by path.
+
+    The final table is migrated first, unless `settings.read_saved` says to take the one that is there.
     """
     migration = Migration(spark, data_dir, settings)
-    elements = context_elements(migration.final_events(), settings)
-    return migration.table("context_elements", FileLayout(partition_by=["context_name"])).replace(elements)
+    final = migration.final_events() if settings.read_saved else run_migration(migration).final
+    return payload_members(migration.table("nested_events").replace(nest_contexts(final, settings)), settings)
 
 
 def _attach(spark: SparkSession, data_dir: str, settings: Settings, *columns: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Jobs that keep a migration going: new loads, late rows, changed rules and exported files."""
+"""Jobs that keep a migration going: new loads, late rows, changed rules and exported files.
+
+Loads and backfills all continue the final table that a migration saved and that reports read, or else start it.
+"""
 
 from collections.abc import Iterable, Mapping
 from datetime import datetime
@@ -7,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.functions.times import within
 from clickloom.plans import incremental
-from clickloom.plans.migration import BASE_TABLE, FINAL_TABLE, Migration
-from clickloom.plans.runner import name_in_catalog, run_migration
+from clickloom.plans.migration import Migration
+from clickloom.plans.runner import base_behind, run_migration
+from clickloom.plans.summary import LOG_TABLE, refresh_summary
 from clickloom.presets import DEFAULTS
 from clickloom.settings import Settings, TimeRange
 from clickloom.sources.exports import ingest_lines, read_export_folders
@@ -40,20 +44,33 @@ def merge_late_copies(
     return merge_loads(migration, cut_into_loads(migration.base_events(), loads))
 
 
+def monitor_ongoing_migration(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, loads: Mapping[int, TimeRange] = LOADS
+) -> DataFrame:
+    """Merge the loads in turn, keep a daily summary of the final table current, and log what each load changed."""
+    migration = Migration(spark, data_dir, settings).prepare()
+    final = migration.final_table()
+    refresh_summary(migration, final)
+    for number, rows in cut_into_loads(migration.base_events(), loads):
+        incremental.merge_load(migration, final, rows, number)
+        refresh_summary(migration, final)
+    return migration.table(LOG_TABLE).read()
+
+
 def backfill_event_days(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, window: TimeRange = BACKFILL_WINDOW
 ) -> DataFrame:
-    """Rebuild some days of the table that is stored by day, to take in late rows and leave other days alone.
+    """Rebuild some days of the final table, to take in late rows and leave other days alone.
 
     If there is no such table yet, it starts from the rows received before the window's end.
     """
     migration = Migration(spark, data_dir, settings).prepare()
-    base, table = migration.base_events(), migration.table("events_by_day", incremental.BY_EVENT_DATE)
+    base, table = migration.base_events(), migration.final_table()
     if not table.exists:
         on_time = base.where(within("collector_tstamp", TimeRange(end=window.end)))
-        table.append(migration.build_final(on_time, incremental.EVENT_DATE, "false AS backfilled"))
+        incremental.append_load(migration, table, on_time, 0)
     incremental.backfill(migration, table, base, window)
-    return table.read().select(*summary_columns(settings), "backfilled")
+    return table.read_stored().select(*summary_columns(settings), "backfilled")
 
 
 def reapply_changed_rules(
@@ -61,16 +78,15 @@ def reapply_changed_rules(
 ) -> DataFrame:
     """Update the saved final table from the saved base under today's rename rules, and list the changed events.
 
-    With `promote_drafts` the draft rules take effect too. If nothing is saved yet, a migration runs first.
+    With `promote_drafts` the draft rules take effect too. If nothing is saved yet, a migration runs first. If the
+    final table has outgrown the saved base, that is saved again first.
     """
     migration = Migration(spark, data_dir, settings)
-    if not migration.table(FINAL_TABLE).exists:
+    if not migration.final_table().exists:
         run_migration(migration)
     revised = Migration(spark, data_dir, settings.changed(use_draft_rules=promote_drafts or settings.use_draft_rules))
-    final = migration.table(FINAL_TABLE)
-    changes = incremental.reapply_rules(revised, final, migration.table(BASE_TABLE).read())
-    name_in_catalog(migration, final)
-    return changes
+    final = migration.final_table()
+    return incremental.reapply_rules(revised, final, base_behind(migration, final))
 
 
 def ingest_export_files(spark: SparkSession, export_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -89,19 +105,19 @@ def cut_into_loads(base: DataFrame, loads: Mapping[int, TimeRange]) -> list[Load
 
 
 def append_loads(migration: Migration, loads: Iterable[Load]) -> DataFrame:
-    """Append these loads in turn to the append-only table and summarize its events."""
-    table = migration.table("appended_events")
+    """Append these loads in turn to the final table and summarize its events."""
+    table = migration.final_table()
     for number, rows in loads:
         incremental.append_load(migration, table, rows, number)
-    return table.read().select(*summary_columns(migration.settings), "load_number")
+    return table.read_stored().selectExpr(*summary_columns(migration.settings), "first_load AS load_number")
 
 
 def merge_loads(migration: Migration, loads: Iterable[Load]) -> DataFrame:
-    """Merge these loads in turn into the merged table and summarize its events."""
-    table = migration.table("merged_events", incremental.BY_DAY_RECEIVED)
+    """Merge these loads in turn into the final table and summarize its events."""
+    table = migration.final_table()
     for number, rows in loads:
         incremental.merge_load(migration, table, rows, number)
-    return table.read().select(*summary_columns(migration.settings), "first_load", "last_load")
+    return table.read_stored().select(*summary_columns(migration.settings), "first_load", "last_load")
 
 
 def summary_columns(settings: Settings) -> list[str]:

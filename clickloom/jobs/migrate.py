@@ -1,22 +1,20 @@
 """Jobs that build and save the base and final tables."""
 
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import astuple
+from dataclasses import astuple, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.functions.text import SOURCE
-from clickloom.operators.conform import stack
 from clickloom.operators.lookups import local_rows
-from clickloom.plans.incremental import EVENT_DATE
-from clickloom.plans.migration import FINAL_TABLE, Migration
-from clickloom.plans.release import release_source, start_live_table
-from clickloom.plans.runner import STAGES, run_migration, save, save_base, save_final
+from clickloom.plans.migration import Migration
+from clickloom.plans.release import base_by_source, release_source, start_live_table
+from clickloom.plans.runner import STAGES, run_migration, save_base, save_final
 from clickloom.presets import DEFAULTS
 from clickloom.reports import reconciliation, volumes
 from clickloom.settings import Settings, SourceSelection, TimeRange
-from clickloom.sinks.documents import to_documents
+from clickloom.sinks.documents import deliver, to_documents
 from clickloom.sinks.tables import FileLayout
 
 YEAR_2024 = TimeRange(datetime(2024, 1, 1), datetime(2025, 1, 1))
@@ -60,26 +58,59 @@ def run_full_migration(
     settings: Settings = DEFAULTS,
     stages: Collection[str] = STAGES,
     views: Collection[str] = (),
+    resume: bool = True,
 ) -> DataFrame:
     """Migrate every declared source, or those that the settings list, and account for each relation's rows.
 
     See `run_migration` for running one stage alone, for views, and for resuming after a stop.
     """
     migration = Migration(spark, data_dir, settings.changed(sources=settings.sources or SourceSelection()))
-    result = run_migration(migration, stages, views)
+    result = run_migration(migration, stages, views, resume)
     if result.final is None:
         return volumes.relation_counts(result.base, "base_rows")
     return volumes.migration_account(result.base, result.final, settings)
 
 
+def migrate_relation_tables(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    database: str = "ARCHIVE",
+    rules_location: str | None = None,
+) -> DataFrame:
+    """Migrate a warehouse with one table `schema__name` per relation, as its relation manifest declares them.
+
+    Only the included tables of `database` are opened; absent ones are named in a warning. Where `settings.layout`
+    names a database, a relation manifest or the location of the rules, those count instead.
+    """
+    layout = replace(
+        settings.layout,
+        raw_tables=(),
+        relation_table="{schema}__{table}",
+        relation_manifest=settings.layout.relation_manifest or "relation_manifest",
+        database=settings.layout.database or database,
+        rules_location=settings.layout.rules_location or rules_location,
+    )
+    return run_migration(Migration(spark, data_dir, settings.changed(layout=layout))).final
+
+
+def switch_to_views(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, back: bool = False) -> DataFrame:
+    """Fall back to lasting views: the SQL names of base and final then follow the raw tables without a rebuild.
+
+    With `back`, both are saved as tables again and their names lead to those. Returns each relation's rows.
+    """
+    named = settings.changed(output_database=settings.output_database or spark.catalog.currentDatabase())
+    result = run_migration(Migration(spark, data_dir, named), views=() if back else STAGES, resume=False)
+    return volumes.migration_account(result.base, result.final, settings)
+
+
 def run_dev_migration(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Migrate the first rows of each relation into the dev target, to try out mappings cheaply."""
+    """Migrate a capped number of rows of each relation into the dev target, to try out mappings cheaply."""
     migration = Migration(spark, data_dir, settings.changed(target="dev"))
     result = run_migration(migration)
-    return (
-        volumes.relation_counts(stack(migration.raw_tables(), lambda raw: []), "raw_rows")
-        .join(volumes.migration_account(result.base, result.final, settings), "source_relation")
-        .selectExpr("source_relation", "raw_rows", "base_rows", "base_rows < raw_rows AS capped", "final_rows")
+    account = volumes.migration_account(result.base, result.final, settings)
+    return account.join(migration.relation_sizes, "source_relation").selectExpr(
+        "source_relation", "raw_rows", "base_rows", "base_rows < raw_rows AS capped", "final_rows"
     )
 
 
@@ -100,11 +131,11 @@ def rollout_sources_in_stages(
 ) -> DataFrame:
     """Rebuild the final table from ever more sources, and measure the saved table after each stage."""
     migration = Migration(spark, data_dir, settings).prepare()
-    table = migration.table(FINAL_TABLE)
-    sizes = []
-    for label, sources in stages.items():
-        saved = save(migration, table, migration.build_final(migration.build_base(sources)))
-        sizes.append(volumes.scale_snapshot(saved, label, settings.now()).first())
+    table, sizes = migration.final_table(), []
+    with base_by_source(migration, stages.values()) as base_of:
+        for label, sources in stages.items():
+            saved = table.replace(migration.stored_events(base_of(sources)), sources=migration.source_names(sources))
+            sizes.append(volumes.scale_snapshot(saved, label, settings.now()).first())
     columns = "scale_level string, total_rows long, unique_sources long, measured_at timestamp_ntz"
     return local_rows(spark, sizes, columns)
 
@@ -127,12 +158,14 @@ def release_with_rollback(
     """Add sources to the live table one at a time, keeping the previous table whenever a candidate fails."""
     migration = Migration(spark, data_dir, settings).prepare()
     live = migration.table("live_events")
-    if not live.exists:
-        start_live_table(migration, live, first_sources)
-    steps = [
-        (step, source, *astuple(release_source(migration, live, source)), live.read().count())
-        for step, source in enumerate(added_sources, start=1)
-    ]
+    involved = SourceSelection(include=(*live.notes.get("sources", first_sources), *added_sources))
+    with base_by_source(migration, [involved]) as base_of:
+        if not live.exists:
+            start_live_table(migration, base_of, live, first_sources)
+        steps = [
+            (step, source, *astuple(release_source(migration, base_of, live, source)), live.read().count())
+            for step, source in enumerate(added_sources, start=1)
+        ]
     outcome = "candidate_events long, unclassified_events long, published boolean"
     return local_rows(spark, steps, f"step int, added_source string, {outcome}, live_events long")
 
@@ -141,14 +174,15 @@ def write_clustered_events(spark: SparkSession, data_dir: str, settings: Setting
     """Save the final events in folders by day and source, so that reads can skip the rest, and count each folder."""
     migration = Migration(spark, data_dir, settings)
     folders = ("event_date", "source_schema")
-    layout = FileLayout(partition_by=folders, gather_by=folders, sort_by=["source_relation", "derived_tstamp"])
-    events = migration.final_events().selectExpr("*", EVENT_DATE, f"{SOURCE} AS source_schema")
+    layout = FileLayout(partition_by=folders, sort_by=["source_relation", "derived_tstamp"])
+    day, source = "to_date(derived_tstamp) AS event_date", f"{SOURCE} AS source_schema"
+    events = migration.final_events().selectExpr("*", day, source)
     return volumes.partition_volumes(migration.table("clustered_events", layout).replace(events), *folders)
 
 
 def export_event_documents(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Deliver the final events as JSON-lines files for downstream loaders, and return the lines as saved."""
+    """Deliver the final events as JSON-lines files in the fixed folder `event_documents`, and return its lines."""
     migration = Migration(spark, data_dir, settings)
     documents = to_documents(migration.final_events(), settings)
-    lines = migration.table("event_documents", FileLayout(storage="text")).replace(documents)
+    lines = deliver(documents, migration.output_dir, "event_documents")
     return lines.selectExpr("get_json_object(document, '$.event_id') AS event_id", "document")

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.jobs.maintain import summary_columns
 from clickloom.operators.conform import conform
-from clickloom.plans.incremental import BY_DAY_RECEIVED
-from clickloom.plans.migration import Migration, final_columns
+from clickloom.plans.migration import Migration
 from clickloom.presets import DEFAULTS
 from clickloom.settings import Settings
+from clickloom.sinks.tables import SavedTable
 from clickloom.streaming import events, monitors, visits
+from clickloom.streaming.control import session_for_totals
 
 
 def stream_base_events(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -24,35 +25,35 @@ def stream_base_events(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def stream_append_new_events(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Migrate arriving rows into an append-only table that has each id once; rows without an id are set aside."""
+    """Append arriving events to the final table, each id once; rows without an id are set aside."""
     migration = Migration(spark, data_dir, settings).prepare()
-    table = migration.table("streamed_new_events")
+    table = migration.final_table()
     events.start_append_stream(migration, table, migration.table("streamed_rows_without_id")).awaitTermination()
     return table.read().select(*summary_columns(settings))
 
 
 def stream_merge_final_events(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Keep a final table current, replacing an event whenever a better copy arrives."""
+    """Keep the final table current, replacing an event whenever a better copy arrives."""
     migration = Migration(spark, data_dir, settings).prepare()
-    table = migration.table("streamed_final_events", BY_DAY_RECEIVED)
+    table = migration.final_table()
     events.start_merge_stream(migration, table).awaitTermination()
-    return table.read().select(*final_columns(settings), *settings.extra_columns)
+    return table.read()
 
 
 def stream_hourly_quality(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Monitor the incoming feed by hour and source for missing ids, missing times and late rows."""
-    migration = Migration(spark, data_dir, settings)
+    migration = Migration(session_for_totals(spark), data_dir, settings)
     table = migration.table("hourly_quality")
     monitors.start_quality_monitor(migration, table).awaitTermination()
-    return table.read()
+    return SavedTable(spark, table.path).read()
 
 
 def stream_unmapped_relations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Alert on arriving relations that the manifest doesn't declare or that no rename rule covers."""
-    migration = Migration(spark, data_dir, settings).prepare(contexts=False)
+    migration = Migration(session_for_totals(spark), data_dir, settings).prepare(contexts=False)
     table = migration.table("relation_alerts")
     monitors.start_relation_monitor(migration, table).awaitTermination()
-    return table.read()
+    return SavedTable(spark, table.path).read()
 
 
 def stream_visit_sessions(

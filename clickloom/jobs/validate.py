@@ -1,6 +1,6 @@
 """Jobs that check the final table: volumes, contexts, clocks and the success targets."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,14 +14,16 @@ from clickloom.settings import Settings
 
 
 def validate_migration(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Check the layout of a saved final table, run every expectation over it, and save the verdicts.
+    """Run every expectation over a saved final table, save the verdicts, and then raise an error for any layout fault.
 
     With `settings.read_saved` it is the migration's final table; otherwise a candidate is built and saved.
     """
     migration = Migration(spark, data_dir, settings)
     final = migration.final_events() if settings.read_saved else save_final(migration, "candidate_events")
-    verdicts = validation.check_expectations(final, migration.routes_in(final), migration.context_rules, settings)
-    return migration.table("validation_verdicts").replace(verdicts)
+    verdicts = validation.check_expectations(final, migration.routes_in, migration.context_rules, settings)
+    saved = migration.table("validation_verdicts").replace(verdicts)
+    validation.require_final_layout(final, settings)
+    return saved
 
 
 def compare_migration_runs(
@@ -38,14 +40,16 @@ def compare_migration_runs(
     return validation.compare_tables(*saved)
 
 
-def classification_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show how the events of each relation and original name were classified."""
-    return volumes.classification_counts(Migration(spark, data_dir, settings).plain_events())
+def classification_counts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, largest_first: bool = False
+) -> DataFrame:
+    """Show how the events of each relation and original name were classified, in the order of names or of size."""
+    return volumes.classification_counts(Migration(spark, data_dir, settings).plain_events(), largest_first)
 
 
 def largest_classifications(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show the same counts with the largest first, to review the classifications that matter most."""
-    return volumes.classification_counts(Migration(spark, data_dir, settings).plain_events(), largest_first=True)
+    return classification_counts(spark, data_dir, settings, largest_first=True)
 
 
 def context_presence(
@@ -88,8 +92,8 @@ def context_payload_validation(spark: SparkSession, data_dir: str, settings: Set
 def context_accuracy(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Check the UI and email contexts that the rule tables gave against the inline entries that document them."""
     migration = Migration(spark, data_dir, settings)
-    documented = inline_rules(migration.warehouse.table(settings.layout.inline_contexts))
-    return contexts.accuracy(migration.final_events(), documented, settings)
+    documented = inline_rules(migration.rule_tables.table(settings.layout.inline_contexts))
+    return contexts.accuracy(migration.final_events(), documented, migration.context_rules, settings)
 
 
 def scale_snapshot(
@@ -106,7 +110,8 @@ def source_volumes(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 def daily_quality(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, days: int = 30) -> DataFrame:
     """Show volume, active relations and missing ids for each of the newest days."""
-    return volumes.daily_quality(Migration(spark, data_dir, settings).plain_events(), settings.now().date(), days)
+    today = settings.now().date()
+    return volumes.daily_quality(Migration(spark, data_dir, settings).plain_events(today - timedelta(days)), today, days)
 
 
 def health_check(
@@ -138,7 +143,12 @@ def clock_and_arrival_audit(spark: SparkSession, data_dir: str, settings: Settin
 
 
 def acceptance_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Measure each source against the success targets for completeness, classification and conversion errors."""
-    migration = Migration(spark, data_dir, settings).prepare(contexts=False)
+    """Measure each source against the success targets for completeness, classification and conversion errors.
+
+    Events are counted in the saved final table if there is one.
+    """
+    migration = Migration(spark, data_dir, settings).as_saved().prepare(contexts=False)
     rows = reconciliation.raw_ids(migration.raw_tables(), settings)
-    return reconciliation.acceptance(rows.join(migration.selected(), "source_relation", "left_semi"), migration.routes)
+    selected = rows.join(migration.selected(), "source_relation", "left_semi")
+    outcomes = reconciliation.copy_outcomes(selected, migration.routes, settings, migration.saved_events())
+    return reconciliation.acceptance(outcomes)

@@ -1,5 +1,7 @@
 """Repeatable subsets of the base rows, for rehearsals and development."""
 
+import math
+
 from pyspark.sql import DataFrame
 
 from clickloom.functions.expressions import named
@@ -15,6 +17,19 @@ def sample_visitors(base: DataFrame, share: float, seed: int = 0) -> DataFrame:
     return base.where(f"{is_present('domain_userid')} AND {bucket} < {round(share * SAMPLE_BUCKETS)}")
 
 
+def some_rows(base: DataFrame, sizes: DataFrame, cap: int) -> DataFrame:
+    """Any `cap` rows of each relation, or all if it has fewer; `sizes` gives every relation's `raw_rows`.
+
+    A seeded draw thins a large relation while it is scanned, so that its window holds little more than `cap` rows.
+    The margin is over ten standard deviations, so the draw never falls short in practice.
+    """
+    if cap < 1:
+        raise ValueError(f"A row cap must be at least 1, not {cap}")
+    drawn = base.join(sizes, "source_relation").where(f"rand(0) * raw_rows < {cap + 10 * math.isqrt(cap) + 100}")
+    placed = drawn.selectExpr("*", "row_number() OVER (PARTITION BY source_relation ORDER BY load_id) AS row_place")
+    return placed.where(f"row_place <= {cap}").drop("raw_rows", "row_place")
+
+
 def first_rows(base: DataFrame, cap: int) -> DataFrame:
     """The `cap` rows with the lowest `load_id` of each relation, numbered from 1 in `row_place`.
 

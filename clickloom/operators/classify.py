@@ -16,6 +16,15 @@ RELATION_ORDER = (
 )
 COPY_ORDER = f"{RELATION_ORDER}, load_id"
 
+_NEW_NAME = "coalesce(rename_target, event_name)"
+NAMED_COLUMNS = (
+    "* EXCEPT (app_id, event_name, event)",
+    "coalesce(source_app_id, app_id, 'unknown') AS app_id",
+    "event_name AS original_event_name",
+    f"{_NEW_NAME} AS event_name",
+    f"if({is_one_of(_NEW_NAME, TYPED_EVENT_NAMES)}, {_NEW_NAME}, 'unstruct') AS event",
+)
+
 
 def relation_routes(relations: DataFrame, rules: DataFrame) -> DataFrame:
     """For relations with their `source_app_id`, all that they decide for their rows: the rename rule and the app."""
@@ -40,20 +49,17 @@ def best_copies(routed: DataFrame, keep_null_ids: bool = False, within: Sequence
     This is the migration's only shuffle of events. Spark runs `row_number() = 1` as a group limit on both
     sides of it, so each task sends one row per id, and a placeholder id on a third of all rows stays harmless.
     """
-    keys = ", ".join([*within, "event_id"])
     copies = routed.where("event_id IS NOT NULL") if keep_null_ids else routed
-    placed = copies.selectExpr("*", f"row_number() OVER (PARTITION BY {keys} ORDER BY {COPY_ORDER}) AS copy_place")
+    placed = copies.selectExpr("*", f"{copy_place(within)} AS copy_place")
     best = placed.where("copy_place = 1").drop("copy_place")
     return best.union(routed.where("event_id IS NULL")) if keep_null_ids else best
 
 
+def copy_place(within: Sequence[str] = ()) -> str:
+    """A routed row's place among the copies of its id, 1 for the best."""
+    return f"row_number() OVER (PARTITION BY {', '.join([*within, 'event_id'])} ORDER BY {COPY_ORDER})"
+
+
 def name_events(routed: DataFrame) -> DataFrame:
     """Set `app_id`, `event_name` and the type in `event`, keeping the old name in `original_event_name`."""
-    name = "coalesce(rename_target, event_name)"
-    return routed.selectExpr(
-        "* EXCEPT (app_id, event_name, event)",
-        "coalesce(source_app_id, app_id, 'unknown') AS app_id",
-        "event_name AS original_event_name",
-        f"{name} AS event_name",
-        f"if({is_one_of(name, TYPED_EVENT_NAMES)}, {name}, 'unstruct') AS event",
-    )
+    return routed.selectExpr(*NAMED_COLUMNS)

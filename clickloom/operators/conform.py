@@ -8,10 +8,13 @@ from pyspark.sql.types import DataType, StringType
 from clickloom.functions.casts import convert
 from clickloom.functions.envelopes import json_object
 from clickloom.functions.expressions import literal, quoted
+from clickloom.functions.times import EPOCH, MICROSECOND, whole_units
 from clickloom.settings import Context, Field, Settings
 
 LINEAGE_COLUMNS = ("load_id", "table_schema", "table_name")
 RAW_RELATION = "lower(concat_ws('.', table_schema, table_name))"
+RAW_SOURCE = "substring_index(lower(table_schema), '.', 1)"
+LINEAGE = f"{RAW_RELATION} AS source_relation"
 
 
 class RawColumns:
@@ -30,9 +33,11 @@ class RawColumns:
 
     @property
     def load_id(self) -> str:
-        """The loader's row number; without one, a hash of the row, so that equal rows still count as copies."""
+        """What orders the copies of an event: the loader's row number, else the time of receipt, else a row hash."""
         if "load_id" in self:
             return self.value("load_id", "bigint")
+        if "received_at" in self:
+            return whole_units(EPOCH, self.value("received_at", "timestamp_ntz"), MICROSECOND)
         return f"xxhash64({json_object({name: self.value(name) for name in self.names})})"
 
     def type_of(self, name: str) -> DataType | None:
@@ -71,8 +76,7 @@ class RawColumns:
 
 def stack(tables: Sequence[DataFrame], project: Callable[[RawColumns], list[str]]) -> DataFrame:
     """Project every raw table to the same columns, led by `source_relation`, and put them under one another."""
-    lineage = f"{RAW_RELATION} AS source_relation"
-    return union_all([table.selectExpr(lineage, *project(RawColumns(table))) for table in tables])
+    return union_all([table.selectExpr(LINEAGE, *project(RawColumns(table))) for table in tables])
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
@@ -83,11 +87,18 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return union_all(frames[:middle]).union(union_all(frames[middle:])) if middle else frames[0]
 
 
-def conform(tables: Sequence[DataFrame], settings: Settings) -> DataFrame:
+def conform(tables: Sequence[DataFrame], settings: Settings, *extra: str) -> DataFrame:
     """The base rows of batch or streaming raw tables: lineage, fields and context objects. Nothing is shuffled.
 
-    Context objects stay structs, which are cheap to shuffle and prune, until `objects_as_json` is applied.
+    Context objects stay structs, which are cheap to shuffle and prune, until `objects_as_json` is applied. Any
+    `extra` expressions over the raw columns come last.
     """
+    project = base_columns(tables, settings)
+    return stack(tables, lambda raw: [*project(raw), *extra])
+
+
+def base_columns(tables: Sequence[DataFrame], settings: Settings) -> Callable[[RawColumns], list[str]]:
+    """A function that gives the base columns, lineage aside, as expressions over one of these tables."""
     carried = _carried_columns(tables, settings) if settings.keep_unmapped else {}
 
     def project(raw: RawColumns) -> list[str]:
@@ -101,15 +112,20 @@ def conform(tables: Sequence[DataFrame], settings: Settings) -> DataFrame:
             ),
         ]
 
-    return stack(tables, project)
+    return project
 
 
 def objects_as_json(base: DataFrame, settings: Settings) -> DataFrame:
     """The base rows as they are saved: each context object as JSON text, `{}` if it has no member."""
+    return base.selectExpr(*saved_columns(base, settings))
+
+
+def saved_columns(base: DataFrame, settings: Settings) -> list[str]:
+    """The columns of `objects_as_json` as expressions."""
     texts = {
         context.data_column: f"coalesce({object_text(base, context)}, '{{}}')" for context in settings.column_contexts
     }
-    return base.selectExpr(*(f"{texts.get(name, quoted(name))} AS {quoted(name)}" for name in base.columns))
+    return [f"{texts.get(name, quoted(name))} AS {quoted(name)}" for name in base.columns]
 
 
 def object_text(base: DataFrame, context: Context) -> str:

@@ -14,12 +14,23 @@ def attach_contexts(events: DataFrame, relation_rules: DataFrame | None, setting
 
     `relation_rules` comes from `rules_by_relation`; without it, contexts are made from columns alone.
     """
-    cleaned = [context for context in settings.column_contexts if context.required_field or context.title_field]
-    events = events.selectExpr("*", *(f"{object_struct(events, each)} AS {_members(each)}" for each in cleaned))
+    with_members = events.selectExpr("*", *member_columns(events, settings))
+    if relation_rules is not None:
+        with_members = with_members.join(relation_rules, "source_relation", "left")
+    return with_members.selectExpr("*", *context_columns(events, relation_rules is not None, settings))
+
+
+def member_columns(events: DataFrame, settings: Settings) -> list[str]:
+    """The objects whose single members `context_columns` needs, as structs, so that each is parsed at most once."""
+    return [f"{object_struct(events, each)} AS {_members(each)}" for each in settings.contexts if _is_cleaned(each)]
+
+
+def context_columns(events: DataFrame, has_rules: bool, settings: Settings) -> list[str]:
+    """The columns that `attach_contexts` adds, as expressions."""
     added = []
     for context in settings.contexts:
-        supplies = _rule_payloads(context, settings) if relation_rules is not None else {}
-        if context in cleaned:
+        supplies = _rule_payloads(context, settings) if has_rules else {}
+        if _is_cleaned(context):
             supplies["columns"] = _cleaned_object(context, settings.brand)
         elif context.fields:
             supplies["columns"] = object_text(events, context)
@@ -27,9 +38,7 @@ def attach_contexts(events: DataFrame, relation_rules: DataFrame | None, setting
         origins = ", ".join([*(f"nvl2({value}, '{origin}', NULL)" for origin, value in supplies.items()), "'none'"])
         added.append(f"{envelopes.wrap(f'coalesce({data})', context.schema_uri)} AS {quoted(context.column)}")
         added.append(f"coalesce({origins}) AS {quoted(origin_column(context))}")
-    if relation_rules is not None:
-        events = events.join(relation_rules, "source_relation", "left")
-    return events.selectExpr("*", *added)
+    return added
 
 
 def origin_column(context: Context) -> str:
@@ -70,6 +79,10 @@ def _rule_payloads(context: Context, settings: Settings) -> dict[str, str]:
     return payloads
 
 
+def _is_cleaned(context: Context) -> bool:
+    return bool(context.required_field or context.title_field)
+
+
 def _members(context: Context) -> str:
     return quoted(f"{context.name}_members")
 

@@ -1,77 +1,80 @@
-"""Keeping a saved final table up to date without rebuilding it.
+"""Keeping the saved final table up to date without rebuilding it.
 
 Each operation publishes one new version of the table, so a stop leaves the previous one readable, and each can
-be repeated without effect. Of the stored events only a few narrow columns are scanned, and only files that lose
-an event are rewritten.
-
-Where events without an id are kept, loads recognise them by the raw row they came from, stored in `raw_row`.
+be repeated without effect. A load meets the history in the table's bucketed keys, so only the load is shuffled, and
+only its own events are written.
 """
 
 from pyspark.sql import DataFrame
 
 from clickloom.functions.expressions import literal
 from clickloom.functions.times import within
-from clickloom.operators.classify import COPY_ORDER, name_events
-from clickloom.operators.lookups import possible_matches, same_key
+from clickloom.operators.classify import COPY_ORDER, name_events, route
+from clickloom.operators.lookups import same_key
 from clickloom.plans.migration import Migration
 from clickloom.settings import TimeRange
 from clickloom.sinks.scratch import materialize, staged
-from clickloom.sinks.tables import FILE_COLUMN, FileLayout, SavedTable
-
-# For `merge_load`: late copies beat recent events, so files by day of receipt keep old history from being rewritten.
-BY_DAY_RECEIVED = FileLayout(gather_by=["to_date(collector_tstamp)"])
-# For `backfill`, on a table that has the column `EVENT_DATE`.
-BY_EVENT_DATE = FileLayout(partition_by=["event_date"], gather_by=["event_date"])
-EVENT_DATE = "to_date(derived_tstamp) AS event_date"
-_EVENT_KEY = ("event_id", "raw_row")
+from clickloom.sinks.tables import KEY, PART, SavedTable
+
 _COPY_RANK = f"""CAST(struct({COPY_ORDER})
-    AS struct<priority long, no_rule boolean, pattern string, relation string, load_id long>) AS copy_rank"""
+    AS struct<priority long, no_rule boolean, pattern string, relation string, load_id long>)"""
 
 
 def append_load(migration: Migration, table: SavedTable, load: DataFrame, load_number: int) -> None:
-    """Migrate a load of base rows and append the events whose id isn't stored yet, with their `load_number`."""
-    events = migration.build_final(load, _raw_row(migration), f"{load_number} AS load_number")
-    if table.exists:
-        stored = possible_matches(table.read().select(*_EVENT_KEY), load, "event_id")
-        events = events.alias("new").join(stored.alias("old"), same_key("new", "old", *_EVENT_KEY), "left_anti")
-    table.append(events)
+    """Migrate a load of base rows and append the events whose id isn't stored yet."""
+    events = migration.stored_events(load, load_number)
+    if not table.exists:
+        _continue(migration, table, events)
+        return
+    with staged(stored_rivals(migration, table, load).select(KEY)) as known:
+        _continue(migration, table, _keyed(events, table).join(known, KEY, "left_anti").drop(KEY))
 
 
 def merge_load(migration: Migration, table: SavedTable, load: DataFrame, load_number: int) -> None:
     """Migrate a load of base rows, insert its new ids, and replace stored events of which it has a better copy.
 
-    Events are stored with their `copy_rank`, the `first_load` that had their id and the `last_load` that changed
-    them. Whatever the loads and their order, each id ends up with the event that a full rebuild gives it.
+    Whatever the loads and their order, each id ends up with the event that a full rebuild gives it.
     """
-    loads = f"{load_number} AS first_load", f"{load_number} AS last_load"
-    events = migration.build_final(load, _raw_row(migration), _COPY_RANK, *loads)
+    events = migration.stored_events(load, load_number)
     if not table.exists:
-        table.append(events)
+        _continue(migration, table, events)
         return
-    with staged(events) as arriving, staged(_stored_rivals(migration, table, arriving)) as rivals:
+    with staged(stored_rivals(migration, table, load)) as rivals:
         winners = (
-            arriving.alias("new")
-            .join(rivals.alias("old"), same_key("new", "old", *_EVENT_KEY), "left")
-            .where("old.beaten IS NOT FALSE")
-            .selectExpr("new.* EXCEPT (first_load)", "least(old.first_load, new.first_load) AS first_load")
+            _keyed(events, table)
+            .join(rivals.selectExpr(KEY, "beaten", "first_load AS earlier_load"), KEY, "left")
+            .where("beaten IS NOT FALSE")
+            .selectExpr(
+                f"* EXCEPT ({KEY}, beaten, earlier_load, first_load)", "least(earlier_load, first_load) AS first_load"
+            )
         )
-        table.update(winners, rivals.where("beaten").select(*_EVENT_KEY, FILE_COLUMN))
+        _continue(migration, table, winners, rivals.where("beaten"))
+
+
+def stored_rivals(migration: Migration, table: SavedTable, load: DataFrame) -> DataFrame:
+    """The stored events that share their key with one of the load, and whether they are `beaten` by it."""
+    arriving = migration.survivors(load).selectExpr(f"{table.layout.key} AS {KEY}", f"{_COPY_RANK} AS arriving_rank")
+    if migration.settings.keep_null_ids:
+        # Repeats of a raw row without an id are all kept, and must not be paired with one another.
+        rivals = table.look_up(arriving.distinct()).distinct()
+    else:
+        rivals = table.look_up(arriving)
+    ranked = route(rivals, migration.routes)
+    return ranked.selectExpr(KEY, PART, *table.layout.indexed, f"arriving_rank < {_COPY_RANK} AS beaten")
 
 
 def backfill(migration: Migration, table: SavedTable, base: DataFrame, window: TimeRange) -> None:
-    """Rebuild a window of event time in a table laid out `BY_EVENT_DATE`, marking the events as `backfilled`.
+    """Rebuild a window of event time, marking the events as `backfilled`.
 
-    Stored events outside the window go only if a rebuilt event has their id.
+    Stored events outside the window go only if a rebuilt event has their id. No other day is written.
     """
     if not (window.start and window.end):
         raise ValueError("A backfill window needs a start and an end")
     in_window = within("derived_tstamp", window)
     window_days = f"event_date BETWEEN to_date({literal(window.start)}) AND to_date({literal(window.end)})"
-    with staged(migration.build_final(base.where(in_window), EVENT_DATE, "true AS backfilled")) as fresh:
-        outside = table.read_with_files().where(f"{in_window} IS NOT TRUE").select("event_id", FILE_COLUMN)
-        identified = fresh.where("event_id IS NOT NULL") if migration.settings.keep_null_ids else fresh
-        with staged(_rows_with_ids_of(identified, outside, "event_id")) as moved:
-            table.update(fresh, moved, outdated_where=f"{window_days} AND {in_window}")
+    fresh = migration.stored_events(base.where(in_window), backfilled=True)
+    with staged(stored_rivals(migration, table, base.where(in_window)).where(f"{in_window} IS NOT TRUE")) as moved:
+        _continue(migration, table, fresh, moved, f"{window_days} AND {in_window}")
 
 
 def reapply_rules(migration: Migration, table: SavedTable, base: DataFrame) -> DataFrame:
@@ -81,8 +84,9 @@ def reapply_rules(migration: Migration, table: SavedTable, base: DataFrame) -> D
     """
     if migration.settings.keep_null_ids:
         raise ValueError("Changes are listed by event id; with keep_null_ids, run the final stage again instead")
+    outdated = ", ".join(f"old.{name}" for name in (KEY, PART, *table.layout.indexed))
     changes = materialize(
-        table.read_with_files()
+        table.read_stored()
         .alias("old")
         .join(name_events(migration.survivors(base)).alias("new"), same_key("old", "new", "event_id"))
         .where(~same_key("old", "new", "source_relation", "event_name"))
@@ -94,35 +98,27 @@ def reapply_rules(migration: Migration, table: SavedTable, base: DataFrame) -> D
             "new.event_name AS new_event_name",
             "old.event AS old_event",
             "new.event AS new_event",
-            FILE_COLUMN,
+            f"struct({outdated}) AS outdated",
         )
     )
     if not changes.isEmpty():
-        wanted = changes.selectExpr("event_id", "new_relation AS source_relation")
-        copies = _rows_with_ids_of(wanted, base, "event_id", "source_relation")
-        table.update(migration.build_final(copies), changes.select("event_id", FILE_COLUMN))
-    return changes.drop(FILE_COLUMN)
-
-
-def _raw_row(migration: Migration) -> str:
-    is_needed = "event_id IS NULL" if migration.settings.keep_null_ids else "false"
-    return f"if({is_needed}, concat(source_relation, '#', load_id), NULL) AS raw_row"
-
-
-def _stored_rivals(migration: Migration, table: SavedTable, arriving: DataFrame) -> DataFrame:
-    """The stored events that share their key with an arriving one, and whether they are `beaten` by it."""
-    stored = table.read_with_files().select(*_EVENT_KEY, "copy_rank", "first_load", FILE_COLUMN)
-    old, new = possible_matches(stored, arriving, "event_id"), arriving.select(*_EVENT_KEY, "copy_rank")
-    if migration.settings.keep_null_ids:
-        # Repeats of a raw row without an id are all kept, and must not be paired with one another.
-        old, new = old.dropDuplicates(_EVENT_KEY), new.dropDuplicates(_EVENT_KEY)
-    return (
-        old.alias("old")
-        .join(new.alias("new"), same_key("old", "new", *_EVENT_KEY))
-        .selectExpr("old.* EXCEPT (copy_rank)", "old.raw_row IS NULL AND new.copy_rank < old.copy_rank AS beaten")
-    )
-
-
-def _rows_with_ids_of(wanted: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
-    candidates = possible_matches(rows, wanted, "event_id").alias("candidate")
-    return candidates.join(wanted.select(*keys).alias("wanted"), same_key("candidate", "wanted", *keys), "left_semi")
+        wanted = changes.selectExpr("event_id", "new_relation AS source_relation").alias("wanted")
+        copies = base.alias("copy").join(wanted, same_key("copy", "wanted", *wanted.columns), "left_semi")
+        table.append(migration.stored_events(copies), changes.select("outdated.*"), **table.notes)
+    return changes.drop("outdated")
+
+
+def _keyed(events: DataFrame, table: SavedTable) -> DataFrame:
+    return events.selectExpr("*", f"{table.layout.key} AS {KEY}")
+
+
+def _continue(
+    migration: Migration,
+    table: SavedTable,
+    events: DataFrame,
+    superseded: DataFrame | None = None,
+    replaces: str | None = None,
+) -> None:
+    """Add events that the saved base doesn't have, so the table no longer names that base as its origin."""
+    sources = sorted({*table.notes.get("sources", ()), *migration.source_names()})
+    table.append(events, superseded, replaces, sources=sources)

@@ -7,15 +7,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.concurrency import computed_once, side_by_side
-from clickloom.functions.expressions import quoted
+from clickloom.functions.expressions import is_one_of, literal, named, quoted
 from clickloom.functions.times import within
 from clickloom.operators import classify
-from clickloom.operators.caps import first_rows
-from clickloom.operators.conform import conform, union_all
+from clickloom.operators.conform import RAW_SOURCE, conform, union_all
 from clickloom.operators.context_rules import conditional_rules, inline_rules, rules_by_relation, static_rules
 from clickloom.operators.contexts import attach_contexts
 from clickloom.operators.lookups import small_lookup
@@ -23,11 +23,14 @@ from clickloom.presets import DEFAULTS
 from clickloom.settings import Settings, SourceSelection
 from clickloom.sinks.scratch import scratch_folder
 from clickloom.sinks.tables import FileLayout, SavedTable
-from clickloom.sources.manifest import declared_relations, is_selected, relations_in
+from clickloom.sources.manifest import declared_relations, declared_tables, is_selected, relations_in
 from clickloom.sources.warehouse import Warehouse
 
 BASE_TABLE = "base_events"
 FINAL_TABLE = "final_events"
+# Stored with every final event: its copy's place in the load order, the first load that had its id, the load that
+# wrote it (0 outside loads), whether a backfill did, and its day.
+BOOKKEEPING = ("load_id", "first_load", "last_load", "backfilled", "event_date")
 
 # The base fields that the final table takes over unchanged, in its column order.
 COPIED_FIELDS = """
@@ -46,6 +49,20 @@ def final_columns(settings: Settings) -> dict[str, str]:
     return {name: types[name] for name in COPIED_FIELDS if name in types} | dict.fromkeys(derived, "string")
 
 
+def final_layout(settings: Settings) -> FileLayout:
+    """How the final table is stored: by day, unless it is a small dev table, and with what loads need to continue it.
+
+    Where events without an id are kept, the raw row that they came from is their key.
+    """
+    without_id = "concat_ws('#', '', source_relation, load_id)" if settings.keep_null_ids else "'#'"
+    return FileLayout(
+        partition_by=["event_date"] if settings.target == "prod" else [],
+        key=f"coalesce(concat('=', event_id), {without_id})",
+        indexed=["source_relation", "load_id", "first_load", "derived_tstamp", "event_date"],
+        hidden=[name for name in BOOKKEEPING if name not in settings.extra_columns],
+    )
+
+
 class Migration:
     """The migration of one warehouse under one set of settings.
 
@@ -57,6 +74,8 @@ class Migration:
         self.spark = spark
         self.settings = settings
         self.warehouse = Warehouse(spark, data_dir, settings.layout)
+        self.rule_tables = Warehouse(spark, settings.layout.rules_location or data_dir, settings.layout)
+        self.column_names = list(dict.fromkeys([*final_columns(settings), *settings.extra_columns]))
 
     @computed_once
     def manifest(self) -> DataFrame:
@@ -66,13 +85,13 @@ class Migration:
     @computed_once
     def rename_rules(self) -> DataFrame:
         """The rename rules, active or not."""
-        rules = self.warehouse.rule_table(self.settings.layout.rename_rules)
+        rules = self.rule_tables.rule_table(self.settings.layout.rename_rules)
         return rules.fillna({"is_active": True}) if self.settings.use_draft_rules else rules
 
     @computed_once
     def context_rules(self) -> DataFrame:
         """The context rules in use, active or not, in their common shape."""
-        layout, warehouse = self.settings.layout, self.warehouse
+        layout, warehouse = self.settings.layout, self.rule_tables
         if self.settings.use_inline_contexts:
             return inline_rules(warehouse.table(layout.inline_contexts))
         readers = [lambda: static_rules(warehouse.rule_table(layout.static_rules))]
@@ -83,13 +102,18 @@ class Migration:
     @computed_once
     def declared(self) -> DataFrame:
         """The relations that the manifest declares."""
-        return small_lookup(declared_relations(self.manifest))
+        return small_lookup(self._declarations)
 
     @computed_once
     def routes(self) -> DataFrame:
         """The winning rename rule and the app id of every declared relation."""
-        manifest, rules = side_by_side(self.spark, [lambda: self.manifest, lambda: self.rename_rules])
-        return small_lookup(classify.relation_routes(declared_relations(manifest), rules))
+        declared, rules = side_by_side(self.spark, [lambda: self._declarations, lambda: self.rename_rules])
+        return small_lookup(classify.relation_routes(declared, rules))
+
+    @computed_once
+    def relation_sizes(self) -> DataFrame:
+        """The `raw_rows` that each selected relation has for the base."""
+        return small_lookup(self.build_base().groupBy("source_relation").agg(*named(raw_rows="count(*)")))
 
     @computed_once
     def relation_rules(self) -> DataFrame | None:
@@ -104,7 +128,25 @@ class Migration:
 
     def table(self, name: str, layout: FileLayout | None = None) -> SavedTable:
         """A saved table of this target, whether or not it exists yet."""
-        return SavedTable(self.spark, f"{self.output_dir}/{name}", layout)
+        sql_name = self.sql_name(name) if self.settings.output_database else None
+        return SavedTable(self.spark, f"{self.output_dir}/{name}", layout, sql_name)
+
+    def final_table(self) -> SavedTable:
+        """The one final table, which migrations replace, loads and streams continue, and reports read."""
+        return self.table(FINAL_TABLE, final_layout(self.settings))
+
+    def sql_name(self, name: str) -> str:
+        """The name of a table of this target in `output_database`, or else in the session's database."""
+        database = self.settings.output_database
+        return ".".join(map(quoted, [*(database.split(".") if database else ()), f"{self.settings.target}_{name}"]))
+
+    def as_saved(self) -> Migration:
+        """This migration over the sources of its saved final table, if there is one and the settings choose none."""
+        sources = self.final_table().notes.get("sources")
+        if self.settings.sources or not sources:
+            return self
+        settings = self.settings.changed(sources=SourceSelection(include=tuple(sources)))
+        return Migration(self.spark, self.warehouse.location, settings)
 
     def prepare(self, contexts: bool = True) -> Migration:
         """Open the input and resolve the rules side by side. This only saves time; it would happen on first use."""
@@ -119,21 +161,35 @@ class Migration:
         """The relations to migrate, by the settings unless other sources are named."""
         return self.declared.where(is_selected(sources or self.settings.sources)).select("source_relation")
 
+    def relation_names(self, sources: SourceSelection | None = None) -> list[str]:
+        """The same as a list."""
+        return sorted(name for (name,) in self.selected(sources).collect())
+
+    def source_names(self, sources: SourceSelection | None = None) -> list[str]:
+        """The manifest's names for the sources of those relations."""
+        chosen = self.declared.where(is_selected(sources or self.settings.sources))
+        return sorted({name for (name,) in chosen.select("source_name").collect()})
+
+    def is_selected_source(self, source: str, sources: SourceSelection | None = None) -> str:
+        """Whether a lower-case source has selected relations. Unlike a join, such a test lets scans skip folders."""
+        return is_one_of(source, sorted({name.partition(".")[0] for name in self.relation_names(sources)}))
+
     def raw_tables(self, sources: SourceSelection | None = None, streaming: bool = False) -> list[DataFrame]:
         """The raw tables, each with its own schema. Stacked ones still hold the relations that aren't selected."""
         files_per_batch = self.settings.files_per_batch if streaming else None
-        return self.warehouse.raw_tables(lambda: self.selected(sources), files_per_batch)
+        return self.warehouse.raw_tables(lambda: self.relation_names(sources), files_per_batch)
 
     def build_base(self, sources: SourceSelection | None = None, streaming: bool = False) -> DataFrame:
         """One row per raw row of the selected relations, in the base layout."""
-        base = (
-            conform(self.raw_tables(sources, streaming), self.settings)
-            .where(within("derived_tstamp", self.settings.time_range))
-            .join(self.selected(sources), "source_relation", "left_semi")
+        conformed, of_source = side_by_side(
+            self.spark,
+            [
+                lambda: conform(self.raw_tables(sources, streaming), self.settings, f"{RAW_SOURCE} AS raw_source"),
+                lambda: self.is_selected_source("raw_source", sources),
+            ],
         )
-        if self.settings.target == "dev" and not streaming:
-            return first_rows(base, self.settings.dev_row_cap).drop("row_place")
-        return base
+        wanted = conformed.where(f"{of_source} AND {within('derived_tstamp', self.settings.time_range)}")
+        return wanted.drop("raw_source").join(self.selected(sources), "source_relation", "left_semi")
 
     def survivors(self, base: DataFrame, routes: DataFrame | None = None) -> DataFrame:
         """The best copy of every id among these base rows, with its route."""
@@ -146,8 +202,15 @@ class Migration:
 
     def build_final(self, base: DataFrame, *extra: str, routes: DataFrame | None = None) -> DataFrame:
         """The final events of these base rows, followed by any `extra` expressions over the working columns."""
-        columns = dict.fromkeys([*final_columns(self.settings), *self.settings.extra_columns])
-        return self.enrich(base, routes).selectExpr(*map(quoted, columns), *extra)
+        return self.enrich(base, routes).selectExpr(*map(quoted, self.column_names), *extra)
+
+    def stored_events(
+        self, base: DataFrame, load_number: int = 0, backfilled: bool = False, routes: DataFrame | None = None
+    ) -> DataFrame:
+        """The final events of these base rows with the `BOOKKEEPING` columns, as the final table stores them."""
+        values = ("load_id", load_number, load_number, backfilled, "to_date(derived_tstamp)")
+        extra = (f"{value} AS {name}" for name, value in zip(BOOKKEEPING, values) if name not in self.column_names)
+        return self.build_final(base, *extra, routes=routes)
 
     def base_events(self) -> DataFrame:
         """The base rows for reports: the saved table with `read_saved`, else straight from the raw tables."""
@@ -158,16 +221,30 @@ class Migration:
     def final_events(self) -> DataFrame:
         """The final events for reports: the saved table with `read_saved`, else straight from the raw tables."""
         if self.settings.read_saved:
-            return self.table(FINAL_TABLE).read()
+            return self.final_table().read()
         return self.build_final(self._while_resolving_rules(self.build_base, contexts=True))
 
+    def saved_events(self) -> DataFrame | None:
+        """The saved final events; None if there is no such table and `read_saved` doesn't demand one."""
+        table = self.final_table()
+        return table.read() if table.exists or self.settings.read_saved else None
+
     def classified_events(self) -> DataFrame:
         """The events of `base_events` without contexts, but with the base fields and route of their copy."""
         return classify.name_events(self.survivors(self._while_resolving_rules(self.base_events, contexts=False)))
 
-    def plain_events(self) -> DataFrame:
-        """Like `final_events`, for reports that use no context and so need no context rules."""
-        return self.final_events() if self.settings.read_saved else self.classified_events()
+    def plain_events(self, since: date | None = None) -> DataFrame:
+        """Like `final_events`, for reports that use no context. A saved table's days before `since` are skipped."""
+        if self.settings.read_saved:
+            return self.final_table().read(where=f"event_date >= {literal(since)}" if since else "true")
+        return self.classified_events()
+
+    @computed_once
+    def _declarations(self) -> DataFrame:
+        layout = self.settings.layout
+        if layout.relation_manifest:
+            return declared_tables(self.warehouse.table(layout.relation_manifest), self.manifest, layout.database)
+        return declared_relations(self.manifest)
 
     def _while_resolving_rules(self, task: Callable, contexts: bool):
         lookups = [lambda: self.routes, lambda: self.relation_rules] if contexts else [lambda: self.routes]

@@ -1,14 +1,21 @@
 """Widening a live table source by source: write a candidate, audit it, and only then publish it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
+from clickloom.functions.text import SOURCE
 from clickloom.operators.classify import route
 from clickloom.plans.migration import Migration
 from clickloom.reports.validation import AcceptanceTargets
 from clickloom.settings import SourceSelection
+from clickloom.sinks.scratch import Scratch
 from clickloom.sinks.tables import SavedTable, Version
 
+BaseOfSources = Callable[[SourceSelection], DataFrame]
+
 
 @dataclass(frozen=True)
 class ReleaseOutcome:
@@ -19,13 +26,32 @@ class ReleaseOutcome:
     published: bool
 
 
-def start_live_table(migration: Migration, live: SavedTable, sources: Sequence[str]) -> None:
+@contextmanager
+def base_by_source(migration: Migration, selections: Iterable[SourceSelection]) -> Iterator[BaseOfSources]:
+    """Read the raw tables once for all these selections, so that inside the block each reads only its own folders."""
+    names = {name for sources in selections for name in migration.source_names(sources)}
+    base = migration.build_base(SourceSelection(include=tuple(names))).where(str(bool(names)))
+    with Scratch(migration.spark) as scratch:
+        saved = scratch.save(base.selectExpr("*", f"{SOURCE} AS source_folder"), partition_by=["source_folder"])
+
+        def base_of(sources: SourceSelection) -> DataFrame:
+            own = saved.where(migration.is_selected_source("source_folder", sources)).drop("source_folder")
+            return own.join(migration.selected(sources), "source_relation", "left_semi")
+
+        yield base_of
+
+
+def start_live_table(migration: Migration, base_of: BaseOfSources, live: SavedTable, sources: Sequence[str]) -> None:
     """Publish the migration of the first sources without an audit."""
-    live.publish(_stage(migration, live, sources), sources=list(sources))
+    live.publish(_stage(migration, base_of, live, sources), sources=list(sources))
 
 
 def release_source(
-    migration: Migration, live: SavedTable, source: str, targets: AcceptanceTargets = AcceptanceTargets()
+    migration: Migration,
+    base_of: BaseOfSources,
+    live: SavedTable,
+    source: str,
+    targets: AcceptanceTargets = AcceptanceTargets(),
 ) -> ReleaseOutcome:
     """Migrate the live sources and one more, and publish that if it has few enough unclassified events.
 
@@ -33,7 +59,7 @@ def release_source(
     the two in step.
     """
     sources = list(dict.fromkeys([*live.notes.get("sources", ()), source]))
-    candidate = _stage(migration, live, sources)
+    candidate = _stage(migration, base_of, live, sources)
     routed = route(live.read(candidate), migration.routes)
     events, unclassified = routed.selectExpr("count(*)", "count_if(rename_rule_id IS NULL)").first()
     passed = 100 * unclassified < targets.unclassified_pct * events
@@ -42,5 +68,5 @@ def release_source(
     return ReleaseOutcome(events, unclassified, passed)
 
 
-def _stage(migration: Migration, live: SavedTable, sources: Sequence[str]) -> Version:
-    return live.stage(migration.build_final(migration.build_base(SourceSelection(include=tuple(sources)))))
+def _stage(migration: Migration, base_of: BaseOfSources, live: SavedTable, sources: Sequence[str]) -> Version:
+    return live.stage(migration.build_final(base_of(SourceSelection(include=tuple(sources)))))

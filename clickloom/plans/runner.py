@@ -3,13 +3,15 @@
 import hashlib
 from collections.abc import Collection
 from dataclasses import dataclass
-from posixpath import basename
 
 from pyspark.sql import DataFrame
 
-from clickloom.functions.expressions import quoted
+from clickloom.concurrency import side_by_side
+from clickloom.operators.caps import some_rows
 from clickloom.operators.conform import objects_as_json
-from clickloom.plans.migration import BASE_TABLE, FINAL_TABLE, Migration
+from clickloom.plans import views as lasting_views
+from clickloom.plans.migration import BASE_TABLE, Migration
+from clickloom.settings import SourceSelection
 from clickloom.sinks.tables import SavedTable
 
 STAGES = ("base", "final")
@@ -28,77 +30,73 @@ def run_migration(
 ) -> MigrationResult:
     """Replace the saved base table, then build the final table from it and replace that.
 
-    A stage that fails leaves its previous table as it was.
+    A stage that fails leaves its previous table as it was. On the dev target, the saved base is capped.
 
     Args:
         stages: The stages to run. Final alone reads the base that an earlier run saved.
-        views: Stages to offer as the session's views `<target>_base_events` and `<target>_final_events`
-            instead of saving them.
-        resume: If a run of both stages with the same input and settings stopped after saving the base, go on
-            from that base.
+        views: Stages to offer as the lasting views `<target>_base_events` and `<target>_final_events` instead of
+            saving them.
+        resume: If a run of both stages stopped after saving the base, and neither the settings, the selected
+            relations nor any raw file has changed since, go on from that base.
     """
     unknown = {*stages, *views} - set(STAGES)
     if unknown or not stages:
         raise ValueError(f"Choose stages from {STAGES}, not {sorted(unknown)}")
-    runs_both = set(stages) == set(STAGES)
-    if runs_both:
-        migration.prepare()
-    base_table, final_table = migration.table(BASE_TABLE), migration.table(FINAL_TABLE)
-    attempt = _attempt_id(migration, final_table) if runs_both and not views else None
+    runs_both, attempt = set(stages) == set(STAGES), None
+    base_table, final_table = migration.table(BASE_TABLE), migration.final_table()
+    if runs_both and not views:
+        _, attempt = side_by_side(migration.spark, [migration.prepare, lambda: _attempt_id(migration, final_table)])
 
     if "base" in views:
-        base = _offer_view(migration, BASE_TABLE, _base_rows(migration))
+        base = lasting_views.create_base_view(migration)
     elif "base" not in stages or (resume and attempt and base_table.notes.get("attempt") == attempt):
         base = base_table.read()
     else:
-        base = save(migration, base_table, _base_rows(migration), attempt=attempt)
+        base = base_table.replace(_base_rows(migration), attempt=attempt, sources=migration.source_names())
     if "final" not in stages:
         return MigrationResult(base, None)
 
     # A base saved by an earlier run may hold relations that the manifest no longer declares.
-    final = migration.build_final(base, routes=migration.routes if runs_both else migration.routes_in(base))
+    routes = migration.routes if runs_both else migration.routes_in(base)
     if "final" in views:
-        return MigrationResult(base, _offer_view(migration, FINAL_TABLE, final))
-    return MigrationResult(base, save(migration, final_table, final))
+        origin = migration.sql_name(BASE_TABLE) if "base" in views else f"({base_table.as_sql()})"
+        return MigrationResult(base, lasting_views.create_final_view(migration, origin, routes))
+    if "base" in views:
+        notes = {"sources": migration.source_names()}
+    else:
+        notes = {"sources": base_table.notes["sources"], "base": base_table.part_names}
+    return MigrationResult(base, final_table.replace(migration.stored_events(base, routes=routes), **notes))
 
 
 def save_base(migration: Migration, name: str = BASE_TABLE) -> DataFrame:
     """Replace a saved table by the base rows and return them as saved."""
-    return save(migration, migration.table(name), _base_rows(migration))
-
+    return migration.table(name).replace(_base_rows(migration), sources=migration.source_names())
 
-def save_final(migration: Migration, name: str = FINAL_TABLE) -> DataFrame:
-    """Replace a saved table by the final events, without saving a base on the way, and return them as saved."""
-    return save(migration, migration.table(name), migration.build_final(migration.prepare().base_events()))
 
+def save_final(migration: Migration, name: str) -> DataFrame:
+    """Replace a table beside the final one by final events, without saving a base, and return them as saved."""
+    return migration.table(name).replace(migration.build_final(migration.prepare().base_events()))
 
-def save(migration: Migration, table: SavedTable, rows: DataFrame, **notes: object) -> DataFrame:
-    """Replace a saved table, also under its name in the catalog, and return the rows as saved."""
-    saved = table.replace(rows, **notes)
-    name_in_catalog(migration, table)
-    return saved
 
-
-def name_in_catalog(migration: Migration, table: SavedTable) -> None:
-    """Point a lasting view in `output_database` at the table's folder, which switches all SQL readers at once."""
-    database = migration.settings.output_database
-    if not database:
-        return
-    table.compact()
-    view = ".".join(map(quoted, [*database.split("."), f"{migration.settings.target}_{basename(table.path)}"]))
-    migration.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{quoted(table.location)}")
+def base_behind(migration: Migration, final: SavedTable) -> DataFrame:
+    """The saved base of a final table. After a rollout or later loads there is none, so it is saved anew first."""
+    base = migration.table(BASE_TABLE)
+    if final.notes.get("base") == base.part_names:
+        return base.read()
+    settings = migration.settings.changed(sources=SourceSelection(include=tuple(final.notes["sources"])))
+    return save_base(Migration(migration.spark, migration.warehouse.location, settings))
 
 
 def _base_rows(migration: Migration) -> DataFrame:
-    return objects_as_json(migration.build_base(), migration.settings)
-
-
-def _offer_view(migration: Migration, name: str, rows: DataFrame) -> DataFrame:
-    rows.createOrReplaceTempView(f"{migration.settings.target}_{name}")
-    return rows
+    base, settings = migration.build_base(), migration.settings
+    if settings.target == "dev":
+        base = some_rows(base, migration.relation_sizes, settings.dev_row_cap)
+    return objects_as_json(base, settings)
 
 
 def _attempt_id(migration: Migration, final: SavedTable) -> str:
     """The same for all runs with equal input and settings until the final table changes."""
-    attempt = (migration.warehouse.location, migration.settings, final.current.number if final.exists else 0)
+    relations = migration.relation_names()
+    files = migration.warehouse.fingerprint(relations)
+    attempt = (relations, files, migration.settings, final.current.number if final.exists else 0)
     return hashlib.sha256(repr(attempt).encode()).hexdigest()

@@ -120,31 +120,33 @@ def payload_verdicts(final: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def accuracy(final: DataFrame, documented_rules: DataFrame, settings: Settings) -> DataFrame:
+def accuracy(final: DataFrame, documented_rules: DataFrame, context_rules: DataFrame, settings: Settings) -> DataFrame:
     """How far each relation's UI and email contexts agree with a mapping document, given as static rules.
 
-    Events are matching, differing, missing (documented but absent) or undocumented. Relations that neither have
-    nor should have a context are left out.
+    Events are matching, conditional (they have the payload of an active conditional rule instead, which the document
+    cannot state), differing, missing (documented but absent) or undocumented. A relation is accurate if it has only the
+    first two kinds. Relations that neither have nor should have a context are left out.
     """
     contexts = ["ui_element", "email_list"]
     documented = documented_rules.groupBy("source_relation", "context_type").agg(
         *named(wanted="min_by(payload, rule_id)")
     )
+    conditional = context_rules.where("is_active AND condition IS NOT NULL").selectExpr(
+        "source_relation", "context_type", "payload AS found", "true AS by_condition"
+    )
+    kind = """CASE WHEN found = wanted THEN 'matching' WHEN by_condition THEN 'conditional'
+        WHEN found IS NULL THEN 'missing' WHEN wanted IS NULL THEN 'undocumented' ELSE 'differing' END"""
+    kinds = ("matching", "conditional", "differing", "missing", "undocumented")
+    counts = {f"{name}_events": f"sum(if(kind = '{name}', events, 0))" for name in kinds}
     return (
         _distinct_contexts(final, settings, contexts)
         .selectExpr("*", f"if({has_context('context')}, {envelopes.data_text('context')}, NULL) AS found")
         .join(documented, ["source_relation", "context_type"], "left")
+        .join(conditional.distinct(), ["source_relation", "context_type", "found"], "left")
         .where("coalesce(found, wanted) IS NOT NULL")
+        .selectExpr("*", f"{kind} AS kind")
         .groupBy("source_relation", "context_type")
-        .agg(
-            *named(
-                matching_events="sum(if(found = wanted, events, 0))",
-                differing_events="sum(if(found != wanted, events, 0))",
-                missing_events="sum(if(found IS NULL, events, 0))",
-                undocumented_events="sum(if(wanted IS NULL, events, 0))",
-                accurate="every(found <=> wanted)",
-            )
-        )
+        .agg(*named(**counts, accurate="every(kind IN ('matching', 'conditional'))"))
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from clickloom.functions.expressions import literal, named, quoted, text_array
 from clickloom.functions.text import SOURCE
+from clickloom.functions.times import within
 from clickloom.operators.caps import first_rows
 from clickloom.operators.classify import COPY_ORDER, RELATION_ORDER, best_copies, route
 from clickloom.operators.conform import RawColumns, stack
@@ -21,28 +22,50 @@ _BITS_PER_WORD = 64
 
 
 def raw_ids(tables: Sequence[DataFrame], settings: Settings) -> DataFrame:
-    """The relation and `event_id` of every raw row, and in `has_error` whether a value doesn't fit its field."""
+    """The relation and `event_id` of every raw row, whether it is `in_range`, and whether it `has_error` in a value."""
 
     def project(raw: RawColumns) -> list[str]:
         any_misfit = " OR ".join(fails for _, _, fails in raw.misfits(settings.fields)) or "false"
-        return [f"{raw.field(settings.field('event_id'))} AS event_id", f"{any_misfit} AS has_error"]
+        return [
+            f"{raw.field(settings.field('event_id'))} AS event_id",
+            f"{within(raw.field(settings.field('derived_tstamp')), settings.time_range)} IS TRUE AS in_range",
+            f"{any_misfit} AS has_error",
+        ]
 
     return stack(tables, project)
 
 
-def acceptance(rows: DataFrame, routes: DataFrame, targets: AcceptanceTargets = AcceptanceTargets()) -> DataFrame:
-    """Each source of these `raw_ids` against the targets for completeness, classification and conversion errors."""
-    in_source = f"row_number() OVER (PARTITION BY event_id, {SOURCE} ORDER BY source_relation)"
+def copy_outcomes(rows: DataFrame, routes: DataFrame, settings: Settings, final: DataFrame | None = None) -> DataFrame:
+    """Per id and relation of these `raw_ids` within the time range: its `copies`, `errors` and the `events` they became.
+
+    Events are counted in the `final` table if one is given, and otherwise follow from the rules. `is_migrated` says
+    whether the id has an event in any relation. Counting comes first, so even a placeholder id brings at most one row
+    per relation into a window.
+    """
+    marked = rows.where("in_range").selectExpr("event_id", "source_relation", "1 AS copy", "has_error", "0 AS event")
+    if final is not None:
+        marked = marked.union(final.selectExpr("event_id", "source_relation", "0", "false", "1"))
+    counted = marked.groupBy("event_id", "source_relation").agg(
+        *named(copies="sum(copy)", errors="count_if(has_error)", stored="sum(event)")
+    )
+    survives = f"int(row_number() OVER (PARTITION BY event_id ORDER BY {RELATION_ORDER}) = 1)"
+    derived = f"if(event_id IS NULL AND {settings.keep_null_ids}, copies, {survives}) AS events", "true AS is_migrated"
+    stored = "stored AS events", "max(stored) OVER (PARTITION BY event_id) > 0 AS is_migrated"
+    return route(counted, routes).selectExpr("*", *(derived if final is None else stored))
+
+
+def acceptance(outcomes: DataFrame, targets: AcceptanceTargets = AcceptanceTargets()) -> DataFrame:
+    """Each source of these `copy_outcomes` against the targets for completeness, classification and errors."""
+    in_source = f"row_number() OVER (PARTITION BY event_id, {SOURCE} ORDER BY copies DESC)"
     return (
-        _copies_per_relation(rows, routes)
-        .selectExpr("*", f"{in_source} = 1 AS first_in_source")
+        outcomes.selectExpr("*", f"{in_source} = 1 AND copies > 0 AS first_in_source")
         .groupBy(*named(source_schema=SOURCE))
         .agg(
             *named(
                 base_rows="sum(copies)",
                 expected_events="sum(if(event_id IS NULL, copies, int(first_in_source)))",
-                final_events="count_if(survives)",
-                unclassified_events="count_if(survives AND rename_rule_id IS NULL)",
+                final_events="sum(events)",
+                unclassified_events="sum(if(rename_rule_id IS NULL, events, 0))",
                 error_rows="sum(errors)",
             )
         )
@@ -56,28 +79,26 @@ def acceptance(rows: DataFrame, routes: DataFrame, targets: AcceptanceTargets =
     )
 
 
-def row_fates(rows: DataFrame, declared: DataFrame, routes: DataFrame, settings: Settings) -> DataFrame:
-    """For each relation in these `raw_ids` or the manifest, how many rows were skipped, migrated or dropped."""
-    selected = is_selected(settings.sources)
-    statuses = declared.selectExpr("source_relation", f"if({selected}, 'included', 'excluded') AS status")
-    fates = (
-        _copies_per_relation(rows.join(declared.where(selected), "source_relation", "left_semi"), routes)
-        .groupBy("source_relation")
-        .agg(
-            *named(
-                final_rows="count_if(survives)",
-                null_id_rows="sum(if(event_id IS NULL, copies - int(survives), 0))",
-                same_relation_copies="sum(if(event_id IS NOT NULL AND survives, copies - 1, 0))",
-                other_relation_copies="sum(if(event_id IS NOT NULL AND NOT survives, copies, 0))",
-            )
-        )
-    )
+def row_fates(rows: DataFrame, outcomes: DataFrame, declared: DataFrame, settings: Settings) -> DataFrame:
+    """For each relation in these `raw_ids` or the manifest, how many rows were migrated, dropped or skipped.
+
+    Skipped are the rows that no `copy_outcomes` explain: of other relations, outside the time range, or with an id that
+    a saved table lacks because it is capped or not up to date.
+    """
+    status = f"if({is_selected(settings.sources)}, 'included', 'excluded') AS status"
+    fates = {
+        "final_rows": "sum(events)",
+        "null_id_rows": f"sum(if(event_id IS NULL AND NOT {settings.keep_null_ids}, greatest(copies - events, 0), 0))",
+        "same_relation_copies": "sum(if(event_id IS NOT NULL AND events > 0, greatest(copies - events, 0), 0))",
+        "other_relation_copies": "sum(if(event_id IS NOT NULL AND events = 0, copies, 0))",
+    }
     return (
-        statuses.join(relation_counts(rows, "raw_rows"), "source_relation", "full")
-        .selectExpr("*", "if(status = 'included', 0, raw_rows) AS skipped_rows")
-        .join(fates, "source_relation", "left")
+        declared.selectExpr("source_relation", status)
+        .join(relation_counts(rows, "raw_rows"), "source_relation", "full")
+        .join(outcomes.where("is_migrated").groupBy("source_relation").agg(*named(**fates)), "source_relation", "left")
         .fillna(0)
         .fillna({"status": "undeclared"})
+        .selectExpr("source_relation", "status", "raw_rows", f"raw_rows - {' - '.join(fates)} AS skipped_rows", *fates)
     )
 
 
@@ -168,13 +189,3 @@ def growth_by_cap(base: DataFrame, routes: DataFrame, caps: Sequence[int]) -> Da
     return sizes.join(events, ["row_cap", "source_schema"], "left").selectExpr(
         "row_cap", "source_schema", "base_rows", "coalesce(events, 0) AS final_rows", "capped_relations"
     )
-
-
-def _copies_per_relation(rows: DataFrame, routes: DataFrame) -> DataFrame:
-    """One row per id and relation with its `copies`, and whether the id's event `survives` from there.
-
-    Counting comes first, so even a placeholder id brings at most one row per relation into the window.
-    """
-    counted = rows.groupBy("event_id", "source_relation").agg(*named(copies="count(*)", errors="count_if(has_error)"))
-    place = f"row_number() OVER (PARTITION BY event_id ORDER BY {RELATION_ORDER})"
-    return route(counted, routes).selectExpr("*", f"{place} = 1 AS survives")

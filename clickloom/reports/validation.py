@@ -1,12 +1,14 @@
 """Verdicts on a final table: does it meet expectations, and how does it differ from another?"""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clickloom.functions.envelopes import first_element, has_context, int_member, member_text, schema_of
-from clickloom.functions.expressions import literal, named, quoted
+from clickloom.functions.expressions import is_one_of, literal, named, quoted
 from clickloom.operators.classify import route
 from clickloom.operators.lookups import same_key, small_lookup
 from clickloom.plans.migration import final_columns
@@ -23,22 +25,33 @@ class AcceptanceTargets:
     error_pct: Decimal = Decimal("0.1")
 
 
-def require_final_layout(final: DataFrame, settings: Settings) -> None:
-    """Raise an error that lists every standard column that is missing or has another type."""
+def layout_faults(final: DataFrame, settings: Settings) -> dict[str, str]:
+    """What is wrong with every standard column that is missing or has another type."""
     found = dict(final.dtypes)
-    faults = [
-        f"{name} should be {data_type} but is {found.get(name, 'missing')}"
+    return {
+        name: f"{name} should be {data_type} but is {found.get(name, 'missing')}"
         for name, data_type in final_columns(settings).items()
         if found.get(name) != data_type
-    ]
-    if faults:
-        raise ValueError("Not a final table: " + "; ".join(faults))
+    }
+
+
+def require_final_layout(final: DataFrame, settings: Settings) -> None:
+    """Raise an error that lists all `layout_faults`."""
+    if faults := layout_faults(final, settings):
+        raise ValueError("Not a final table: " + "; ".join(faults.values()))
 
 
-def check_expectations(final: DataFrame, routes: DataFrame, context_rules: DataFrame, settings: Settings) -> DataFrame:
-    """One row per expectation with the number of events that offend it; a failed one doesn't stop the others."""
-    require_final_layout(final, settings)
-    offences = _offences(settings)
+def check_expectations(
+    final: DataFrame, routes_in: Callable[[DataFrame], DataFrame], context_rules: DataFrame, settings: Settings
+) -> DataFrame:
+    """One row per expectation with the number of events that offend it; a failed one doesn't stop the others.
+
+    An expectation that reads a column with a layout fault cannot run: it fails, with null `bad_events`.
+    """
+    faulty = layout_faults(final, settings)
+    cannot_run = is_one_of("check_name", (name for column in faulty for name in _readers(settings).get(column, ())))
+    final = final.withColumns(dict.fromkeys(faulty, F.expr("string(NULL)")))
+    routes, offences = routes_in(final), _offences(settings)
     checks = ", ".join(f"'{name}', if({offence}, events, 0)" for name, offence in offences.items())
     findings = _kinds_of_events(final, routes, context_rules, settings).selectExpr(
         f"stack({len(offences) + 1}, 'repeated_id', 0L, {checks}) AS (check_name, bad)", "events"
@@ -55,7 +68,8 @@ def check_expectations(final: DataFrame, routes: DataFrame, context_rules: DataF
     return (
         findings.union(repeats)
         .groupBy("check_name")
-        .agg(*named(bad_events="sum(bad)", total_events="sum(events)", passed="sum(bad) = 0"))
+        .agg(*named(bad_events=f"if({cannot_run}, NULL, sum(bad))", total_events="sum(events)"))
+        .selectExpr("*", "bad_events <=> 0 AS passed")
     )
 
 
@@ -130,6 +144,16 @@ def _offences(settings: Settings) -> dict[str, str]:
     }
 
 
+def _readers(settings: Settings) -> dict[str, tuple[str, ...]]:
+    """The expectations that read each column."""
+    return {
+        "event_id": ("null_id", "repeated_id"),
+        "source_relation": ("null_relation", "unclassified", "missing_ui", "missing_email"),
+        settings.context("ui_element").column: ("foreign_schema", "missing_ui", "bad_ui"),
+        settings.context("email_list").column: ("foreign_schema", "missing_email", "bad_email"),
+    }
+
+
 def _kinds_of_events(final: DataFrame, routes: DataFrame, context_rules: DataFrame, settings: Settings) -> DataFrame:
     """Events counted by all that the checks look at, so that equal contexts are parsed once, with their rules."""
     ruled = context_rules.where("is_active").groupBy("source_relation")

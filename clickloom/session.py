@@ -13,6 +13,8 @@ SESSION_OPTIONS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM never compiles a longer method, so very wide tables are faster without whole-stage code.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Listing a year of day folders directly is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
     "spark.ui.enabled": "false",
 }
 

@@ -86,6 +86,11 @@ class Layout:
         storage: A Spark file format, or "catalog" for tables of the session's catalog.
         raw_tables: Tables that stack several relations, told apart by `table_schema` and `table_name`.
             Without any, every declared relation is read as a table of its own.
+        relation_table: The name of such a table, made of the relation's lower-case `schema` and `table`.
+        relation_manifest: A table that declares the relations by `database_name`, `schema_name` and `table_names`,
+            in any case. The source manifest then only supplies app ids.
+        database: The `database_name` whose relations count; None takes all.
+        rules_location: The folder or database of the rule tables, if it isn't that of the input.
     """
 
     storage: str = "parquet"
@@ -95,6 +100,10 @@ class Layout:
     static_rules: str = "static_context_rules"
     conditional_rules: str = "conditional_context_rules"
     inline_contexts: str = "inline_contexts"
+    relation_table: str = "{schema}/{table}"
+    relation_manifest: str | None = None
+    database: str | None = None
+    rules_location: str | None = None
 
 
 @dataclass(frozen=True)
@@ -111,9 +120,9 @@ class Settings:
         try_all_conditions: Try all conditional rules of a relation with all operators, not just the first.
         use_draft_rules: Count draft rename rules, whose `is_active` is null, as active.
         use_inline_contexts: Take payloads from the inline entries instead of the context rule tables.
-        target: "prod", or "dev" to cap every relation at `dev_row_cap` rows and save apart.
+        target: "prod", or "dev" to save apart, with every relation of the saved base capped at `dev_row_cap` rows.
         output_dir: Folder of the saved tables; None takes a new one in the shared scratch folder.
-        output_database: A catalog database in which the saved stages get names that SQL can query.
+        output_database: A catalog database in which the saved tables get names that SQL can query.
         read_saved: Reports read the tables saved in `output_dir` instead of deriving them from raw rows.
             They then cover the sources that were saved.
         clock: The UTC time that reports take as now; None is the real time.

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from clickloom.functions.envelopes import has_context, json_object
 from clickloom.functions.expressions import literal, quoted
 from clickloom.settings import Settings
+from clickloom.sinks.folders import Folder, OwnFolder
 
 
 def to_documents(final: DataFrame, settings: Settings) -> DataFrame:
@@ -25,6 +26,21 @@ def to_documents(final: DataFrame, settings: Settings) -> DataFrame:
     return members.selectExpr(f"concat('{{', concat_ws(',', {filled}), '}}') AS document")
 
 
+def deliver(lines: DataFrame, parent: str, name: str) -> DataFrame:
+    """Make a folder of this name hold exactly these lines as text files, and read them back from there.
+
+    The files are written beside it and swapped in when they are complete. The previous delivery is kept, under a name
+    that starts with `_<name>-`.
+    """
+    spark = lines.sparkSession
+    folder, draft = Folder(spark, parent), OwnFolder(spark, parent, f"_{name}-")
+    lines.write.text(draft.path)
+    if folder.has(name):
+        folder.rename(name, f"{draft.name}-replaced")
+    folder.rename(draft.name, name)
+    return spark.read.text(f"{parent}/{name}").toDF(*lines.columns)
+
+
 def _context_member(name: str) -> str:
     return f"if({has_context(quoted(name))}, concat({literal(json.dumps(name) + ':')}, {quoted(name)}), '')"
 

@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers don't offer, on any Hadoop file system."""
 
+import posixpath
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -14,15 +15,34 @@ class Folder:
         self._root = self._new_path(path)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def address(self) -> str:
+        """The folder's full path, with the storage and working folder that a bare path stands for."""
+        return self._files.makeQualified(self._root).toString()
+
     @property
     def uri(self) -> str:
-        """The folder's full address, with the storage that a bare path stands for."""
+        """The same as a URI, for libraries other than Spark."""
         return self._files.makeQualified(self._root).toUri().toASCIIString()
 
     def has(self, name: str) -> bool:
         """Whether a file or folder of this name is in it."""
         return self._files.exists(self._child(name))
 
+    def subfolders(self, name: str) -> list[str]:
+        """The names of the folders in one of its folders; none if that doesn't exist."""
+        entries = self._files.listStatus(self._child(name)) if self.has(name) else ()
+        return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+
+    def size(self) -> int:
+        """The bytes of all files below it."""
+        return self._files.getContentSummary(self._root).getLength()
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or folder in it another name; fail if that is taken."""
+        if self.has(new_name) or not self._files.rename(self._child(name), self._child(new_name)):
+            raise FileExistsError(f"{new_name} was already written to {self._root.toString()} by another run")
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._child(name))
@@ -33,14 +53,13 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all; fail if the name is taken."""
-        draft = self._child(f"_{uuid4().hex}")
-        stream = self._files.create(draft, False)
+        draft = posixpath.join(posixpath.dirname(name), f"_{uuid4().hex}")
+        stream = self._files.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(draft, self._child(name)):
-            raise FileExistsError(f"{name} was already written to {self._root.toString()} by another run")
+        self.rename(draft, name)
 
     def _child(self, name: str):
         return self._new_path(self._root, name)

@@ -1,7 +1,7 @@
 """Intermediate tables in the cluster's shared folder, which outlive the executors that computed them."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from itertools import count
 from typing import Self
@@ -40,9 +40,9 @@ class Scratch:
         self._folder = scratch_folder(spark)
         self._numbers = count()
 
-    def save(self, rows: DataFrame) -> DataFrame:
+    def save(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Compute the rows once and return them from a table that lasts as long as the block."""
-        return _write_and_read(rows, f"{self._folder.path}/{next(self._numbers)}")
+        return _write_and_read(rows, f"{self._folder.path}/{next(self._numbers)}", partition_by)
 
     def __enter__(self) -> Self:
         return self
@@ -63,6 +63,6 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         yield scratch.save(rows)
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _write_and_read(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.parquet(path, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

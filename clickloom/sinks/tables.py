@@ -1,10 +1,12 @@
 """Saved tables that a failed or stopped run cannot damage.
 
 Spark's overwrite mode deletes the old rows before it writes the new ones. So every write here goes to a new
-folder, and only then does a small numbered file say which folders make up the table:
+folder, a *part*, and only then does a small numbered file say which parts make up the table:
 
-    final_events/data/write=3f9c.../part-*.parquet
     final_events/_versions/7.json
+    final_events/data/stored_part=3f9c.../    the rows of one write
+    final_events/superseded/81d0.../          the keys of earlier rows that a write replaced; reads anti-join them
+    final_events/keys/c47a.../                a part's keys, bucketed, so that loads find them without a shuffle
 
 A table has one writer at a time; a second one fails when it publishes.
 """
@@ -18,66 +20,97 @@ from dataclasses import asdict, dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from clickloom.functions.expressions import is_one_of, quoted
-from clickloom.operators.lookups import same_key
+from clickloom.functions.expressions import is_one_of, literal, quoted
+from clickloom.sinks.buckets import read_bucketed, write_bucketed
 from clickloom.sinks.folders import Folder, OwnFolder
 
-FILE_COLUMN = "stored_file"
-_FILE_NAME = "substring_index(_metadata.file_path, '/write=', -1)"
+KEY, PART = "stored_key", "stored_part"
+MAX_PARTS = 8
 
 
 @dataclass(frozen=True)
 class FileLayout:
-    """How a table's rows are spread over files.
+    """How a table's rows are spread over files and found again.
 
     Attributes:
-        partition_by: Columns whose values become folders, which reads can skip.
-        gather_by: Expressions whose equal values are brought together, at the price of a shuffle. Adaptive
-            execution merges small groups into few files and splits a hot one over many tasks.
+        partition_by: Columns whose values become folders, which reads can skip. Their rows are brought together
+            first; adaptive execution merges small folders into few tasks and splits a hot one over many.
         sort_by: Columns that order the rows in each file, so that reads can skip parts of it.
+        key: A text expression, never null, by which rows are looked up and superseded.
+        indexed: The columns that a lookup returns.
+        hidden: Columns for the writers' own use, which readers don't see.
     """
 
-    storage: str = "parquet"
     partition_by: Sequence[str] = ()
-    gather_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
+    key: str = "''"
+    indexed: Sequence[str] = ()
+    hidden: Sequence[str] = ()
 
     def write(self, rows: DataFrame, path: str) -> None:
         """Write the rows to a new folder."""
-        if self.gather_by:
-            keyed = rows.selectExpr("*", f"hash({', '.join(self.gather_by)}) AS file_group")
-            rows = keyed.hint("rebalance", "file_group").drop("file_group")
+        if self.partition_by:
+            rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        rows.write.save(path, self.storage, partitionBy=list(self.partition_by))
+        rows.write.parquet(path, partitionBy=list(self.partition_by))
+
+
+@dataclass(frozen=True)
+class Part:
+    """One write: its bytes, and the rows of earlier parts that it replaces, by a folder of keys or by a condition."""
+
+    name: str
+    size: int
+    superseded: str | None = None
+    replaces: str | None = None
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its folders, the files in them that were since rewritten, and the writer's notes."""
+    """One state of a table, with the notes of its writer."""
 
     schema: dict
     layout: FileLayout
-    folders: list[str]
-    rewritten_files: list[str] = field(default_factory=list)
+    key_buckets: int
+    parts: list[Part]
+    sql_name: str | None = None
     notes: dict = field(default_factory=dict)
     number: int = 0
 
+    @property
+    def columns(self) -> dict[str, str]:
+        """All stored columns with their types."""
+        return {column.name: column.dataType.simpleString() for column in StructType.fromJson(self.schema)}
+
+    @property
+    def is_replaced(self) -> str:
+        """Whether a stored row meets the condition of a later part."""
+        names = [part.name for part in self.parts]
+        tests = [
+            f"{is_one_of(PART, names[:place])} AND ({part.replaces}) IS TRUE"
+            for place, part in enumerate(self.parts)
+            if part.replaces
+        ]
+        return f"({' OR '.join(tests) or 'false'})"
+
 
 class SavedTable:
     """A table in a folder, as of when it was opened or last written through this object.
 
     The version before the current one always stays readable as a backup. Older folders are removed only if
-    this object wrote them. Without a `layout`, a table keeps the one it has.
+    this object wrote them; `unused_folders` lists the others. Without a `layout` or `sql_name`, a table keeps the one
+    it has. The SQL name is a lasting view that follows every write and roll-back.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: FileLayout | None = None):
+    def __init__(self, spark: SparkSession, path: str, layout: FileLayout | None = None, sql_name: str | None = None):
         self.spark = spark
         self.path = path
-        self._versions = Folder(spark, f"{path}/_versions")
-        self._written: list[OwnFolder] = []
+        self._folder = Folder(spark, path)
+        self._written: dict[str, OwnFolder] = {}
         self.current = self._load(self._latest_number())
-        self._layout = layout or (self.current.layout if self.current else FileLayout())
+        self.layout = layout or (self.current.layout if self.current else FileLayout())
+        self._sql_name = sql_name or (self.current.sql_name if self.current else None)
 
     @property
     def exists(self) -> bool:
@@ -89,64 +122,97 @@ class SavedTable:
         """What the writer recorded with the current version."""
         return self.current.notes if self.current else {}
 
+    @property
+    def part_names(self) -> list[str]:
+        """The parts of the current version, which change whenever its rows do."""
+        return [part.name for part in self.current.parts] if self.current else []
+
     @property
     def location(self) -> str:
-        """The plain folder that holds the whole table, for readers that don't use this library."""
-        version = self._require(self.current)
-        if len(version.folders) > 1:
+        """The plain folder that holds the whole table, for readers that use neither this library nor the catalog."""
+        first, *later = self._require(self.current).parts
+        if later:
             raise ValueError(f"{self.path} was written in several parts; compact it first")
-        return f"{self.path}/data/{version.folders[0]}"
+        return self._data_path(first)
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The rows of the current version, or of a staged one."""
-        return self.read_with_files(version).drop(FILE_COLUMN)
+    def read(self, version: Version | None = None, where: str = "true") -> DataFrame:
+        """The rows of the current version, or of a staged one. The condition may also use hidden columns."""
+        version = self._require(version or self.current)
+        return self.read_stored(version).where(where).drop(KEY, PART, *version.layout.hidden)
 
-    def read_with_files(self, version: Version | None = None) -> DataFrame:
-        """The rows with the file that holds each in `FILE_COLUMN`. A filter on that column skips whole files."""
+    def read_stored(self, version: Version | None = None) -> DataFrame:
+        """The rows with their hidden columns, their `KEY` and their `PART`."""
         version = self._require(version or self.current)
-        schema = StructType.fromJson(version.schema)
-        folders = [f"{self.path}/data/{name}" for name in version.folders]
-        rows = self.spark.read.load(folders, version.layout.storage, schema, basePath=f"{self.path}/data")
-        rows = rows.selectExpr(*map(quoted, schema.names), f"{_FILE_NAME} AS {FILE_COLUMN}")
-        return rows.where(f"NOT {is_one_of(FILE_COLUMN, version.rewritten_files)}")
+        return self._live(self._scan(version, version.parts), version)
+
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """Join rows with a `KEY` to the `PART` and the indexed columns of the stored rows with that key.
+
+        Only the given rows are shuffled. A part's keys are bucketed once, when they are first needed.
+        """
+        version = self._require(self.current)
+        folders = [self._key_folder(part) or self._index(part, version) for part in version.parts]
+        shape = StructType.fromJson(version.schema)
+        shape = StructType([shape[name] for name in version.layout.indexed]).add(KEY, "string").add(PART, "string")
+        stored = read_bucketed(self.spark, shape, KEY, version.key_buckets, f"{self._folder.address}/keys", folders)
+        return self._live(stored.join(keys.hint("shuffle_hash"), KEY), version)
+
+    def touched_by(self, part_name: str, column: str) -> DataFrame:
+        """The values of an indexed column in the rows that a part added or replaced."""
+        version, place = self.current, self.part_names.index(part_name)
+        part = version.parts[place]
+        touched = self._scan(version, [part]).select(column)
+        if part.superseded:
+            touched = touched.union(self._superseded([part], version).select(column))
+        if part.replaces:
+            touched = touched.union(self._scan(version, version.parts[:place]).where(part.replaces).select(column))
+        return touched.distinct()
 
     def replace(self, rows: DataFrame, **notes: object) -> DataFrame:
         """Replace the table in full and return the saved rows."""
         self.publish(self.stage(rows), **notes)
         return self.read()
 
-    def append(self, rows: DataFrame, **notes: object) -> None:
-        """Add rows, creating the table if needed. No stored file is touched."""
-        self._add(rows, [], notes)
+    def append(
+        self, rows: DataFrame, superseded: DataFrame | None = None, replaces: str | None = None, **notes: object
+    ) -> None:
+        """Add rows, creating the table if needed, and retire stored ones in the same step. No stored file is touched.
 
-    def update(self, rows: DataFrame, outdated: DataFrame, outdated_where: str = "false", **notes: object) -> None:
-        """Add rows and remove stored ones in one step, rewriting only the files that lose rows.
-
-        Removed are the rows that `outdated` names by their key columns and `FILE_COLUMN`, and those that meet
-        the condition `outdated_where`. Only the names of their files leave the executors.
+        Retired are the `superseded` rows, taken from `look_up` or `read_stored`, and those that meet the condition
+        `replaces` on indexed columns. Beyond `MAX_PARTS`, the newest and smallest parts are merged.
         """
-        stored = self.read_with_files()
-        losing = outdated.select(FILE_COLUMN).union(stored.where(outdated_where).select(FILE_COLUMN)).distinct()
-        files = [name for (name,) in losing.collect()]
-        touched = stored.where(f"{is_one_of(FILE_COLUMN, files)} AND ({outdated_where}) IS NOT TRUE").drop(FILE_COLUMN)
-        keys = outdated.drop(FILE_COLUMN)
-        kept = touched.alias("kept").join(keys.alias("gone"), same_key("kept", "gone", *keys.columns), "left_anti")
-        self._add(kept.unionByName(rows), files, notes)
+        version = self.current
+        if version is None:
+            self.publish(self.stage(rows), **notes)
+            return
+        if version.columns != dict(rows.dtypes) or version.layout.key != self.layout.key:
+            raise ValueError(f"The new rows don't have the columns and key of {self.path}; replace the table instead")
+        part = self._write(rows, version.layout, superseded, replaces)
+        # A load that changes nothing must not push the backup out.
+        if not (part.superseded or replaces) and (not part.size or self._scan(version, [part]).isEmpty()):
+            self._remove_own_unused()
+            return
+        extended = replace(version, parts=[*version.parts, part])
+        if len(extended.parts) > MAX_PARTS:
+            sizes = [part.size for part in extended.parts]
+            outweighed = (place for place in range(MAX_PARTS) if sizes[place] <= 2 * sum(sizes[place + 1 :]))
+            extended = self._merged(extended, next(outweighed, MAX_PARTS - 1))
+        self.publish(extended, **notes)
 
     def stage(self, rows: DataFrame) -> Version:
         """Write rows where no reader of the table sees them, to be checked and then published or abandoned."""
-        return Version(rows.schema.jsonValue(), self._layout, [self._write(rows, self._layout)])
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return Version(rows.schema.toNullable().jsonValue(), self.layout, buckets, [self._write(rows, self.layout)])
 
     def publish(self, version: Version, **notes: object) -> None:
         """Make a staged version the current one."""
-        backup = self.current
-        version = replace(version, notes=notes, number=backup.number + 1 if backup else 1)
-        self._versions.create_text(f"{version.number}.json", json.dumps(asdict(version)))
+        number = self.current.number + 1 if self.current else 1
+        version = replace(version, notes=notes, number=number, sql_name=self._sql_name)
+        self._folder.create_text(f"_versions/{number}.json", json.dumps(asdict(version)))
         self.current = version
-        in_use = {*version.folders, *(backup.folders if backup else ())}
-        for folder in [folder for folder in self._written if folder.name not in in_use]:
-            folder.remove()
-            self._written.remove(folder)
+        if version.sql_name:
+            self.spark.sql(f"CREATE OR REPLACE VIEW {version.sql_name} AS {self.as_sql()}")
+        self._remove_own_unused()
 
     def roll_back(self) -> None:
         """Undo the last write by publishing the backup again, with its notes."""
@@ -156,40 +222,106 @@ class SavedTable:
         self.publish(backup, **backup.notes)
 
     def compact(self) -> None:
-        """Rewrite a table that appends and updates have fragmented into one plain folder; leave any other alone."""
-        if len(self._require(self.current).folders) > 1:
-            self.replace(self.read(), **self.notes)
+        """Rewrite a table of several parts into one plain folder; leave any other alone."""
+        if len(self._require(self.current).parts) > 1:
+            self.publish(self._merged(self.current, 0), **self.notes)
 
-    def _add(self, rows: DataFrame, rewritten_files: list[str], notes: dict) -> None:
-        if self.current is None:
-            self.publish(self.stage(rows), **notes)
-            return
-        columns = {column.name: column.dataType.simpleString() for column in StructType.fromJson(self.current.schema)}
-        if columns != dict(rows.dtypes):
-            raise ValueError(f"The new rows don't have the columns of {self.path}; replace the table instead")
-        folder = self._write(rows, self.current.layout)
-        # A load that changes nothing must not push the backup out.
-        if not rewritten_files and notes == self.notes and self.read(replace(self.current, folders=[folder])).isEmpty():
-            self._written.pop().remove()
-            return
-        extended = replace(
-            self.current,
-            folders=[*self.current.folders, folder],
-            rewritten_files=[*self.current.rewritten_files, *rewritten_files],
-        )
-        self.publish(extended, **notes)
+    def unused_folders(self) -> list[str]:
+        """The folders that neither the current version nor the backup needs. Delete them only while no job writes."""
+        present = {f"{kind}/{name}" for kind in ("data", "superseded", "keys") for name in self._folder.subfolders(kind)}
+        return [f"{self.path}/{name}" for name in sorted(present - self._in_use())]
 
-    def _write(self, rows: DataFrame, layout: FileLayout) -> str:
-        folder = OwnFolder(self.spark, f"{self.path}/data", "write=")
-        self._written.append(folder)
-        layout.write(rows, folder.path)
+    def as_sql(self) -> str:
+        """A query of the current rows that names nothing but files, so that any session can run it."""
+        version = self._require(self.current)
+        shown = {quoted(name): kind for name, kind in version.columns.items() if name not in version.layout.hidden}
+        folders = [quoted(name) for name in version.layout.partition_by]
+        scans = [
+            f"SELECT *, {literal(part.name)} AS {PART} FROM parquet.{quoted(self._data_path(part))}"
+            for part in version.parts
+            if part.size
+        ]
+        if not scans:
+            return f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS {name}' for name, kind in shown.items())} WHERE false"
+        rows = f"(SELECT *, {version.layout.key} AS {KEY} FROM ({' UNION ALL '.join(scans)}))"
+        for path in self._superseded_paths(version.parts):
+            rows += f" ANTI JOIN parquet.{quoted(path)} USING ({KEY}, {PART})"
+        columns = (f"CAST({name} AS {kind}) AS {name}" if name in folders else name for name, kind in shown.items())
+        return f"SELECT {', '.join(columns)} FROM {rows} WHERE NOT {version.is_replaced}"
+
+    def _scan(self, version: Version, parts: list[Part]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(version.schema).add(PART, "string"))
+        rows = reader.option("basePath", f"{self._folder.address}/data").parquet(*map(self._data_path, parts))
+        return rows.selectExpr(*map(quoted, version.columns), PART, f"{version.layout.key} AS {KEY}")
+
+    def _live(self, rows: DataFrame, version: Version) -> DataFrame:
+        if self._superseded_paths(version.parts):
+            rows = rows.join(self._superseded(version.parts, version), [KEY, PART], "left_anti")
+        return rows.where(f"NOT {version.is_replaced}")
+
+    def _superseded(self, parts: list[Part], version: Version) -> DataFrame:
+        indexed = (f", {quoted(name)} {version.columns[name]}" for name in version.layout.indexed)
+        reader = self.spark.read.schema(f"{KEY} string, {PART} string{''.join(indexed)}")
+        return reader.parquet(*self._superseded_paths(parts))
+
+    def _merged(self, version: Version, first: int) -> Version:
+        """The same rows, with all parts from this one on rewritten as one."""
+        kept, merged = version.parts[:first], version.parts[first:]
+        in_kept = is_one_of(PART, [part.name for part in kept])
+        rows = self._live(self._scan(version, merged), version).drop(KEY, PART)
+        superseded = self._superseded(merged, version).where(in_kept) if self._superseded_paths(merged) else None
+        replaces = " OR ".join(f"({part.replaces})" for part in merged if part.replaces and kept)
+        return replace(version, parts=[*kept, self._write(rows, version.layout, superseded, replaces or None)])
+
+    def _write(
+        self, rows: DataFrame, layout: FileLayout, superseded: DataFrame | None = None, replaces: str | None = None
+    ) -> Part:
+        data, keys = self._new_folder("data", f"{PART}="), None
+        layout.write(rows, data.path)
+        if superseded is not None and not superseded.isEmpty():
+            keys = self._new_folder("superseded")
+            superseded.select(KEY, PART, *layout.indexed).write.parquet(keys.path)
+        return Part(data.name.removeprefix(f"{PART}="), data.size(), keys and keys.name, replaces)
+
+    def _index(self, part: Part, version: Version) -> str:
+        folder = self._new_folder("keys")
+        keys = self._scan(version, [part]).select(*version.layout.indexed, KEY, PART)
+        write_bucketed(keys, KEY, version.key_buckets, folder.address)
+        self._folder.create_text(f"data/{PART}={part.name}/_keys", folder.name)
         return folder.name
 
+    def _key_folder(self, part: Part) -> str | None:
+        pointer = f"data/{PART}={part.name}/_keys"
+        return self._folder.read_text(pointer) if self._folder.has(pointer) else None
+
+    def _data_path(self, part: Part) -> str:
+        return f"{self._folder.address}/data/{PART}={part.name}"
+
+    def _superseded_paths(self, parts: list[Part]) -> list[str]:
+        return [f"{self._folder.address}/superseded/{part.superseded}" for part in parts if part.superseded]
+
+    def _new_folder(self, kind: str, prefix: str = "") -> OwnFolder:
+        folder = OwnFolder(self.spark, f"{self.path}/{kind}", prefix)
+        self._written[f"{kind}/{folder.name}"] = folder
+        return folder
+
+    def _in_use(self) -> set[str]:
+        versions = filter(None, [self.current, self.current and self._load(self.current.number - 1)])
+        return {
+            name
+            for part in {part for version in versions for part in version.parts}
+            for name in (f"data/{PART}={part.name}", f"superseded/{part.superseded}", f"keys/{self._key_folder(part)}")
+        }
+
+    def _remove_own_unused(self) -> None:
+        for name in self._written.keys() - self._in_use():
+            self._written.pop(name).remove()
+
     def _latest_number(self) -> int:
         """Versions are numbered without gaps, so a few probes find the last of however many."""
         number, step = 0, 1
         while step:
-            if self._versions.has(f"{number + step}.json"):
+            if self._folder.has(f"_versions/{number + step}.json"):
                 number, step = number + step, step * 2
             else:
                 step //= 2
@@ -198,8 +330,8 @@ class SavedTable:
     def _load(self, number: int) -> Version | None:
         if number == 0:
             return None
-        saved = json.loads(self._versions.read_text(f"{number}.json"))
-        return Version(**saved | {"layout": FileLayout(**saved["layout"])})
+        saved = json.loads(self._folder.read_text(f"_versions/{number}.json"))
+        return Version(**saved | {"layout": FileLayout(**saved["layout"]), "parts": [Part(**p) for p in saved["parts"]]})
 
     def _require(self, version: Version | None) -> Version:
         if version is None:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from clickloom.functions.expressions import is_one_of
+from clickloom.functions.expressions import is_one_of, named
 from clickloom.functions.text import SOURCE
 from clickloom.settings import SourceSelection
 
@@ -15,6 +15,20 @@ def declared_relations(manifest: DataFrame) -> DataFrame:
     )
 
 
+def declared_tables(relation_manifest: DataFrame, manifest: DataFrame, database: str | None) -> DataFrame:
+    """Like `declared_relations`, from a manifest of tables by database, schema and name, written in any case.
+
+    Only tables of the given database count, if one is given. The source manifest supplies each schema's app id.
+    """
+    listed = relation_manifest.where(is_one_of("database_name", [database]) if database else "true")
+    tables = listed.selectExpr("*", "explode(array_compact(table_names)) AS table_name").groupBy(
+        *named(source_relation="lower(concat(schema_name, '.', table_name))", schema="lower(schema_name)")
+    )
+    once = tables.agg(*named(source_name="max(struct(included, source_name)).source_name", included="any(included)"))
+    app_ids = manifest.selectExpr("source_name AS schema", "app_id AS source_app_id")
+    return once.join(app_ids, "schema", "left").drop("schema")
+
+
 def relations_in(base: DataFrame, manifest: DataFrame) -> DataFrame:
     """The relations that occur in base rows, declared or not, with the app id of their source."""
     relations = base.select("source_relation").distinct().selectExpr("*", f"{SOURCE} AS source_name")

@@ -1,32 +1,40 @@
 """Reading raw tables and rule tables, each with its own schema, from a folder or a catalog."""
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Sequence
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.concurrency import side_by_side
 from clickloom.functions.expressions import literal, quoted
 from clickloom.settings import Layout
+from clickloom.sinks.folders import Folder
+
+_NO_ROWS = "(SELECT '' AS table_schema, '' AS table_name, 0L AS load_id WHERE false)"
+_log = logging.getLogger(__name__)
 
 
 class Warehouse:
     """The input tables at one location.
 
-    In a folder, table `name` is the file or folder `name.<format>`, and a relation with a table of its own is
-    `source/table.<format>`. In a catalog they are `location.name` and `source.table`.
+    In a folder, table `name` is the file or folder `name.<format>`; in a catalog it is `location.name`. A name with a
+    slash, as `Layout.relation_table` gives by default, stands for a subfolder or for another database of the catalog.
     """
 
     def __init__(self, spark: SparkSession, location: str, layout: Layout):
         self.spark = spark
         self.location = str(location).rstrip("/")
         self.layout = layout
-        self._opened: dict[tuple[str, ...], DataFrame] = {}
+        self._opened: dict[str, DataFrame] = {}
+        self._presence: dict[str, bool] = {}
+        self._presence_lock = Lock()
 
-    def table(self, *name: str) -> DataFrame:
-        """A table by its name, or by its source and name. Its files are listed once per warehouse."""
+    def table(self, name: str) -> DataFrame:
+        """A table by its name. Its files are listed once per warehouse."""
         if name not in self._opened:
-            if self.layout.storage == "catalog":
+            if self._is_catalog:
                 self._opened[name] = self.spark.table(self._identifier(name))
             else:
                 self._opened[name] = self.spark.read.load(self._path(name), self.layout.storage, header=True)
@@ -38,38 +46,87 @@ class Warehouse:
         has_ids = "rule_id" in map(str.lower, rules.columns)
         return rules if has_ids else rules.selectExpr("xxhash64(to_json(struct(*))) AS rule_id", "*")
 
-    def stream(self, *name: str, files_per_batch: int) -> DataFrame:
+    def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """A table as a stream of its files, with the schema it has now."""
         reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        if self.layout.storage == "catalog":
+        if self._is_catalog:
             return reader.table(self._identifier(name))
         # A stream refuses the path of a single file, but takes a pattern that matches it or a folder.
         folder, _, last = self._path(name).rpartition("/")
-        return reader.load(f"{folder}/{{{last}}}", self.layout.storage, self.table(*name).schema, header=True)
+        return reader.load(f"{folder}/{{{last}}}", self.layout.storage, self.table(name).schema, header=True)
 
-    def raw_tables(self, relations: Callable[[], DataFrame], files_per_batch: int | None = None) -> list[DataFrame]:
+    def raw_tables(self, relations: Callable[[], Sequence[str]], files_per_batch: int | None = None) -> list[DataFrame]:
         """The raw tables, each with `table_schema` and `table_name`; as streams if `files_per_batch` is given.
 
-        `relations` is asked for the tables to open only where every relation has a table of its own. Stacked
-        tables come whole.
+        `relations` is asked for the tables to open only where every relation has a table of its own. Those that are
+        absent are named in a warning and add no rows. Stacked tables come whole.
         """
 
-        def read(*name: str) -> DataFrame:
-            return self.stream(*name, files_per_batch=files_per_batch) if files_per_batch else self.table(*name)
-
-        def read_relation(relation: str) -> DataFrame:
-            source, _, table = relation.partition(".")
-            rows = read(source, table).drop("table_schema", "table_name")
-            return rows.selectExpr("*", f"{literal(source)} AS table_schema", f"{literal(table)} AS table_name")
-
+        def read(name: str, relation: str | None) -> DataFrame:
+            rows = self.stream(name, files_per_batch) if files_per_batch else self.table(name)
+            return rows.selectExpr(*self._with_lineage(name, relation)) if relation else rows
+
+        readers = (partial(read, *table) for table in self._raw_names(relations).items())
+        return side_by_side(self.spark, readers) or [self.spark.sql(_NO_ROWS)]
+
+    def raw_tables_in_sql(self, relations: Sequence[str]) -> list[str]:
+        """Like `raw_tables`, as text that can follow FROM in any session."""
+        if self.layout.storage == "csv":
+            raise ValueError("SQL cannot read the header of CSV files; make them catalog tables first")
+        queries = []
+        for name, relation in self._raw_names(lambda: relations).items():
+            origin = self._identifier(name) if self._is_catalog else self._files_in_sql(name)
+            queries.append(f"(SELECT {', '.join(self._with_lineage(name, relation))} FROM {origin})")
+        return queries or [_NO_ROWS]
+
+    def fingerprint(self, relations: Sequence[str]) -> object:
+        """A value that changes whenever a raw file is added, removed or rewritten. No file is opened for it."""
+        names = self._raw_names(lambda: relations)
+        if self._is_catalog or not names:
+            return [sorted(self.table(name).inputFiles()) for name in names]
+        files = self.spark.read.load(list(map(self._path, names)), "binaryFile", recursiveFileLookup=True)
+        return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+
+    @property
+    def _is_catalog(self) -> bool:
+        return self.layout.storage == "catalog"
+
+    def _raw_names(self, relations: Callable[[], Sequence[str]]) -> dict[str, str | None]:
+        """The raw tables that exist, each with its relation if it holds only one."""
         if self.layout.raw_tables:
-            return side_by_side(self.spark, (partial(read, name) for name in self.layout.raw_tables))
-        names = sorted(row.source_relation for row in relations().collect())
-        return side_by_side(self.spark, (partial(read_relation, name) for name in names))
-
-    def _path(self, name: tuple[str, ...]) -> str:
-        return f"{self.location}/{'/'.join(name)}.{self.layout.storage}"
-
-    def _identifier(self, name: tuple[str, ...]) -> str:
-        namespace = self.location.split(".")
-        return ".".join(map(quoted, [*(namespace if len(name) == 1 else namespace[:-1]), *name]))
+            return dict.fromkeys(self.layout.raw_tables)
+        names = {}
+        for relation in relations():
+            schema, _, table = relation.partition(".")
+            name = self.layout.relation_table.format(schema=schema, table=table)
+            if self._is_present(name):
+                names[name] = relation
+        return names
+
+    def _with_lineage(self, name: str, relation: str | None) -> list[str]:
+        if relation is None:
+            return ["*"]
+        lineage = dict(zip(("table_schema", "table_name"), relation.split(".", 1)))
+        own = [quoted(column) for column in self.table(name).columns if column.lower() not in lineage]
+        return [*own, *(f"{literal(value)} AS {column}" for column, value in lineage.items())]
+
+    def _is_present(self, name: str) -> bool:
+        with self._presence_lock:
+            if name not in self._presence:
+                if self._is_catalog:
+                    self._presence[name] = self.spark.catalog.tableExists(self._identifier(name))
+                else:
+                    self._presence[name] = Folder(self.spark, self.location).has(f"{name}.{self.layout.storage}")
+                if not self._presence[name]:
+                    _log.warning("The table %s is declared but absent from %s; it adds no rows", name, self.location)
+            return self._presence[name]
+
+    def _files_in_sql(self, name: str) -> str:
+        return f"{self.layout.storage}.{quoted(Folder(self.spark, self._path(name)).address)}"
+
+    def _path(self, name: str) -> str:
+        return f"{self.location}/{name}.{self.layout.storage}"
+
+    def _identifier(self, name: str) -> str:
+        namespace, parts = self.location.split("."), name.split("/")
+        return ".".join(map(quoted, [*(namespace if len(parts) == 1 else namespace[:-1]), *parts]))

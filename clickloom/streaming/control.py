@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.settings import Settings
@@ -17,6 +17,7 @@ def start_stream(
     write_batch: Callable[[DataFrame, int], object],
     settings: Settings,
     output_mode: str = "append",
+    progress: str = "_progress",
 ) -> StreamingQuery:
     """Hand each batch and its number to `write_batch`, keeping the stream's progress in the table's folder.
 
@@ -25,7 +26,7 @@ def start_stream(
     """
     trigger = {"processingTime": settings.stream_interval} if settings.stream_interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(write_batch).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{table.path}/_progress").start()
+    return writer.option("checkpointLocation", f"{table.path}/{progress}").start()
 
 
 def start_totals(
@@ -34,18 +35,22 @@ def start_totals(
     settings: Settings,
     finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> StreamingQuery:
-    """Replace the table after each batch by a small streaming aggregate, passed through `finish`.
+    """Replace the table after each batch by a small streaming aggregate, passed through `finish`."""
+    return start_stream(totals, table, lambda rows, _: table.replace(finish(rows)), settings, "complete")
 
-    A stream keeps one state store per shuffle partition and takes their number from the session when it starts.
-    A few totals need only a few, not the thousands that suit the events.
+
+def session_for_totals(spark: SparkSession) -> SparkSession:
+    """A session like this one, but with few shuffle partitions.
+
+    A stream keeps one state store per shuffle partition and takes their number from its session. A few totals need
+    only a few, not the thousands that suit the events.
     """
-    options, name = totals.sparkSession.conf, "spark.sql.shuffle.partitions"
-    usual = options.get(name)
-    options.set(name, STATE_PARTITIONS)
-    try:
-        return start_stream(totals, table, lambda rows, _: table.replace(finish(rows)), settings, "complete")
-    finally:
-        options.set(name, usual)
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if own.conf.isModifiable(name) or not name.startswith("spark."):
+            own.conf.set(name, value)
+    own.conf.set("spark.sql.shuffle.partitions", STATE_PARTITIONS)
+    return own
 
 
 def is_new_batch(table: SavedTable, batch_number: int) -> bool:

@@ -1,11 +1,16 @@
 """The base and final tables, kept current as raw files arrive."""
 
+from collections.abc import Callable
+from contextlib import nullcontext
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.operators.conform import objects_as_json
 from clickloom.plans.incremental import append_load, merge_load
 from clickloom.plans.migration import Migration
+from clickloom.sinks.scratch import staged
 from clickloom.sinks.tables import SavedTable
 from clickloom.streaming.control import append_once, start_stream
 
@@ -19,17 +24,25 @@ def start_base_stream(migration: Migration, table: SavedTable) -> StreamingQuery
 def start_append_stream(migration: Migration, table: SavedTable, without_id: SavedTable) -> StreamingQuery:
     """Append an event for every id that is new, and set the base rows without an id aside."""
 
-    def write_batch(batch: DataFrame, number: int) -> None:
-        append_once(without_id, objects_as_json(batch.where("event_id IS NULL"), migration.settings), number)
-        append_load(migration, table, batch.where("event_id IS NOT NULL"), number)
+    def append(load: DataFrame, number: int) -> None:
+        append_once(without_id, objects_as_json(load.where("event_id IS NULL"), migration.settings), number)
+        append_load(migration, table, load.where("event_id IS NOT NULL"), number)
 
-    return start_stream(migration.build_base(streaming=True), table, write_batch, migration.settings)
+    return _start_loading(migration, table, append, "_append_progress")
 
 
 def start_merge_stream(migration: Migration, table: SavedTable) -> StreamingQuery:
     """Insert events with a new id, and replace stored events whenever a better copy arrives."""
+    return _start_loading(migration, table, partial(merge_load, migration, table), "_merge_progress")
+
+
+def _start_loading(
+    migration: Migration, table: SavedTable, take_in: Callable[[DataFrame, int], None], progress: str
+) -> StreamingQuery:
+    """Take in every batch as a load. Once there is a table to compare it with, it is staged, to be conformed once."""
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        merge_load(migration, table, batch, number)
+        with staged(batch) if table.exists else nullcontext(batch) as load:
+            take_in(load, number)
 
-    return start_stream(migration.build_base(streaming=True), table, write_batch, migration.settings)
+    return start_stream(migration.build_base(streaming=True), table, write_batch, migration.settings, progress=progress)

@@ -7,16 +7,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.analytics.sessions import SESSION_GAP
 from clickloom.analytics.visitors import timed_visits
-from clickloom.functions.expressions import named
-from clickloom.operators.lookups import possible_matches
+from clickloom.functions.expressions import is_one_of, named
+from clickloom.functions.times import interval
 from clickloom.operators.timelines import number_sessions, summarize_spans
 from clickloom.settings import Settings
 from clickloom.sinks.scratch import staged
-from clickloom.sinks.tables import FILE_COLUMN, FileLayout, SavedTable
+from clickloom.sinks.tables import KEY, FileLayout, SavedTable
 from clickloom.streaming.control import is_new_batch, start_stream
 
-# New views extend recent visits, so files by day keep old visits from being rewritten.
-BY_VISIT_DAY = FileLayout(gather_by=["to_date(visit_start)"])
+# A visit lies under the day on which it starts. The few that last longer than this lie under no day.
+SHORT_VISIT = timedelta(hours=12)
+BY_VISIT_DAY = FileLayout(["visit_day"], key="concat(visit_start, '/', domain_userid)", hidden=["visit_day"])
 
 
 def start_visit_stream(
@@ -34,28 +35,35 @@ def start_visit_stream(
 def merge_views(table: SavedTable, views: DataFrame, gap: timedelta = SESSION_GAP, **notes: object) -> None:
     """Add page views to the stored visits: each starts a visit, extends one, or joins two.
 
-    A stored visit is a span like any other, so no page view is read twice. Visits that no new view comes near
-    are left alone.
+    A stored visit is a span like any other, so no page view is read twice. Only the days around the new views
+    are read, and visits that no new view comes near are left alone.
     """
     new_spans = summarize_spans(views, "domain_userid", "derived_tstamp", gap, page_rows="count(*)")
     if not table.exists:
         table.append(_visits(number_sessions(new_spans, "domain_userid", gap)), **notes)
         return
     with staged(new_spans) as arriving:
-        stored = possible_matches(table.read_with_files(), arriving, "domain_userid").withColumnsRenamed(
+        stored = visits_near(table, arriving, gap).withColumnsRenamed(
             {"visit_start": "span_start", "visit_end": "span_end"}
         )
         spans = number_sessions(stored.unionByName(arriving, allowMissingColumns=True), "domain_userid", gap)
-        has_new_span = f"any({FILE_COLUMN} IS NULL) OVER (PARTITION BY domain_userid, session_index)"
+        has_new_span = f"any({KEY} IS NULL) OVER (PARTITION BY domain_userid, session_index)"
         with staged(spans.selectExpr("*", f"{has_new_span} AS changed").where("changed")) as changed:
-            absorbed = changed.where(f"{FILE_COLUMN} IS NOT NULL")
-            outdated = absorbed.selectExpr("domain_userid", "span_start AS visit_start", FILE_COLUMN)
-            table.update(_visits(changed), outdated, **notes)
+            table.append(_visits(changed), changed.where(f"{KEY} IS NOT NULL"), **notes)
+
+
+def visits_near(table: SavedTable, spans: DataFrame, gap: timedelta) -> DataFrame:
+    """The stored visits of these spans' visitors, from the days on which a visit that they touch can start."""
+    starts = f"sequence(to_date(span_start - {interval(gap + SHORT_VISIT)}), to_date(span_end + {interval(gap)}))"
+    days = spans.selectExpr(f"explode({starts}) AS day").distinct().selectExpr("string(day)")
+    is_near = f"visit_day IS NULL OR {is_one_of('string(visit_day)', (day for (day,) in days.collect()))}"
+    return table.read_stored().where(is_near).join(spans, "domain_userid", "left_semi")
 
 
 def _visits(spans: DataFrame) -> DataFrame:
+    day = f"if(visit_end - visit_start <= {interval(SHORT_VISIT)}, to_date(visit_start), NULL)"
     return (
         spans.groupBy("domain_userid", "session_index")
         .agg(*named(visit_start="min(span_start)", visit_end="max(span_end)", page_rows="sum(page_rows)"))
-        .drop("session_index")
+        .selectExpr("* EXCEPT (session_index)", f"{day} AS visit_day")
     )

@@ -24,19 +24,25 @@ def spark(tmp_path_factory):
     return session
 
 
+def example_tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("This test needs TEST_DATA_DIR, the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
+
+
 @pytest.fixture(scope="session")
 def tiny_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return example_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return example_tables("sf0.01")
 
 
 @pytest.fixture
-def warehouse(tmp_path, tiny_tables) -> SmallWarehouse:
-    return SmallWarehouse(tmp_path / "input", tiny_tables)
+def warehouse(spark, tmp_path) -> SmallWarehouse:
+    return SmallWarehouse(tmp_path / "input")
 
 
 @pytest.fixture

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clickloom.presets import RAW_TABLES
+from tests.schemas import ddl_of
 
 SETTING_TABLES = ("source_manifest", "rename_rules", "static_context_rules", "conditional_context_rules")
 INPUT_TABLES = (*RAW_TABLES, *SETTING_TABLES, "inline_contexts", "export_lines")
@@ -56,9 +57,9 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 class SmallWarehouse:
     """A folder with all input tables in their real schemas, empty until a test adds rows."""
 
-    def __init__(self, folder: Path, example_dir: str):
+    def __init__(self, folder: Path):
         self.path = str(folder)
-        self._schemas = {name: pq.read_schema(f"{example_dir}/{name}.parquet") for name in INPUT_TABLES}
+        self._schemas = {name: to_arrow_schema(StructType.fromDDL(ddl_of(name))) for name in INPUT_TABLES}
         self._numbers = count(1)
         for name in INPUT_TABLES:
             Path(folder, f"{name}.parquet").mkdir(parents=True)

@@ -1,11 +1,12 @@
 import pytest
 
-from clickloom import Migration, TimeRange
-from clickloom.jobs import maintain, migrate
+from clickloom import Migration, SourceSelection, TimeRange, run_migration
+from clickloom.jobs import maintain, migrate, stream, validate
 from clickloom.plans import incremental
-from clickloom.plans.migration import FINAL_TABLE, final_columns
-from clickloom.sinks.tables import FILE_COLUMN, SavedTable
-from tests.support import at, bag, rows_of
+from clickloom.plans.migration import FINAL_TABLE
+from clickloom.plans.summary import SUMMARY_TABLE
+from clickloom.sinks.tables import PART, SavedTable
+from tests.support import NOON, at, bag, rows_of
 
 TWO_LOADS = {1: TimeRange(end=at(days=1)), 2: TimeRange(start=at(days=1))}
 
@@ -15,17 +16,17 @@ def test_merged_loads_equal_a_rebuild_in_any_order_and_after_a_stop(spark, tiny_
     base = migration.build_base()
 
     def merge(number):
-        incremental.merge_load(migration, migration.table("merged"), base.where(f"load_id % 3 = {number}"), number)
-        return bag(migration.table("merged").read(), *final_columns(settings))
+        incremental.merge_load(migration, migration.final_table(), base.where(f"load_id % 3 = {number}"), number)
+        return bag(migration.final_table().read())
 
     first = merge(2)
     with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
         broken.setattr(SavedTable, "publish", lambda *_, **__: 1 / 0)
         merge(0)
-    assert bag(migration.table("merged").read(), *final_columns(settings)) == first
+    assert bag(migration.final_table().read()) == first
     merge(0)
     assert merge(1) == merge(2) == bag(migration.final_events())
-    assert migration.table("merged").current.number == 3
+    assert migration.final_table().current.number == 3
 
 
 def test_an_appended_event_is_never_changed_or_doubled(spark, warehouse, settings):
@@ -59,10 +60,70 @@ def test_a_backfill_moves_ids_into_the_window_and_leaves_other_days_unwritten(sp
             *((False, event_id) for event_id in ("beside it", "other day", "timeless")),
             *((True, event_id) for event_id in ("inside", "late", "moves")),
         ]
-    table = Migration(spark, warehouse.path, settings).table("events_by_day")
-    files = rows_of(table.read_with_files(), "event_id", f"concat('write=', {FILE_COLUMN})")
-    unwritten = {event_id for event_id, file in files if file.startswith(table.current.folders[0])}
-    assert unwritten == {"other day", "timeless"}
+    table = Migration(spark, warehouse.path, settings).final_table()
+    parts = rows_of(table.read_stored(), "event_id", PART)
+    assert {event_id for event_id, part in parts if part == table.part_names[0]} == {"beside it", "other day", "timeless"}
+
+
+def test_loads_streams_and_backfills_all_continue_the_migrated_table(spark, warehouse, settings):
+    def arrive(day, *copies):
+        rows = (warehouse.raw(f"web.{name}", key, received_at=at(days=day), timestamp=at(days=day)) for name, key in copies)
+        warehouse.add("web_actions", *rows)
+        return TimeRange(at(days=day), at(days=day + 1))
+
+    warehouse.declare("web", "tracks", "click")
+    warehouse.rename("web.click", "link_click", 1)
+    arrive(0, *(("tracks", key) for key in "abcdefgh"))
+    run_migration(Migration(spark, warehouse.path, settings))
+
+    maintain.merge_late_copies(spark, warehouse.path, settings, {1: arrive(1, ("click", "a"), ("tracks", "b"), ("click", "i"))})
+    table = Migration(spark, warehouse.path, settings).final_table()
+    assert spark.read.parquet(f"{table.path}/data/{PART}={table.part_names[-1]}").count() == 2
+    maintain.append_new_events(spark, warehouse.path, settings, {2: arrive(2, ("tracks", "a"), ("tracks", "j"))})
+    maintain.backfill_event_days(spark, warehouse.path, settings, arrive(3, ("click", "c"), ("click", "k")))
+    arrive(4, ("tracks", "l"))
+    stream.stream_append_new_events(spark, warehouse.path, settings)
+    arrive(5, ("click", "l"), ("click", "d"))
+    final = stream.stream_merge_final_events(spark, warehouse.path, settings)
+
+    assert bag(final) == bag(Migration(spark, warehouse.path).final_events()) and final.count() == 12
+    saved = validate.health_check(spark, warehouse.path, settings.changed(read_saved=True))
+    assert rows_of(saved) == rows_of(validate.health_check(spark, warehouse.path))
+
+
+@pytest.mark.parametrize("stopped_table", ["daily_summary_log", "daily_summary"])
+def test_the_summary_and_its_log_catch_up_after_a_stop(spark, warehouse, settings, monkeypatch, stopped_table):
+    def stop_at_second_write(table, version, publish=SavedTable.publish, **notes):
+        if table.path.endswith(stopped_table) and table.exists:
+            raise InterruptedError
+        publish(table, version, **notes)
+
+    warehouse.declare("web", "tracks", "click")
+    warehouse.rename("web.click", "link_click", 1)
+    warehouse.static("web.click", "ui_element", "[]")
+    late = warehouse.raw("web.click", "a", received_at=at(days=2), timestamp=None)
+    warehouse.add("web_actions", warehouse.raw("web.tracks", "a"), warehouse.raw("web.click", "b"), late)
+    with monkeypatch.context() as broken, pytest.raises(InterruptedError):
+        broken.setattr(SavedTable, "publish", stop_at_second_write)
+        maintain.monitor_ongoing_migration(spark, warehouse.path, settings, TWO_LOADS)
+    assert sorted(rows_of(maintain.monitor_ongoing_migration(spark, warehouse.path, settings, TWO_LOADS)), key=str) == [
+        (1, NOON.date(), "web.click", 1, 1, 0, 1),
+        (1, NOON.date(), "web.tracks", 1, 0, 0, 1),
+        (2, None, "web.click", 1, 1, 0, 1),
+        (2, NOON.date(), "web.tracks", 0, 0, 0, -1),
+    ]
+    summary = Migration(spark, warehouse.path, settings).table(SUMMARY_TABLE).read()
+    assert sorted(rows_of(summary), key=str) == [(day, "web.click", 1, 1, 0) for day in (None, NOON.date())]
+
+
+def test_rules_can_be_reapplied_after_a_rollout(spark, warehouse, settings):
+    for source in ("live", "held"):
+        warehouse.declare(source, "t", included=source == "held")
+        warehouse.add("server_events", warehouse.raw(f"{source}.t", "shared", event="old"))
+    warehouse.rename("%", "new", 1, active=None)
+    migrate.rollout_sources_in_stages(spark, warehouse.path, settings, {"only": SourceSelection(include=("live",))})
+    changes = maintain.reapply_changed_rules(spark, warehouse.path, settings)
+    assert rows_of(changes) == [("shared", "live.t", "live.t", "old", "new", "unstruct", "unstruct")]
 
 
 def test_reapplied_rules_equal_a_rebuild_and_a_second_run_changes_nothing(spark, tiny_tables, settings):

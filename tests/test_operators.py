@@ -8,9 +8,8 @@ from itertools import pairwise
 import pytest
 
 from clickloom.operators import skew
-from clickloom.operators.caps import first_rows
+from clickloom.operators.caps import first_rows, some_rows
 from clickloom.operators.graphs import connected_components, follow_pointers
-from clickloom.operators.lookups import possible_matches
 from clickloom.operators.timelines import fill_forward, number_sessions, summarize_spans
 from tests.support import at, bag, frame, rows_of
 
@@ -75,12 +74,11 @@ def test_a_salted_join_equals_a_plain_one(spark, monkeypatch):
     assert bag(skew.salted_join(many, one, ["key"], "n")) == bag(many.join(one, "key"))
 
 
-def test_possible_matches_keep_every_match_and_little_else(spark):
-    history = frame(spark, "id string", [(None,), ("",), *((str(n),) for n in range(5000))])
-    wanted = [(None,), ("",), *((str(n),) for n in range(0, 5000, 50))]
-    kept = rows_of(possible_matches(history, frame(spark, "id string", [*wanted, ("new",)]), "id"))
-    assert set(kept) >= set(wanted)
-    assert len(kept) < len(wanted) + 5
+@pytest.mark.parametrize("cap", [1, 500])
+def test_some_rows_are_exactly_the_cap_even_among_copies(spark, cap):
+    base = spark.range(20_000).selectExpr("if(id < 400, 'small', string(id % 2)) AS source_relation", "id * (id % 2) AS load_id")
+    sizes = base.groupBy("source_relation").count().toDF("source_relation", "raw_rows")
+    assert bag(some_rows(base, sizes, cap), "source_relation") == {("small",): min(cap, 400), ("0",): cap, ("1",): cap}
 
 
 def test_components_of_chains_stars_loops_and_random_links(spark):

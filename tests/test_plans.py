@@ -4,10 +4,11 @@ import re
 
 import pytest
 
-from clickloom import DEFAULTS, Migration, TimeRange
+from clickloom import DEFAULTS, Layout, Migration, SourceSelection, TimeRange
 from clickloom.jobs import analyze, migrate, validate
-from clickloom.sinks.tables import FILE_COLUMN
-from tests.support import at, rows_of
+from clickloom.plans.incremental import merge_load, stored_rivals
+from clickloom.plans.release import base_by_source
+from tests.support import at, frame, rows_of
 
 
 @pytest.fixture
@@ -54,14 +55,42 @@ def test_a_read_of_one_day_and_source_skips_the_other_folders(spark, warehouse,
     for _ in range(2):
         counts = migrate.write_clustered_events(spark, warehouse.path, settings)
     assert rows_of(counts, "event_count") == [(1,)] * 3
-    saved = Migration(spark, warehouse.path, settings).table("clustered_events").read_with_files()
+    saved = Migration(spark, warehouse.path, settings).table("clustered_events").read()
     one_day = saved.where("event_date = DATE '2024-12-10' AND source_schema = 'web'")
     plan = plan_of(one_day, "formatted")
     assert re.search(r"PartitionFilters: .*event_date.* = 2024-12-10.*source_schema.* = web", plan)
-    assert "/event_date=2024-12-10/source_schema=web/" in one_day.first()[FILE_COLUMN]
+    assert "/event_date=2024-12-10/source_schema=web/" in one_day.selectExpr("input_file_name()").first()[0]
 
 
 @pytest.mark.parametrize("job", [validate.ui_context_sample, validate.email_context_sample, validate.daily_quality])
 def test_top_rows_are_taken_without_a_full_sort(spark, tiny_tables, plan_of, job):
     plan = plan_of(job(spark, tiny_tables))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
+
+
+def test_stored_ids_are_not_shuffled_and_old_days_are_not_read(spark, warehouse, settings, plan_of):
+    warehouse.declare("web", "pages")
+    warehouse.add("web_pages", *(warehouse.raw("web.pages", event_id) for event_id in "abcd"))
+    migration = Migration(spark, warehouse.path, settings)
+    base, table = migration.build_base(), migration.final_table()
+    for number in range(2):
+        merge_load(migration, table, base.where(f"load_id % 2 = {number}"), number)
+    plan = plan_of(stored_rivals(migration, table, base))
+    stored_side = re.search(r"ShuffledHashJoin \[stored_key.*?Bucketed: true", plan, re.DOTALL)
+    assert stored_side and "Exchange" not in stored_side[0]
+    recent = validate.daily_quality(spark, warehouse.path, settings.changed(read_saved=True))
+    assert re.search(r"PartitionFilters: .*event_date.* >= 2025-01-02", plan_of(recent, "formatted"))
+
+
+def test_unselected_sources_are_skipped_by_the_scan(spark, warehouse, settings, plan_of):
+    for source in ("web", "shop"):
+        warehouse.declare(source, "pages", included=source == "web")
+    raw = frame(spark, "id string, table_schema string, table_name string", [("a", "WEB", "pages"), ("b", "shop", "pages")])
+    raw.write.partitionBy("table_schema").parquet(f"{warehouse.path}/stacked.parquet")
+    migration = Migration(spark, warehouse.path, settings.changed(layout=Layout(raw_tables=("stacked",))))
+    assert re.search(r"PartitionFilters: .*lower\(table_schema.*web", plan_of(migration.build_base(), "formatted"))
+    assert rows_of(migration.build_base(), "event_id") == [("a",)]
+    with base_by_source(migration, [SourceSelection()]) as base_of:
+        shop = base_of(SourceSelection(include=("shop",)))
+        assert re.search(r"PartitionFilters: .*source_folder.* = shop", plan_of(shop, "formatted"))
+        assert rows_of(shop, "event_id") == [("b",)] and "stacked" not in " ".join(shop.inputFiles())

@@ -60,7 +60,7 @@ def test_validation_finds_what_was_done_to_a_table(spark, warehouse):
     ]
     schema = migration.final_events().schema.toDDL().replace(" NOT NULL", "")
     final = frame(spark, schema, [tuple((sound | change).values()) for change in [{}, *damage]])
-    verdicts = validation.check_expectations(final, migration.routes, migration.context_rules, DEFAULTS)
+    verdicts = validation.check_expectations(final, migration.routes_in, migration.context_rules, DEFAULTS)
     expected = dict.fromkeys(["null_id", "null_relation", "unclassified", "missing_ui", "foreign_schema", "bad_ui"], 1)
     expected |= {"repeated_id": 2, "missing_email": 0, "bad_email": 0}
     assert sorted(rows_of(verdicts)) == sorted((name, bad, 8, bad == 0) for name, bad in expected.items())

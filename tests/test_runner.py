@@ -36,6 +36,21 @@ def test_a_stopped_run_keeps_the_old_final_table_and_resumes_after_the_base(migr
     assert migration().table(BASE_TABLE).current.number == 3
 
 
+@pytest.mark.parametrize("change", ["new file", "new source", "none, but no resuming"])
+def test_a_stopped_run_is_not_resumed_after_a_change(migration, warehouse, monkeypatch, change):
+    warehouse.add("web_pages", warehouse.raw("shop.pages", "c"))
+    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+        broken.setattr(Migration, "build_final", lambda *_, **__: 1 / 0)
+        run_migration(migration())
+    if change == "new file":
+        warehouse.add("web_pages", warehouse.raw("web.pages", "c"))
+    if change == "new source":
+        warehouse.declare("shop", "pages")
+    has_changed = change.startswith("new")
+    assert ids(run_migration(migration(), resume=has_changed).final) == ("abc" if has_changed else "ab")
+    assert migration().table(BASE_TABLE).current.number == 2
+
+
 def test_stages_run_alone_and_later_steps_need_no_raw_tables(spark, migration, warehouse, settings):
     assert run_migration(migration(), ["base"]).final is None
     assert not migration().table(FINAL_TABLE).exists
@@ -45,10 +60,15 @@ def test_stages_run_alone_and_later_steps_need_no_raw_tables(spark, migration, w
     assert rows_of(volumes) == [("web", 2, NOON, NOON)]
 
 
-def test_stages_can_be_views(spark, migration):
-    run_migration(migration(), views=["base", "final"])
-    assert (ids(spark.table("prod_base_events")), ids(spark.table("prod_final_events"))) == ("aab", "ab")
-    assert not migration().table(BASE_TABLE).exists and not migration().table(FINAL_TABLE).exists
+def test_the_final_stage_can_be_a_view_of_the_saved_base(spark, migration):
+    run_migration(migration(), views=["final"])
+    assert ids(spark.newSession().table("prod_final_events")) == "ab"
+    assert migration().table(BASE_TABLE).exists and not migration().table(FINAL_TABLE).exists
+
+
+def test_the_dev_cap_does_not_reach_jobs_that_read_raw_rows(spark, migration, warehouse):
+    ramp = migrate.ramp_row_caps(spark, warehouse.path, migration(target="dev", dev_row_cap=1).settings, [2, 5])
+    assert sorted(rows_of(ramp)) == [(2, "web", 2, 1, 1), (5, "web", 3, 2, 0)]
 
 
 def test_the_dev_target_is_capped_and_saved_apart(spark, migration, warehouse, settings):

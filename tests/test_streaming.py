@@ -6,10 +6,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from clickloom import Migration
+from clickloom import Layout, Migration
 from clickloom.jobs import stream
 from clickloom.jobs.definitions import definition
 from clickloom.presets import RAW_TABLES
+from clickloom.settings import CORE_FIELDS
+from clickloom.sinks import tables
 from clickloom.sinks.tables import SavedTable
 from clickloom.streaming.events import start_base_stream
 from tests.support import SETTING_TABLES, assert_matches_sql, at, bag, rows_of
@@ -86,6 +88,27 @@ def test_a_late_view_joins_two_visits(spark, warehouse, settings):
     ]
 
 
+def test_a_long_visit_is_found_again_days_after_its_start(spark, warehouse, settings):
+    for times in ([at(minutes=30 * step) for step in range(145)], [at(days=3, minutes=30)]):
+        warehouse.add("web_pages", *(warehouse.raw("any.pages", "e", anonymous_id="v", timestamp=time) for time in times))
+    visits = stream.stream_visit_sessions(spark, warehouse.path, settings.changed(files_per_batch=1))
+    assert rows_of(visits) == [("v", at(0), at(days=3, minutes=30), 146)]
+
+
+def test_twenty_batches_leave_few_folders(spark, warehouse, settings, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PARTS", 3)
+    warehouse.declare("web", "a", "b")
+    for batch in range(20):
+        warehouse.add("server_events", warehouse.raw("web.b", str(batch + 1)), warehouse.raw("web.a", str(batch)))
+    fields = tuple(map(settings.field, CORE_FIELDS))
+    lean = settings.changed(fields=fields, contexts=(), layout=Layout(raw_tables=("server_events",)), files_per_batch=1)
+    final = stream.stream_merge_final_events(spark, warehouse.path, lean)
+    assert bag(final) == bag(Migration(spark, warehouse.path, lean).final_events())
+    table = Migration(spark, warehouse.path, lean).final_table()
+    assert table.current.number >= 20 and not table.unused_folders()
+    assert all(len(list(Path(table.path, kind).iterdir())) <= 6 for kind in ("data", "keys", "superseded"))
+
+
 def test_a_stream_with_an_interval_keeps_taking_in_files(spark, warehouse, settings):
     warehouse.declare("web", "pages")
     migration = Migration(spark, warehouse.path, settings.changed(stream_interval="1 second"))

@@ -1,12 +1,12 @@
 from pathlib import Path
 from types import SimpleNamespace
-from urllib.parse import unquote
 
 import pytest
 from pyspark.errors import PySparkException
 
+from clickloom.sinks import tables
 from clickloom.sinks.scratch import shared_folder, staged
-from clickloom.sinks.tables import FILE_COLUMN, FileLayout, SavedTable
+from clickloom.sinks.tables import KEY, FileLayout, SavedTable
 from tests.support import frame, rows_of
 
 
@@ -21,7 +21,8 @@ def stored(table):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return SavedTable(spark, str(tmp_path / "odd name"), FileLayout(partition_by=["kind"], gather_by=["kind"]))
+    layout = FileLayout(partition_by=["kind"], key="coalesce(string(n), '')", indexed=["kind"])
+    return SavedTable(spark, str(tmp_path / "odd name"), layout)
 
 
 def test_a_table_that_was_never_saved_says_so(table):
@@ -38,18 +39,21 @@ def test_a_failed_write_leaves_the_previous_rows(spark, table):
     assert stored(table) == [1, 2]
 
 
-def test_an_update_rewrites_only_the_files_that_lose_rows(spark, table):
-    table.replace(numbers(spark, 1, 2, 3, 4, None))
-    files_before = dict(rows_of(table.read_with_files(), "n", FILE_COLUMN))
-    outdated = table.read_with_files().where("n IS NULL OR n = 1").select("n", FILE_COLUMN)
-    table.update(numbers(spark, 5), outdated)
-    files_after = dict(rows_of(table.read_with_files(), "n", FILE_COLUMN))
-    assert stored(table) == [2, 3, 4, 5]
-    assert {n for n, file in files_after.items() if files_before.get(n) == file} == {2, 4}
+def test_superseded_rows_stay_gone_for_every_reader_while_parts_are_merged(spark, table, monkeypatch):
+    def found(*keys):
+        return table.look_up(frame(spark, f"{KEY} string", [(key,) for key in keys]))
 
-    # A rewritten file isn't even opened any more, so made-up damage to it goes unnoticed.
-    Path(table.path, "data", f"write={unquote(files_before[1])}").write_text("not Parquet")
-    assert stored(table) == [2, 3, 4, 5]
+    monkeypatch.setattr(tables, "MAX_PARTS", 3)
+    table.replace(numbers(spark, None, *range(100, 20_000), 1, 2, 3))
+    first_part = table.part_names[0]
+    table.append(numbers(spark, 1, 5), found("", "1"))
+    table.append(numbers(spark, 4), replaces="kind = 'k/0'")
+    table.append(numbers(spark, 6), found("5", "404"))
+    table.append(numbers(spark), found("4"))
+    expected = sorted([1, 3, 6, *range(101, 20_000, 2)], key=str)
+    assert stored(table) == expected == sorted((n for n, _ in rows_of(spark.sql(table.as_sql()))), key=str)
+    assert sorted(rows_of(found(*"123456", ""), KEY)) == [("1",), ("3",), ("6",)]
+    assert table.part_names[0] == first_part and len(table.part_names) <= 3
 
 
 def test_rolling_back_restores_rows_and_notes(spark, table):
@@ -62,12 +66,13 @@ def test_rolling_back_restores_rows_and_notes(spark, table):
 
 def test_only_superseded_folders_of_the_same_writer_are_removed(spark, table):
     table.replace(numbers(spark, 1))
-    foreign = Path(table.location)
+    foreign = Path(table.location.removeprefix("file:"))
     later = SavedTable(spark, table.path)
     for n in range(4):
         later.replace(numbers(spark, n))
     assert foreign.exists()
     assert len(list(foreign.parent.iterdir())) == 3
+    assert later.unused_folders() == [str(foreign)]
 
 
 def test_compacting_makes_one_plain_folder(spark, table):
