@@ -101,7 +101,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("job", choices=all_jobs(), metavar="JOB")
     job.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="a job argument, in TOML")
     table = commands.add_parser("table", parents=[session], help="look after a saved table")
-    table.add_argument("action", choices=[*TABLE_ACTIONS, "unused"], help="unused lists the folders that can be deleted")
+    table.add_argument("action", choices=[*TABLE_ACTIONS, "unused"], help="unused lists folders that can be deleted")
     table.add_argument("folder", help="the table's folder, <output>/<target>/<name>")
     table.set_defaults(execute=_tend_table)
     return parser

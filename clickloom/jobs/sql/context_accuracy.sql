@@ -9,7 +9,10 @@ WITH documented AS (
             AND rule.context_type = event.context_type AND context_data = found
     ) AS by_condition
     FROM (
-        SELECT source_relation, unnest(['ui_element', 'email_list']) AS context_type, unnest([ui_data, email_data]) AS found
+        SELECT
+            source_relation,
+            unnest(['ui_element', 'email_list']) AS context_type,
+            unnest([ui_data, email_data]) AS found
         FROM final_events
     ) AS event
     LEFT JOIN documented ON relation = source_relation AND context_key = context_type || '_context'

@@ -111,7 +111,8 @@ def source_volumes(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def daily_quality(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, days: int = 30) -> DataFrame:
     """Show volume, active relations and missing ids for each of the newest days."""
     today = settings.now().date()
-    return volumes.daily_quality(Migration(spark, data_dir, settings).plain_events(today - timedelta(days)), today, days)
+    recent = Migration(spark, data_dir, settings).plain_events(since=today - timedelta(days))
+    return volumes.daily_quality(recent, today, days)
 
 
 def health_check(

@@ -152,5 +152,5 @@ def _covering_pattern(names: str) -> str:
     pattern = f"concat(left({first}, {start}), '%', right({first}, {end}))"
     words = rf"regexp_extract_all({first}, r'[\p{{L}}\p{{N}}]+', 0)"
     shared_words = f"filter({words}, word -> forall({names}, name -> contains(name, word)))"
-    longest_word = f"array_max(transform({shared_words}, word -> named_struct('size', length(word), 'word', word))).word"
+    longest_word = f"array_max(transform({shared_words}, word -> struct(length(word), word AS word))).word"
     return f"if(size({names}) = 1, {first}, coalesce(nullif({pattern}, '%'), concat('%', {longest_word}, '%')))"

@@ -36,7 +36,7 @@ def raw_ids(tables: Sequence[DataFrame], settings: Settings) -> DataFrame:
 
 
 def copy_outcomes(rows: DataFrame, routes: DataFrame, settings: Settings, final: DataFrame | None = None) -> DataFrame:
-    """Per id and relation of these `raw_ids` within the time range: its `copies`, `errors` and the `events` they became.
+    """Per id and relation of these `raw_ids` in the time range: its `copies`, `errors` and the `events` they became.
 
     Events are counted in the `final` table if one is given, and otherwise follow from the rules. `is_migrated` says
     whether the id has an event in any relation. Counting comes first, so even a placeholder id brings at most one row

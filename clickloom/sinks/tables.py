@@ -228,7 +228,8 @@ class SavedTable:
 
     def unused_folders(self) -> list[str]:
         """The folders that neither the current version nor the backup needs. Delete them only while no job writes."""
-        present = {f"{kind}/{name}" for kind in ("data", "superseded", "keys") for name in self._folder.subfolders(kind)}
+        kinds = "data", "superseded", "keys"
+        present = {f"{kind}/{name}" for kind in kinds for name in self._folder.subfolders(kind)}
         return [f"{self.path}/{name}" for name in sorted(present - self._in_use())]
 
     def as_sql(self) -> str:
@@ -331,7 +332,8 @@ class SavedTable:
         if number == 0:
             return None
         saved = json.loads(self._folder.read_text(f"_versions/{number}.json"))
-        return Version(**saved | {"layout": FileLayout(**saved["layout"]), "parts": [Part(**p) for p in saved["parts"]]})
+        parts = [Part(**part) for part in saved["parts"]]
+        return Version(**saved | {"layout": FileLayout(**saved["layout"]), "parts": parts})
 
     def _require(self, version: Version | None) -> Version:
         if version is None:

@@ -74,4 +74,5 @@ COLUMNS = {
 
 
 def ddl_of(table: str) -> str:
-    return ", ".join(f"`{name}` {kind or 'string'}" for name, _, kind in (c.partition(":") for c in COLUMNS[table].split()))
+    columns = (column.partition(":") for column in COLUMNS[table].split())
+    return ", ".join(f"`{name}` {kind or 'string'}" for name, _, kind in columns)

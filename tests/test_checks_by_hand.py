@@ -154,7 +154,8 @@ def test_every_raw_row_has_one_fate_and_shared_ids_are_paired(spark, warehouse):
     ]
     pairs = [("web.a", "web.a", 1), ("web.a", "web.b", 1), ("web.a", "web.c", 1), ("web.b", "web.c", 1)]
     assert sorted(rows_of(audit.duplicate_id_overlap(spark, warehouse.path))) == pairs
-    assert rows_of(audit.conflicting_copies(spark, warehouse.path)) == [("x", "page_url,user_id", 4, 3, NOON, at(days=2))]
+    conflicts = rows_of(audit.conflicting_copies(spark, warehouse.path))
+    assert conflicts == [("x", "page_url,user_id", 4, 3, NOON, at(days=2))]
 
 
 def test_rename_rules_tie_overlap_and_shadow_one_another(spark, warehouse):
@@ -213,7 +214,8 @@ def test_inline_entries_supply_contexts_and_measure_the_rule_tables(spark, wareh
     for name, payload in (("right", MENU), ("wrong", PLAYER), ("extra", MENU)):
         warehouse.static(f"web.{name}", "ui_element", payload)
     warehouse.conditional("web.right", "ui_element", ("podcast_name", "=", "Alpha"), PLAYER)
-    entries = [("WEB.Right", MENU), ("web.right", PLAYER), ("web.wrong", MENU), ("web.absent", MENU), ("web.extra ", MENU)]
+    entries = [("WEB.Right", MENU), ("web.right", PLAYER), ("web.wrong", MENU)]
+    entries += [("web.absent", MENU), ("web.extra ", MENU)]
     for entry_id, (relation, payload) in enumerate(entries):
         entry = {"entry_id": entry_id, "relation_name": relation, "context_data": payload}
         warehouse.add("inline_contexts", entry | {"context_key": "ui_element_context"})
@@ -232,7 +234,8 @@ def test_inline_entries_supply_contexts_and_measure_the_rule_tables(spark, wareh
 
 def test_profiles_of_drifting_columns(spark, warehouse, settings):
     warehouse.declare("web", "pages")
-    first = warehouse.raw("WEB.Pages", "a", user_id="", userid="7", screen_width=" 412 ", context_campaign_sourse="mail")
+    first = warehouse.raw("WEB.Pages", "a", user_id="", userid="7", screen_width=" 412 ")
+    first |= {"context_campaign_sourse": "mail"}
     second = warehouse.raw("web.pages", None, userid="7", user_id=None, screen_width="412.0", received_at=at(days=1))
     second |= {"screen_height": "2147483648", "context_campaign_source": "mail", "context_campaign_sourse": "feed"}
     warehouse.add("web_pages", first, second, second, warehouse.raw("stray.t", "s", screen_width="wide"))
@@ -280,8 +283,8 @@ def test_cohorts_and_app_versions_turn_at_midnight_on_monday(spark, warehouse):
 
 def test_the_top_ten_resources_break_ties_by_id_and_title(spark, warehouse):
     warehouse.declare("web", "pages", app_id="web")
-    views = [("top", "B | Example", "v"), ("top", "A", "v"), ("top", None, ""), ("top", "| Example", "w"), ("", "x", "v")]
-    views += [(f"r{n:02}", None, None) for n in range(11)]
+    views = [("top", "B | Example", "v"), ("top", "A", "v"), ("top", None, ""), ("top", "| Example", "w")]
+    views += [("", "x", "v"), *((f"r{n:02}", None, None) for n in range(11))]
     rows = (
         warehouse.raw("web.pages", str(number), resource_id=resource, title=title, anonymous_id=visitor)
         for number, (resource, title, visitor) in enumerate(views)
@@ -295,7 +298,8 @@ def test_the_top_ten_resources_break_ties_by_id_and_title(spark, warehouse):
 
 def test_an_event_counts_once_for_each_element_and_list_that_it_names(spark, warehouse):
     warehouse.declare("web", "form", "popup", "odd", app_id="web")
-    warehouse.static("web.form", "ui_element", '[{"name":"menu"},{"name":"menu"},{"action":"tap","name":"menu"},{"name":5}]')
+    repetitive = '[{"name":"menu"},{"name":"menu"},{"action":"tap","name":"menu"},{"name":5}]'
+    warehouse.static("web.form", "ui_element", repetitive)
     warehouse.static("web.popup", "ui_element", '[{"action":7,"name":"menu"}]')
     warehouse.static("web.odd", "ui_element", '{"name":"menu"}')
     warehouse.static("web.form", "email_list", '[{"id":1},{"id":"1"},{"id":2},{"id":2.5},{"id":2147483648},3]')

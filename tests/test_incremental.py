@@ -62,13 +62,14 @@ def test_a_backfill_moves_ids_into_the_window_and_leaves_other_days_unwritten(sp
         ]
     table = Migration(spark, warehouse.path, settings).final_table()
     parts = rows_of(table.read_stored(), "event_id", PART)
-    assert {event_id for event_id, part in parts if part == table.part_names[0]} == {"beside it", "other day", "timeless"}
+    unwritten = {event_id for event_id, part in parts if part == table.part_names[0]}
+    assert unwritten == {"beside it", "other day", "timeless"}
 
 
 def test_loads_streams_and_backfills_all_continue_the_migrated_table(spark, warehouse, settings):
     def arrive(day, *copies):
-        rows = (warehouse.raw(f"web.{name}", key, received_at=at(days=day), timestamp=at(days=day)) for name, key in copies)
-        warehouse.add("web_actions", *rows)
+        times = {"received_at": at(days=day), "timestamp": at(days=day)}
+        warehouse.add("web_actions", *(warehouse.raw(f"web.{name}", key, **times) for name, key in copies))
         return TimeRange(at(days=day), at(days=day + 1))
 
     warehouse.declare("web", "tracks", "click")
@@ -76,7 +77,8 @@ def test_loads_streams_and_backfills_all_continue_the_migrated_table(spark, ware
     arrive(0, *(("tracks", key) for key in "abcdefgh"))
     run_migration(Migration(spark, warehouse.path, settings))
 
-    maintain.merge_late_copies(spark, warehouse.path, settings, {1: arrive(1, ("click", "a"), ("tracks", "b"), ("click", "i"))})
+    late = arrive(1, ("click", "a"), ("tracks", "b"), ("click", "i"))
+    maintain.merge_late_copies(spark, warehouse.path, settings, {1: late})
     table = Migration(spark, warehouse.path, settings).final_table()
     assert spark.read.parquet(f"{table.path}/data/{PART}={table.part_names[-1]}").count() == 2
     maintain.append_new_events(spark, warehouse.path, settings, {2: arrive(2, ("tracks", "a"), ("tracks", "j"))})

@@ -106,7 +106,7 @@ def test_families_agree_with_the_hand_written_rules(spark, small_tables):
         assert not pattern.endswith(".%")
         assert re.fullmatch(re.escape(pattern).replace("%", ".*"), relation)
 
-    assert len({pattern for _, _, pattern in result if pattern}) == len({family for _, family, pattern in result if pattern})
+    assert len({pattern for _, pattern in patterned}) == len({family for _, family, pattern in result if pattern})
     for family, pattern, outsiders in rows_of(grouped.select("family", "suggested_pattern", "outsiders").dropna()):
         matches = re.compile(re.escape(pattern).replace("%", ".*").replace("_", ".")).fullmatch
         assert outsiders == sorted(relation for relation, own, _ in result if own != family and matches(relation))

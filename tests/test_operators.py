@@ -76,7 +76,8 @@ def test_a_salted_join_equals_a_plain_one(spark, monkeypatch):
 
 @pytest.mark.parametrize("cap", [1, 500])
 def test_some_rows_are_exactly_the_cap_even_among_copies(spark, cap):
-    base = spark.range(20_000).selectExpr("if(id < 400, 'small', string(id % 2)) AS source_relation", "id * (id % 2) AS load_id")
+    relation = "if(id < 400, 'small', string(id % 2)) AS source_relation"
+    base = spark.range(20_000).selectExpr(relation, "id * (id % 2) AS load_id")
     sizes = base.groupBy("source_relation").count().toDF("source_relation", "raw_rows")
     assert bag(some_rows(base, sizes, cap), "source_relation") == {("small",): min(cap, 400), ("0",): cap, ("1",): cap}
 

@@ -85,7 +85,8 @@ def test_stored_ids_are_not_shuffled_and_old_days_are_not_read(spark, warehouse,
 def test_unselected_sources_are_skipped_by_the_scan(spark, warehouse, settings, plan_of):
     for source in ("web", "shop"):
         warehouse.declare(source, "pages", included=source == "web")
-    raw = frame(spark, "id string, table_schema string, table_name string", [("a", "WEB", "pages"), ("b", "shop", "pages")])
+    rows = [("a", "WEB", "pages"), ("b", "shop", "pages")]
+    raw = frame(spark, "id string, table_schema string, table_name string", rows)
     raw.write.partitionBy("table_schema").parquet(f"{warehouse.path}/stacked.parquet")
     migration = Migration(spark, warehouse.path, settings.changed(layout=Layout(raw_tables=("stacked",))))
     assert re.search(r"PartitionFilters: .*lower\(table_schema.*web", plan_of(migration.build_base(), "formatted"))

@@ -66,8 +66,8 @@ def test_sql_reads_members_of_nested_contexts_by_path(spark, warehouse, named):
     texts = by_name(spark, named, "final_events")
     assert nested.columns == texts.columns
     for context in named.contexts:
-        ((as_nested,), _), ((as_text,), _) = rows_of(nested, f"to_json({context.column})"), rows_of(texts, context.column)
-        assert json.loads(as_nested) == json.loads(as_text)
+        as_text = nested.selectExpr(f"to_json({context.column})").first()[0]
+        assert json.loads(as_text) == json.loads(texts.first()[context.column])
 
 
 def test_three_exports_leave_each_event_once_in_one_folder(spark, warehouse, named):
@@ -79,7 +79,11 @@ def test_three_exports_leave_each_event_once_in_one_folder(spark, warehouse, nam
 
 @pytest.mark.parametrize(
     ("changes", "events"),
-    [({"time_range": TimeRange(end=at(days=1))}, 2), ({"keep_null_ids": True}, 4), ({"target": "dev", "dev_row_cap": 2}, 1)],
+    [
+        ({"time_range": TimeRange(end=at(days=1))}, 2),
+        ({"keep_null_ids": True}, 4),
+        ({"target": "dev", "dev_row_cap": 2}, 1),
+    ],
 )
 def test_release_checks_agree_with_the_saved_table(spark, warehouse, named, changes, events):
     def counted():
@@ -122,8 +126,8 @@ def test_relation_tables_are_found_through_their_manifest(spark, warehouse, sett
         ("other label", "ARCHIVE", "site", False, ["pages", "broken"]),
         ("elsewhere", "archive", "site", True, ["broken"]),
     ]
-    columns = "source_name string, database_name string, schema_name string, included boolean, table_names array<string>"
-    write("relation_manifest", columns, declared)
+    names = "source_name string, database_name string, schema_name string"
+    write("relation_manifest", f"{names}, included boolean, table_names array<string>", declared)
     pages = [(2, NOON, "a", "second"), (1, at(5), "a", "first"), (1, at(5), "a", "first")]
     write("site__pages", "load_id long, received_at timestamp_ntz, ID string, NAME string", pages)
     forms = [(at(minute), "b", f"minute {minute}") for minute in (7, 3, 9, 5)]
