@@ -38,8 +38,9 @@ class BlockMaxIndex:
             blocks, waiting = waiting[:at_once], waiting[at_once:]
             slots = np.full(len(bounds), -1)
             slots[blocks] = np.arange(len(blocks))
-            read = slots[run_blocks] >= 0
-            postings, factors, slot = _unfolded(self._run_offsets, runs[read], run_weights[read], slots[run_blocks[read]])
+            run_slots = slots[run_blocks]
+            read = run_slots >= 0
+            postings, factors, slot = _unfolded(self._run_offsets, runs[read], run_weights[read], run_slots[read])
             products = np.bincount(slot * self._block_rows + self._places[postings], factors * self._weights[postings])
             found = np.flatnonzero(products)
             rows = np.append(best_rows, blocks[found // self._block_rows] * self._block_rows + found % self._block_rows)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from clickloom.functions.expressions import named
 from clickloom.llm.columns import doc_id, whole_text
 from clickloom.llm.prefix_sums import hash_bucket, total_before, with_total_before
 from clickloom.sinks.scratch import Scratch, materialize
@@ -56,12 +57,13 @@ def assign_shards(
     """
     if (target_bytes is None) == (shards is None) or (shards or target_bytes or 0) < 1 or not dimensions:
         raise ValueError("Give at least one dimension, and either positive target bytes or a positive number of shards")
+    stand_ins = {name: f"carried_{place}" for place, name in enumerate(carry or {})}
     rows = docs.select(
         doc_id(),
         (F.octet_length(whole_text()).cast("long") + ROW_BYTES).alias("size"),
         F.xxhash64(whole_text()).alias("text_hash"),
         _values(docs, dimensions).alias("values"),
-        F.struct(F.lit(0).alias("slot"), *(value.alias(name) for name, value in (carry or {}).items())).alias("carried"),
+        *(carry[name].alias(stand_in) for name, stand_in in stand_ins.items()),
     )
     with Scratch(docs.sparkSession) as scratch:
         rows = scratch.save(rows)
@@ -71,7 +73,7 @@ def assign_shards(
         lot = F.xxhash64("doc_id", "text_hash")
         sharded = scratch.save(_with_shards(points, len(dimensions), shards).drop("keys"))
         placed = with_total_before(sharded, "slot", F.lit(1), ["shard"], hash_bucket(lot), [lot, "doc_id"])
-        extras = [F.col("carried")[name].alias(name) for name in carry or {}]
+        extras = [F.col(stand_in).alias(name) for name, stand_in in stand_ins.items()]
         return materialize(placed.select("doc_id", "size", "shard", "slot", *extras))
 
 
@@ -118,8 +120,7 @@ def _with_shards(points: DataFrame, dimensions: int, shards: int) -> DataFrame:
     """Walk all points down the tree. Node n of a level has the children 2n and 2n + 1 and a range of shards."""
     points, nodes = points.withColumn("node", F.lit(0)), [range(shards)]
     while any(len(node) > 1 for node in nodes):
-        cuts = _median_cuts(points, _first_searches(points, dimensions, nodes))
-        cut = _of_node({node: {"dimension": d, "key": key} for node, (d, key) in cuts.items()}, "dimension int, key long")
+        cut = _of_node(_median_cuts(points, _first_searches(points, dimensions, nodes)), "dimension int, key long")
         is_above = F.coalesce(F.col("keys")[cut["dimension"]] > cut["key"], F.lit(False))
         points = points.withColumn("node", 2 * F.col("node") + is_above.cast("int"))
         nodes = [half for node in nodes for half in _halves(node)]
@@ -148,8 +149,8 @@ def _search(dimension: int, low: int, high: int, rows: int, wanted: int) -> _Sea
     return _Search(dimension, low, high, 1 if rows <= HISTOGRAM_BINS else (high - low) // HISTOGRAM_BINS + 1, wanted)
 
 
-def _median_cuts(points: DataFrame, searches: dict[int, _Search]) -> dict[int, tuple[int, int]]:
-    """Each node's dimension and the highest key of its lower side. Every pass keeps the bin that holds the median."""
+def _median_cuts(points: DataFrame, searches: dict[int, _Search]) -> dict[int, dict]:
+    """Each node's `dimension` and the highest `key` of its lower side. Every pass keeps the median's bin."""
     cuts = {}
     while searches:
         fields = "dimension int, low long, high long, bin_width long, wanted long"
@@ -158,7 +159,7 @@ def _median_cuts(points: DataFrame, searches: dict[int, _Search]) -> dict[int, t
         # Rows outside the range share a null bin; a filter would be pushed down and repeat the walk through the tree.
         in_bin = F.expr("if(key BETWEEN search.low AND search.high, (key - search.low) DIV search.bin_width, NULL)")
         bins = keyed.groupBy("node", in_bin.alias("bin"), F.col("search.wanted").alias("wanted")).agg(
-            F.count("*").alias("rows"), F.sum("size").alias("size"), F.min("key").alias("low"), F.max("key").alias("high")
+            *named(rows="count(*)", size="sum(size)", low="min(key)", high="max(key)")
         )
         rest = bins.withColumn("wanted", F.col("wanted") - total_before("size", ["node"], [F.asc_nulls_last("bin")]))
         for median in rest.where("bin IS NOT NULL AND wanted >= 0 AND wanted < size").collect():
@@ -166,7 +167,7 @@ def _median_cuts(points: DataFrame, searches: dict[int, _Search]) -> dict[int, t
             if median.low < median.high:
                 searches[median.node] = _search(dimension, median.low, median.high, median.rows, median.wanted)
             else:
-                cuts[median.node] = dimension, median.low - (2 * median.wanted < median.size)
+                cuts[median.node] = {"dimension": dimension, "key": median.low - (2 * median.wanted < median.size)}
     return cuts
 
 

@@ -70,7 +70,8 @@ def build_index(
             nearest = nearest_centroids(matrix, shared.value, replicas)
             distances = np.column_stack([np.linalg.norm(matrix - shared.value[rank], axis=1) for rank in nearest.T])
             posted = distances <= border_ratio * distances[:, :1]
-            yield batch.append_column("lists", pa.ListArray.from_arrays(offsets_of(posted.sum(axis=1)), nearest[posted]))
+            posted_in = pa.ListArray.from_arrays(offsets_of(posted.sum(axis=1)), nearest[posted])
+            yield batch.append_column("lists", posted_in)
 
     saved = materialize(map_batches(rows, post, f"{rows.schema.toNullable().toDDL()}, lists array<int>"))
     list_ids = np.sort(saved.selectExpr("lists[0] AS list_id").distinct().toArrow()["list_id"].to_numpy())
@@ -129,10 +130,8 @@ def _sample(rows: DataFrame, count: int, limit: int, dimensions: int) -> np.ndar
 
 def _tiles(queries: DataFrame, vectors: DataFrame, block_rows: int) -> DataFrame:
     """The rows of both sides, copied so that each block of a list meets each block of that list's queries."""
-    probes, postings = (
-        side.select("vec_id", "embedding", F.explode("lists").alias("list_id"), F.lit(side is queries).alias("is_query"))
-        for side in (queries, vectors)
-    )
+    probes = queries.selectExpr("vec_id", "embedding", "explode(lists) AS list_id", "true AS is_query")
+    postings = vectors.selectExpr("vec_id", "embedding", "explode(lists) AS list_id", "false AS is_query")
     # One row per list, so its size is bounded like the centroids'.
     sizes = probes.unionByName(postings).groupBy("list_id")
     sizes = sizes.agg(
@@ -149,7 +148,8 @@ def _tiles(queries: DataFrame, vectors: DataFrame, block_rows: int) -> DataFrame
 
 def _nearest_in_tile(tile: pa.Table, dimensions: int, k: int) -> pa.Table:
     """A matrix product picks each query's contenders, with room for rounding; their distances are then exact."""
-    matrix, ids, is_query = as_matrix(tile["embedding"], dimensions), tile["vec_id"].to_numpy(), tile["is_query"].to_numpy()
+    matrix = as_matrix(tile["embedding"], dimensions)
+    ids, is_query = tile["vec_id"].to_numpy(), tile["is_query"].to_numpy()
     members, member_ids = matrix[~is_query], ids[~is_query]
     found = [(ids[:0], ids[:0], np.empty(0))]
     if len(members):

@@ -69,7 +69,9 @@ def metadata_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     dimensions = ["lang", "source", F.log1p(F.octet_length(whole_text()))]
     checksum = {"text_crc32": F.crc32(whole_text())}
     placed = assign_shards(read_table(spark, sf_dir, "documents"), dimensions, shards=40, carry=checksum)
-    return placed.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    return placed.selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
 
 
 def simhash_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

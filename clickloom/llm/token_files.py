@@ -94,7 +94,7 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document in the files: `doc_id`, `start` in the whole corpus, `n_tokens`, and little-endian 32-bit `ids`."""
+    """Every document in the files: `doc_id`, `start` in the corpus, `n_tokens`, and little-endian 32-bit `ids`."""
     files_uri = Folder(spark, f"{folder}/tokens").uri
 
     def read(batches: Batches) -> Batches:

@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.batches import Batches, map_batches, text_slices
@@ -50,7 +50,8 @@ def score_toxicity(
     """
     texts = docs.select(doc_key(), whole_text())
     with Scratch(docs.sparkSession) as scratch:
-        labelled = scratch.save(texts.join(F.broadcast(_sample(labels, max_examples)), _has_sampled_id()))
+        sampled = F.broadcast(_sample(labels, max_examples))
+        labelled = scratch.save(texts.join(sampled, F.col("doc_key.doc_id") == F.col("doc_id")))
         examples = labelled.groupBy("doc_key.text_hash").agg(F.min("doc_key").alias("doc_key"), F.max("toxic"))
         examples = F.broadcast(scratch.save(examples.drop("text_hash").toDF("doc_key", "toxic")))
         vocabulary = _telling_words(labelled.drop("toxic").join(examples, "doc_key"), max_terms)
@@ -128,10 +129,6 @@ def _sample(labels: DataFrame, limit: int) -> DataFrame:
     return by_id.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
 
 
-def _has_sampled_id() -> Column:
-    return F.col("doc_key.doc_id") == F.col("doc_id")
-
-
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct lower-case runs of letters and digits, and for each occurrence its text and its word.
 
@@ -166,9 +163,9 @@ def _telling_words(examples: DataFrame, limit: int) -> list[str]:
                 used = forms.indices.fill_null(-1).to_numpy()[occurrences]
                 pairs, uses = np.unique((owners << 32 | used)[used >= 0], return_counts=True)
                 uses, is_toxic = uses.clip(max=USES_PER_EXAMPLE), batch["toxic"].to_numpy()[pairs >> 32]
-                sums = {"uses": uses, "toxic_uses": uses * is_toxic, "toxic_texts": is_toxic}
-                sums = {name: np.bincount(pairs % 2**32, values, len(forms.dictionary)) for name, values in sums.items()}
-                yield pa.record_batch({"word": forms.dictionary} | {name: sums[name].astype(int) for name in sums})
+                measures = uses, uses * is_toxic, is_toxic
+                sums = (np.bincount(pairs % 2**32, each, len(forms.dictionary)).astype(np.int64) for each in measures)
+                yield pa.record_batch([forms.dictionary, *sums], ["word", "uses", "toxic_uses", "toxic_texts"])
 
     all_texts, all_toxic = examples.selectExpr("count(*)", "count_if(toxic = 1)").first()
     if not 0 < all_toxic < all_texts:

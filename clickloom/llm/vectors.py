@@ -22,7 +22,8 @@ def checked_vectors(vectors: DataFrame) -> tuple[DataFrame, int, int]:
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), usable)
     lengths = rows.groupBy(F.array_size("embedding").alias("length")).count().dropna()
     dimensions, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-    return rows.withColumn("embedding", F.when(F.array_size("embedding") == dimensions, rows.embedding)), dimensions, count
+    of_that_length = F.when(F.array_size("embedding") == dimensions, F.col("embedding"))
+    return rows.withColumn("embedding", of_that_length), dimensions, count
 
 
 def as_matrix(embeddings: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:

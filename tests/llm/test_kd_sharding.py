@@ -37,7 +37,8 @@ def test_shards_weigh_alike_amid_hot_values_and_copies(spark, monkeypatch):
 def test_cuts_run_across_the_widest_dimension_at_the_median(spark):
     grid = documents(spark, [(8 * x + y, f"{x}{y}", x, y) for x in range(8) for y in range(8)], "x int, y int")
     placed = assign_shards(grid, ["x", "y"], target_bytes=16 * 18)
-    assert dict(rows_of(placed, "doc_id", "shard")) == {8 * x + y: x // 4 * 2 + y // 4 for x in range(8) for y in range(8)}
+    quadrants = {8 * x + y: x // 4 * 2 + y // 4 for x in range(8) for y in range(8)}
+    assert dict(rows_of(placed, "doc_id", "shard")) == quadrants
 
 
 def test_awkward_rows_are_all_written_with_their_columns(spark, tmp_path):

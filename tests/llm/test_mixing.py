@@ -20,7 +20,8 @@ def mixed_rows():
 def plain_targets(sizes, weights, total):
     targets, free = {}, dict(weights)
     while free:
-        shares = {name: (total - sum(targets.values())) * weight / (sum(free.values()) or 1) for name, weight in free.items()}
+        per_weight = (total - sum(targets.values())) / (sum(free.values()) or 1)
+        shares = {name: per_weight * weight for name, weight in free.items()}
         capped = {name: 3 * sizes[name] for name in free if shares[name] > 3 * sizes[name]}
         targets |= capped or shares
         free = {name: weight for name, weight in free.items() if name not in targets}

@@ -36,7 +36,8 @@ def test_groups_equal_those_of_all_pairs(spark, bucket_rows):
     groups = smallest_reachable(ids, lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 4)
     assert {4, 5} <= {(a ^ b).bit_count() for a, b in pairwise(prints)}
     found = rows_of(simhash_groups(documents(spark, rows), bucket_rows=bucket_rows))
-    assert Counter((doc_id, bits % 2**64, group) for doc_id, bits, group, _ in found) == Counter(zip(ids, prints, groups))
+    unsigned = ((doc_id, bits % 2**64, group) for doc_id, bits, group, _ in found)
+    assert Counter(unsigned) == Counter(zip(ids, prints, groups))
 
 
 @pytest.mark.parametrize("distance", [0, 1, 3, 4])

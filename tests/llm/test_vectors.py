@@ -32,7 +32,8 @@ def test_close_groups_equal_those_of_all_pairs(spark, block_rows):
     ids = [*range(369, 0, -1), None, 329, 500]
     cosines = unit(vectors) @ unit(vectors).T
     groups = smallest_reachable(ids, lambda a, b: cosines[a, b] >= 0.9)
-    expected = [(vec_id, links - 1, group, vec_id == group) for vec_id, links, group in zip(ids, sum(cosines >= 0.9), groups)]
+    links = sum(cosines >= 0.9) - 1
+    expected = [(vec_id, count, group, vec_id == group) for vec_id, count, group in zip(ids, links, groups)]
     expected += [(vec_id, 0, vec_id, True) for vec_id, _ in unusable_rows(32)]
 
     vectors[-1] *= 1e300
