@@ -2,20 +2,22 @@
 
 import json
 import os
+import re
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from clickloom.llm.batches import binary_column, flat_bytes
+from clickloom.llm.batches import binary_column, flat_bytes, offsets_of, runs_within
 
 ID_TYPE = np.dtype("<u4")
-REMEMBERED_WORDS = 2**19
-LONGEST_REMEMBERED_WORD = 48
-WORDS_PER_CALL = 4096
+REMEMBERED_BYTES = 2**23
+BYTES_PER_CALL = 2**12
 # The first bytes, in UTF-8, of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
+_IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 
 
 def default_tokenizer() -> str:
@@ -28,8 +30,9 @@ def default_tokenizer() -> str:
 class Encoder:
     """Gives the ids that the tokenizer gives, without special tokens, but encodes each distinct word only once.
 
-    The byte-level split pattern always starts a new token at a space or line feed that precedes a visible character,
-    so texts can be cut there and their words looked up. Texts for any other kind of tokenizer are encoded uncut.
+    The byte-level split pattern always starts a new token at a blank before a visible character, and at a comma or
+    full stop after a letter or digit. So texts can be cut there and their words looked up. Texts for any other kind of
+    tokenizer are encoded uncut.
     """
 
     def __init__(self, path: str):
@@ -37,35 +40,73 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._starts_word = _word_starts(json.loads(self._tokenizer.to_str()))
-        self._known: dict[bytes, bytes] = {}
+        vocabulary = self._tokenizer.get_vocab()
+        # A byte-level vocabulary spells each byte as one character.
+        self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
+        self._known_words = self._known_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, with `end_id` after each, and the offsets between the texts."""
         data, offsets = flat_bytes(texts)
-        blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[offsets] = True
-        is_cut[blanks[self._starts_word[data[blanks + 1]] & ~is_cut[blanks + 1]]] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = self._cuts(data, offsets)
         words = binary_column(data, cuts).dictionary_encode()
-        encoded = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, id_offsets = flat_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
+        ids, id_offsets = flat_bytes(self._ids_of(words.dictionary).take(words.indices))
         bounds = id_offsets[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
         return np.insert(ids.view(ID_TYPE), bounds[1:], end_id), bounds + np.arange(len(bounds))
 
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        encoded = list(map(self._known.get, words))
-        unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(unknown), WORDS_PER_CALL):
-            places = unknown[first : first + WORDS_PER_CALL]
-            texts = [words[place].decode(errors="replace") for place in places]
-            for place, encoding in zip(places, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                encoded[place] = np.array(encoding.ids, ID_TYPE).tobytes()
-                if len(words[place]) <= LONGEST_REMEMBERED_WORD:
-                    self._known[words[place]] = encoded[place]
-        return encoded
+    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[offsets] = True
+        if self._starts_word.any():
+            blanks = np.flatnonzero(_is_blank(data[:-1]))
+            is_cut[blanks[self._starts_word[data[blanks + 1]] & ~is_cut[blanks + 1]]] = True
+            stops = 1 + np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord(".")))
+            is_cut[stops[_IS_ALPHANUMERIC[data[stops - 1]]]] = True
+        return np.flatnonzero(is_cut)
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. The first words met are remembered, and with them nearly all the frequent ones."""
+        # Words that this slice lacks all land in a spare last place.
+        places = np.full(len(words) + 1, -1)
+        places[pc.index_in(self._known_words, words).fill_null(-1).to_numpy()] = np.arange(len(self._known_words))
+        unknown = np.flatnonzero(places[:-1] < 0)
+        new_words, new_ids = self._encode_words(words.take(unknown))
+        places[unknown[new_words]] = len(self._known_words) + np.arange(len(unknown))
+        all_words = pa.concat_arrays([self._known_words, words.take(unknown[new_words])])
+        all_ids = pa.concat_arrays([self._known_ids, *new_ids])
+        kept = np.searchsorted(flat_bytes(all_words)[1], REMEMBERED_BYTES) - 1
+        self._known_words, self._known_ids = all_words[:kept], all_ids[:kept]
+        return all_ids.take(places[:-1])
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, list[pa.Array]]:
+        """The places of the words in some order, and their ids in that order.
+
+        Words that begin with their blank can follow any text, so they are encoded in runs, which is much faster.
+        """
+        data, offsets = flat_bytes(words)
+        starts = offsets[:-1]
+        second = data[np.minimum(starts + 1, offsets[1:] - 1)]
+        can_follow = _is_blank(data[starts]) & self._starts_word[second]
+        following = words.filter(can_follow)
+        runs = runs_within(flat_bytes(following)[1], BYTES_PER_CALL)
+        ids = [self._encode_each(words.filter(~can_follow)), *(self._encode_run(following[a:b]) for a, b in runs)]
+        return np.argsort(can_follow, kind="stable"), ids
+
+    def _encode_run(self, words: pa.Array) -> pa.Array:
+        data, offsets = flat_bytes(words)
+        (ids,) = self._tokenize([data.tobytes()])
+        token_offsets = offsets_of(self._token_bytes[ids])
+        if token_offsets[-1] != len(data):
+            return self._encode_each(words)
+        return binary_column(ids, np.searchsorted(token_offsets, offsets))
+
+    def _encode_each(self, words: pa.Array) -> pa.Array:
+        return pa.array([ids.tobytes() for ids in self._tokenize(words.to_pylist())], pa.binary())
+
+    def _tokenize(self, texts: list[bytes]) -> list[np.ndarray]:
+        decoded = [text.decode(errors="replace") for text in texts]
+        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+        return [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
 
 
 @cache
@@ -76,13 +117,17 @@ def encoder_for(path: str) -> Encoder:
     return Encoder(path)
 
 
+def _is_blank(data: np.ndarray) -> np.ndarray:
+    return (data == ord(" ")) | (data == ord("\n"))
+
+
 def _word_starts(settings: dict) -> np.ndarray:
     """For each byte, whether a text may be cut at a blank before it without changing the ids."""
     splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
     allowed = np.zeros(256, bool)
     is_byte_level = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
-    spans_blanks = any(token["rstrip"] or token["content"].split() != [token["content"]] for token in added)
-    if is_byte_level and not (spans_blanks or settings["normalizer"] or settings["model"].get("dropout")):
+    spans_cuts = any(token["rstrip"] or re.search(r"[\s,.]", token["content"]) for token in added)
+    if is_byte_level and not (spans_cuts or settings["normalizer"] or settings["model"].get("dropout")):
         allowed[ord("!") :] = True
         allowed[[*_WIDE_SPACE_LEADS, *(token["content"].encode()[0] for token in added)]] = False
     return allowed

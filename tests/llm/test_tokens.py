@@ -19,7 +19,8 @@ from clickloom.llm.tokenizing import default_tokenizer, encoder_for
 from tests.llm.samples import awkward_rows, documents, prose, token_ids
 from tests.support import bag, rows_of
 
-TRICKY = [" ", " ", "\n", "\t", "\r", "\x1c", "\x85", " ", " ", "　", "'s", "a", "7", ".", "é", "<|endoftext|>"]
+TRICKY = [*"  \n\t\r\x1c\x85\xa0  　a7.,é", "'s", "<|endoftext|>"]
+TEXTS = st.lists(st.sampled_from(TRICKY), max_size=14).map("".join) | st.text(max_size=20)
 
 
 def unpacked(ids):
@@ -27,7 +28,7 @@ def unpacked(ids):
 
 
 @settings(max_examples=400, deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from(TRICKY), max_size=14).map("".join) | st.text(max_size=20), min_size=1, max_size=4))
+@given(st.lists(TEXTS, min_size=1, max_size=4))
 @example(["ends in blank lines\n\n", "next"])
 def test_encoding_by_words_equals_encoding_whole_texts(texts):
     ids, offsets = encoder_for(default_tokenizer()).encode(pa.array(texts), end_id=0)
@@ -43,7 +44,8 @@ def test_other_tokenizers_see_whole_texts():
 @pytest.mark.parametrize("widths", [None, (32,), (1, 7, 13, 11), (8, 8, 8, 8)])
 def test_any_number_is_read_back_from_its_place(widths):
     chance = np.random.default_rng(0)
-    values = np.r_[0, 2**32 - 1, chance.integers(2**32, size=200_001) >> chance.integers(33, size=200_001)].astype("<u4")
+    of_all_lengths = chance.integers(2**32, size=200_001) >> chance.integers(33, size=200_001)
+    values = np.r_[0, 2**32 - 1, of_all_lengths].astype("<u4")
     places = chance.permutation(len(values))
     assert np.array_equal(direct_codes.access(direct_codes.encode(values, widths), places), values[places])
 
