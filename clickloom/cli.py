@@ -10,6 +10,7 @@ from clickloom.presets import DEFAULTS
 from clickloom.session import open_session
 from clickloom.settings import TARGETS, Settings, SourceSelection
 from clickloom.settings_file import job_options, load_settings
+from clickloom.sinks.scratch import results_freed
 from clickloom.sinks.tables import SavedTable
 
 JOB_MODULES = (migrate, enrich, validate, audit, profile, maintain, stream, analyze, learn)
@@ -43,11 +44,12 @@ def _run_job(options: argparse.Namespace) -> None:
         settings, (job, keywords) = _settings(options), _job(options)
     except (ValueError, OSError) as mistake:
         raise SystemExit(f"clickloom: {mistake}") from mistake
-    result = job(open_session(options.master), options.input, settings, **keywords)
-    if options.result:
-        result.write.parquet(options.result)
-    else:
-        result.show(options.rows, truncate=False)
+    with results_freed():
+        result = job(open_session(options.master), options.input, settings, **keywords)
+        if options.result:
+            result.write.parquet(options.result)
+        else:
+            result.show(options.rows, truncate=False)
 
 
 def _tend_table(options: argparse.Namespace) -> None:

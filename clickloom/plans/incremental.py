@@ -24,10 +24,10 @@ def append_load(migration: Migration, table: SavedTable, load: DataFrame, load_n
     """Migrate a load of base rows and append the events whose id isn't stored yet."""
     events = migration.stored_events(load, load_number)
     if not table.exists:
-        _continue(migration, table, events)
+        _continue(migration, table, load_number, events)
         return
     with staged(stored_rivals(migration, table, load).select(KEY)) as known:
-        _continue(migration, table, _keyed(events, table).join(known, KEY, "left_anti").drop(KEY))
+        _continue(migration, table, load_number, _keyed(events, table).join(known, KEY, "left_anti").drop(KEY))
 
 
 def merge_load(migration: Migration, table: SavedTable, load: DataFrame, load_number: int) -> None:
@@ -37,7 +37,7 @@ def merge_load(migration: Migration, table: SavedTable, load: DataFrame, load_nu
     """
     events = migration.stored_events(load, load_number)
     if not table.exists:
-        _continue(migration, table, events)
+        _continue(migration, table, load_number, events)
         return
     with staged(stored_rivals(migration, table, load)) as rivals:
         winners = (
@@ -48,7 +48,7 @@ def merge_load(migration: Migration, table: SavedTable, load: DataFrame, load_nu
                 f"* EXCEPT ({KEY}, beaten, earlier_load, first_load)", "least(earlier_load, first_load) AS first_load"
             )
         )
-        _continue(migration, table, winners, rivals.where("beaten"))
+        _continue(migration, table, load_number, winners, rivals.where("beaten"))
 
 
 def stored_rivals(migration: Migration, table: SavedTable, load: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def backfill(migration: Migration, table: SavedTable, base: DataFrame, window: T
     window_days = f"event_date BETWEEN to_date({literal(window.start)}) AND to_date({literal(window.end)})"
     fresh = migration.stored_events(base.where(in_window), backfilled=True)
     with staged(stored_rivals(migration, table, base.where(in_window)).where(f"{in_window} IS NOT TRUE")) as moved:
-        _continue(migration, table, fresh, moved, f"{window_days} AND {in_window}")
+        _continue(migration, table, 0, fresh, moved, f"{window_days} AND {in_window}")
 
 
 def reapply_rules(migration: Migration, table: SavedTable, base: DataFrame) -> DataFrame:
@@ -115,10 +115,11 @@ def _keyed(events: DataFrame, table: SavedTable) -> DataFrame:
 def _continue(
     migration: Migration,
     table: SavedTable,
+    load_number: int,
     events: DataFrame,
     superseded: DataFrame | None = None,
     replaces: str | None = None,
 ) -> None:
     """Add events that the saved base doesn't have, so the table no longer names that base as its origin."""
     sources = sorted({*table.notes.get("sources", ()), *migration.source_names()})
-    table.append(events, superseded, replaces, sources=sources)
+    table.append(events, superseded, replaces, sources=sources, load=load_number)

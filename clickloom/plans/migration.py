@@ -6,6 +6,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from datetime import date
 
@@ -21,7 +22,7 @@ from clickloom.operators.contexts import attach_contexts
 from clickloom.operators.lookups import small_lookup
 from clickloom.presets import DEFAULTS
 from clickloom.settings import Settings, SourceSelection
-from clickloom.sinks.scratch import scratch_folder
+from clickloom.sinks.scratch import runs_locally, scratch_folder
 from clickloom.sinks.tables import FileLayout, SavedTable
 from clickloom.sources.manifest import declared_relations, declared_tables, is_selected, relations_in
 from clickloom.sources.warehouse import Warehouse
@@ -40,6 +41,8 @@ COPIED_FIELDS = """
     mkt_content mkt_medium mkt_name mkt_term mkt_source mkt_campaign
 """.split()
 
+_log = logging.getLogger(__name__)
+
 
 def final_columns(settings: Settings) -> dict[str, str]:
     """The standard columns of the final table in order, with their types."""
@@ -124,6 +127,8 @@ class Migration:
     @computed_once
     def output_dir(self) -> str:
         """The folder of this target's saved tables."""
+        if not self.settings.output_dir and not runs_locally(self.spark):
+            _log.warning("No output_dir is set, so tables are saved in the scratch folder, where they may expire")
         return f"{self.settings.output_dir or scratch_folder(self.spark).path}/{self.settings.target}"
 
     def table(self, name: str, layout: FileLayout | None = None) -> SavedTable:
@@ -142,7 +147,7 @@ class Migration:
 
     def as_saved(self) -> Migration:
         """This migration over the sources of its saved final table, if there is one and the settings choose none."""
-        sources = self.final_table().notes.get("sources")
+        sources = self.settings.output_dir and self.final_table().notes.get("sources")
         if self.settings.sources or not sources:
             return self
         settings = self.settings.changed(sources=SourceSelection(include=tuple(sources)))
@@ -226,8 +231,8 @@ class Migration:
 
     def saved_events(self) -> DataFrame | None:
         """The saved final events; None if there is no such table and `read_saved` doesn't demand one."""
-        table = self.final_table()
-        return table.read() if table.exists or self.settings.read_saved else None
+        is_there = self.settings.output_dir and self.final_table().exists
+        return self.final_table().read() if is_there or self.settings.read_saved else None
 
     def classified_events(self) -> DataFrame:
         """The events of `base_events` without contexts, but with the base fields and route of their copy."""

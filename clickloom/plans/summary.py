@@ -1,6 +1,6 @@
 """A summary of the final table by day and relation that follows its loads, with a log of what each changed.
 
-The summary and the log both note which parts of the final table they have seen. So after a stop at any point, the
+The summary and the log both note which state of the final table they have seen. So after a stop at any point, the
 next call does just what is still missing.
 """
 
@@ -10,7 +10,7 @@ from clickloom.functions.envelopes import has_context
 from clickloom.functions.expressions import is_one_of, named, quoted
 from clickloom.plans.migration import Migration
 from clickloom.sinks.scratch import staged
-from clickloom.sinks.tables import PART, SavedTable
+from clickloom.sinks.tables import SavedTable
 
 SUMMARY_TABLE, LOG_TABLE = "daily_summary", "daily_summary_log"
 _GROUP = ("event_date", "source_relation")
@@ -27,12 +27,11 @@ def refresh_summary(migration: Migration, final: SavedTable) -> None:
     days = {part: seen[part] if part in seen else _days_of(final, part) for part in final.part_names}
     changed = sorted({day for part in seen.keys() ^ days.keys() for day in (seen | days)[part]})
     is_changed = is_one_of(_DAY, changed)
-    with staged(_count(migration, final.read_stored().where(is_changed), final.part_names[-1])) as counted:
-        after = counted.drop("load_number")
+    with staged(_count(migration, final.read_stored().where(is_changed))) as after:
         before = summary.read() if summary.exists else after.limit(0)
         if log.notes.get("final_version") != final.current.number:
-            load_number = counted.selectExpr("coalesce(max(load_number), 0)").first()[0]
-            log.append(_changes(before.where(is_changed), after, load_number), final_version=final.current.number)
+            changes = _changes(before.where(is_changed), after, final.notes.get("load", 0))
+            log.append(changes, final_version=final.current.number)
         summary.replace(before.where(f"NOT {is_changed}").union(after), days=days)
 
 
@@ -40,16 +39,10 @@ def _days_of(final: SavedTable, part: str) -> list[str]:
     return [day for (day,) in final.touched_by(part, "event_date").selectExpr(_DAY).collect()]
 
 
-def _count(migration: Migration, events: DataFrame, newest_part: str) -> DataFrame:
+def _count(migration: Migration, events: DataFrame) -> DataFrame:
     ui, email = (has_context(quoted(migration.settings.context(name).column)) for name in ("ui_element", "email_list"))
-    return events.groupBy(*_GROUP).agg(
-        *named(
-            event_count="count(*)",
-            ui_contexts=f"count_if({ui})",
-            email_contexts=f"count_if({email})",
-            load_number=f"max(last_load) FILTER (WHERE {is_one_of(PART, [newest_part])})",
-        )
-    )
+    counts = named(event_count="count(*)", ui_contexts=f"count_if({ui})", email_contexts=f"count_if({email})")
+    return events.groupBy(*_GROUP).agg(*counts)
 
 
 def _changes(before: DataFrame, after: DataFrame, load_number: int) -> DataFrame:

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.sinks.folders import OwnFolder
 
+# The tables materialized inside each open `results_freed` block.
+_open_blocks: list[list[OwnFolder]] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names. Only a local session may fall back to a temporary one."""
@@ -53,7 +56,21 @@ class Scratch:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return them from a scratch table, which stays for the plans built on it."""
-    return _write_and_read(rows, scratch_folder(rows.sparkSession).path)
+    folder = scratch_folder(rows.sparkSession)
+    if _open_blocks:
+        _open_blocks[-1].append(folder)
+    return _write_and_read(rows, folder.path)
+
+
+@contextmanager
+def results_freed() -> Iterator[None]:
+    """Remove at the end all scratch tables that this process materialized meanwhile. Use the results before then."""
+    _open_blocks.append([])
+    try:
+        yield
+    finally:
+        for folder in _open_blocks.pop():
+            folder.remove()
 
 
 @contextmanager

@@ -4,8 +4,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from clickloom.operators.graphs import connected_components
 from clickloom.sinks import tables
-from clickloom.sinks.scratch import shared_folder, staged
+from clickloom.sinks.scratch import results_freed, shared_folder, staged
 from clickloom.sinks.tables import KEY, FileLayout, SavedTable
 from tests.support import frame, rows_of
 
@@ -104,6 +105,15 @@ def test_staged_rows_lie_in_the_shared_folder_until_the_block_ends(spark):
     assert set(folder.iterdir()) == before
 
 
+def test_a_graph_leaves_only_its_result_and_that_can_be_freed(spark):
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(folder.iterdir())
+    with results_freed():
+        components = connected_components(spark.range(20).selectExpr("id AS a", "id + 1 AS b"))
+        assert components.count() == 21 and len(set(folder.iterdir()) - before) == 1
+    assert set(folder.iterdir()) == before
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
