@@ -78,11 +78,16 @@ def assign_shards(
 
 
 def write_shards(docs: DataFrame, folder: str, dimensions: Sequence[str | Column], target_bytes: int) -> None:
-    """Write the documents with all their columns to a new folder, one subfolder `shard=N` each, in slot order."""
+    """Write the documents with all their columns to a new folder, one subfolder `shard=N` each, in slot order.
+
+    The shards are found without the texts, which are then joined on by the id and a hash of the whole row.
+    """
     document = F.struct("*").dropFields("shard", "slot")
-    placed = assign_shards(docs, dimensions, target_bytes, carry={"document": document})
-    ordered = placed.select("document.*", "shard", "slot").repartition("shard").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(folder)
+    row_key = F.struct(doc_id(), F.xxhash64(F.to_json(document)).alias("hash"))
+    placed = assign_shards(docs, dimensions, target_bytes, carry={"row_key": row_key})
+    keyed = docs.select(row_key.alias("row_key"), document.alias("document")).dropDuplicates(["row_key"])
+    rows = keyed.join(placed, "row_key").select("document.*", "shard", "slot")
+    rows.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
 def _values(docs: DataFrame, dimensions: Sequence[str | Column]) -> Column:
