@@ -160,7 +160,8 @@ class Migration:
 
     def routes_in(self, base: DataFrame) -> DataFrame:
         """Like `routes`, for base rows from elsewhere, whose relations the manifest may not declare."""
-        return small_lookup(classify.relation_routes(relations_in(base, self.manifest), self.rename_rules))
+        relations = relations_in(base, self.manifest, self.settings.layout.manifest_in_any_case)
+        return small_lookup(classify.relation_routes(relations, self.rename_rules))
 
     def selected(self, sources: SourceSelection | None = None) -> DataFrame:
         """The relations to migrate, by the settings unless other sources are named."""
@@ -249,7 +250,7 @@ class Migration:
         layout = self.settings.layout
         if layout.relation_manifest:
             return declared_tables(self.warehouse.table(layout.relation_manifest), self.manifest, layout.database)
-        return declared_relations(self.manifest)
+        return declared_relations(self.manifest, layout.manifest_in_any_case)
 
     def _while_resolving_rules(self, task: Callable, contexts: bool):
         lookups = [lambda: self.routes, lambda: self.relation_rules] if contexts else [lambda: self.routes]

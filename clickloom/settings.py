@@ -86,7 +86,8 @@ class Layout:
         storage: A Spark file format, or "catalog" for tables of the session's catalog.
         raw_tables: Tables that stack several relations, told apart by `table_schema` and `table_name`.
             Without any, every declared relation is read as a table of its own.
-        relation_table: The name of such a table, made of the relation's lower-case `schema` and `table`.
+        manifest_in_any_case: Lower the names in the source manifest instead of taking them as written.
+        relation_table: The name of a relation's own table, made of its lower-case `schema` and `table`.
         relation_manifest: A table that declares the relations by `database_name`, `schema_name` and `table_names`,
             in any case. The source manifest then only supplies app ids.
         database: The `database_name` whose relations count; None takes all.
@@ -100,6 +101,7 @@ class Layout:
     static_rules: str = "static_context_rules"
     conditional_rules: str = "conditional_context_rules"
     inline_contexts: str = "inline_contexts"
+    manifest_in_any_case: bool = False
     relation_table: str = "{schema}/{table}"
     relation_manifest: str | None = None
     database: str | None = None

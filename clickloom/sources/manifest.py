@@ -7,11 +7,15 @@ from clickloom.functions.text import SOURCE
 from clickloom.settings import SourceSelection
 
 
-def declared_relations(manifest: DataFrame) -> DataFrame:
-    """One row per declared `source_relation`, with the name, the `included` flag and the app id of its source."""
-    tables = manifest.selectExpr("*", "explode(array_distinct(table_names)) AS table_name")
-    return tables.where("table_name IS NOT NULL").selectExpr(
-        "concat(source_name, '.', table_name) AS source_relation", "source_name", "included", "app_id AS source_app_id"
+def declared_relations(manifest: DataFrame, any_case: bool = False) -> DataFrame:
+    """One row per declared `source_relation`, with the name, the `included` flag and the app id of its source.
+
+    Names are taken as written, unless `any_case` has them lowered like those of the raw rows.
+    """
+    relation = "concat(source_name, '.', name)"
+    relations = f"transform(array_compact(table_names), name -> {f'lower({relation})' if any_case else relation})"
+    return manifest.selectExpr(
+        f"explode(array_distinct({relations})) AS source_relation", "source_name", "included", "app_id AS source_app_id"
     )
 
 
@@ -29,10 +33,12 @@ def declared_tables(relation_manifest: DataFrame, manifest: DataFrame, database:
     return once.join(app_ids, "schema", "left").drop("schema")
 
 
-def relations_in(base: DataFrame, manifest: DataFrame) -> DataFrame:
+def relations_in(base: DataFrame, manifest: DataFrame, any_case: bool = False) -> DataFrame:
     """The relations that occur in base rows, declared or not, with the app id of their source."""
     relations = base.select("source_relation").distinct().selectExpr("*", f"{SOURCE} AS source_name")
-    return relations.join(manifest.selectExpr("source_name", "app_id AS source_app_id"), "source_name", "left")
+    name = "lower(source_name)" if any_case else "source_name"
+    app_ids = manifest.selectExpr(f"{name} AS source_name", "app_id AS source_app_id")
+    return relations.join(app_ids, "source_name", "left")
 
 
 def is_selected(sources: SourceSelection | None) -> str:

@@ -118,6 +118,14 @@ def test_sql_readers_see_each_new_final_table_under_one_name(spark, migration, w
     assert ids(spark.table("migrated.prod_final_events")) == "abc"
 
 
+def test_a_manifest_in_upper_case_counts_only_if_the_layout_says_so(migration, warehouse, settings):
+    warehouse.declare("SHOP", "PAGES", "Pages", app_id="store")
+    warehouse.add("web_pages", warehouse.raw("shop.pages", "c"))
+    assert ids(migration().plain_events()) == "ab"
+    events = migration(layout=replace(settings.layout, manifest_in_any_case=True)).plain_events()
+    assert rows_of(events.where("event_id = 'c'"), "app_id") == [("store",)]
+
+
 def test_rule_tables_need_no_ids(spark, migration, warehouse, settings):
     columns = "target_event string, source_pattern string, pattern_type string, priority int, is_active boolean"
     frame(spark, columns, [("page_view", "%", "LIKE", 1, True)]).write.parquet(f"{warehouse.path}/plain.parquet")
