@@ -15,6 +15,8 @@ SESSION_OPTIONS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Listing a year of day folders directly is quicker than starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
+    # Spark describes the plan anew after every stage, which for plans this wide is slow in the default, long form.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 
