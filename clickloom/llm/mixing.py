@@ -69,8 +69,9 @@ def mix_sources(
         placed = with_total_before(ranked, "first_word", "size", ["source_rank"], hash_bucket(lot), [lot, "row_key"])
         placed = materialize(placed)
     slots = _slots(_shard_counts(sources, shard_blocks, seed), sources, block_words, shard_blocks, seed)
-    filled = slots.join(_blocks(placed, block_words), ["source_rank", "block"]).where("offset < words")
-    pieces = filled.withColumn("length", F.expr("least(length, words - offset)"))
+    # Slots unfold from the tiny table of sources, so without the hint Spark takes them for small and broadcasts them.
+    filled = slots.hint("merge").join(_blocks(placed, block_words), ["source_rank", "block"])
+    pieces = filled.where("offset < words").withColumn("length", F.expr("least(length, words - offset)"))
     place = ["source_rank", "first_word", "size"]
     documents = placed.join(pieces.groupBy(*place).agg(F.sum("length").alias("taken")), place, "left")
     return Mix(
@@ -163,7 +164,7 @@ def _shard_counts(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame
 
 def _slots(counts: DataFrame, sources: DataFrame, block_words: int, shard_blocks: int, seed: int) -> DataFrame:
     """Every `slot` of every `shard` with its source, `epoch` and `block`, and how many `words` it may take."""
-    numbered = counts.join(sources, "source_rank").withColumns(
+    numbered = counts.hint("merge").join(sources, "source_rank").withColumns(
         {
             "first_draw": total_before("count", ["source_rank"], ["shard"]),
             "first_slot": total_before("count", ["shard"], ["source_rank"]),
