@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.llm.columns import doc_id, whole_text
+from clickloom.llm.partitions import deal_out
 from clickloom.llm.prefix_sums import hash_bucket, total_before, with_total_before
 from clickloom.sinks.scratch import Scratch, materialize
 
@@ -29,8 +30,8 @@ class Mix:
         documents: A row per input row: `doc_id`, `source`, its `size` in words, the `source_size`, the source's
             `target`, and the words `taken` from the document, repeats counted.
         pieces: The mixed stream, a row per stretch of a document in a block: `shard`, `slot` there, `offset` in the
-            block, `doc_id`, `epoch`, the words' `start` and `length` in the document, and the `row_key` and
-            `first_word` by which `mixed_documents` finds the input row.
+            block, `doc_id`, `epoch`, the words' `start` and `length` in the document, and the `origin` by
+            which `mixed_documents` finds the input row.
     """
 
     documents: DataFrame
@@ -52,6 +53,7 @@ def mix_sources(
     (from 0 by code point, null last). No target exceeds `max_epochs` times its source; the excess goes to the others by
     weight. The shards' multinomial counts are conditioned on those targets and a source's last block is cut short, so
     every source gives its target to the nearest word. The result depends on the seed, not on the partitioning.
+    The targets are worked out in one task from one row per source, so sources should number at most in the millions.
 
     A null source is a source of its own. A null or empty text has no words and gives none; a long one spans many
     blocks. Repeated rows and rows without an id are documents like any other. Other columns are ignored, and an empty
@@ -74,9 +76,10 @@ def mix_sources(
     pieces = filled.where("offset < words").withColumn("length", F.expr("least(length, words - offset)"))
     place = ["source_rank", "first_word", "size"]
     documents = placed.join(pieces.groupBy(*place).agg(F.sum("length").alias("taken")), place, "left")
+    origin = F.struct("row_key", "first_word", "size").alias("origin")
     return Mix(
         documents.selectExpr("row_key.doc_id", "source", "size", "source_size", "target", "nvl(taken, 0) AS taken"),
-        pieces.select("shard", "slot", "offset", "row_key.doc_id", "epoch", "start", "length", "row_key", "first_word"),
+        pieces.select("shard", "slot", "offset", "row_key.doc_id", "epoch", "start", "length", origin),
     )
 
 
@@ -87,17 +90,17 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     it. Documents that the mix leaves out are absent, and repeated ones keep their id.
     """
     stretches = F.sort_array(F.collect_list(F.struct("start", "length"))).alias("stretches")
-    visits = mix.pieces.groupBy("row_key", "first_word", "epoch").agg(stretches, F.sum("length").alias("taken"))
+    visits = mix.pieces.groupBy("origin", "epoch").agg(stretches, F.sum("length").alias("taken"))
     keyed = docs.select(_row_key(), F.struct("*").alias("document")).dropDuplicates(["row_key"])
 
-    def taken_text(words: Column) -> Column:
-        parts = F.transform("stretches", lambda part: F.slice(words, part["start"] + 1, part["length"]))
-        return F.when(F.size(words) == F.col("taken"), text).otherwise(F.array_join(F.flatten(parts), ""))
+    def taken_words(words: Column) -> Column:
+        return F.flatten(F.transform("stretches", lambda part: F.slice(words, part["start"] + 1, part["length"])))
 
-    text = F.col("document.text")
     # As the argument of a function, the words are split once and not once per stretch.
-    cut = F.transform(F.array(F.regexp_extract_all(text, F.lit(rf"{WORD}\s*"), 0)), taken_text)[0]
-    return keyed.join(visits, "row_key").select(F.inline(F.array(F.col("document").withField("text", cut))))
+    taken = F.transform(F.array(F.regexp_extract_all("document.text", F.lit(rf"{WORD}\s*"), 0)), taken_words)[0]
+    text = F.when(F.col("taken") == F.col("origin.size"), F.col("document.text")).otherwise(F.array_join(taken, ""))
+    visited = keyed.join(visits, F.col("row_key") == F.col("origin.row_key"))
+    return visited.select(F.col("document").withField("text", text).alias("document")).select("document.*")
 
 
 def permuted(index: Column, size: Column, key: Column) -> Column:
@@ -154,10 +157,8 @@ def _shard_counts(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame
     """The `count` of each source in each `shard`: every slot draws from one urn that holds all sources' draws."""
     chunk_starts = F.explode(F.sequence(F.lit(0), F.col("draws") - 1, F.lit(DRAWS_PER_CHUNK))).alias("chunk")
     chunks = sources.where("draws > 0").select("source_rank", "draws", "draws_before", "all_draws", chunk_starts)
-    # The chunks are few bytes but much work, so their number of partitions is stated and not left to be coalesced.
-    tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     draw = F.expr(f"explode(sequence(chunk, least(chunk + {DRAWS_PER_CHUNK}, draws) - 1))")
-    draws = chunks.repartition(tasks, "source_rank", "chunk").withColumn("draw", draw)
+    draws = deal_out(chunks, "source_rank", "chunk").withColumn("draw", draw)
     drawn = draws.withColumn("slot", permuted(F.col("draws_before") + F.col("draw"), F.col("all_draws"), F.lit(seed)))
     return drawn.groupBy(F.expr(f"slot DIV {shard_blocks}").alias("shard"), "source_rank").count()
 
@@ -170,8 +171,7 @@ def _slots(counts: DataFrame, sources: DataFrame, block_words: int, shard_blocks
             "first_slot": total_before("count", ["shard"], ["source_rank"]),
         }
     )
-    tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slots = numbered.repartition(tasks, "shard", "source_rank").selectExpr("*", "explode(sequence(0, count - 1)) AS nth")
+    slots = deal_out(numbered, "shard", "source_rank").selectExpr("*", "explode(sequence(0, count - 1)) AS nth")
     slots = slots.selectExpr(
         "shard",
         "source_rank",

@@ -24,6 +24,7 @@ from clickloom.llm import direct_codes
 from clickloom.llm.batches import Batches, binary_column, map_batches, offsets_of, runs_within, text_slices
 from clickloom.llm.columns import doc_id, whole_text
 from clickloom.llm.direct_codes import WORD, Level
+from clickloom.llm.partitions import deal_out
 from clickloom.llm.prefix_sums import with_total_before
 from clickloom.llm.tokenizing import default_tokenizer, encoder_for
 from clickloom.sinks.folders import Folder
@@ -110,9 +111,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 }
                 yield pa.record_batch(columns)
 
-    # The manifest is tiny, so without a stated number of partitions a few tasks would read all the files.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    files = spark.read.parquet(f"{folder}/manifest").repartition(tasks, "start")
+    files = deal_out(spark.read.parquet(f"{folder}/manifest"), "start")
     return map_batches(files, read, "doc_id long, start long, n_tokens long, ids binary")
 
 

@@ -46,10 +46,10 @@ def test_each_source_gives_its_target_and_no_word_comes_again_before_all_have_co
 
 def test_shards_are_full_and_mixed_and_depend_only_on_the_seed(spark):
     docs = documents(spark, mixed_rows(), "source string")
-    pieces = mix_sources(docs, WEIGHTS, **SMALL_BLOCKS).pieces.drop("row_key")
+    pieces = mix_sources(docs, WEIGHTS, **SMALL_BLOCKS).pieces.drop("origin")
     filled, hot = Counter(), defaultdict(set)
     sources = {doc_id: source for doc_id, _, source in mixed_rows()}
-    for shard, slot, offset, doc_id, _, _, length, _ in sorted(rows_of(pieces), key=lambda piece: piece[:3]):
+    for shard, slot, offset, doc_id, _, _, length in sorted(rows_of(pieces), key=lambda piece: piece[:3]):
         assert offset == filled[shard, slot]
         filled[shard, slot] += length
         hot[shard] |= {slot} if sources[doc_id] == "hot" else set()
@@ -57,8 +57,8 @@ def test_shards_are_full_and_mixed_and_depend_only_on_the_seed(spark):
     assert sum(words != 16 for words in filled.values()) <= 4 * len(WEIGHTS)
     hot_share = sum(map(len, hot.values())) / len(filled)
     assert all(abs(len(hot[shard]) / 200 - hot_share) < 0.15 for shard in range(len(filled) // 200))
-    assert bag(mix_sources(docs.repartition(3), WEIGHTS, **SMALL_BLOCKS).pieces.drop("row_key")) == bag(pieces)
-    assert bag(mix_sources(docs, WEIGHTS, seed=1, **SMALL_BLOCKS).pieces.drop("row_key")) != bag(pieces)
+    assert bag(mix_sources(docs.repartition(3), WEIGHTS, **SMALL_BLOCKS).pieces.drop("origin")) == bag(pieces)
+    assert bag(mix_sources(docs, WEIGHTS, seed=1, **SMALL_BLOCKS).pieces.drop("origin")) != bag(pieces)
 
 
 def test_mixed_documents_hold_the_words_taken_and_need_no_python(spark, capsys):
