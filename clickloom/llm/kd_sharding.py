@@ -177,6 +177,6 @@ def _median_cuts(points: DataFrame, searches: dict[int, _Search]) -> dict[int, d
 
 
 def _of_node(entries: Mapping[int, dict], fields: str) -> Column:
-    """The entry of a row's node, or null. The table has a few numbers per shard and becomes one constant of the plan."""
+    """The entry of a row's node, or null. The table has a few numbers per shard and is one constant of the plan."""
     table = json.dumps([entries.get(node) for node in range(max(entries, default=0) + 1)])
     return F.get(F.from_json(F.lit(table), f"array<struct<{fields}>>"), F.col("node"))
