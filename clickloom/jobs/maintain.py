@@ -33,7 +33,7 @@ def append_new_events(
 ) -> DataFrame:
     """Migrate the rows load by load, appending only events whose id isn't stored yet."""
     migration = Migration(spark, data_dir, settings).prepare()
-    return append_loads(migration, cut_into_loads(migration.base_events(), loads))
+    return append_loads(migration, cut_into_loads(migration.build_base(), loads))
 
 
 def merge_late_copies(
@@ -41,7 +41,7 @@ def merge_late_copies(
 ) -> DataFrame:
     """Migrate the rows load by load, replacing a stored event whenever a better copy arrives."""
     migration = Migration(spark, data_dir, settings).prepare()
-    return merge_loads(migration, cut_into_loads(migration.base_events(), loads))
+    return merge_loads(migration, cut_into_loads(migration.build_base(), loads))
 
 
 def monitor_ongoing_migration(
@@ -51,7 +51,7 @@ def monitor_ongoing_migration(
     migration = Migration(spark, data_dir, settings).prepare()
     final = migration.final_table()
     refresh_summary(migration, final)
-    for number, rows in cut_into_loads(migration.base_events(), loads):
+    for number, rows in cut_into_loads(migration.build_base(), loads):
         incremental.merge_load(migration, final, rows, number)
         refresh_summary(migration, final)
     return migration.table(LOG_TABLE).read()
@@ -65,7 +65,7 @@ def backfill_event_days(
     If there is no such table yet, it starts from the rows received before the window's end.
     """
     migration = Migration(spark, data_dir, settings).prepare()
-    base, table = migration.base_events(), migration.final_table()
+    base, table = migration.build_base(), migration.final_table()
     if not table.exists:
         on_time = base.where(within("collector_tstamp", TimeRange(end=window.end)))
         incremental.append_load(migration, table, on_time, 0)

@@ -145,7 +145,7 @@ def ramp_row_caps(
 ) -> DataFrame:
     """Rehearse the migration at rising, repeatable row caps per relation and show how each source grows."""
     migration = Migration(spark, data_dir, settings).prepare(contexts=False)
-    return reconciliation.growth_by_cap(migration.base_events(), migration.routes, caps)
+    return reconciliation.growth_by_cap(migration.build_base(), migration.routes, caps)
 
 
 def release_with_rollback(

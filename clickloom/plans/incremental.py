@@ -11,7 +11,7 @@ from clickloom.functions.expressions import literal
 from clickloom.functions.times import within
 from clickloom.operators.classify import COPY_ORDER, name_events, route
 from clickloom.operators.lookups import same_key
-from clickloom.plans.migration import Migration
+from clickloom.plans.migration import BASE_TABLE, Migration
 from clickloom.settings import TimeRange
 from clickloom.sinks.scratch import materialize, staged
 from clickloom.sinks.tables import KEY, PART, SavedTable
@@ -120,6 +120,7 @@ def _continue(
     superseded: DataFrame | None = None,
     replaces: str | None = None,
 ) -> None:
-    """Add events that the saved base doesn't have, so the table no longer names that base as its origin."""
+    """Add events that the saved base doesn't have, and note that the table has outgrown it."""
     sources = sorted({*table.notes.get("sources", ()), *migration.source_names()})
-    table.append(events, superseded, replaces, sources=sources, load=load_number)
+    base = migration.table(BASE_TABLE).part_names
+    table.append(events, superseded, replaces, sources=sources, load=load_number, outgrown_base=base)

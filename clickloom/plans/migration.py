@@ -219,10 +219,19 @@ class Migration:
         return self.build_final(base, *extra, routes=routes)
 
     def base_events(self) -> DataFrame:
-        """The base rows for reports: the saved table with `read_saved`, else straight from the raw tables."""
-        if self.settings.read_saved:
-            return self.table(BASE_TABLE).read().where(within("derived_tstamp", self.settings.time_range))
-        return self.build_base()
+        """The base rows for reports: the saved table with `read_saved`, else straight from the raw tables.
+
+        Loads continue only the final table. Once that has outgrown the saved base, its sources' raw rows are used.
+        """
+        if not self.settings.read_saved:
+            return self.build_base()
+        if self.has_outgrown_base():
+            return self.build_base(SourceSelection(include=tuple(self.final_table().notes["sources"])))
+        return self.table(BASE_TABLE).read().where(within("derived_tstamp", self.settings.time_range))
+
+    def has_outgrown_base(self) -> bool:
+        """Whether loads have added events to the final table since the base was last saved."""
+        return self.final_table().notes.get("outgrown_base") == self.table(BASE_TABLE).part_names
 
     def final_events(self) -> DataFrame:
         """The final events for reports: the saved table with `read_saved`, else straight from the raw tables."""

@@ -44,6 +44,8 @@ def run_migration(
         raise ValueError(f"Choose stages from {STAGES}, not {sorted(unknown)}")
     runs_both, attempt = set(stages) == set(STAGES), None
     base_table, final_table = migration.table(BASE_TABLE), migration.final_table()
+    if "base" not in {*stages, *views} and migration.has_outgrown_base():
+        raise ValueError("The final table has taken in loads that the saved base lacks; run the base stage too")
     if runs_both and not views:
         _, attempt = side_by_side(migration.spark, [migration.prepare, lambda: _attempt_id(migration, final_table)])
 

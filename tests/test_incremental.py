@@ -1,7 +1,7 @@
 import pytest
 
 from clickloom import Migration, SourceSelection, TimeRange, run_migration
-from clickloom.jobs import maintain, migrate, stream, validate
+from clickloom.jobs import audit, maintain, migrate, stream, validate
 from clickloom.plans import incremental
 from clickloom.plans.migration import FINAL_TABLE
 from clickloom.plans.summary import SUMMARY_TABLE
@@ -89,8 +89,11 @@ def test_loads_streams_and_backfills_all_continue_the_migrated_table(spark, ware
     final = stream.stream_merge_final_events(spark, warehouse.path, settings)
 
     assert bag(final) == bag(Migration(spark, warehouse.path).final_events()) and final.count() == 12
-    saved = validate.health_check(spark, warehouse.path, settings.changed(read_saved=True))
-    assert rows_of(saved) == rows_of(validate.health_check(spark, warehouse.path))
+    for report in (validate.health_check, audit.duplicate_id_overlap):
+        from_saved = report(spark, warehouse.path, settings.changed(read_saved=True))
+        assert bag(from_saved) == bag(report(spark, warehouse.path))
+    with pytest.raises(ValueError, match="run the base stage too"):
+        run_migration(Migration(spark, warehouse.path, settings), ["final"])
 
 
 @pytest.mark.parametrize("stopped_table", ["daily_summary_log", "daily_summary"])
