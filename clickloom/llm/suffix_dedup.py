@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from clickloom.llm.batches import Batches, map_batches, offsets_of, spread
 from clickloom.llm.columns import doc_key, whole_text
+from clickloom.llm.partitions import deal_out
 from clickloom.llm.segments import find_segments, split_segments, with_content
 from clickloom.llm.suffix_array import suffix_array
 from clickloom.operators.conform import union_all
 from clickloom.sinks.scratch import Scratch, materialize
 
-BYTES_PER_SUFFIX_ARRAY = 2**17
+BYTES_PER_SUFFIX_ARRAY = 2**15
 BYTES_PER_COMPARISON = 2**22
 _SPAN = pa.schema({"doc_id": pa.int64(), "text_hash": pa.int64(), "start": pa.int32(), "end": pa.int32()})
 
@@ -68,7 +69,8 @@ def repeated_spans(docs: DataFrame, window_bytes: int = 400, anchor_segments: in
             if "content" not in contested.columns:
                 contested = scratch.save(with_content(contested, texts))
             is_crowded = (F.col("variants") > anchor_segments) & F.lit(anchor_bytes < window_bytes)
-            found += [copied, _matched_spans(contested.join(anchors.where(~is_crowded), "anchor"), window_bytes)]
+            matched = _matched_spans(contested.join(anchors.where(~is_crowded), "anchor"), window_bytes)
+            found += [copied, scratch.save(matched)]
             if anchors.where(is_crowded).isEmpty():
                 return materialize(_maximal_runs(union_all(found)))
             crowded = contested.join(anchors.where(is_crowded), "anchor", "left_semi")
@@ -107,7 +109,7 @@ def _matched_spans(segments: DataFrame, window_bytes: int) -> DataFrame:
         for portion in _portions(batches):
             yield _repeats_in(_stitched(portion), window_bytes)
 
-    dealt = segments.repartition(F.col("leader.text_hash"), F.expr(f"leader.start DIV {BYTES_PER_SUFFIX_ARRAY}"))
+    dealt = deal_out(segments, "leader.text_hash", F.expr(f"leader.start DIV {BYTES_PER_SUFFIX_ARRAY}"))
     ordered = dealt.sortWithinPartitions("leader", "anchor").select("anchor", "doc_key.*", "start", "content")
     return map_batches(ordered, search, "doc_id long, text_hash long, start int, end int")
 
