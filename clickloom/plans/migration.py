@@ -113,10 +113,15 @@ class Migration:
         declared, rules = side_by_side(self.spark, [lambda: self._declarations, lambda: self.rename_rules])
         return small_lookup(classify.relation_routes(declared, rules))
 
+    @computed_once
+    def fresh_base(self) -> DataFrame:
+        """The base rows of the selected sources, straight from the raw tables."""
+        return self.build_base()
+
     @computed_once
     def relation_sizes(self) -> DataFrame:
         """The `raw_rows` that each selected relation has for the base."""
-        return small_lookup(self.build_base().groupBy("source_relation").agg(*named(raw_rows="count(*)")))
+        return small_lookup(self.fresh_base.groupBy("source_relation").agg(*named(raw_rows="count(*)")))
 
     @computed_once
     def relation_rules(self) -> DataFrame | None:

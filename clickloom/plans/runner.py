@@ -3,6 +3,7 @@
 import hashlib
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame
 
@@ -44,17 +45,19 @@ def run_migration(
         raise ValueError(f"Choose stages from {STAGES}, not {sorted(unknown)}")
     runs_both, attempt = set(stages) == set(STAGES), None
     base_table, final_table = migration.table(BASE_TABLE), migration.final_table()
+    base_rows = cache(lambda: _base_rows(migration))
     if "base" not in {*stages, *views} and migration.has_outgrown_base():
         raise ValueError("The final table has taken in loads that the saved base lacks; run the base stage too")
     if runs_both and not views:
-        _, attempt = side_by_side(migration.spark, [migration.prepare, lambda: _attempt_id(migration, final_table)])
+        starts = [lambda: _attempt_id(migration, final_table), migration.prepare, base_rows]
+        attempt, *_ = side_by_side(migration.spark, starts)
 
     if "base" in views:
         base = lasting_views.create_base_view(migration)
     elif "base" not in stages or (resume and attempt and base_table.notes.get("attempt") == attempt):
         base = base_table.read()
     else:
-        base = base_table.replace(_base_rows(migration), attempt=attempt, sources=migration.source_names())
+        base = base_table.replace(base_rows(), attempt=attempt, sources=migration.source_names())
     if "final" not in stages:
         return MigrationResult(base, None)
 
@@ -90,7 +93,7 @@ def base_behind(migration: Migration, final: SavedTable) -> DataFrame:
 
 
 def _base_rows(migration: Migration) -> DataFrame:
-    base, settings = migration.build_base(), migration.settings
+    base, settings = migration.fresh_base, migration.settings
     if settings.target == "dev":
         base = some_rows(base, migration.relation_sizes, settings.dev_row_cap)
     return objects_as_json(base, settings)
