@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+KEY_TYPE = "struct<doc_id: long, text_hash: long>"
+
 
 def doc_id() -> Column:
     """The document's id as a long."""
@@ -14,9 +16,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 
 
-def doc_key() -> Column:
-    """A join key that is never null and tells documents apart even where ids are null or repeated."""
-    return F.struct(doc_id(), F.xxhash64(whole_text()).alias("text_hash")).alias("doc_key")
+def doc_key(*more: Column) -> Column:
+    """A join key that is never null and tells documents apart, by their text and any `more`, even if ids repeat."""
+    key = F.struct(doc_id(), F.xxhash64(whole_text(), *more))
+    # This is the type that a saved key has. With any other, a join casts the key and so forgets its partitioning.
+    return key.cast(KEY_TYPE).alias("doc_key")
 
 
 def in_fold(fold: int, folds: int) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from clickloom.functions.expressions import named
-from clickloom.llm.columns import doc_id, whole_text
+from clickloom.llm.columns import doc_id, doc_key, whole_text
 from clickloom.llm.prefix_sums import hash_bucket, total_before, with_total_before
 from clickloom.sinks.scratch import Scratch, materialize
 
@@ -83,7 +83,7 @@ def write_shards(docs: DataFrame, folder: str, dimensions: Sequence[str | Column
     The shards are found without the texts, which are then joined on by the id and a hash of the whole row.
     """
     document = F.struct("*").dropFields("shard", "slot")
-    row_key = F.struct(doc_id(), F.xxhash64(F.to_json(document)).alias("hash"))
+    row_key = doc_key(F.to_json(document))
     placed = assign_shards(docs, dimensions, target_bytes, carry={"row_key": row_key})
     keyed = docs.select(row_key.alias("row_key"), document.alias("document")).dropDuplicates(["row_key"])
     rows = keyed.join(placed, "row_key").select("document.*", "shard", "slot")

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.llm.columns import doc_id, whole_text
+from clickloom.llm.columns import doc_key, whole_text
 from clickloom.llm.partitions import deal_out
 from clickloom.llm.prefix_sums import hash_bucket, total_before, with_total_before
 from clickloom.sinks.scratch import Scratch, materialize
@@ -117,7 +117,7 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
 
 
 def _row_key() -> Column:
-    return F.struct(doc_id(), F.xxhash64(whole_text(), F.col("source").cast("string")).alias("hash")).alias("row_key")
+    return doc_key(F.col("source").cast("string")).alias("row_key")
 
 
 def _targets(sized: DataFrame, weights: Mapping | Column, total_share: float, max_epochs: int) -> DataFrame:

@@ -15,10 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.batches import Batches, flat_bytes, map_batches, text_slices
+from clickloom.llm.columns import KEY_TYPE
 
-SEGMENT = (
-    "doc_key struct<doc_id: long, text_hash: long>, start int, length int, anchor_at int, anchor long, digest long"
-)
+SEGMENT = f"doc_key {KEY_TYPE}, start int, length int, anchor_at int, anchor long, digest long"
 WINDOWS_PER_STEP = 2**16
 BANDS = 16
 _MULTIPLIER = 0x9E3779B97F4A7C15

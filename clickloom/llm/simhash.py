@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.batches import Batches, lower_words, map_batches, offsets_of, spread, text_slices
-from clickloom.llm.columns import doc_key, whole_text
+from clickloom.llm.columns import KEY_TYPE, doc_key, whole_text
 from clickloom.llm.components import Forest, smallest_linked_ids
 from clickloom.sinks.scratch import Scratch, materialize
 
@@ -70,8 +70,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
         for batch in text_slices(batches):
             yield pa.record_batch({"doc_key": batch["doc_key"], "fingerprint": _simhash(batch["text"], shingle_words)})
 
-    schema = "doc_key struct<doc_id: long, text_hash: long>, fingerprint long"
-    return map_batches(docs.select(doc_key(), whole_text()), fingerprint, schema)
+    return map_batches(docs.select(doc_key(), whole_text()), fingerprint, f"doc_key {KEY_TYPE}, fingerprint long")
 
 
 def covering_masks(max_distance: int, fixed: int = 0) -> list[int]:

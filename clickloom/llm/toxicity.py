@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from clickloom.llm.batches import Batches, map_batches, text_slices
 from clickloom.llm.block_max import DECIMALS, BlockMaxIndex
-from clickloom.llm.columns import doc_id, doc_key, whole_text
+from clickloom.llm.columns import KEY_TYPE, doc_id, doc_key, whole_text
 from clickloom.sinks.scratch import Scratch, materialize
 
 LONGEST_TERM = 64
@@ -27,7 +27,6 @@ STEM_LENGTHS = (4, 5, 6, 7)
 USES_PER_EXAMPLE = 3
 # Keeps the vote of an identical example finite.
 DISTANCE_FLOOR = 0.05
-_KEY = "doc_key struct<doc_id: long, text_hash: long>"
 _EVIDENCE = pa.list_(pa.struct({"doc_id": pa.int64(), "similarity": pa.float64(), "toxic_share": pa.float64()}))
 
 
@@ -200,7 +199,7 @@ def _term_counts(texts: DataFrame, vocabulary: list[str]) -> DataFrame:
             yield pa.record_batch({"doc_key": batch["doc_key"], "terms": terms, "counts": counts})
 
     valid = texts.withColumn("text", F.make_valid_utf8("text"))
-    return map_batches(valid, count_terms, f"{_KEY}, terms array<int>, counts array<int>")
+    return map_batches(valid, count_terms, f"doc_key {KEY_TYPE}, terms array<int>, counts array<int>")
 
 
 def _inverse_frequencies(counts: DataFrame, n_terms: int) -> np.ndarray:
@@ -227,7 +226,7 @@ def _vote(counts: DataFrame, voters: _Voters, vocabulary: list[str]) -> DataFram
             yield pa.record_batch(columns)
 
     evidence = "evidence array<struct<doc_id: long, similarity: double, toxic_share: double>>"
-    return map_batches(counts, vote, f"{_KEY}, score double, {evidence}, words array<string>")
+    return map_batches(counts, vote, f"doc_key {KEY_TYPE}, score double, {evidence}, words array<string>")
 
 
 def _tf_idf(idf: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -1,5 +1,6 @@
 """The stages of the pipeline take effect, each on what the one before it kept."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -40,6 +41,14 @@ def test_every_stage_acts_on_its_input(spark, folder):
     assert packed == Counter((doc_id, len(token_ids(text))) for doc_id, text in mixed)
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.keep_one_of_near_copies, corpus_pipeline.mix_to_weights])
+def test_the_texts_are_shuffled_once(spark, folder, stage, capsys):
+    without_broadcasts = spark.newSession()
+    without_broadcasts.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    stage(spark, documents(without_broadcasts, [(1, "a b", "s")], "source string"), folder).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput.*\b(document|first|text)#", capsys.readouterr().out)) == 1
+
+
 def test_an_empty_corpus_runs_through(spark, folder):
     documents(spark, [], "source string").write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).isEmpty()
