@@ -2,15 +2,16 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.batches import binary_column, map_groups, offsets_of, spread, text_slices
 from clickloom.llm.columns import doc_id, whole_text
+from clickloom.llm.shared_ids import number_crowded_ids
 from clickloom.llm.tokenizing import ID_TYPE, default_tokenizer, encoder_for
 
-PIECE = "doc_id long, copy int, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
-ROW_BYTES = 64
+PIECE = "doc_id long, copy long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
 def pack_documents(
@@ -25,21 +26,22 @@ def pack_documents(
 
     A document is cut only if it is longer than a sequence: into full sequences and one remainder. Documents fall into
     random groups of about `group_bytes`, each packed on its own, so the text is shuffled once and the result does not
-    depend on how the input is partitioned.
+    depend on how the input is partitioned. The rows of one id share a group unless they outweigh one.
 
     Returns a row per piece: `doc_id`, `copy` (which numbers the rows of one id from 0), `start` and `length` in the
     document, its `doc_tokens`, the `sequence_id` (unique, not consecutive), the `offset` there, and the `ids` as
     little-endian 32-bit integers.
 
-    A null or empty text is the end id alone. Repeated rows and rows without an id are all packed; pieces of equal
-    length go in the order of their ids. Other columns are ignored, and an empty table gives an empty result.
+    A null or empty text is the end id alone. Repeated rows are all packed, and rows without an id count as copies of
+    one; pieces of equal length go in the order of their ids. Other columns are ignored, and an empty table gives an
+    empty result.
     """
     if sequence_tokens < 1:
         raise ValueError("A sequence must hold at least one token")
     tokenizer = tokenizer or default_tokenizer()
 
     def pack(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        group = group.sort_by([(name, "ascending") for name in ("doc_id", "copy", "text")])
         encoded = [encoder_for(tokenizer).encode(batch["text"], end_id) for batch in text_slices(group.to_batches())]
         doc_tokens = np.concatenate([np.diff(offsets) for _, offsets in encoded])
         owners, places = spread(-(-doc_tokens // sequence_tokens))
@@ -48,7 +50,7 @@ def pack_documents(
         _, copies = spread(group["doc_id"].value_counts().field("counts").to_numpy())
         columns = {
             "doc_id": group["doc_id"].take(owners),
-            "copy": copies[owners].astype(np.int32),
+            "copy": pc.coalesce(group["copy"], copies).take(owners),
             "start": places * sequence_tokens,
             "length": lengths,
             "doc_tokens": doc_tokens[owners],
@@ -58,9 +60,8 @@ def pack_documents(
         }
         return pa.table(columns)
 
-    texts = docs.select(doc_id(), whole_text())
-    total_bytes = texts.agg(F.sum(F.octet_length("text").cast("long") + ROW_BYTES)).first()[0] or 0
-    lot = F.xxhash64(F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
+    texts, total_bytes = number_crowded_ids(docs.select(doc_id(), whole_text()), group_bytes)
+    lot = F.xxhash64(F.lit(seed), "doc_id", "copy")
     grouped = texts.withColumn("group", F.pmod(lot, F.lit(total_bytes // group_bytes + 1)))
     return map_groups(grouped, ["group"], pack, PIECE)
 
