@@ -71,8 +71,8 @@ def write_token_files(
     names of its own and the manifest is committed last, so files of lost attempts are never read.
 
     A null or empty text is the end id alone, and a text of any length lies whole in one file. Repeated rows are all
-    written; rows that share an id are ordered by their text, and null ids come first. Other columns are ignored, and
-    an empty table gives an empty manifest.
+    written; rows that share an id are ordered by the XXH64 of their text and may span many files, and null ids come
+    first. Other columns are ignored, and an empty table gives an empty manifest.
     """
     spark = docs.sparkSession
     tokenizer = tokenizer or default_tokenizer()
@@ -87,8 +87,7 @@ def write_token_files(
             counts = _write_file(f"{files_uri}/{name}", *zip(*slices))
             yield pa.RecordBatch.from_pylist([{"part": part, "file": name, **counts}])
 
-    ordered = docs.select(doc_id(), whole_text()).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    with staged(map_batches(ordered, write, "part long, file string, n_docs long, n_tokens long")) as files:
+    with staged(map_batches(_in_order(docs), write, "part long, file string, n_docs long, n_tokens long")) as files:
         placed = with_total_before(files, "start", "n_tokens", [], F.col("part"), ["file"])
         placed.select("file", "start", "n_docs", "n_tokens").write.parquet(f"{folder}/manifest")
     return spark.read.parquet(f"{folder}/manifest")
@@ -115,6 +114,13 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return map_batches(files, read, "doc_id long, start long, n_tokens long, ids binary")
 
 
+def _in_order(docs: DataFrame) -> DataFrame:
+    """Sort across partitions. Equal rows are parted by where they were read, which a retried task finds unchanged."""
+    order = ["doc_id", F.xxhash64("text")]
+    texts = docs.select(doc_id(), whole_text(), F.spark_partition_id().alias("origin"))
+    return texts.repartitionByRange(*order, "origin").sortWithinPartitions(*order).drop("origin")
+
+
 def _file_contents(batches: Batches, tokenizer: str, end_id: int, file_tokens: int) -> Iterator[list[tuple]]:
     slices, tokens = [], 0
     for batch in text_slices(batches):

@@ -8,6 +8,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -27,6 +28,18 @@ def unpacked(ids):
     return np.frombuffer(ids, "<u4").tolist()
 
 
+def file_order(row):
+    doc_id, text = row
+    text_hash = int.from_bytes(xxhash.xxh64_digest((text or "").encode(), seed=42), signed=True)
+    return doc_id is not None, doc_id or 0, text_hash
+
+
+def crowded_rows(doc_id, texts):
+    """Two thirds of the rows share this id and so many texts."""
+    crowd = [(doc_id, prose(number % texts, 20)) for number in range(600)]
+    return [*crowd, *((number, prose(-number, 20)) for number in range(300))]
+
+
 @settings(max_examples=400, deadline=None, database=None)
 @given(st.lists(TEXTS, min_size=1, max_size=4))
 @example(["ends in blank lines\n\n", "next"])
@@ -62,7 +75,7 @@ def test_token_files_hold_every_document_in_the_order_of_the_ids(spark, tmp_path
     rows.append((40, prose("longer than a slice", 200) * 2000))
     folder = tmp_path / "token files"
     manifest = write_token_files(documents(spark, rows).repartition(3), str(folder), file_tokens=100)
-    rows.sort(key=lambda row: (row[0] is not None, row[0] or 0, (row[1] or "").encode()))
+    rows.sort(key=file_order)
     ids = [token_ids(text) for _, text in rows]
     found = sorted(rows_of(read_token_files(spark, str(folder))), key=lambda row: row[1])
     assert [(*row[:3], unpacked(row[3])) for row in found] == list(
@@ -88,6 +101,18 @@ def test_token_files_hold_every_document_in_the_order_of_the_ids(spark, tmp_path
         TokenFile(leftover.as_uri())
 
 
+@pytest.mark.parametrize(("doc_id", "texts"), [(7, 1), (None, 600)])
+def test_a_crowded_id_is_written_by_many_tasks(spark, tmp_path, doc_id, texts):
+    uncoalesced = spark.newSession()
+    uncoalesced.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = crowded_rows(doc_id, texts)
+    manifest = write_token_files(documents(uncoalesced, rows).repartition(12), str(tmp_path))
+    assert max(rows_of(manifest, "n_docs")) <= (300,)
+    found = sorted(rows_of(read_token_files(spark, str(tmp_path)), "start", "doc_id", "ids"))
+    expected = [(name, token_ids(text)) for name, text in sorted(rows, key=file_order)]
+    assert [(name, unpacked(ids)) for _, name, ids in found] == expected
+
+
 def test_the_tournament_tree_picks_the_first_bin_with_room():
     lengths = np.array(random.Random(0).choices(range(1, 51), k=300))
     used, expected = [0] * len(lengths), {}
@@ -120,6 +145,19 @@ def test_every_token_is_packed_once_with_little_padding(spark):
     assert bag(pack_documents(documents(spark, rows[::-1]).repartition(3), 100, group_bytes=80_000)) == bag(pieces)
 
 
+@pytest.mark.parametrize(("doc_id", "texts"), [(7, 1), (None, 2), (None, 600)])
+def test_a_crowded_id_is_packed_in_many_groups_with_every_copy_numbered_once(spark, doc_id, texts):
+    rows = crowded_rows(doc_id, texts)
+    pieces = pack_documents(documents(spark, rows), sequence_tokens=500, group_bytes=20_000)
+    found = rows_of(pieces, "doc_id", "copy", "sequence_id", "ids")
+    packed = Counter((name, *unpacked(ids)) for name, _, _, ids in found)
+    assert packed == Counter((name, *token_ids(text)) for name, text in rows)
+    copies = Counter(name for name, _ in rows)
+    assert {piece[:2] for piece in found} == {(name, copy) for name in copies for copy in range(copies[name])}
+    assert max(Counter(sequence >> 32 for _, _, sequence, _ in found).values()) < 160
+    assert bag(pack_documents(documents(spark, rows[::-1]).repartition(3), 500, group_bytes=20_000)) == bag(pieces)
+
+
 def test_empty_tables_give_no_tokens(spark, tmp_path):
     assert pack_documents(documents(spark, [])).isEmpty()
     assert write_token_files(documents(spark, []), str(tmp_path)).isEmpty()
