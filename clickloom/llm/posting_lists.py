@@ -90,10 +90,11 @@ def nearest_neighbours(
 
     A query reads the lists whose centroids are at most `pruning_ratio` times as far as the nearest: at least `k + 1`,
     which hold enough vectors, and at most `max_lists`, by default four times the root of their number and at least 64.
-    Long lists, and the queries of much-read ones, are cut into blocks of `block_rows`.
+    Long lists, and the queries of much-read ones, are cut into blocks of `block_rows`. Ties go to the smaller id, so of
+    equal vectors only the first `k + 1` can be in any result, and the others are not measured.
 
-    Returns `query_id`, `rank` from 1, `vec_id` and `score`, the exact Euclidean distance in double precision. Ties go
-    to the smaller id. Queries that `build_index` would leave out get no rows, and repeated ones count once.
+    Returns `query_id`, `rank` from 1, `vec_id` and `score`, the exact Euclidean distance in double precision. Queries
+    that `build_index` would leave out get no rows, and repeated ones count once.
     """
     rows, _, _ = checked_vectors(queries.where(F.array_size("embedding") == index.dimensions))
     rows = rows.dropna().where(F.lit(index.graph is not None))
@@ -114,7 +115,7 @@ def nearest_neighbours(
         return _nearest_in_tile(tile, dimensions, k)
 
     routed = materialize(map_batches(rows, route, f"{rows.schema.toNullable().toDDL()}, lists array<int>"))
-    tiles = _tiles(routed, index.vectors, block_rows)
+    tiles = _tiles(routed, materialize(_first_of_equals(index.vectors, k + 1)), block_rows)
     found = map_groups(tiles, ["list_id", "query_block", "block"], scan, "query_id long, vec_id long, score double")
     nearest_first = Window.partitionBy("query_id").orderBy("score", "vec_id")
     ranked = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
@@ -128,6 +129,12 @@ def _sample(rows: DataFrame, count: int, limit: int, dimensions: int) -> np.ndar
     return as_matrix(drawn.toArrow()["embedding"], dimensions)
 
 
+def _first_of_equals(vectors: DataFrame, count: int) -> DataFrame:
+    """The lowest ids of each distinct vector. Spark applies such a limit before the shuffle too."""
+    place = F.row_number().over(Window.partitionBy(F.xxhash64("embedding"), "embedding").orderBy("vec_id"))
+    return vectors.withColumn("place", place).where(F.col("place") <= count).drop("place")
+
+
 def _tiles(queries: DataFrame, vectors: DataFrame, block_rows: int) -> DataFrame:
     """The rows of both sides, copied so that each block of a list meets each block of that list's queries."""
     probes = queries.selectExpr("vec_id", "embedding", "explode(lists) AS list_id", "true AS is_query")
