@@ -11,12 +11,23 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.llm.batches import Batches, map_batches, map_groups
+from clickloom.llm.cliques import NO_CLIQUE, links_within_cliques, with_cliques
 from clickloom.llm.components import Forest, smallest_linked_ids
-from clickloom.llm.vectors import PRODUCTS_PER_STEP, as_matrix, best_points, block_of, checked_vectors, every_block
+from clickloom.llm.prefix_sums import total_before
+from clickloom.llm.vectors import (
+    PRODUCTS_PER_STEP,
+    as_matrix,
+    best_points,
+    block_of,
+    checked_vectors,
+    every_block,
+    unit_length,
+)
+from clickloom.operators.lookups import small_lookup
 from clickloom.sinks.scratch import Scratch, materialize
 
 MAX_PIVOT_VALUES = 2**23
@@ -36,7 +47,8 @@ def embedding_groups(
 
     No link is false. A pair right at the threshold is found with about the probability `recall`, and closer pairs more
     surely. Equal vectors are indexed once, and a list longer than `block_rows` is compared block against block, so no
-    task grows with a group. Links are counted and reduced to a forest where they are found; pairs are never emitted.
+    task grows with a group. A large, tight group is verified against its centre (see `cliques`), so its cost is linear.
+    Links are counted and reduced to a forest where they are found; pairs are never emitted.
 
     Returns a row per input row: `vec_id`, `n_links` (other rows linked directly), `component_id` (the smallest id in
     the group) and `kept` (whether that is its own).
@@ -55,9 +67,11 @@ def embedding_groups(
         distinct = usable.groupBy("digest", "embedding").agg(F.min("vec_id").alias("first_id"), F.count("*"))
         described = _describe(distinct.toDF("digest", "embedding", "first_id", "copies"), pivots, nearest_pivots)
         nodes = scratch.save(described.withColumn("node", F.monotonically_increasing_id()))
-        found = scratch.save(_search_lists(nodes, dimensions, threshold, shared_pivots, block_rows))
+        nodes = with_cliques(nodes, dimensions, threshold, scratch)
+        searched = _search_lists(nodes, dimensions, threshold, shared_pivots, block_rows)
+        found = scratch.save(searched.unionByName(links_within_cliques(nodes)))
         links = found.where("node != root").selectExpr("node AS a", "root AS b")
-        groups = smallest_linked_ids(nodes.drop("embedding", "pivots"), links, scratch)
+        groups = smallest_linked_ids(nodes.drop("embedding", "pivots", "clique"), links, scratch)
         groups = groups.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         groups = scratch.save(groups.selectExpr("digest", "coalesce(links, 0) + copies - 1 AS n_links", "component_id"))
         linked = usable.join(groups, "digest").select("vec_id", "n_links", "component_id")
@@ -73,12 +87,13 @@ def choose_pivots(
     The trial pairs are random and lie exactly at the threshold. At most `MAX_PIVOT_VALUES` numbers are returned.
     """
     random = np.random.default_rng(seed)
-    first, aside = _unit(random.normal(size=(TRIAL_PAIRS, dimensions))), random.normal(size=(TRIAL_PAIRS, dimensions))
+    first = unit_length(random.normal(size=(TRIAL_PAIRS, dimensions)))
+    aside = random.normal(size=first.shape)
     aside -= first * np.sum(first * aside, axis=1, keepdims=True)
     count = min(nearest * math.isqrt(vectors), MAX_PIVOT_VALUES // dimensions) if dimensions > 1 else 0
-    pivots = _unit(random.normal(size=(max(count, nearest), dimensions)))
+    pivots = unit_length(random.normal(size=(max(count, nearest), dimensions)))
     while len(pivots) > nearest:
-        second = threshold * first + math.sqrt(1 - threshold**2) * _unit(aside)
+        second = threshold * first + math.sqrt(1 - threshold**2) * unit_length(aside)
         common = best_points(first, pivots, nearest)[:, :, None] == best_points(second, pivots, nearest)[:, None, :]
         if np.mean(common.sum(axis=(1, 2)) >= shared) >= recall:
             break
@@ -92,7 +107,8 @@ def _describe(vectors: DataFrame, pivots: np.ndarray, nearest: int) -> DataFrame
 
     def describe(batches: Batches) -> Batches:
         for batch in batches:
-            best = best_points(_unit(as_matrix(batch["embedding"], shared.value.shape[1])), shared.value, nearest)
+            units = unit_length(as_matrix(batch["embedding"], shared.value.shape[1]))
+            best = best_points(units, shared.value, nearest)
             lists = pa.ListArray.from_arrays(np.arange(len(best) + 1) * nearest, best.ravel())
             yield batch.append_column("pivots", lists)
 
@@ -104,30 +120,55 @@ def _search_lists(nodes: DataFrame, dimensions: int, threshold: float, shared: i
 
     def search(tile: pa.Table) -> pa.Table:
         pivot, low, high = (tile[name][0].as_py() for name in ("pivot", "low", "high"))
-        units = _unit(as_matrix(tile["embedding"], dimensions))
+        units = unit_length(as_matrix(tile["embedding"], dimensions))
         orders = tile["pivots"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-        blocks, copies, names = (tile[name].to_numpy() for name in ("block", "copies", "node"))
+        blocks, copies, names, cliques = (tile[name].to_numpy() for name in ("block", "copies", "node", "clique"))
         forest, links = Forest(len(tile)), np.zeros(len(tile), np.int64)
         for seeking, listed in {(low, high), (high, low)}:
             seekers, members = np.flatnonzero(blocks == seeking), np.flatnonzero(blocks == listed)
             left, right = _candidates(orders, seekers, members, pivot, shared)
+            is_open = (left != right) & ((cliques[left] != cliques[right]) | (cliques[left] == NO_CLIQUE))
+            left, right = left[is_open], right[is_open]
             step = max(1, PRODUCTS_PER_STEP // dimensions // 4)
             for first in range(0, len(left), step):
                 a, b = left[first : first + step], right[first : first + step]
-                linked = (a != b) & (np.einsum("ij,ij->i", units[a], units[b]) >= threshold)
+                linked = np.einsum("ij,ij->i", units[a], units[b]) >= threshold
                 np.add.at(links, a[linked], copies[b[linked]])
                 forest.link(a[linked], b[linked])
         roots = names[forest.roots]
         return pa.table({"node": names, "links": links, "root": roots}).filter((links > 0) | (names != roots))
 
-    postings = nodes.select("node", "copies", "digest", "embedding", "pivots", F.explode("pivots").alias("pivot"))
-    # One row per pivot, so its size is bounded like theirs.
-    sizes = postings.groupBy("pivot").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    blocked = postings.join(F.broadcast(sizes), "pivot").withColumn("block", block_of("digest", "blocks"))
-    paired = blocked.withColumn("other", every_block("blocks"))
-    tiles = paired.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    tiles = tiles.drop("digest", "blocks", "other")
-    return map_groups(tiles, ["pivot", "low", "high"], search, "node long, links long, root long")
+    return map_groups(_tiles(nodes, block_rows), ["pivot", "low", "high"], search, "node long, links long, root long")
+
+
+def _tiles(nodes: DataFrame, block_rows: int) -> DataFrame:
+    """The postings, copied so that any two blocks `low` and `high` of a list meet, unless one clique fills both."""
+    postings = nodes.withColumn("pivot", F.explode("pivots"))
+    placed = postings.join(small_lookup(_block_ranges(postings, block_rows)), ["pivot", "clique"])
+    block = F.col("first_block") + block_of("digest", "blocks")
+    other = F.expr("partner + if(partner < first_block, 0, settled_blocks)")
+    paired = placed.withColumn("partner", every_block("partners"))
+    tiles = paired.withColumns({"block": block, "low": F.least(block, other), "high": F.greatest(block, other)})
+    return tiles.select("pivot", "low", "high", "block", "node", "copies", "clique", "embedding", "pivots")
+
+
+def _block_ranges(postings: DataFrame, block_rows: int) -> DataFrame:
+    """For each `pivot` and `clique`, the blocks that its rows go to, and how many `partners` each of those has.
+
+    A clique with a block's worth of rows in a list gets blocks of its own there. All other rows share the rest.
+    """
+    owner = F.when((F.col("clique") != NO_CLIQUE) & (F.col("count") >= block_rows), F.col("clique")).alias("owner")
+    parts = postings.groupBy("pivot", "clique").count().groupBy("pivot", owner)
+    parts = parts.agg(F.ceil(F.sum("count") / block_rows).alias("blocks"), F.collect_list("clique").alias("cliques"))
+    settled = F.expr("if(owner IS NULL, 0, blocks)")
+    ranges = parts.withColumns(
+        {
+            "first_block": total_before("blocks", ["pivot"], ["owner"]),
+            "settled_blocks": settled,
+            "partners": F.sum("blocks").over(Window.partitionBy("pivot")) - settled,
+        }
+    )
+    return ranges.where("partners > 0").withColumn("clique", F.explode("cliques")).drop("owner", "cliques")
 
 
 def _candidates(
@@ -146,9 +187,3 @@ def _candidates(
         met_before |= met & (rank < own_rank)[:, None]
     left, right = np.nonzero((counts >= shared) & ~met_before)
     return seekers[left], members[right]
-
-
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    # Scaling first keeps the squares of huge and tiny components in range.
-    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)

@@ -31,6 +31,12 @@ def as_matrix(embeddings: pa.Array | pa.ChunkedArray, dimensions: int) -> np.nda
     return pc.list_flatten(embeddings).to_numpy().astype(np.float64).reshape(-1, dimensions)
 
 
+def unit_length(vectors: np.ndarray) -> np.ndarray:
+    """The rows divided by their lengths. Scaling first keeps the squares of huge and tiny components in range."""
+    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
 def best_points(vectors: np.ndarray, points: np.ndarray, k: int, handicaps: np.ndarray | float = 0.0) -> np.ndarray:
     """For each vector, the `k` points with the highest dot product less their handicap, best first."""
     best = np.empty((len(vectors), k), np.int32)

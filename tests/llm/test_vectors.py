@@ -6,6 +6,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from clickloom.llm import pivot_dedup, posting_lists
+from clickloom.llm.batches import map_groups
 from clickloom.llm.centroids import CentroidGraph, balanced_centroids, nearest_centroids
 from clickloom.llm.pivot_dedup import embedding_groups
 from clickloom.llm.posting_lists import build_index, nearest_neighbours
@@ -23,6 +25,20 @@ def unit(vectors):
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+@pytest.fixture
+def compared_rows(monkeypatch):
+    """How many rows each search sends to the tasks that compare them."""
+    counts = []
+
+    def counting(rows, *arguments):
+        counts.append(rows.count())
+        return map_groups(rows, *arguments)
+
+    for module in (pivot_dedup, posting_lists):
+        monkeypatch.setattr(module, "map_groups", counting)
+    return counts
+
+
 @pytest.mark.parametrize("block_rows", [40, 1024])
 def test_close_groups_equal_those_of_all_pairs(spark, block_rows):
     chance = np.random.default_rng(0)
@@ -41,6 +57,24 @@ def test_close_groups_equal_those_of_all_pairs(spark, block_rows):
     assert bag(embedding_groups(table, block_rows=block_rows)) == Counter(expected)
 
 
+def test_large_tight_groups_are_linked_exactly_at_linear_cost(spark, compared_rows):
+    chance = np.random.default_rng(4)
+    centre = chance.normal(size=32)
+    tight = centre + chance.normal(size=(3000, 32)) * 0.04
+    fringe = centre + chance.normal(size=(40, 32)) * np.linspace(0.15, 0.3, 40)[:, None]
+    vectors = np.vstack([tight, tight[:50], -tight[:500], fringe, chance.normal(size=(20, 32))])
+    is_linked = unit(vectors) @ unit(vectors).T >= 0.9
+    smallest = np.arange(len(vectors))
+    while not np.array_equal(reached := np.where(is_linked, smallest, len(vectors)).min(axis=1), smallest):
+        smallest = reached
+
+    table = embeddings(spark, list(enumerate(vectors.tolist())))
+    groups = embedding_groups(table, shared_pivots=1, recall=1, block_rows=64)
+    expected = zip(range(len(vectors)), is_linked.sum(axis=1) - 1, smallest)
+    assert sorted(rows_of(groups, "vec_id", "n_links", "component_id")) == list(expected)
+    assert compared_rows[0] < 4 * 10 * len(vectors)
+
+
 @pytest.mark.parametrize(("cosine", "least", "most"), [(0.9001, 0.95, 1), (0.8999, 0, 0)])
 def test_pairs_at_the_threshold_are_found_and_those_below_never(spark, cosine, least, most):
     chance = np.random.default_rng(1)
@@ -76,6 +110,14 @@ def test_nine_in_ten_true_neighbours_are_found_at_their_exact_distances(spark, s
     assert found[0] == [(0, vec_id) for vec_id in range(1, 100, 10)]
 
 
+def test_a_large_group_of_copies_costs_no_more_than_its_first_few(spark, compared_rows):
+    table = embeddings(spark, [*((number, [1.0, 1.0]) for number in range(3000)), (3000, [1.0, 2.0])])
+    result = nearest_neighbours(build_index(table), table.where("vec_id IN (1, 2000, 3000)"), k=2)
+    expected = [(1, 1, 0, 0), (1, 2, 2, 0), (2000, 1, 0, 0), (2000, 2, 1, 0), (3000, 1, 0, 1), (3000, 2, 1, 1)]
+    assert sorted(rows_of(result)) == expected
+    assert compared_rows[0] < 50
+
+
 def test_few_vectors_are_all_returned_once_and_none_give_nothing(spark):
     table = embeddings(spark, [(0, [1.0, 0.0]), (2, [1.0, 3.0]), (1, [1.0, -3.0]), (1, [1.0, -3.0]), (0, [1.0, 0.0])])
     queries = table.where("vec_id = 0")
