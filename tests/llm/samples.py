@@ -16,7 +16,7 @@ SYLLABLES = ("an", "Th", "er", "ing", "ou", "é", "st", "語", "re", "on", "ble"
 # Names that the operators use for columns of their own.
 CLASHING = """
     doc_key document size count spans kept score key node group shard slot start length block row_key taken held_out
-    values digest lists rank toxic
+    values digest lists rank toxic copy copies chunk
 """.split()
 
 
