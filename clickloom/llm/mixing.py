@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.llm.columns import doc_key, whole_text
+from clickloom.llm.copies import join_to_copies, number_copies
 from clickloom.llm.partitions import deal_out
 from clickloom.llm.prefix_sums import hash_bucket, total_before, with_total_before
 from clickloom.sinks.scratch import Scratch, materialize
@@ -56,27 +57,27 @@ def mix_sources(
     The targets are worked out in one task from one row per source, so sources should number at most in the millions.
 
     A null source is a source of its own. A null or empty text has no words and gives none; a long one spans many
-    blocks. Repeated rows and rows without an id are documents like any other. Other columns are ignored, and an empty
-    table gives an empty mix.
+    blocks. Repeated rows, however many, and rows without an id are documents like any other, each with a random place
+    of its own. Other columns are ignored, and an empty table gives an empty mix.
     """
     if total_share < 0 or min(max_epochs, block_words, shard_blocks) < 1:
         raise ValueError("The share must not be negative, and epochs, blocks and shards must be at least 1")
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size")
     with Scratch(docs.sparkSession) as scratch:
-        sized = scratch.save(docs.select(_row_key(), F.col("source").cast("string"), size))
+        sized = number_copies(docs.select(_row_key(), F.col("source").cast("string"), size), scratch)
         sources = materialize(_with_draws(_targets(sized, weights, total_share, max_epochs), block_words))
         described = sources.selectExpr("source AS name", "source_rank", "source_size", "target")
         ranked = sized.join(described, F.col("source").eqNullSafe(F.col("name"))).drop("name")
-        lot = F.xxhash64(F.lit(seed), "row_key")
-        placed = with_total_before(ranked, "first_word", "size", ["source_rank"], hash_bucket(lot), [lot, "row_key"])
-        placed = materialize(placed)
+        lot = F.xxhash64(F.lit(seed), "row_key", "copy")
+        order = [lot, "row_key", "copy"]
+        placed = materialize(with_total_before(ranked, "first_word", "size", ["source_rank"], hash_bucket(lot), order))
     slots = _slots(_shard_counts(sources, shard_blocks, seed), sources, block_words, shard_blocks, seed)
     # Slots unfold from the tiny table of sources, so without the hint Spark takes them for small and broadcasts them.
     filled = slots.hint("merge").join(_blocks(placed, block_words), ["source_rank", "block"])
     pieces = filled.where("offset < words").withColumn("length", F.expr("least(length, words - offset)"))
     place = ["source_rank", "first_word", "size"]
     documents = placed.join(pieces.groupBy(*place).agg(F.sum("length").alias("taken")), place, "left")
-    origin = F.struct("row_key", "first_word", "size").alias("origin")
+    origin = F.struct("row_key", "copy", "size").alias("origin")
     return Mix(
         documents.selectExpr("row_key.doc_id", "source", "size", "source_size", "target", "nvl(taken, 0) AS taken"),
         pieces.select("shard", "slot", "offset", "row_key.doc_id", "epoch", "start", "length", origin),
@@ -91,15 +92,15 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """
     stretches = F.sort_array(F.collect_list(F.struct("start", "length"))).alias("stretches")
     visits = mix.pieces.groupBy("origin", "epoch").agg(stretches, F.sum("length").alias("taken"))
-    keyed = docs.select(_row_key(), F.struct("*").alias("document")).dropDuplicates(["row_key"])
+    visits = materialize(visits.select("origin.*", "stretches", "taken"))
 
     def taken_words(words: Column) -> Column:
         return F.flatten(F.transform("stretches", lambda part: F.slice(words, part["start"] + 1, part["length"])))
 
     # As the argument of a function, the words are split once and not once per stretch.
     taken = F.transform(F.array(F.regexp_extract_all("document.text", F.lit(rf"{WORD}\s*"), 0)), taken_words)[0]
-    text = F.when(F.col("taken") == F.col("origin.size"), F.col("document.text")).otherwise(F.array_join(taken, ""))
-    visited = keyed.join(visits, F.col("row_key") == F.col("origin.row_key"))
+    text = F.when(F.col("taken") == F.col("size"), F.col("document.text")).otherwise(F.array_join(taken, ""))
+    visited = join_to_copies(docs.select(_row_key(), F.struct("*").alias("document")), visits, "row_key")
     return visited.select(F.col("document").withField("text", text).alias("document")).select("document.*")
 
 
@@ -200,6 +201,7 @@ def _blocks(placed: DataFrame, block_words: int) -> DataFrame:
         "source_rank",
         "block",
         "row_key",
+        "copy",
         "first_word",
         "size",
         f"greatest(first_word - block * {block_words}, 0) AS offset",

@@ -78,6 +78,15 @@ def test_mixed_documents_hold_the_words_taken_and_need_no_python(spark, capsys):
     assert "Python" not in capsys.readouterr().out
 
 
+def test_a_much_repeated_row_is_mixed_in_among_the_others(spark):
+    rows = [*((number, f"w{number}", "web") for number in range(600)), *[(None, "same", "web")] * 600]
+    docs = documents(spark, rows, "source string")
+    mix = mix_sources(docs, {"web": 1}, total_share=2, block_words=40)
+    assert bag(mixed_documents(docs, mix), "doc_id", "text", "source") == Counter(rows * 2)
+    in_blocks = bag(mix.pieces.where("doc_id IS NULL"), "shard", "slot")
+    assert len(in_blocks) == 60 and max(in_blocks.values()) < 35
+
+
 def test_permutations_of_any_size(spark):
     places = spark.range(1, 70).selectExpr("id AS size", "explode(sequence(0, id - 1)) AS place")
     moved = places.withColumn("image", permuted(F.col("place"), F.col("size"), F.lit(5)))
