@@ -16,6 +16,7 @@ from pyspark.sql.types import NumericType
 
 from clickloom.functions.expressions import named
 from clickloom.llm.columns import doc_id, doc_key, whole_text
+from clickloom.llm.copies import join_to_copies, number_copies
 from clickloom.llm.prefix_sums import hash_bucket, total_before, with_total_before
 from clickloom.sinks.scratch import Scratch, materialize
 
@@ -49,11 +50,12 @@ def assign_shards(
     outweigh one; so a shard misses its share by at most about the heaviest document or such group.
 
     Returns a row per input row: `doc_id`, `size` (bytes of the text plus `ROW_BYTES`), `shard`, `slot` (gapless from 0,
-    in a repeatable random order), and the expressions in `carry`. The text is shuffled only if it is carried.
+    in a repeatable random order), `copy` (which numbers repeated rows from 0), and the expressions in `carry`. The text
+    is shuffled only if it is carried.
 
     A null text is empty, and null or non-finite metadata sorts first. Ties are broken by a hash of the text. Repeated
-    rows share a shard and get slots of their own, as do rows without an id. Shards stay empty where there are too few
-    documents. Other columns are ignored, and an empty table gives an empty result.
+    rows count as equal texts and get slots of their own, as do rows without an id. Shards stay empty where there are
+    too few documents. Other columns are ignored, and an empty table gives an empty result.
     """
     if (target_bytes is None) == (shards is None) or (shards or target_bytes or 0) < 1 or not dimensions:
         raise ValueError("Give at least one dimension, and either positive target bytes or a positive number of shards")
@@ -66,15 +68,15 @@ def assign_shards(
         *(carry[name].alias(stand_in) for name, stand_in in stand_ins.items()),
     )
     with Scratch(docs.sparkSession) as scratch:
-        rows = scratch.save(rows)
+        rows = number_copies(rows, scratch)
         total, *ranges = rows.agg(F.sum("size"), *_ranges("values", len(dimensions))).first()
         shards = shards or max(1, math.ceil((total or 0) / target_bytes))
         points = scratch.save(_with_keys(rows, ranges, (total or 0) / shards, scratch))
-        lot = F.xxhash64("doc_id", "text_hash")
+        lot = F.xxhash64("doc_id", "text_hash", "copy")
         sharded = scratch.save(_with_shards(points, len(dimensions), shards).drop("keys"))
         placed = with_total_before(sharded, "slot", F.lit(1), ["shard"], hash_bucket(lot), [lot, "doc_id"])
         extras = [F.col(stand_in).alias(name) for name, stand_in in stand_ins.items()]
-        return materialize(placed.select("doc_id", "size", "shard", "slot", *extras))
+        return materialize(placed.select("doc_id", "size", "shard", "slot", "copy", *extras))
 
 
 def write_shards(docs: DataFrame, folder: str, dimensions: Sequence[str | Column], target_bytes: int) -> None:
@@ -85,8 +87,8 @@ def write_shards(docs: DataFrame, folder: str, dimensions: Sequence[str | Column
     document = F.struct("*").dropFields("shard", "slot")
     row_key = doc_key(F.to_json(document))
     placed = assign_shards(docs, dimensions, target_bytes, carry={"row_key": row_key})
-    keyed = docs.select(row_key.alias("row_key"), document.alias("document")).dropDuplicates(["row_key"])
-    rows = keyed.join(placed, "row_key").select("document.*", "shard", "slot")
+    keyed = docs.select(row_key.alias("row_key"), document.alias("document"))
+    rows = join_to_copies(keyed, placed, "row_key").select("document.*", "shard", "slot")
     rows.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
@@ -112,7 +114,7 @@ def _with_keys(rows: DataFrame, ranges: list[list], shard_bytes: float, scratch:
     )
     joined = rows.join(scratch.save(groups.where("copies > 1")), "text_hash", "left")
     values = F.when(~F.col("is_heavy"), F.col("group_values")).otherwise(F.col("values"))
-    tie = F.when(F.col("is_heavy"), F.xxhash64("text_hash", "doc_id")).otherwise(F.col("text_hash"))
+    tie = F.when(F.col("is_heavy"), F.xxhash64("text_hash", "doc_id", "copy")).otherwise(F.col("text_hash"))
     keys = []
     for place, (low, high) in enumerate(ranges):
         share = (values[place] / 2 - low / 2) / (high / 2 - low / 2) if low != high else values[place] * 0

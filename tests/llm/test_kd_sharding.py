@@ -20,7 +20,7 @@ def test_shards_weigh_alike_amid_hot_values_and_copies(spark, monkeypatch):
     docs = documents(spark, rows, METADATA)
     placed = assign_shards(docs, ["source", "quality"], shards=11, carry={"text": F.col("text")})
     sizes, slots, homes = Counter(), defaultdict(list), defaultdict(set)
-    for _, size, shard, slot, text in rows_of(placed):
+    for _, size, shard, slot, _, text in rows_of(placed):
         assert size == len(text.encode()) + 16
         sizes[shard] += size
         slots[shard].append(slot)
@@ -34,6 +34,14 @@ def test_shards_weigh_alike_amid_hot_values_and_copies(spark, monkeypatch):
     assert bag(assign_shards(docs.repartition(3), ["source", "quality"], shards=11)) == bag(placed.drop("text"))
 
 
+def test_a_row_repeated_past_the_size_of_a_shard_is_spread_over_shards(spark, tmp_path):
+    rows = [*((number, f"{number:04}", "web") for number in range(600)), *[(None, "same", "web")] * 600]
+    write_shards(documents(spark, rows, "source string"), str(tmp_path / "shards"), ["source"], target_bytes=300 * 20)
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert bag(written, "doc_id", "text", "source") == Counter(rows)
+    assert sorted(rows_of(written, "shard", "slot")) == [divmod(place, 300) for place in range(1200)]
+
+
 def test_cuts_run_across_the_widest_dimension_at_the_median(spark):
     grid = documents(spark, [(8 * x + y, f"{x}{y}", x, y) for x in range(8) for y in range(8)], "x int, y int")
     placed = assign_shards(grid, ["x", "y"], target_bytes=16 * 18)
