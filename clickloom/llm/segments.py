@@ -59,7 +59,7 @@ def with_content(segments: DataFrame, texts: DataFrame) -> DataFrame:
 
     fields = F.struct("doc_key", "start", "length", "anchor_at", "anchor", "digest")
     by_text = segments.groupBy("doc_key").agg(F.collect_list(fields).alias("wanted"))
-    found = texts.join(by_text, "doc_key").dropDuplicates(["doc_key"]).select("text", "wanted")
+    found = texts.dropDuplicates(["doc_key"]).join(by_text, "doc_key").select("text", "wanted")
     return map_batches(found, cut, f"{SEGMENT}, content binary")
 
 

@@ -95,7 +95,8 @@ def _fold_copies(segments: DataFrame, scratch: Scratch) -> tuple[DataFrame, Data
     anchors = scratch.save(anchors.where("variants > 1 AND fewest_copies = 1"))
     copied = candidates.join(variants.where("copies > 1"), variant, "left_semi")
     contested = variants.join(anchors, "anchor", "left_semi").select(*variant, "first.*")
-    return copied.selectExpr("doc_key.*", "start", "start + length AS end"), contested, anchors
+    # Repeated rows share a key, so their spans are folded before they meet in that key's window.
+    return copied.selectExpr("doc_key.*", "start", "start + length AS end").distinct(), contested, anchors
 
 
 def _matched_spans(segments: DataFrame, window_bytes: int) -> DataFrame:

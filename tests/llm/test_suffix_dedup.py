@@ -49,6 +49,7 @@ def test_removal_equals_counting_every_window(spark, anchor_segments):
         *((56, "=" * 400), (57, "-" * 401), (58, "ab" * 50_000), (59, f"{prose(59, 100)}|{prose(59, 100)}")),
         *((60, prose(60, 90)[:250]), (61, prose(60, 90)[250:500]), (62, prose(60, 90))),
         (63, prose("long", 20_000)[60_000:75_000]),
+        *[(64, f"{prose(64, 30)} {passage}")] * 100,
         *awkward_rows(),
     ]
     assert removal(spark, rows, 400, anchor_segments=anchor_segments) == Counter(plain_removal(rows, 400))
