@@ -56,8 +56,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     A group in which no row has an id keeps one row of each distinct text.
     """
     keepers = simhash_groups(docs, shingle_words, max_distance).where("doc_id <=> component_id").select("doc_key")
-    keyed = docs.select(doc_key(), F.struct("*").alias("document"))
-    return keyed.join(keepers, "doc_key", "left_semi").dropDuplicates(["doc_key"]).select("document.*")
+    # Repeated rows are folded on both sides before the shuffle, so that no task receives them all.
+    keyed = docs.select(doc_key(), F.struct("*").alias("document")).dropDuplicates(["doc_key"])
+    return keyed.join(keepers.distinct(), "doc_key").select("document.*")
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
