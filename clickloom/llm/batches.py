@@ -7,6 +7,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
 Batches = Iterable[pa.RecordBatch]
@@ -81,3 +82,11 @@ def lower_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     words = parts.flatten()
     filled = pc.binary_length(words).to_numpy() > 0
     return words.filter(filled), np.diff(offsets_of(filled)[parts.offsets.to_numpy()])
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Like `lower_words`, with a 64-bit hash in place of each word."""
+    words, counts = lower_words(texts)
+    distinct = words.cast(pa.large_binary()).dictionary_encode()
+    hashes = map(xxhash.xxh3_64_intdigest, distinct.dictionary.to_numpy(zero_copy_only=False))
+    return np.fromiter(hashes, np.uint64)[distinct.indices.to_numpy()], counts

@@ -15,9 +15,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.llm.batches import Batches, map_batches, text_slices
+from clickloom.llm.batches import Batches, binary_column, flat_bytes, map_batches, text_slices
 from clickloom.llm.block_max import DECIMALS, BlockMaxIndex
 from clickloom.llm.columns import KEY_TYPE, doc_id, doc_key, whole_text
+from clickloom.llm.near_copies import HASHES, first_of_near_copies, min_hashes
 from clickloom.sinks.scratch import Scratch, materialize
 
 LONGEST_TERM = 64
@@ -30,14 +31,13 @@ DISTANCE_FLOOR = 0.05
 _EVIDENCE = pa.list_(pa.struct({"doc_id": pa.int64(), "similarity": pa.float64(), "toxic_share": pa.float64()}))
 
 
-def score_toxicity(
-    docs: DataFrame, labels: DataFrame, neighbours: int = 7, max_examples: int = 50_000, max_terms: int = 2048
-) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, neighbours: int = 7, max_examples: int = 50_000) -> DataFrame:
     """Score every document by the votes of its nearest examples in `labels` (`doc_id`, `toxic` 0 or 1).
 
-    The examples are a repeatable sample of at most `max_examples` labelled documents. That and `max_terms` bound the
-    index, which is broadcast. Document frequencies come from all documents. Neighbours are exact by TF-IDF cosine and
-    vote by inverse squared distance; a logistic curve, fitted on leave-one-out votes, turns votes into probabilities.
+    The examples are a repeatable sample of at most `max_examples` labelled documents. That bounds the index, which is
+    broadcast with every telling term of the examples. Near copies with the same label are one example, the one with
+    the smallest id. Document frequencies come from all documents. Neighbours are exact by TF-IDF cosine and vote by
+    inverse squared distance; a logistic curve, fitted on leave-one-out votes, turns votes into probabilities.
 
     Returns a row per input row: `doc_id`, `score` from 0 to 1, the voting examples as `evidence` (`doc_id`,
     `similarity`, and the `toxic_share` among examples with that very vector), the telling `words` found, and `doc_key`.
@@ -51,9 +51,8 @@ def score_toxicity(
     with Scratch(docs.sparkSession) as scratch:
         sampled = F.broadcast(_sample(labels, max_examples))
         labelled = scratch.save(texts.join(sampled, F.col("doc_key.doc_id") == F.col("doc_id")))
-        examples = labelled.groupBy("doc_key.text_hash").agg(F.min("doc_key").alias("doc_key"), F.max("toxic"))
-        examples = F.broadcast(scratch.save(examples.drop("text_hash").toDF("doc_key", "toxic")))
-        vocabulary = _telling_words(labelled.drop("toxic").join(examples, "doc_key"), max_terms)
+        examples = F.broadcast(scratch.save(_distinct_examples(labelled)))
+        vocabulary = _telling_words(_example_texts(labelled, examples))
         counts = scratch.save(_term_counts(texts, vocabulary))
         vectors = counts.join(examples, "doc_key").selectExpr("doc_key.doc_id", "toxic", "terms", "counts").distinct()
         voters = _Voters.fit(vectors.toArrow(), _inverse_frequencies(counts, len(vocabulary) + 1), neighbours)
@@ -128,6 +127,38 @@ def _sample(labels: DataFrame, limit: int) -> DataFrame:
     return by_id.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
 
 
+def _distinct_examples(labelled: DataFrame) -> DataFrame:
+    """The `doc_key` and `toxic` of one text for each group of copies, and how many `rows` have that very text.
+
+    Near copies with different labels stay apart, since the few words in which they differ are the telling ones.
+    """
+
+    def sign(batches: Batches) -> Batches:
+        for batch in text_slices(batches):
+            signatures = binary_column(min_hashes(batch["text"]).ravel(), np.arange(len(batch) + 1) * HASHES)
+            yield pa.record_batch({"doc_key": batch["doc_key"], "toxic": batch["toxic"], "signature": signatures})
+
+    signed = map_batches(labelled, sign, f"doc_key {KEY_TYPE}, toxic int, signature binary")
+    folded = signed.groupBy("doc_key.text_hash", "signature").agg(
+        F.min("doc_key").alias("doc_key"), F.max("toxic").alias("toxic"), F.count("*").alias("rows")
+    )
+    texts = folded.select("doc_key.*", "doc_key", "toxic", "rows", "signature").toArrow()
+    texts, firsts = texts.sort_by([("doc_id", "ascending"), ("text_hash", "ascending")]), []
+    for label in (0, 1):
+        alike = texts.filter(pc.equal(texts["toxic"], label))
+        signatures = flat_bytes(alike["signature"].combine_chunks())[0].view(np.uint32).reshape(-1, HASHES)
+        firsts.append(alike.select(["doc_key", "toxic", "rows"]).take(first_of_near_copies(signatures)))
+    examples = pa.concat_tables(firsts).combine_chunks()
+    return labelled.sparkSession.createDataFrame(examples, f"doc_key {KEY_TYPE}, toxic int, rows long")
+
+
+def _example_texts(labelled: DataFrame, examples: DataFrame) -> DataFrame:
+    """Each example once, with its text. Only texts that occur in several rows are shuffled."""
+    texts = labelled.drop("toxic")
+    repeated = texts.join(examples.where("rows > 1"), "doc_key").dropDuplicates(["doc_key"])
+    return texts.join(examples.where("rows = 1"), "doc_key").unionByName(repeated)
+
+
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct lower-case runs of letters and digits, and for each occurrence its text and its word.
 
@@ -152,7 +183,7 @@ def _forms(words: pa.Array) -> Iterator[pa.Array]:
         yield pc.if_else(pc.greater_equal(pc.utf8_length(words), length), stems, None)
 
 
-def _telling_words(examples: DataFrame, limit: int) -> list[str]:
+def _telling_words(examples: DataFrame) -> list[str]:
     """The words and stems that are mostly used in toxic examples, by a likelihood-ratio test, strongest first."""
 
     def count_uses(batches: Batches) -> Batches:
@@ -181,7 +212,7 @@ def _telling_words(examples: DataFrame, limit: int) -> list[str]:
     telling = words.where(is_telling & (F.length("word") <= LONGEST_TERM) & (evidence >= 2 * math.log(all_texts)))
     # Of equally telling terms the narrowest goes first, so a stem is used only where it adds something.
     strongest = telling.orderBy(evidence.desc(), F.col("word").endswith("*"), F.length("word").desc(), "word")
-    return [word for (word,) in strongest.select("word").take(limit)]
+    return [word for (word,) in strongest.select("word").collect()]
 
 
 def _term_counts(texts: DataFrame, vocabulary: list[str]) -> DataFrame:

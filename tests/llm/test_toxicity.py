@@ -24,6 +24,10 @@ def labelled_rows():
         yield number, " ".join(words)
 
 
+def random_words(chance, count):
+    return ["".join(chance.choices("bcdfghjklmnpqrstvwxz", k=8)) for _ in range(count)]
+
+
 def labels(spark, rows):
     return frame(spark, "doc_id long, toxic int", rows)
 
@@ -77,6 +81,35 @@ def test_the_filter_keeps_clean_documents_with_all_their_columns(spark, known):
     assert Counter(rows_of(kept, "doc_id")) == Counter([(None,), *((number,) for number in range(400) if number % 7)])
 
 
+@pytest.mark.parametrize("edits", [1, 80])
+def test_near_copies_of_a_long_toxic_document_are_one_example(spark, known, edits):
+    # The long document and its edited copies are random letters, made up for the test.
+    chance = random.Random(edits)
+    words = [*random_words(chance, 1600), *INSULTS * 10]
+    copies = []
+    for number in range(1000, 1300):
+        changed = dict(zip(chance.sample(range(1600), edits), random_words(chance, edits)))
+        copies.append((number, " ".join(changed.get(place, word) for place, word in enumerate(words))))
+    given = known.union(labels(spark, [(number, 1) for number, _ in copies]))
+    docs = documents(spark, [*labelled_rows(), *copies, *[copies[0]] * 20, (900, None)])
+    found = rows_of(score_toxicity(docs, given), "doc_id", "score", "words", "evidence")
+    assert {doc_id for doc_id, score, _, _ in found if score >= 0.5} == {*range(0, 400, 7), *range(1000, 1300)}
+    assert {word for _, _, words, _ in found for word in words} == set(INSULTS)
+    assert {voter["doc_id"] for *_, evidence in found for voter in evidence if voter["doc_id"] >= 1000} == {1000}
+    assert [score for doc_id, score, _, _ in found if doc_id == 900] == pytest.approx([44 / 301])
+
+
+def test_every_telling_word_is_kept_however_many_there_are(spark, known):
+    # Random letters, made up for the test, stand in for a long list of further insults.
+    chance = random.Random(0)
+    further = random_words(chance, 2500)
+    rants = [(number, " ".join(chance.sample(further * 3, 7500))) for number in range(1000, 1030)]
+    given = known.union(labels(spark, [(number, 1) for number, _ in rants]))
+    found = rows_of(score_toxicity(documents(spark, [*labelled_rows(), *rants]), given), "doc_id", "score", "words")
+    assert {doc_id for doc_id, score, _ in found if score >= 0.5} == {*range(0, 400, 7), *range(1000, 1030)}
+    assert {word for _, _, words in found for word in words} == {*INSULTS, *further}
+
+
 def test_the_sample_bounds_the_examples(spark, known):
     scores = score_toxicity(documents(spark, list(labelled_rows())), known, max_examples=5)
     assert 0 < scores.selectExpr("explode(evidence.doc_id)").distinct().count() <= 5
