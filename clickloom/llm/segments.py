@@ -3,6 +3,8 @@
 A *window* is any `window_bytes` consecutive bytes of one text. Its *anchor* is its substring of `anchor_bytes` with the
 lowest hash, which depends on nothing outside the window. A *segment* covers the consecutive windows that share one
 anchor. Every window lies in exactly one segment, and equal windows lie in segments with equal anchors.
+
+The same holds for windows of words, where the hash of each word takes the place of a byte.
 """
 
 from collections.abc import Iterator
@@ -14,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.llm.batches import Batches, flat_bytes, map_batches, text_slices
+from clickloom.llm.batches import Batches, flat_bytes, map_batches, offsets_of, text_slices, word_hashes
 from clickloom.llm.columns import KEY_TYPE
 
 SEGMENT = f"doc_key {KEY_TYPE}, start int, length int, anchor_at int, anchor long, digest long"
@@ -46,6 +48,31 @@ def find_segments(texts: DataFrame, window_bytes: int, anchor_bytes: int) -> Dat
     return map_batches(texts, segment, SEGMENT)
 
 
+def find_word_segments(stretches: DataFrame, window_words: int, anchor_words: int) -> DataFrame:
+    """Like `find_segments`, for windows of words in stretches `(doc_key, start, text)`. Places are still in bytes."""
+
+    def segment(batches: Batches) -> Batches:
+        for batch in text_slices(batches):
+            words, counts = word_hashes(batch["text"])
+            data, offsets = flat_bytes(batch["text"])
+            bounds = _word_bounds(data, offsets) + np.repeat(batch["start"].to_numpy() - offsets[:-1], counts)
+            (word_starts, word_ends), raw = bounds.astype(np.int32), memoryview(words)
+            steps = _segments(words, offsets_of(counts), window_words, anchor_words)
+            for owners, starts, ends, anchor_places, anchors in steps:
+                digests = [xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
+                columns = {
+                    "doc_key": batch["doc_key"].take(owners),
+                    "start": word_starts[starts],
+                    "length": word_ends[ends - 1] - word_starts[starts],
+                    "anchor_at": word_starts[anchor_places] - word_starts[starts],
+                    "anchor": anchors.view(np.int64),
+                    "digest": np.array(digests, np.uint64).view(np.int64),
+                }
+                yield pa.record_batch(columns)
+
+    return map_batches(stretches, segment, SEGMENT)
+
+
 def with_content(segments: DataFrame, texts: DataFrame) -> DataFrame:
     """Add the bytes of each segment as `content`, visiting each text once."""
 
@@ -57,10 +84,10 @@ def with_content(segments: DataFrame, texts: DataFrame) -> DataFrame:
             contents = [data[a : a + n].tobytes() for a, n in zip(starts.tolist(), wanted["length"].to_pylist())]
             yield wanted.append_column("content", pa.array(contents, pa.binary()))
 
-    fields = F.struct("doc_key", "start", "length", "anchor_at", "anchor", "digest")
+    fields = F.struct(*segments.columns)
     by_text = segments.groupBy("doc_key").agg(F.collect_list(fields).alias("wanted"))
     found = texts.dropDuplicates(["doc_key"]).join(by_text, "doc_key").select("text", "wanted")
-    return map_batches(found, cut, f"{SEGMENT}, content binary")
+    return map_batches(found, cut, f"{segments.schema.toNullable().toDDL()}, content binary")
 
 
 def split_segments(segments: DataFrame, window_bytes: int, anchor_bytes: int) -> tuple[DataFrame, int]:
@@ -115,6 +142,15 @@ def _segments(data: np.ndarray, offsets: np.ndarray, window_bytes: int, anchor_b
         first = changes[-1]
 
 
+def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Two rows: where the words of concatenated texts, split at ASCII white space, start and where they end."""
+    filled = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    inside = np.zeros(len(data) + 1, bool)
+    inside[1:-1] = filled[:-1] & filled[1:]
+    inside[offsets] = False
+    return np.stack([np.flatnonzero(filled & ~inside[:-1]), np.flatnonzero(filled & ~inside[1:]) + 1])
+
+
 def _rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
     """A polynomial hash of every `width` consecutive bytes."""
     powers, inverses = _powers(1 << len(data).bit_length())

@@ -4,6 +4,9 @@ One suffix array over the corpus would fit nowhere, so the suffixes are dealt ou
 brings equal windows together. Before any text is moved, segments are counted: an anchor that occurs once holds no
 repeat, and equal segments are folded into one that is known to repeat. The differing segments of an anchor are then
 sorted in a suffix array, where equal windows are neighbours. An anchor with too many of them is split first.
+
+Windows of words go through the same counting. They have no fixed length in bytes, so their differing segments are
+split into single windows, which are counted in turn.
 """
 
 from collections.abc import Iterator
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 from clickloom.llm.batches import Batches, map_batches, offsets_of, spread
 from clickloom.llm.columns import doc_key, whole_text
 from clickloom.llm.partitions import deal_out
-from clickloom.llm.segments import find_segments, split_segments, with_content
+from clickloom.llm.segments import find_segments, find_word_segments, split_segments, with_content
 from clickloom.llm.suffix_array import suffix_array
 from clickloom.operators.conform import union_all
 from clickloom.sinks.scratch import Scratch, materialize
@@ -29,7 +32,11 @@ _SPAN = pa.schema({"doc_id": pa.int64(), "text_hash": pa.int64(), "start": pa.in
 
 
 def remove_repeats(
-    docs: DataFrame, window_bytes: int = 400, whole_characters: bool = False, anchor_segments: int = 2048
+    docs: DataFrame,
+    window_bytes: int = 400,
+    whole_characters: bool = False,
+    anchor_segments: int = 2048,
+    window_words: int | None = None,
 ) -> DataFrame:
     """Remove each byte that lies in a string of `window_bytes` which also starts at another place.
 
@@ -38,6 +45,9 @@ def remove_repeats(
     of these two names are replaced. With `whole_characters`, what a span leaves of a character is dropped too, so that
     `kept` is valid text. See `repeated_spans` for `anchor_segments`.
 
+    With `window_words`, every run of so many words that also starts at another place is removed too, however few bytes
+    it has. Words are split at ASCII white space, of any kind and amount, and compared with A-Z lowered.
+
     A null text is empty, and texts of any length are searched whole. A repeated row is a copy like any other, and
     rows with null or shared ids are told apart by their texts. An empty table gives an empty result.
     """
@@ -48,26 +58,38 @@ def remove_repeats(
         return pa.array((_without(text.as_py(), runs, whole_characters) for text, runs in pairs), pa.binary())
 
     keyed = docs.select(doc_key(), F.struct("*").dropFields("spans", "kept").alias("document"))
-    joined = keyed.join(repeated_spans(docs, window_bytes, anchor_segments), "doc_key", "left")
+    joined = keyed.join(repeated_spans(docs, window_bytes, anchor_segments, window_words), "doc_key", "left")
     marked = joined.selectExpr("document.*", "coalesce(spans, array()) AS spans")
-    return marked.withColumn("kept", cut_out(whole_text().cast("binary"), "spans"))
+    text = whole_text().cast("binary")
+    # Only texts with something to cut travel to Python, which keeps its batches small.
+    return marked.withColumn("kept", F.coalesce(cut_out(F.when(F.size("spans") > 0, text), "spans"), text))
 
 
-def repeated_spans(docs: DataFrame, window_bytes: int = 400, anchor_segments: int = 2048) -> DataFrame:
+def repeated_spans(
+    docs: DataFrame, window_bytes: int = 400, anchor_segments: int = 2048, window_words: int | None = None
+) -> DataFrame:
     """The `doc_key` and `spans` of the documents from which `remove_repeats` removes anything.
 
     No suffix array takes more than `anchor_segments` segments of one anchor, which bounds the memory of a task.
     """
     if not 1 <= window_bytes <= 2**16:
         raise ValueError("A window must have from 1 to 65,536 bytes")
+    if window_words is not None and not 1 <= window_words <= 2**16:
+        raise ValueError("A window must have from 1 to 65,536 words")
     texts = docs.select(doc_key(), whole_text())
     anchor_bytes = -(-window_bytes // 2)
     with Scratch(docs.sparkSession) as scratch:
-        segments, found = find_segments(texts, window_bytes, anchor_bytes), []
+        segments, found = find_segments(texts, window_bytes, anchor_bytes).withColumn("of_words", F.lit(False)), []
+        if window_words:
+            of_words = find_word_segments(texts.withColumn("start", F.lit(0)), window_words, -(-window_words // 2))
+            segments = segments.unionByName(of_words.withColumn("of_words", F.lit(True)))
         while True:
             copied, contested, anchors = _fold_copies(scratch.save(segments), scratch)
             if "content" not in contested.columns:
                 contested = scratch.save(with_content(contested, texts))
+                if window_words:
+                    found.append(_matched_words(contested.where("of_words"), window_words, scratch))
+                    contested = contested.where("NOT of_words")
             is_crowded = (F.col("variants") > anchor_segments) & F.lit(anchor_bytes < window_bytes)
             matched = _matched_spans(contested.join(anchors.where(~is_crowded), "anchor"), window_bytes)
             found += [copied, scratch.save(matched)]
@@ -99,6 +121,15 @@ def _fold_copies(segments: DataFrame, scratch: Scratch) -> tuple[DataFrame, Data
     return copied.selectExpr("doc_key.*", "start", "start + length AS end").distinct(), contested, anchors
 
 
+def _matched_words(segments: DataFrame, window_words: int, scratch: Scratch) -> DataFrame:
+    """The spans of the windows of words that occur twice in these segments."""
+    stretches = segments.selectExpr("doc_key", "start", "string(content) AS text")
+    windows = scratch.save(find_word_segments(stretches, window_words, window_words))
+    repeated = scratch.save(windows.groupBy("anchor", "digest").count().where("count > 1").drop("count"))
+    matched = windows.join(repeated, repeated.columns, "left_semi")
+    return matched.selectExpr("doc_key.*", "start", "start + length AS end")
+
+
 def _matched_spans(segments: DataFrame, window_bytes: int) -> DataFrame:
     """Search the segments in suffix arrays of whole anchors.
 

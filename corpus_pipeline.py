@@ -27,9 +27,9 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def strip_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every passage of at least 400 bytes that occurs twice out of the texts. A text may end up empty."""
+    """Cut out every passage of over 50 words, or of at least 400 bytes, that occurs twice. A text may end up empty."""
     wrapped = docs.select("doc_id", "text", F.struct("*").alias("document"))
-    cleaned = remove_repeats(wrapped, window_bytes=400, whole_characters=True)
+    cleaned = remove_repeats(wrapped, window_bytes=400, window_words=51, whole_characters=True)
     text = F.when(F.col("text").isNotNull(), F.col("kept").cast("string"))
     return _recounted(cleaned.select(F.col("document").withField("text", text).alias("document")).select("document.*"))
 

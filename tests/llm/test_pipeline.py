@@ -1,5 +1,6 @@
 """The stages of the pipeline take effect, each on what the one before it kept."""
 
+import random
 import re
 from collections import Counter
 
@@ -41,6 +42,17 @@ def test_every_stage_acts_on_its_input(spark, folder):
     assert packed == Counter((doc_id, len(token_ids(text))) for doc_id, text in mixed)
 
 
+@pytest.mark.parametrize("letters", [1, 5])
+def test_a_repeated_passage_of_51_words_goes_and_one_of_50_stays(spark, folder, letters):
+    chance = random.Random(letters)
+    words = ["".join(chance.choices("abcdefgh", k=letters)) for _ in range(101)]
+    longer, shorter = " ".join(words[:51]), " ".join(words[51:])
+    cut = [(1, f"one {longer} two"), (2, f"three {longer}"), (3, "\n".join(words[:51]).upper() + " four")]
+    whole = [(4, f"five {shorter} six"), (5, f"nine {shorter} seven")]
+    stripped = dict(corpus_pipeline.STAGES)["suffix_array_dedup"](spark, documents(spark, cut + whole), folder)
+    assert sorted(rows_of(stripped, "doc_id", "text")) == [(1, "one  two"), (2, "three "), (3, " four"), *whole]
+
+
 @pytest.mark.parametrize("stage", [corpus_pipeline.keep_one_of_near_copies, corpus_pipeline.mix_to_weights])
 def test_the_texts_are_shuffled_once(spark, folder, stage, capsys):
     without_broadcasts = spark.newSession()

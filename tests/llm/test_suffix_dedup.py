@@ -12,14 +12,24 @@ from tests.llm.samples import awkward_rows, documents, prose
 from tests.support import rows_of
 
 
-def plain_removal(rows, width):
+def word_windows(text, width):
+    words = list(re.finditer(rb"\S+", text.lower())) if width else []
+    for first, last in zip(words, words[width - 1 :]):
+        yield tuple(text[first.start() : last.end()].lower().split()), first.start(), last.end()
+
+
+def plain_removal(rows, width, window_words=0):
     texts = [(text or "").encode() for _, text in rows]
     seen = Counter(text[first : first + width] for text in texts for first in range(len(text) - width + 1))
+    seen.update(words for text in texts for words, _, _ in word_windows(text, window_words))
     for (doc_id, _), text in zip(rows, texts):
         gone = bytearray(len(text))
         for first in range(len(text) - width + 1):
             if seen[text[first : first + width]] > 1:
                 gone[first : first + width] = b"x" * width
+        for words, start, end in word_windows(text, window_words):
+            if seen[words] > 1:
+                gone[start:end] = b"x" * (end - start)
         spans = tuple(run.span() for run in re.finditer(b"x+", gone))
         yield doc_id, spans, bytes(byte for byte, mark in zip(text, gone) if not mark)
 
@@ -62,6 +72,20 @@ def test_short_windows_over_few_letters(spark, width):
     assert removal(spark, rows, width, anchor_segments=20) == Counter(plain_removal(rows, width))
 
 
+@pytest.mark.parametrize(("words", "anchor_segments"), [(3, 2048), (51, 2)])
+def test_removal_by_words_equals_counting_every_window(spark, words, anchor_segments):
+    passage = prose("passage", 70).split()
+    rows = [
+        *((size, f"{prose(size, 30)} {' '.join(passage[:size])} {prose(-size, 30)}") for size in range(45, 70)),
+        *((1, "a " * 51), (2, "b\t" * 52), (3, "=" * 401), (4, f"{prose(4, 51)} | {prose(4, 51)}")),
+        *((5, " ".join(passage[:30])), (6, " ".join(passage[30:])), (7, " \r\n".join(passage[5:56]))),
+        *((8, prose(8, 70_000)), (9, " ".join(prose(8, 70_000).split()[65_570:65_625]))),
+        *awkward_rows(),
+    ]
+    found = removal(spark, rows, 400, window_words=words, anchor_segments=anchor_segments)
+    assert found == Counter(plain_removal(rows, 400, words))
+
+
 def test_whole_characters_leave_valid_text_and_other_columns_stay(spark):
     docs = documents(spark, [(1, "aé0123456789éb"), (2, "cũ0123456789èd")])
     cleaned = remove_repeats(docs, 10, whole_characters=True)
