@@ -134,7 +134,8 @@ def rollout_sources_in_stages(
     table, sizes = migration.final_table(), []
     with base_by_source(migration, stages.values()) as base_of:
         for label, sources in stages.items():
-            saved = table.replace(migration.stored_events(base_of(sources)), sources=migration.source_names(sources))
+            events = migration.stored_events(base_of(sources))
+            saved = table.replace(events, grouped=True, sources=migration.source_names(sources))
             sizes.append(volumes.scale_snapshot(saved, label, settings.now()).first())
     columns = "scale_level string, total_rows long, unique_sources long, measured_at timestamp_ntz"
     return local_rows(spark, sizes, columns)

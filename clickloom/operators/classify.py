@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from clickloom.functions.expressions import is_one_of
+from clickloom.operators.gather import AMONG_COPIES, EVENT_DAY, is_gathered
 from clickloom.operators.rename_rules import DEFAULT_PRIORITY, with_winning_rules
 
 # Event names that are also event types; every other event has the type 'unstruct'.
@@ -48,7 +49,12 @@ def best_copies(routed: DataFrame, keep_null_ids: bool = False, within: Sequence
 
     This is the migration's only shuffle of events. Spark runs `row_number() = 1` as a group limit on both
     sides of it, so each task sends one row per id, and a placeholder id on a third of all rows stays harmless.
+    Gathered rows have had their shuffle and are ranked where they lie; of equal copies, the earliest wins.
     """
+    if is_gathered(routed):
+        place = f"row_number() OVER ({', '.join([AMONG_COPIES, *within])} ORDER BY {COPY_ORDER}, {EVENT_DAY})"
+        is_kept = "copy_place = 1 OR event_id IS NULL" if keep_null_ids else "copy_place = 1"
+        return routed.selectExpr("*", f"{place} AS copy_place").where(f"is_copy AND ({is_kept})").drop("copy_place")
     copies = routed.where("event_id IS NOT NULL") if keep_null_ids else routed
     placed = copies.selectExpr("*", f"{copy_place(within)} AS copy_place")
     best = placed.where("copy_place = 1").drop("copy_place")

@@ -19,6 +19,7 @@ from clickloom.operators import classify
 from clickloom.operators.conform import RAW_SOURCE, conform, union_all
 from clickloom.operators.context_rules import conditional_rules, inline_rules, rules_by_relation, static_rules
 from clickloom.operators.contexts import attach_contexts
+from clickloom.operators.gather import COPY_DAY, EVENT_DAY, is_gathered
 from clickloom.operators.lookups import small_lookup
 from clickloom.presets import DEFAULTS
 from clickloom.settings import Settings, SourceSelection
@@ -218,8 +219,11 @@ class Migration:
     def stored_events(
         self, base: DataFrame, load_number: int = 0, backfilled: bool = False, routes: DataFrame | None = None
     ) -> DataFrame:
-        """The final events of these base rows with the `BOOKKEEPING` columns, as the final table stores them."""
-        values = ("load_id", load_number, load_number, backfilled, "to_date(derived_tstamp)")
+        """The final events of these base rows with the `BOOKKEEPING` columns, as the final table stores them.
+
+        The events of gathered rows come grouped by day.
+        """
+        values = ("load_id", load_number, load_number, backfilled, COPY_DAY if is_gathered(base) else EVENT_DAY)
         extra = (f"{value} AS {name}" for name, value in zip(BOOKKEEPING, values) if name not in self.column_names)
         return self.build_final(base, *extra, routes=routes)
 

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 
 from clickloom.functions.text import SOURCE
 from clickloom.operators.classify import route
-from clickloom.plans.migration import Migration
+from clickloom.operators.gather import COPY_KEY, COPY_TASK, day_sizes, deal_copies
+from clickloom.plans.migration import Migration, final_layout
 from clickloom.reports.validation import AcceptanceTargets
 from clickloom.settings import SourceSelection
+from clickloom.sinks.buckets import numbered_buckets
 from clickloom.sinks.scratch import Scratch
 from clickloom.sinks.tables import SavedTable, Version
 
@@ -28,17 +30,24 @@ class ReleaseOutcome:
 
 @contextmanager
 def base_by_source(migration: Migration, selections: Iterable[SourceSelection]) -> Iterator[BaseOfSources]:
-    """Read the raw tables once for all these selections, so that inside the block each reads only its own folders."""
+    """Read the raw tables once for all these selections, so that inside the block each reads only its own folders.
+
+    The rows are saved as `deal_copies` arranges them, so no selection has to shuffle them again to get its events.
+    """
     names = {name for sources in selections for name in migration.source_names(sources)}
     base = migration.build_base(SourceSelection(include=tuple(names))).where(str(bool(names)))
+    key = final_layout(migration.settings).key
     with Scratch(migration.spark) as scratch:
-        saved = scratch.save(base.selectExpr("*", f"{SOURCE} AS source_folder"), partition_by=["source_folder"])
+        rows, tasks = deal_copies(base, key, day_sizes(base), scratch)
+        rows = rows.selectExpr(f"* EXCEPT ({COPY_KEY})", f"{SOURCE} AS source_folder")
+        with numbered_buckets(rows, COPY_TASK, tasks, scratch.new_path(), partition_by=["source_folder"]) as saved:
 
-        def base_of(sources: SourceSelection) -> DataFrame:
-            own = saved.where(migration.is_selected_source("source_folder", sources)).drop("source_folder")
-            return own.join(migration.selected(sources), "source_relation", "left_semi")
+            def base_of(sources: SourceSelection) -> DataFrame:
+                own = saved.where(migration.is_selected_source("source_folder", sources))
+                keyed = own.selectExpr("* EXCEPT (source_folder)", f"{key} AS {COPY_KEY}")
+                return keyed.join(migration.selected(sources), "source_relation", "left_semi")
 
-        yield base_of
+            yield base_of
 
 
 def start_live_table(migration: Migration, base_of: BaseOfSources, live: SavedTable, sources: Sequence[str]) -> None:

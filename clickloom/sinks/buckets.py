@@ -9,9 +9,12 @@ from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickloom.functions.expressions import literal, quoted
+from clickloom.functions.expressions import literal, named, quoted
+
+COMPRESSION = "zstd"
 
 
 def write_bucketed(rows: DataFrame, column: str, buckets: int, path: str) -> None:
@@ -33,6 +36,24 @@ def read_bucketed(
         return spark.table(name)
 
 
+@contextmanager
+def numbered_buckets(
+    rows: DataFrame, column: str, buckets: int, path: str, partition_by: Sequence[str]
+) -> Iterator[DataFrame]:
+    """Write rows whose `column` numbers their bucket to a new folder, which is read as a table inside the block.
+
+    Spark finds a bucket by hash, which would put several numbers in one. So each is replaced by one that has its own.
+    """
+    spark = rows.sparkSession
+    labels = spark.range(32 * buckets).groupBy(*named(**{column: f"pmod(hash(id), {buckets})"}))
+    labelled = rows.join(F.broadcast(labels.agg(*named(bucket_label="min(id)"))), column, "left")
+    labelled = labelled.drop(column).withColumnRenamed("bucket_label", column)
+    with _passing_name(spark) as name:
+        writer = labelled.repartition(buckets, column).write.bucketBy(buckets, column)
+        writer.saveAsTable(name, "parquet", partitionBy=list(partition_by), path=path, compression=COMPRESSION)
+        yield spark.table(name)
+
+
 @contextmanager
 def _passing_name(spark: SparkSession) -> Iterator[str]:
     name = f"clickloom_{uuid4().hex}"

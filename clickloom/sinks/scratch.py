@@ -47,6 +47,10 @@ class Scratch:
         """Compute the rows once and return them from a table that lasts as long as the block."""
         return _write_and_read(rows, f"{self._folder.path}/{next(self._numbers)}", partition_by)
 
+    def new_path(self) -> str:
+        """The full path for a table that another writer makes, and that lasts as long as the block."""
+        return f"{self._folder.address}/{next(self._numbers)}"
+
     def __enter__(self) -> Self:
         return self
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from clickloom.functions.expressions import is_one_of, literal, quoted
-from clickloom.sinks.buckets import read_bucketed, write_bucketed
+from clickloom.sinks.buckets import COMPRESSION, read_bucketed, write_bucketed
 from clickloom.sinks.folders import Folder, OwnFolder
 
 KEY, PART = "stored_key", "stored_part"
@@ -47,13 +47,13 @@ class FileLayout:
     indexed: Sequence[str] = ()
     hidden: Sequence[str] = ()
 
-    def write(self, rows: DataFrame, path: str) -> None:
-        """Write the rows to a new folder."""
-        if self.partition_by:
+    def write(self, rows: DataFrame, path: str, grouped: bool = False) -> None:
+        """Write the rows to a new folder. If they come `grouped` by `partition_by`, they aren't shuffled again."""
+        if self.partition_by and not grouped:
             rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        rows.write.parquet(path, partitionBy=list(self.partition_by))
+        rows.write.parquet(path, partitionBy=list(self.partition_by), compression=COMPRESSION)
 
 
 @dataclass(frozen=True)
@@ -168,9 +168,9 @@ class SavedTable:
             touched = touched.union(self._scan(version, version.parts[:place]).where(part.replaces).select(column))
         return touched.distinct()
 
-    def replace(self, rows: DataFrame, **notes: object) -> DataFrame:
-        """Replace the table in full and return the saved rows."""
-        self.publish(self.stage(rows), **notes)
+    def replace(self, rows: DataFrame, grouped: bool = False, **notes: object) -> DataFrame:
+        """Replace the table in full and return the saved rows. See `FileLayout.write` for `grouped`."""
+        self.publish(self.stage(rows, grouped), **notes)
         return self.read()
 
     def append(
@@ -199,10 +199,11 @@ class SavedTable:
             extended = self._merged(extended, next(outweighed, MAX_PARTS - 1))
         self.publish(extended, **notes)
 
-    def stage(self, rows: DataFrame) -> Version:
+    def stage(self, rows: DataFrame, grouped: bool = False) -> Version:
         """Write rows where no reader of the table sees them, to be checked and then published or abandoned."""
         buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return Version(rows.schema.toNullable().jsonValue(), self.layout, buckets, [self._write(rows, self.layout)])
+        part = self._write(rows, self.layout, grouped=grouped)
+        return Version(rows.schema.toNullable().jsonValue(), self.layout, buckets, [part])
 
     def publish(self, version: Version, **notes: object) -> None:
         """Make a staged version the current one."""
@@ -275,10 +276,15 @@ class SavedTable:
         return replace(version, parts=[*kept, self._write(rows, version.layout, superseded, replaces or None)])
 
     def _write(
-        self, rows: DataFrame, layout: FileLayout, superseded: DataFrame | None = None, replaces: str | None = None
+        self,
+        rows: DataFrame,
+        layout: FileLayout,
+        superseded: DataFrame | None = None,
+        replaces: str | None = None,
+        grouped: bool = False,
     ) -> Part:
         data, keys = self._new_folder("data", f"{PART}="), None
-        layout.write(rows, data.path)
+        layout.write(rows, data.path, grouped)
         if superseded is not None and not superseded.isEmpty():
             keys = self._new_folder("superseded")
             superseded.select(KEY, PART, *layout.indexed).write.parquet(keys.path)
