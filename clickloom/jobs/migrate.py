@@ -177,13 +177,16 @@ def write_clustered_events(spark: SparkSession, data_dir: str, settings: Setting
     folders = ("event_date", "source_schema")
     layout = FileLayout(partition_by=folders, sort_by=["source_relation", "derived_tstamp"])
     day, source = "to_date(derived_tstamp) AS event_date", f"{SOURCE} AS source_schema"
-    events = migration.final_events().selectExpr("*", day, source)
-    return volumes.partition_volumes(migration.table("clustered_events", layout).replace(events), *folders)
+    with migration.events_to_write() as (events, by_day):
+        saved = migration.table("clustered_events", layout).replace(events.selectExpr("*", day, source), by_day)
+    return volumes.partition_volumes(saved, *folders)
 
 
-def export_event_documents(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def export_event_documents(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, compression: str = "gzip"
+) -> DataFrame:
     """Deliver the final events as JSON-lines files in the fixed folder `event_documents`, and return its lines."""
     migration = Migration(spark, data_dir, settings)
-    documents = to_documents(migration.final_events(), settings)
-    lines = deliver(documents, migration.output_dir, "event_documents")
+    with migration.events_to_write() as (events, _):
+        lines = deliver(to_documents(events, settings), migration.output_dir, "event_documents", compression)
     return lines.selectExpr("get_json_object(document, '$.event_id') AS event_id", "document")

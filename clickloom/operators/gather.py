@@ -6,6 +6,8 @@ then competes, if need be as a *stand-in*: a row with nothing but what ranks it.
 under any rules and for any choice of relations, and only the day that really has it keeps it.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 from itertools import accumulate
 
@@ -30,6 +32,21 @@ def is_gathered(rows: DataFrame) -> bool:
     return COPY_TASK in rows.columns
 
 
+@contextmanager
+def gather_copies(base: DataFrame, key: str) -> Iterator[DataFrame]:
+    """Inside the block, the rows of `deal_copies`, each in its task.
+
+    Rows that would fit in one task stay as they are, since finding their stand-ins costs more than it saves.
+    """
+    sizes = day_sizes(base)
+    if sum(sizes.values()) <= ROWS_PER_TASK:
+        yield base
+        return
+    with Scratch(base.sparkSession) as scratch:
+        rows, tasks = deal_copies(base, key, sizes, scratch)
+        yield rows.repartitionById(tasks, COPY_TASK)
+
+
 def day_sizes(base: DataFrame) -> dict[date | None, int]:
     """The number of base rows on each day, in the order of the calendar."""
     return dict(sorted(base.groupBy(F.expr(EVENT_DAY)).count().collect(), key=lambda size: str(size[0])))

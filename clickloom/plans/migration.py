@@ -7,7 +7,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from clickloom.operators import classify
 from clickloom.operators.conform import RAW_SOURCE, conform, union_all
 from clickloom.operators.context_rules import conditional_rules, inline_rules, rules_by_relation, static_rules
 from clickloom.operators.contexts import attach_contexts
-from clickloom.operators.gather import COPY_DAY, EVENT_DAY, is_gathered
+from clickloom.operators.gather import COPY_DAY, EVENT_DAY, gather_copies, is_gathered
 from clickloom.operators.lookups import small_lookup
 from clickloom.presets import DEFAULTS
 from clickloom.settings import Settings, SourceSelection
@@ -203,6 +204,10 @@ class Migration:
         wanted = conformed.where(f"{of_source} AND {within('derived_tstamp', self.settings.time_range)}")
         return wanted.drop("raw_source").join(self.selected(sources), "source_relation", "left_semi")
 
+    def gathered(self, base: DataFrame) -> AbstractContextManager[DataFrame]:
+        """These base rows as `gather_copies` arranges them for building whole events."""
+        return gather_copies(base, final_layout(self.settings).key)
+
     def survivors(self, base: DataFrame, routes: DataFrame | None = None) -> DataFrame:
         """The best copy of every id among these base rows, with its route."""
         routed = classify.route(base, self.routes if routes is None else routes)
@@ -248,6 +253,15 @@ class Migration:
             return self.final_table().read()
         return self.build_final(self._while_resolving_rules(self.build_base, contexts=True))
 
+    @contextmanager
+    def events_to_write(self) -> Iterator[tuple[DataFrame, bool]]:
+        """Inside the block, `final_events` for a writer of all their columns, and whether they come grouped by day."""
+        if self.settings.read_saved:
+            yield self.final_events(), False
+            return
+        with self.gathered(self._while_resolving_rules(self.build_base, contexts=True)) as rows:
+            yield self.build_final(rows), is_gathered(rows)
+
     def saved_events(self) -> DataFrame | None:
         """The saved final events; None if there is no such table and `read_saved` doesn't demand one."""
         is_there = self.settings.output_dir and self.final_table().exists

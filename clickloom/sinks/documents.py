@@ -26,15 +26,16 @@ def to_documents(final: DataFrame, settings: Settings) -> DataFrame:
     return members.selectExpr(f"concat('{{', concat_ws(',', {filled}), '}}') AS document")
 
 
-def deliver(lines: DataFrame, parent: str, name: str) -> DataFrame:
+def deliver(lines: DataFrame, parent: str, name: str, compression: str = "gzip") -> DataFrame:
     """Make a folder of this name hold exactly these lines as text files, and read them back from there.
 
     The files are written beside it and swapped in when they are complete. The previous delivery is kept, under a name
-    that starts with `_<name>-`.
+    that starts with `_<name>-`. Documents repeat every member's name, so the files are compressed unless
+    `compression` is "none".
     """
     spark = lines.sparkSession
     folder, draft = Folder(spark, parent), OwnFolder(spark, parent, f"_{name}-")
-    lines.write.text(draft.path)
+    lines.write.text(draft.path, compression=compression)
     if folder.has(name):
         folder.rename(name, f"{draft.name}-replaced")
     folder.rename(draft.name, name)

@@ -1,6 +1,8 @@
 """Jobs that write whole events shuffle them once, and still keep the right copy of each."""
 
+import gzip
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -8,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from clickloom import Migration, SourceSelection
 from clickloom.jobs import migrate
 from clickloom.operators import gather
+from clickloom.sinks.documents import to_documents
 from clickloom.sinks.scratch import Scratch
 from tests.support import at, bag, rows_of
 
@@ -69,3 +72,17 @@ def test_neither_a_large_day_nor_a_placeholder_id_fills_one_task(spark, monkeypa
         rows, tasks = gather.deal_copies(base, "event_id", gather.day_sizes(base), scratch)
         sizes = bag(rows, gather.COPY_TASK)
     assert len(sizes) == tasks == 9 and sizes.total() == 30_001 and max(sizes.values()) <= 5000
+
+
+def test_documents_are_delivered_as_gzipped_lines(spark, scattered, settings, wide_shuffles):
+    returned = migrate.export_event_documents(spark, scattered.path, settings)
+    files = Path(settings.output_dir, "prod", "event_documents").glob("part-*")
+    lines = [(line,) for file in files for line in gzip.decompress(file.read_bytes()).decode().splitlines()]
+    expected = to_documents(Migration(spark, scattered.path, settings).final_events(), settings)
+    assert sorted(lines) == sorted(rows_of(expected)) == sorted(rows_of(returned, "document"))
+    assert len(lines) == 7 and len(wide_shuffles) == 1
+
+
+def test_clustered_events_are_shuffled_once(spark, scattered, settings, wide_shuffles):
+    counts = migrate.write_clustered_events(spark, scattered.path, settings)
+    assert rows_of(counts, "sum(event_count)") == [(7,)] and len(wide_shuffles) == 1
