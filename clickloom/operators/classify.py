@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from clickloom.functions.expressions import is_one_of
-from clickloom.operators.gather import AMONG_COPIES, EVENT_DAY, is_gathered
+from clickloom.operators.gather import AMONG_COPIES, EVENT_DAY, NOTE, is_gathered
 from clickloom.operators.rename_rules import DEFAULT_PRIORITY, with_winning_rules
 
 # Event names that are also event types; every other event has the type 'unstruct'.
@@ -16,6 +16,8 @@ RELATION_ORDER = (
     f"coalesce(rename_priority, {DEFAULT_PRIORITY}), rename_pattern IS NULL, rename_pattern, source_relation"
 )
 COPY_ORDER = f"{RELATION_ORDER}, load_id"
+# The same, where the best copy's day must be beyond doubt.
+DATED_COPY_ORDER = f"{COPY_ORDER}, {EVENT_DAY}"
 
 _NEW_NAME = "coalesce(rename_target, event_name)"
 NAMED_COLUMNS = (
@@ -44,28 +46,38 @@ def route(base: DataFrame, routes: DataFrame) -> DataFrame:
     return base.join(routes, "source_relation", "left")
 
 
-def best_copies(routed: DataFrame, keep_null_ids: bool = False, within: Sequence[str] = ()) -> DataFrame:
+def best_copies(
+    routed: DataFrame, keep_null_ids: bool = False, within: Sequence[str] = (), order: str = COPY_ORDER
+) -> DataFrame:
     """The best copy of every event id, separately for each value of the `within` columns.
 
     This is the migration's only shuffle of events. Spark runs `row_number() = 1` as a group limit on both
     sides of it, so each task sends one row per id, and a placeholder id on a third of all rows stays harmless.
-    Gathered rows have had their shuffle and are ranked where they lie; of equal copies, the earliest wins.
+    Gathered rows have had their shuffle and are ranked where they lie, always in `DATED_COPY_ORDER`.
     """
     if is_gathered(routed):
-        place = f"row_number() OVER ({', '.join([AMONG_COPIES, *within])} ORDER BY {COPY_ORDER}, {EVENT_DAY})"
-        is_kept = "copy_place = 1 OR event_id IS NULL" if keep_null_ids else "copy_place = 1"
-        return routed.selectExpr("*", f"{place} AS copy_place").where(f"is_copy AND ({is_kept})").drop("copy_place")
+        return _best_of_gathered(routed, keep_null_ids, within)
     copies = routed.where("event_id IS NOT NULL") if keep_null_ids else routed
-    placed = copies.selectExpr("*", f"{copy_place(within)} AS copy_place")
+    placed = copies.selectExpr("*", f"{copy_place(within, order)} AS copy_place")
     best = placed.where("copy_place = 1").drop("copy_place")
     return best.union(routed.where("event_id IS NULL")) if keep_null_ids else best
 
 
-def copy_place(within: Sequence[str] = ()) -> str:
+def copy_place(within: Sequence[str] = (), order: str = COPY_ORDER) -> str:
     """A routed row's place among the copies of its id, 1 for the best."""
-    return f"row_number() OVER (PARTITION BY {', '.join([*within, 'event_id'])} ORDER BY {COPY_ORDER})"
+    return f"row_number() OVER (PARTITION BY {', '.join([*within, 'event_id'])} ORDER BY {order})"
 
 
 def name_events(routed: DataFrame) -> DataFrame:
     """Set `app_id`, `event_name` and the type in `event`, keeping the old name in `original_event_name`."""
     return routed.selectExpr(*NAMED_COLUMNS)
+
+
+def _best_of_gathered(routed: DataFrame, keep_null_ids: bool, within: Sequence[str]) -> DataFrame:
+    """Notes rank last, and are handed to the copies in the same window, so the rows are sorted once."""
+    window = f"{', '.join([AMONG_COPIES, *within])} ORDER BY is_copy IS NULL, {DATED_COPY_ORDER}"
+    note = f"max({NOTE}) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS {NOTE}"
+    columns = [f"* EXCEPT ({NOTE})", note] if NOTE in routed.columns else ["*"]
+    placed = routed.selectExpr(*columns, f"row_number() OVER ({window}) AS copy_place")
+    is_kept = "copy_place = 1 OR event_id IS NULL" if keep_null_ids else "copy_place = 1"
+    return placed.where(f"is_copy AND ({is_kept})").drop("copy_place")

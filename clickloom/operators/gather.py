@@ -18,7 +18,7 @@ from clickloom.functions.expressions import named
 from clickloom.operators.lookups import local_rows, small_lookup
 from clickloom.sinks.scratch import Scratch
 
-COPY_KEY, COPY_DAY, COPY_TASK = "copy_key", "copy_day", "copy_task"
+COPY_KEY, COPY_DAY, COPY_TASK, NOTE = "copy_key", "copy_day", "copy_task", "copy_note"
 EVENT_DAY = "to_date(derived_tstamp)"
 # The day comes first, so that rows leave a window in the order that a writer of day folders needs.
 AMONG_COPIES = f"PARTITION BY {COPY_DAY}, {COPY_TASK}, {COPY_KEY}"
@@ -33,17 +33,22 @@ def is_gathered(rows: DataFrame) -> bool:
 
 
 @contextmanager
-def gather_copies(base: DataFrame, key: str) -> Iterator[DataFrame]:
+def gather_copies(base: DataFrame, key: str, notes: DataFrame | None = None) -> Iterator[DataFrame]:
     """Inside the block, the rows of `deal_copies`, each in its task.
 
-    Rows that would fit in one task stay as they are, since finding their stand-ins costs more than it saves.
+    `notes` give the best copy of a `COPY_KEY`, which lies on their `COPY_DAY`, a `NOTE`. They travel in the same
+    shuffle, where a join would need another.
+
+    Rows that fill at most half a task stay as they are, since finding their stand-ins costs more than it saves.
     """
     sizes = day_sizes(base)
-    if sum(sizes.values()) <= ROWS_PER_TASK:
+    if sum(sizes.values()) <= ROWS_PER_TASK // 2:
+        if notes is not None:
+            base = base.join(notes, F.expr(f"{key} = {COPY_KEY}"), "left").drop(COPY_KEY, COPY_DAY)
         yield base
         return
     with Scratch(base.sparkSession) as scratch:
-        rows, tasks = deal_copies(base, key, sizes, scratch)
+        rows, tasks = deal_copies(base, key, sizes, scratch, notes)
         yield rows.repartitionById(tasks, COPY_TASK)
 
 
@@ -52,7 +57,9 @@ def day_sizes(base: DataFrame) -> dict[date | None, int]:
     return dict(sorted(base.groupBy(F.expr(EVENT_DAY)).count().collect(), key=lambda size: str(size[0])))
 
 
-def deal_copies(base: DataFrame, key: str, sizes: dict[date | None, int], scratch: Scratch) -> tuple[DataFrame, int]:
+def deal_copies(
+    base: DataFrame, key: str, sizes: dict[date | None, int], scratch: Scratch, notes: DataFrame | None = None
+) -> tuple[DataFrame, int]:
     """The base rows, marked by `is_copy`, and their stand-ins, each with its `COPY_TASK`; and the number of tasks.
 
     `key` is a text expression, never null, that the copies of an event share. Once the rows are partitioned by task,
@@ -62,6 +69,8 @@ def deal_copies(base: DataFrame, key: str, sizes: dict[date | None, int], scratc
     copies = base.selectExpr("*", f"{key} AS {COPY_KEY}", f"{EVENT_DAY} AS {COPY_DAY}", "true AS is_copy")
     firsts = _first_copies(copies, scratch)
     rows = _thinned_out(copies, firsts).unionByName(_stand_ins(firsts), allowMissingColumns=True)
+    if notes is not None:
+        rows = rows.unionByName(notes, allowMissingColumns=True)
 
     *starts, total = accumulate(sizes.values(), initial=0)
     tasks = max(-(-total // ROWS_PER_TASK), min(len(sizes), spark.sparkContext.defaultParallelism), 1)

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 
 from clickloom.functions.expressions import literal
 from clickloom.functions.times import within
-from clickloom.operators.classify import COPY_ORDER, name_events, route
+from clickloom.operators.classify import COPY_ORDER, DATED_COPY_ORDER, name_events, route
+from clickloom.operators.gather import COPY_DAY, COPY_KEY, EVENT_DAY, NOTE, is_gathered
 from clickloom.operators.lookups import same_key
 from clickloom.plans.migration import BASE_TABLE, Migration
 from clickloom.settings import TimeRange
@@ -35,32 +36,33 @@ def merge_load(migration: Migration, table: SavedTable, load: DataFrame, load_nu
 
     Whatever the loads and their order, each id ends up with the event that a full rebuild gives it.
     """
-    events = migration.stored_events(load, load_number)
     if not table.exists:
-        _continue(migration, table, load_number, events)
+        _start(migration, table, load, load_number)
         return
-    with staged(stored_rivals(migration, table, load)) as rivals:
+    with (
+        staged(stored_rivals(migration, table, load)) as rivals,
+        migration.gathered(load, _notes(rivals, "struct(beaten, first_load)")) as rows,
+    ):
         winners = (
-            _keyed(events, table)
-            .join(rivals.selectExpr(KEY, "beaten", "first_load AS earlier_load"), KEY, "left")
-            .where("beaten IS NOT FALSE")
-            .selectExpr(
-                f"* EXCEPT ({KEY}, beaten, earlier_load, first_load)", "least(earlier_load, first_load) AS first_load"
-            )
+            migration.stored_events(rows, load_number)
+            .where(f"{NOTE}.beaten IS NOT FALSE")
+            .selectExpr(f"* EXCEPT ({NOTE}, first_load)", f"least({NOTE}.first_load, first_load) AS first_load")
         )
-        _continue(migration, table, load_number, winners, rivals.where("beaten"))
+        _continue(migration, table, load_number, winners, rivals.where("beaten"), grouped=is_gathered(rows))
 
 
 def stored_rivals(migration: Migration, table: SavedTable, load: DataFrame) -> DataFrame:
-    """The stored events that share their key with one of the load, and whether they are `beaten` by it."""
-    arriving = migration.survivors(load).selectExpr(f"{table.layout.key} AS {KEY}", f"{_COPY_RANK} AS arriving_rank")
+    """The stored events that share their key with one of the load, whether they are `beaten` by it, and its day."""
+    arriving = migration.survivors(load, order=DATED_COPY_ORDER).selectExpr(
+        f"{table.layout.key} AS {KEY}", f"{_COPY_RANK} AS arriving_rank", f"{EVENT_DAY} AS {COPY_DAY}"
+    )
     if migration.settings.keep_null_ids:
         # Repeats of a raw row without an id are all kept, and must not be paired with one another.
         rivals = table.look_up(arriving.distinct()).distinct()
     else:
         rivals = table.look_up(arriving)
     ranked = route(rivals, migration.routes)
-    return ranked.selectExpr(KEY, PART, *table.layout.indexed, f"arriving_rank < {_COPY_RANK} AS beaten")
+    return ranked.selectExpr(KEY, PART, *table.layout.indexed, f"arriving_rank < {_COPY_RANK} AS beaten", COPY_DAY)
 
 
 def backfill(migration: Migration, table: SavedTable, base: DataFrame, window: TimeRange) -> None:
@@ -72,9 +74,12 @@ def backfill(migration: Migration, table: SavedTable, base: DataFrame, window: T
         raise ValueError("A backfill window needs a start and an end")
     in_window = within("derived_tstamp", window)
     window_days = f"event_date BETWEEN to_date({literal(window.start)}) AND to_date({literal(window.end)})"
-    fresh = migration.stored_events(base.where(in_window), backfilled=True)
-    with staged(stored_rivals(migration, table, base.where(in_window)).where(f"{in_window} IS NOT TRUE")) as moved:
-        _continue(migration, table, 0, fresh, moved, f"{window_days} AND {in_window}")
+    with (
+        staged(stored_rivals(migration, table, base.where(in_window)).where(f"{in_window} IS NOT TRUE")) as moved,
+        migration.gathered(base.where(in_window)) as rows,
+    ):
+        fresh = migration.stored_events(rows, backfilled=True)
+        _continue(migration, table, 0, fresh, moved, f"{window_days} AND {in_window}", is_gathered(rows))
 
 
 def reapply_rules(migration: Migration, table: SavedTable, base: DataFrame) -> DataFrame:
@@ -112,6 +117,15 @@ def _keyed(events: DataFrame, table: SavedTable) -> DataFrame:
     return events.selectExpr("*", f"{table.layout.key} AS {KEY}")
 
 
+def _notes(rivals: DataFrame, note: str) -> DataFrame:
+    return rivals.selectExpr(f"{KEY} AS {COPY_KEY}", COPY_DAY, f"{note} AS {NOTE}")
+
+
+def _start(migration: Migration, table: SavedTable, load: DataFrame, load_number: int) -> None:
+    with migration.gathered(load) as rows:
+        _continue(migration, table, load_number, migration.stored_events(rows, load_number), grouped=is_gathered(rows))
+
+
 def _continue(
     migration: Migration,
     table: SavedTable,
@@ -119,8 +133,9 @@ def _continue(
     events: DataFrame,
     superseded: DataFrame | None = None,
     replaces: str | None = None,
+    grouped: bool = False,
 ) -> None:
     """Add events that the saved base doesn't have, and note that the table has outgrown it."""
     sources = sorted({*table.notes.get("sources", ()), *migration.source_names()})
     base = migration.table(BASE_TABLE).part_names
-    table.append(events, superseded, replaces, sources=sources, load=load_number, outgrown_base=base)
+    table.append(events, superseded, replaces, grouped, sources=sources, load=load_number, outgrown_base=base)

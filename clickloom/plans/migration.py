@@ -20,7 +20,7 @@ from clickloom.operators import classify
 from clickloom.operators.conform import RAW_SOURCE, conform, union_all
 from clickloom.operators.context_rules import conditional_rules, inline_rules, rules_by_relation, static_rules
 from clickloom.operators.contexts import attach_contexts
-from clickloom.operators.gather import COPY_DAY, EVENT_DAY, gather_copies, is_gathered
+from clickloom.operators.gather import COPY_DAY, EVENT_DAY, NOTE, gather_copies, is_gathered
 from clickloom.operators.lookups import small_lookup
 from clickloom.presets import DEFAULTS
 from clickloom.settings import Settings, SourceSelection
@@ -204,14 +204,16 @@ class Migration:
         wanted = conformed.where(f"{of_source} AND {within('derived_tstamp', self.settings.time_range)}")
         return wanted.drop("raw_source").join(self.selected(sources), "source_relation", "left_semi")
 
-    def gathered(self, base: DataFrame) -> AbstractContextManager[DataFrame]:
+    def gathered(self, base: DataFrame, notes: DataFrame | None = None) -> AbstractContextManager[DataFrame]:
         """These base rows as `gather_copies` arranges them for building whole events."""
-        return gather_copies(base, final_layout(self.settings).key)
+        return gather_copies(base, final_layout(self.settings).key, notes)
 
-    def survivors(self, base: DataFrame, routes: DataFrame | None = None) -> DataFrame:
+    def survivors(
+        self, base: DataFrame, routes: DataFrame | None = None, order: str = classify.COPY_ORDER
+    ) -> DataFrame:
         """The best copy of every id among these base rows, with its route."""
         routed = classify.route(base, self.routes if routes is None else routes)
-        return classify.best_copies(routed, self.settings.keep_null_ids)
+        return classify.best_copies(routed, self.settings.keep_null_ids, order=order)
 
     def enrich(self, base: DataFrame, routes: DataFrame | None = None) -> DataFrame:
         """The events among these base rows, named and with contexts, still with all their working columns."""
@@ -226,11 +228,11 @@ class Migration:
     ) -> DataFrame:
         """The final events of these base rows with the `BOOKKEEPING` columns, as the final table stores them.
 
-        The events of gathered rows come grouped by day.
+        The events of gathered rows come grouped by day. If the rows have a `NOTE`, that follows.
         """
         values = ("load_id", load_number, load_number, backfilled, COPY_DAY if is_gathered(base) else EVENT_DAY)
         extra = (f"{value} AS {name}" for name, value in zip(BOOKKEEPING, values) if name not in self.column_names)
-        return self.build_final(base, *extra, routes=routes)
+        return self.build_final(base, *extra, *({NOTE} & set(base.columns)), routes=routes)
 
     def base_events(self) -> DataFrame:
         """The base rows for reports: the saved table with `read_saved`, else straight from the raw tables.

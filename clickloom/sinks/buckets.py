@@ -20,7 +20,8 @@ COMPRESSION = "zstd"
 def write_bucketed(rows: DataFrame, column: str, buckets: int, path: str) -> None:
     """Write the rows to a new folder, one file per bucket."""
     with _passing_name(rows.sparkSession) as name:
-        rows.repartition(buckets, column).write.bucketBy(buckets, column).saveAsTable(name, "parquet", path=path)
+        writer = rows.repartition(buckets, column).write.bucketBy(buckets, column)
+        writer.saveAsTable(name, "parquet", path=path, compression=COMPRESSION)
 
 
 def read_bucketed(

@@ -174,7 +174,12 @@ class SavedTable:
         return self.read()
 
     def append(
-        self, rows: DataFrame, superseded: DataFrame | None = None, replaces: str | None = None, **notes: object
+        self,
+        rows: DataFrame,
+        superseded: DataFrame | None = None,
+        replaces: str | None = None,
+        grouped: bool = False,
+        **notes: object,
     ) -> None:
         """Add rows, creating the table if needed, and retire stored ones in the same step. No stored file is touched.
 
@@ -183,11 +188,11 @@ class SavedTable:
         """
         version = self.current
         if version is None:
-            self.publish(self.stage(rows), **notes)
+            self.publish(self.stage(rows, grouped), **notes)
             return
         if version.columns != dict(rows.dtypes) or version.layout.key != self.layout.key:
             raise ValueError(f"The new rows don't have the columns and key of {self.path}; replace the table instead")
-        part = self._write(rows, version.layout, superseded, replaces)
+        part = self._write(rows, version.layout, superseded, replaces, grouped)
         # A load that changes nothing must not push the backup out.
         if not (part.superseded or replaces) and (not part.size or self._scan(version, [part]).isEmpty()):
             self._remove_own_unused()

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from clickloom import Migration, SourceSelection
 from clickloom.jobs import migrate
 from clickloom.operators import gather
+from clickloom.plans import incremental
 from clickloom.sinks.documents import to_documents
 from clickloom.sinks.scratch import Scratch
 from tests.support import at, bag, rows_of
@@ -86,3 +87,15 @@ def test_documents_are_delivered_as_gzipped_lines(spark, scattered, settings, wi
 def test_clustered_events_are_shuffled_once(spark, scattered, settings, wide_shuffles):
     counts = migrate.write_clustered_events(spark, scattered.path, settings)
     assert rows_of(counts, "sum(event_count)") == [(7,)] and len(wide_shuffles) == 1
+
+
+@pytest.mark.parametrize("keep_null_ids", [False, True])
+def test_a_merged_load_is_shuffled_once(spark, scattered, settings, wide_shuffles, keep_null_ids):
+    migration = Migration(spark, scattered.path, settings.changed(keep_null_ids=keep_null_ids))
+    base, table = migration.build_base(), migration.final_table()
+    for number, source in enumerate(("shop", "web", "web"), start=1):
+        incremental.merge_load(migration, table, base.where(f"source_relation = '{source}.pages'"), number)
+    assert len(wide_shuffles) == 3 and len(table.part_names) == 2
+    assert bag(table.read()) == bag(migration.final_events())
+    loads = rows_of(table.read_stored().where("event_id IS NOT NULL"), "event_id", "first_load", "last_load")
+    assert sorted(loads) == [*((event_id, 1, 2) for event_id in "abcd"), ("shop", 1, 1), ("web", 2, 2)]
