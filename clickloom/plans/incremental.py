@@ -23,12 +23,15 @@ _COPY_RANK = f"""CAST(struct({COPY_ORDER})
 
 def append_load(migration: Migration, table: SavedTable, load: DataFrame, load_number: int) -> None:
     """Migrate a load of base rows and append the events whose id isn't stored yet."""
-    events = migration.stored_events(load, load_number)
     if not table.exists:
-        _continue(migration, table, load_number, events)
+        _start(migration, table, load, load_number)
         return
-    with staged(stored_rivals(migration, table, load).select(KEY)) as known:
-        _continue(migration, table, load_number, _keyed(events, table).join(known, KEY, "left_anti").drop(KEY))
+    with (
+        staged(_notes(stored_rivals(migration, table, load), "true")) as known,
+        migration.gathered(load, known) as rows,
+    ):
+        events = migration.stored_events(rows, load_number).where(f"{NOTE} IS NULL").drop(NOTE)
+        _continue(migration, table, load_number, events, grouped=is_gathered(rows))
 
 
 def merge_load(migration: Migration, table: SavedTable, load: DataFrame, load_number: int) -> None:
@@ -113,10 +116,6 @@ def reapply_rules(migration: Migration, table: SavedTable, base: DataFrame) -> D
     return changes.drop("outdated")
 
 
-def _keyed(events: DataFrame, table: SavedTable) -> DataFrame:
-    return events.selectExpr("*", f"{table.layout.key} AS {KEY}")
-
-
 def _notes(rivals: DataFrame, note: str) -> DataFrame:
     return rivals.selectExpr(f"{KEY} AS {COPY_KEY}", COPY_DAY, f"{note} AS {NOTE}")
 

@@ -99,3 +99,17 @@ def test_a_merged_load_is_shuffled_once(spark, scattered, settings, wide_shuffle
     assert bag(table.read()) == bag(migration.final_events())
     loads = rows_of(table.read_stored().where("event_id IS NOT NULL"), "event_id", "first_load", "last_load")
     assert sorted(loads) == [*((event_id, 1, 2) for event_id in "abcd"), ("shop", 1, 1), ("web", 2, 2)]
+
+
+def test_an_appended_load_is_shuffled_once(spark, scattered, settings, wide_shuffles):
+    tied = (scattered.raw("web.pages", "tied", load_id=None, timestamp=at(days=day)) for day in (2, 0, 1))
+    scattered.add("web_pages", *tied)
+    migration = Migration(spark, scattered.path, settings)
+    base, table = migration.build_base(), migration.final_table()
+    shop, web = (base.where(f"source_relation = '{source}.pages'") for source in ("shop", "web"))
+    for number, load in enumerate((shop, web, web), start=1):
+        incremental.append_load(migration, table, load, number)
+    assert len(wide_shuffles) == 3 and len(table.part_names) == 2
+    added = migration.build_final(web).where("event_id = 'web'")
+    assert bag(table.read(where="NOT event_id <=> 'tied'")) == bag(migration.build_final(shop)) + bag(added)
+    assert rows_of(table.read(where="event_id = 'tied'"), "derived_tstamp") == [(at(),)]
