@@ -11,7 +11,7 @@ from clickloom.functions.expressions import literal
 from clickloom.functions.times import within
 from clickloom.operators.classify import COPY_ORDER, DATED_COPY_ORDER, name_events, route
 from clickloom.operators.gather import COPY_DAY, COPY_KEY, EVENT_DAY, NOTE, is_gathered
-from clickloom.operators.lookups import same_key
+from clickloom.operators.lookups import same_key, small_lookup
 from clickloom.plans.migration import BASE_TABLE, Migration
 from clickloom.settings import TimeRange
 from clickloom.sinks.scratch import materialize, staged
@@ -111,8 +111,11 @@ def reapply_rules(migration: Migration, table: SavedTable, base: DataFrame) -> D
     )
     if not changes.isEmpty():
         wanted = changes.selectExpr("event_id", "new_relation AS source_relation").alias("wanted")
-        copies = base.alias("copy").join(wanted, same_key("copy", "wanted", *wanted.columns), "left_semi")
-        table.append(migration.stored_events(copies), changes.select("outdated.*"), **table.notes)
+        affected = base.join(small_lookup(wanted.select("source_relation").distinct()), "source_relation", "left_semi")
+        copies = affected.alias("copy").join(wanted, same_key("copy", "wanted", *wanted.columns), "left_semi")
+        with staged(copies) as changed, migration.gathered(changed) as rows:
+            events = migration.stored_events(rows)
+            table.append(events, changes.select("outdated.*"), grouped=is_gathered(rows), **table.notes)
     return changes.drop("outdated")
 
 

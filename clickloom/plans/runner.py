@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from clickloom.concurrency import side_by_side
 from clickloom.operators.caps import some_rows
 from clickloom.operators.conform import objects_as_json
+from clickloom.operators.gather import is_gathered
 from clickloom.plans import views as lasting_views
 from clickloom.plans.migration import BASE_TABLE, Migration
 from clickloom.settings import SourceSelection
@@ -70,7 +71,9 @@ def run_migration(
         notes = {"sources": migration.source_names()}
     else:
         notes = {"sources": base_table.notes["sources"], "base": base_table.part_names}
-    return MigrationResult(base, final_table.replace(migration.stored_events(base, routes=routes), **notes))
+    with migration.gathered(base) as rows:
+        final = final_table.replace(migration.stored_events(rows, routes=routes), is_gathered(rows), **notes)
+    return MigrationResult(base, final)
 
 
 def save_base(migration: Migration, name: str = BASE_TABLE) -> DataFrame:

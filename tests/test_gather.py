@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from clickloom import Migration, SourceSelection
-from clickloom.jobs import migrate
+from clickloom.jobs import maintain, migrate
 from clickloom.operators import gather
 from clickloom.plans import incremental
 from clickloom.sinks.documents import to_documents
@@ -113,3 +113,12 @@ def test_an_appended_load_is_shuffled_once(spark, scattered, settings, wide_shuf
     added = migration.build_final(web).where("event_id = 'web'")
     assert bag(table.read(where="NOT event_id <=> 'tied'")) == bag(migration.build_final(shop)) + bag(added)
     assert rows_of(table.read(where="event_id = 'tied'"), "derived_tstamp") == [(at(),)]
+
+
+def test_a_rule_change_shuffles_the_table_and_the_changes_once(spark, scattered, settings, wide_shuffles):
+    scattered.rename("shop.pages", "page_ping", 1, active=None)
+    changes = maintain.reapply_changed_rules(spark, scattered.path, settings)
+    assert bag(changes, "event_id", "new_relation") == {(each, "shop.pages"): 1 for each in (*"abcd", "shop", None)}
+    assert len(wide_shuffles) == 2
+    revised = Migration(spark, scattered.path, settings.changed(use_draft_rules=True))
+    assert bag(revised.final_table().read()) == bag(revised.final_events())
