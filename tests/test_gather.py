@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from clickloom import Migration, SourceSelection
-from clickloom.jobs import maintain, migrate
+from clickloom.jobs import enrich, maintain, migrate
 from clickloom.operators import gather
 from clickloom.plans import incremental
 from clickloom.sinks.documents import to_documents
@@ -122,3 +122,11 @@ def test_a_rule_change_shuffles_the_table_and_the_changes_once(spark, scattered,
     assert len(wide_shuffles) == 2
     revised = Migration(spark, scattered.path, settings.changed(use_draft_rules=True))
     assert bag(revised.final_table().read()) == bag(revised.final_events())
+
+
+def test_nested_events_are_shuffled_once_and_stored_compactly(spark, scattered, settings, wide_shuffles):
+    scattered.static("web.pages", "ui_element", '[{"name":"menu"}]')
+    members = enrich.publish_nested_contexts(spark, scattered.path, settings)
+    assert bag(members, "ui_name") == {("menu",): 6, (None,): 1} and len(wide_shuffles) == 1
+    files = Path(settings.output_dir, "prod", "nested_events").rglob("part-*")
+    assert {file.suffixes[-2] for file in files} == {".zstd"}
