@@ -130,3 +130,15 @@ def test_nested_events_are_shuffled_once_and_stored_compactly(spark, scattered,
     assert bag(members, "ui_name") == {("menu",): 6, (None,): 1} and len(wide_shuffles) == 1
     files = Path(settings.output_dir, "prod", "nested_events").rglob("part-*")
     assert {file.suffixes[-2] for file in files} == {".zstd"}
+
+
+@pytest.mark.parametrize("keep_null_ids", [False, True])
+def test_the_final_table_gets_its_day_folders_from_one_shuffle(
+    spark, scattered, settings, wide_shuffles, keep_null_ids
+):
+    settings = settings.changed(keep_null_ids=keep_null_ids)
+    final = migrate.build_final_events(spark, scattered.path, settings)
+    assert len(wide_shuffles) == 1
+    assert bag(final) == bag(Migration(spark, scattered.path, settings).final_events())
+    places = rows_of(final.where("derived_tstamp IS NOT NULL"), "to_date(derived_tstamp)", "input_file_name()")
+    assert places and all(f"/event_date={day}/" in file for day, file in places)
