@@ -13,8 +13,9 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType, VariantType
 
-from clickloom.functions.expressions import named
+from clickloom.functions.expressions import named, quoted
 from clickloom.operators.lookups import local_rows, small_lookup
 from clickloom.sinks.scratch import Scratch
 
@@ -23,6 +24,10 @@ EVENT_DAY = "to_date(derived_tstamp)"
 # The day comes first, so that rows leave a window in the order that a writer of day folders needs.
 AMONG_COPIES = f"PARTITION BY {COPY_DAY}, {COPY_TASK}, {COPY_KEY}"
 ROWS_PER_TASK = 400_000
+# A task sorts all its rows. If they outgrow its memory, they go to disk a second time.
+BYTES_PER_TASK = 64 * 2**20
+# About what its key, its route and its place in the sort add to a row.
+_RANKING_BYTES = 200
 # A key with more copies than this is thinned out before the shuffle.
 CROWD = 10_000
 
@@ -39,22 +44,27 @@ def gather_copies(base: DataFrame, key: str, notes: DataFrame | None = None) ->
     `notes` give the best copy of a `COPY_KEY`, which lies on their `COPY_DAY`, a `NOTE`. They travel in the same
     shuffle, where a join would need another.
 
-    Rows that fill at most half a task stay as they are, since finding their stand-ins costs more than it saves.
+    Up to half of `ROWS_PER_TASK`, rows stay as they are, since finding their stand-ins costs more than it saves.
     """
-    sizes = day_sizes(base)
-    if sum(sizes.values()) <= ROWS_PER_TASK // 2:
+    if base.count() <= ROWS_PER_TASK // 2:
         if notes is not None:
             base = base.join(notes, F.expr(f"{key} = {COPY_KEY}"), "left").drop(COPY_KEY, COPY_DAY)
         yield base
         return
     with Scratch(base.sparkSession) as scratch:
-        rows, tasks = deal_copies(base, key, sizes, scratch, notes)
+        rows, tasks = deal_copies(base, key, day_sizes(base), scratch, notes)
         yield rows.repartitionById(tasks, COPY_TASK)
 
 
 def day_sizes(base: DataFrame) -> dict[date | None, int]:
-    """The number of base rows on each day, in the order of the calendar."""
-    return dict(sorted(base.groupBy(F.expr(EVENT_DAY)).count().collect(), key=lambda size: str(size[0])))
+    """The bytes that each day's base rows take while they are sorted, in the order of the calendar.
+
+    However narrow a row is, it counts as one of the `ROWS_PER_TASK` that fill a task.
+    """
+    columns = (_bytes_of(quoted(column.name), column.dataType) for column in base.schema)
+    size = f"greatest({_sum_of([str(_RANKING_BYTES), *columns])}, {BYTES_PER_TASK // ROWS_PER_TASK})"
+    sizes = base.groupBy(F.expr(EVENT_DAY)).agg(F.expr(f"sum({size})")).collect()
+    return dict(sorted(sizes, key=lambda size: str(size[0])))
 
 
 def deal_copies(
@@ -73,13 +83,28 @@ def deal_copies(
         rows = rows.unionByName(notes, allowMissingColumns=True)
 
     *starts, total = accumulate(sizes.values(), initial=0)
-    tasks = max(-(-total // ROWS_PER_TASK), min(len(sizes), spark.sparkContext.defaultParallelism), 1)
-    days = local_rows(spark, [*zip(sizes, sizes.values(), starts)], "counted_day date, day_rows long, day_start long")
-    task = f"int((day_start + pmod(xxhash64({COPY_KEY}), day_rows)) DIV {total // tasks + 1})"
+    tasks = max(-(-total // BYTES_PER_TASK), min(len(sizes), spark.sparkContext.defaultParallelism), 1)
+    days = local_rows(spark, [*zip(sizes, sizes.values(), starts)], "counted_day date, day_size long, day_start long")
+    task = f"int((day_start + pmod(xxhash64({COPY_KEY}), day_size)) DIV {total // tasks + 1})"
     dealt = rows.join(F.broadcast(days), F.expr(f"{COPY_DAY} <=> counted_day")).withColumn(COPY_TASK, F.expr(task))
     return dealt.drop(*days.columns), tasks
 
 
+def _bytes_of(value: str, kind: DataType) -> str:
+    """About how many bytes a value takes in memory: eight, and its content if that varies in length."""
+    if isinstance(kind, StructType):
+        return _sum_of(["8", *(_bytes_of(f"{value}.{quoted(member.name)}", member.dataType) for member in kind)])
+    if isinstance(kind, ArrayType | MapType | VariantType):
+        return _bytes_of(f"string({value})", StringType())
+    return f"(8 + coalesce(octet_length({value}), 0))" if isinstance(kind, StringType | BinaryType) else "8"
+
+
+def _sum_of(terms: list[str]) -> str:
+    """Halving keeps the expression shallow for tables with hundreds of columns."""
+    middle = len(terms) // 2
+    return f"({_sum_of(terms[:middle])} + {_sum_of(terms[middle:])})" if middle else terms[0]
+
+
 def _first_copies(copies: DataFrame, scratch: Scratch) -> DataFrame:
     """For the keys that are crowded or lie on several days: each relation's `first_copy`, `days` and `copies`.
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from clickloom import Migration, SourceSelection
 from clickloom.jobs import enrich, maintain, migrate
 from clickloom.operators import gather
+from clickloom.operators.nested import nest_contexts, payload_members
 from clickloom.plans import incremental
 from clickloom.sinks.documents import to_documents
 from clickloom.sinks.scratch import Scratch
@@ -142,3 +143,24 @@ def test_the_final_table_gets_its_day_folders_from_one_shuffle(
     assert bag(final) == bag(Migration(spark, scattered.path, settings).final_events())
     places = rows_of(final.where("derived_tstamp IS NOT NULL"), "to_date(derived_tstamp)", "input_file_name()")
     assert places and all(f"/event_date={day}/" in file for day, file in places)
+
+
+@pytest.mark.parametrize("payload", ["text", "named_struct('title', text)", "array(text)", "binary(text)"])
+def test_no_task_gets_more_bytes_than_it_can_sort_in_memory(spark, payload):
+    width = "if(id < 50000, 10000, 10) AS width"
+    time = "if(id < 50000, TIMESTAMP_NTZ '2024-12-10 12:00:00', NULL) AS derived_tstamp"
+    keys = ["string(id) AS event_id", "'web.pages' AS source_relation", "id AS load_id"]
+    texts = spark.range(100_000).selectExpr(*keys, time, width, "repeat('x', width) AS text")
+    base = texts.selectExpr("* EXCEPT (text)", f"{payload} AS payload")
+    with Scratch(spark) as scratch:
+        rows, _ = gather.deal_copies(base, "event_id", gather.day_sizes(base), scratch)
+        assert rows.count() == 100_000
+        sizes = [size for _, size in rows.groupBy(gather.COPY_TASK).sum("width").collect()]
+    assert max(sizes) <= 64 * 2**20 and len(sizes) <= 9
+
+
+def test_nested_events_are_the_same_however_small_the_tasks(spark, scattered, settings, monkeypatch):
+    scattered.static("web.pages", "ui_element", '[{"name":"menu"}]')
+    plain = nest_contexts(Migration(spark, scattered.path, settings).final_events(), settings)
+    monkeypatch.setattr(gather, "BYTES_PER_TASK", 1000)
+    assert bag(enrich.publish_nested_contexts(spark, scattered.path, settings)) == bag(payload_members(plain, settings))
