@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 
 from clickloom.functions.text import SOURCE
 from clickloom.operators.classify import route
-from clickloom.operators.gather import COPY_KEY, COPY_TASK, day_sizes, deal_copies
+from clickloom.operators.gather import COPY_KEY, COPY_TASK, SPLIT_BYTES, day_sizes, deal_copies
 from clickloom.plans.migration import Migration, final_layout
 from clickloom.reports.validation import AcceptanceTargets
+from clickloom.session import splits_of_at_most
 from clickloom.settings import SourceSelection
 from clickloom.sinks.buckets import numbered_buckets
 from clickloom.sinks.scratch import Scratch
@@ -37,7 +38,7 @@ def base_by_source(migration: Migration, selections: Iterable[SourceSelection])
     names = {name for sources in selections for name in migration.source_names(sources)}
     base = migration.build_base(SourceSelection(include=tuple(names))).where(str(bool(names)))
     key = final_layout(migration.settings).key
-    with Scratch(migration.spark) as scratch:
+    with Scratch(migration.spark) as scratch, splits_of_at_most(migration.spark, SPLIT_BYTES):
         rows, tasks = deal_copies(base, key, day_sizes(base), scratch)
         rows = rows.selectExpr(f"* EXCEPT ({COPY_KEY})", f"{SOURCE} AS source_folder")
         with numbered_buckets(rows, COPY_TASK, tasks, scratch.new_path(), partition_by=["source_folder"]) as saved:

@@ -1,6 +1,8 @@
 """A Spark session for running the jobs on their own; the library also works in any session it is given."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -25,3 +27,22 @@ def open_session(master: str | None = None, options: Mapping[str, str] | None =
     """Get or create a session. Without `master`, the cluster is the one that spark-submit names."""
     builder = SparkSession.builder.appName("clickloom").config(map={**SESSION_OPTIONS, **(options or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def splits_of_at_most(spark: SparkSession, size: int) -> Iterator[None]:
+    """Inside the block, the session reads files in splits of at most so many bytes. A smaller setting stays."""
+    option = "spark.sql.files.maxPartitionBytes"
+    number, unit = re.match(r"(\d+)([bkmgtp]?)", spark.conf.get(option).strip().lower()).groups()
+    if int(number) * 1024 ** "bkmgtp".index(unit or "b") <= size:
+        yield
+        return
+    chosen = spark.conf.get(option, None)
+    spark.conf.set(option, size)
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(option)
+        else:
+            spark.conf.set(option, chosen)

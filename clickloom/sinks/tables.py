@@ -26,6 +26,8 @@ from clickloom.sinks.folders import Folder, OwnFolder
 
 KEY, PART = "stored_key", "stored_part"
 MAX_PARTS = 8
+# Readers can split a file only between its row groups.
+ROWS_PER_GROUP = 100_000
 
 
 @dataclass(frozen=True)
@@ -53,7 +55,8 @@ class FileLayout:
             rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        rows.write.parquet(path, partitionBy=list(self.partition_by), compression=COMPRESSION)
+        writer = rows.write.option("parquet.block.row.count.limit", ROWS_PER_GROUP)
+        writer.parquet(path, partitionBy=list(self.partition_by), compression=COMPRESSION)
 
 
 @dataclass(frozen=True)

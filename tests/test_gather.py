@@ -12,8 +12,10 @@ from clickloom.jobs import enrich, maintain, migrate
 from clickloom.operators import gather
 from clickloom.operators.nested import nest_contexts, payload_members
 from clickloom.plans import incremental
+from clickloom.session import splits_of_at_most
 from clickloom.sinks.documents import to_documents
 from clickloom.sinks.scratch import Scratch
+from clickloom.sinks.tables import SavedTable
 from tests.support import at, bag, rows_of
 
 
@@ -164,3 +166,31 @@ def test_nested_events_are_the_same_however_small_the_tasks(spark, scattered, se
     plain = nest_contexts(Migration(spark, scattered.path, settings).final_events(), settings)
     monkeypatch.setattr(gather, "BYTES_PER_TASK", 1000)
     assert bag(enrich.publish_nested_contexts(spark, scattered.path, settings)) == bag(payload_members(plain, settings))
+
+
+def test_one_large_saved_file_is_sent_by_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    keys = ["sha2(string(id), 512) AS event_id", "'web.pages' AS source_relation", "id AS load_id"]
+    rows = session.range(0, 800_000, 1, 1).selectExpr(*keys, "TIMESTAMP_NTZ '2024-12-10 12:00:00' AS derived_tstamp")
+    base = SavedTable(session, str(tmp_path / "base")).replace(rows)
+
+    def rows_per_split():
+        splits = base.selectExpr("spark_partition_id() AS split")
+        return [count for _, count in splits.groupBy("split").count().collect()]
+
+    with gather.gather_copies(base, "event_id"):
+        sent = rows_per_split()
+    assert sum(sent) == 800_000 and max(sent) <= 300_000
+    assert rows_per_split() == [800_000]
+
+
+@pytest.mark.parametrize(("chosen", "inside"), [(None, "4096"), ("1G", "4096"), ("5000", "4096"), ("2kb", "2kb")])
+def test_the_split_size_is_only_lowered_and_comes_back_after_a_failure(spark, chosen, inside):
+    session, option = spark.newSession(), "spark.sql.files.maxPartitionBytes"
+    if chosen:
+        session.conf.set(option, chosen)
+    with pytest.raises(InterruptedError), splits_of_at_most(session, 4096):
+        assert session.conf.get(option) == inside
+        raise InterruptedError
+    assert session.conf.get(option, None) == chosen
