@@ -88,14 +88,21 @@ def token_file_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Remove all passages of at least 400 bytes that occur twice, and report what is left of every document."""
-    cleaned = remove_repeats(read_table(spark, sf_dir, "documents").select(doc_id(), whole_text()), window_bytes=400)
+    """Remove all passages of at least 400 bytes that occur twice, and report what is left of every document.
+
+    A repeated passage of over 50 words can have fewer bytes than that. `n_repeated_passages` and `n_repeated_bytes`
+    count all such passages and their bytes, whether they are removed or not.
+    """
+    docs = read_table(spark, sf_dir, "documents").select(doc_id(), whole_text())
+    cleaned = remove_repeats(docs, window_bytes=400, window_words=51, keep_words=True)
     return cleaned.selectExpr(
         "doc_id",
         "bigint(octet_length(text)) AS n_bytes",
         "bigint(octet_length(text) - octet_length(kept)) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "bigint(size(word_spans)) AS n_repeated_passages",
+        "aggregate(word_spans, 0L, (total, span) -> total + span.end - span.start) AS n_repeated_bytes",
     )
 
 

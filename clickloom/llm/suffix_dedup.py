@@ -37,6 +37,7 @@ def remove_repeats(
     whole_characters: bool = False,
     anchor_segments: int = 2048,
     window_words: int | None = None,
+    keep_words: bool = False,
 ) -> DataFrame:
     """Remove each byte that lies in a string of `window_bytes` which also starts at another place.
 
@@ -46,7 +47,8 @@ def remove_repeats(
     `kept` is valid text. See `repeated_spans` for `anchor_segments`.
 
     With `window_words`, every run of so many words that also starts at another place is removed too, however few bytes
-    it has. Words are split at ASCII white space, of any kind and amount, and compared with A-Z lowered.
+    it has. Words are split at ASCII white space, of any kind and amount, and compared with A-Z lowered. With
+    `keep_words`, these runs are listed apart, as `word_spans`, and have no effect on `spans` and `kept`.
 
     A null text is empty, and texts of any length are searched whole. A repeated row is a copy like any other, and
     rows with null or shared ids are told apart by their texts. An empty table gives an empty result.
@@ -57,18 +59,24 @@ def remove_repeats(
         pairs = zip(texts, spans.to_pylist())
         return pa.array((_without(text.as_py(), runs, whole_characters) for text, runs in pairs), pa.binary())
 
-    keyed = docs.select(doc_key(), F.struct("*").dropFields("spans", "kept").alias("document"))
-    joined = keyed.join(repeated_spans(docs, window_bytes, anchor_segments, window_words), "doc_key", "left")
-    marked = joined.selectExpr("document.*", "coalesce(spans, array()) AS spans")
+    found = repeated_spans(docs, window_bytes, anchor_segments, window_words, keep_words)
+    lists = found.drop("doc_key").columns
+    keyed = docs.select(doc_key(), F.struct("*").dropFields(*lists, "kept").alias("document"))
+    joined = keyed.join(found, "doc_key", "left")
+    marked = joined.selectExpr("document.*", *(f"coalesce({name}, array()) AS {name}" for name in lists))
     text = whole_text().cast("binary")
     # Only texts with something to cut travel to Python, which keeps its batches small.
     return marked.withColumn("kept", F.coalesce(cut_out(F.when(F.size("spans") > 0, text), "spans"), text))
 
 
 def repeated_spans(
-    docs: DataFrame, window_bytes: int = 400, anchor_segments: int = 2048, window_words: int | None = None
+    docs: DataFrame,
+    window_bytes: int = 400,
+    anchor_segments: int = 2048,
+    window_words: int | None = None,
+    keep_words: bool = False,
 ) -> DataFrame:
-    """The `doc_key` and `spans` of the documents from which `remove_repeats` removes anything.
+    """The `doc_key`, `spans` and any `word_spans` of the documents in which `remove_repeats` finds anything.
 
     No suffix array takes more than `anchor_segments` segments of one anchor, which bounds the memory of a task.
     """
@@ -92,11 +100,12 @@ def repeated_spans(
                     contested = contested.where("NOT of_words")
             is_crowded = (F.col("variants") > anchor_segments) & F.lit(anchor_bytes < window_bytes)
             matched = _matched_spans(contested.join(anchors.where(~is_crowded), "anchor"), window_bytes)
-            found += [copied, scratch.save(matched)]
+            found += [copied, scratch.save(matched).withColumn("of_words", F.lit(False))]
             if anchors.where(is_crowded).isEmpty():
-                return materialize(_maximal_runs(union_all(found)))
+                return materialize(_maximal_runs(union_all(found), keep_words))
             crowded = contested.join(anchors.where(is_crowded), "anchor", "left_semi")
             segments, anchor_bytes = split_segments(crowded, window_bytes, anchor_bytes)
+            segments = segments.withColumn("of_words", F.lit(False))
 
 
 def _fold_copies(segments: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -118,7 +127,7 @@ def _fold_copies(segments: DataFrame, scratch: Scratch) -> tuple[DataFrame, Data
     copied = candidates.join(variants.where("copies > 1"), variant, "left_semi")
     contested = variants.join(anchors, "anchor", "left_semi").select(*variant, "first.*")
     # Repeated rows share a key, so their spans are folded before they meet in that key's window.
-    return copied.selectExpr("doc_key.*", "start", "start + length AS end").distinct(), contested, anchors
+    return copied.selectExpr("doc_key.*", "start", "start + length AS end", "of_words").distinct(), contested, anchors
 
 
 def _matched_words(segments: DataFrame, window_words: int, scratch: Scratch) -> DataFrame:
@@ -127,7 +136,7 @@ def _matched_words(segments: DataFrame, window_words: int, scratch: Scratch) ->
     windows = scratch.save(find_word_segments(stretches, window_words, window_words))
     repeated = scratch.save(windows.groupBy("anchor", "digest").count().where("count > 1").drop("count"))
     matched = windows.join(repeated, repeated.columns, "left_semi")
-    return matched.selectExpr("doc_key.*", "start", "start + length AS end")
+    return matched.selectExpr("doc_key.*", "start", "start + length AS end", "true AS of_words")
 
 
 def _matched_spans(segments: DataFrame, window_bytes: int) -> DataFrame:
@@ -196,15 +205,22 @@ def _repeats_in(regions: list[dict], window_bytes: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(spans, _SPAN)
 
 
-def _maximal_runs(spans: DataFrame) -> DataFrame:
-    in_text = Window.partitionBy("doc_id", "text_hash").orderBy("start", "end")
-    reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
-    so_far = in_text.rowsBetween(Window.unboundedPreceding, 0)
-    opening = spans.withColumn("opens", F.col("start") > reached)
-    runs = opening.withColumn("run", F.count_if("opens").over(so_far)).groupBy("doc_id", "text_hash", "run")
+def _maximal_runs(spans: DataFrame, keep_words: bool) -> DataFrame:
+    one_list = ["doc_id", "text_hash", "stays"]
+    in_list = Window.partitionBy(*one_list).orderBy("start", "end")
+    reached = F.max("end").over(in_list.rowsBetween(Window.unboundedPreceding, -1))
+    so_far = in_list.rowsBetween(Window.unboundedPreceding, 0)
+    # One shuffle by text serves both the windows and the grouping.
+    by_text = spans.withColumn("stays", F.col("of_words") & F.lit(keep_words)).repartition("doc_id", "text_hash")
+    opening = by_text.withColumn("opens", F.col("start") > reached)
+    runs = opening.withColumn("run", F.count_if("opens").over(so_far)).groupBy(*one_list, "run")
     merged = runs.agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
-    listed = merged.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_list("span")).alias("spans"))
-    return listed.select(F.struct("doc_id", "text_hash").alias("doc_key"), "spans")
+    listed = merged.groupBy("doc_id", "text_hash").agg(
+        F.expr("sort_array(collect_list(span) FILTER (WHERE NOT stays)) AS spans"),
+        F.expr("sort_array(collect_list(span) FILTER (WHERE stays)) AS word_spans"),
+    )
+    keyed = listed.select(F.struct("doc_id", "text_hash").alias("doc_key"), "spans", "word_spans")
+    return keyed if keep_words else keyed.drop("word_spans")
 
 
 def _without(text: bytes, spans: list[dict], whole_characters: bool) -> bytes:

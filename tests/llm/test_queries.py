@@ -70,13 +70,25 @@ def test_shards_report_sizes_and_checksums(spark, folder):
 def test_duplicate_runs_report_fingerprints_and_what_is_left(spark, folder):
     prints = sorted(rows_of(queries.simhash_duplicates(spark, folder), "doc_id", "fingerprint"))
     assert prints == [(number, f"{plain_fingerprint(text):016x}") for number, text in enumerate(TEXTS)]
-    left = []
-    for number, spans, kept in plain_removal(list(enumerate(TEXTS)), 400):
+    left, rows = [], list(enumerate(TEXTS))
+    for (number, spans, kept), (_, passages, _) in zip(plain_removal(rows, 400), plain_removal(rows, 2**30, 51)):
         removed = sum(end - start for start, end in spans)
-        left.append((number, len(kept) + removed, removed, len(spans), sha256(kept).hexdigest()))
+        repeated = len(passages), sum(end - start for start, end in passages)
+        left.append((number, len(kept) + removed, removed, len(spans), sha256(kept).hexdigest(), *repeated))
     assert sorted(rows_of(queries.repeated_passages(spark, folder))) == left and left[32][2] > 400
 
 
+def test_repeated_passages_of_over_50_words_are_reported_even_if_too_short_to_remove(spark, tmp_path):
+    words = [f"w{number}" for number in range(101)]
+    longer, shorter, wide = " ".join(words[:51]), " ".join(words[51:]), prose("wide", 120)
+    rows = list(enumerate([f"one {longer} two", f"three {longer}", f"a {shorter} b", f"c {shorter} d", wide, wide]))
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    report = queries.repeated_passages(spark, str(tmp_path)).orderBy("doc_id")
+    size = len(wide.encode())
+    expected = [(0, 1, len(longer))] * 2 + [(0, 0, 0)] * 2 + [(size, 1, size)] * 2
+    assert rows_of(report, "n_removed", "n_repeated_passages", "n_repeated_bytes") == expected
+
+
 def test_token_runs_report_the_checksums_of_the_ids(spark, folder):
     ids = list(map(token_ids, TEXTS))
     expected = zip(range(len(ids)), accumulate(map(len, ids), initial=0), map(len, ids), map(checksum, ids))

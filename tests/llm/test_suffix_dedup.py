@@ -86,6 +86,25 @@ def test_removal_by_words_equals_counting_every_window(spark, words, anchor_segm
     assert found == Counter(plain_removal(rows, 400, words))
 
 
+@pytest.mark.parametrize("anchor_segments", [2, 2048])
+def test_kept_runs_of_words_are_listed_and_change_no_removal(spark, anchor_segments):
+    passage = prose("passage", 90).split()
+    rows = [
+        *((size, f"{prose(size, 30)} {' '.join(passage[:size])} {prose(-size, 30)}") for size in range(45, 90)),
+        *((1, "a " * 51), (2, "b\t" * 52), (3, "=" * 401), (4, f"{prose(4, 51)} | {prose(4, 51)}")),
+        *awkward_rows(),
+    ]
+    options = {"window_words": 51, "keep_words": True, "anchor_segments": anchor_segments}
+    cleaned = remove_repeats(documents(spark, rows).selectExpr("*", "'theirs' AS word_spans"), 400, **options)
+    found = Counter(
+        (doc_id, kept, *(tuple(tuple(span.values()) for span in spans) for spans in both))
+        for doc_id, kept, *both in rows_of(cleaned, "doc_id", "kept", "spans", "word_spans")
+    )
+    # No text fills a window this wide, which leaves the words alone to match.
+    expected = zip(plain_removal(rows, 400), plain_removal(rows, 2**30, 51))
+    assert found == Counter((doc_id, kept, spans, listed) for (doc_id, spans, kept), (_, listed, _) in expected)
+
+
 def test_whole_characters_leave_valid_text_and_other_columns_stay(spark):
     docs = documents(spark, [(1, "aé0123456789éb"), (2, "cũ0123456789èd")])
     cleaned = remove_repeats(docs, 10, whole_characters=True)
