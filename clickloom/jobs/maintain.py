merge_late_copies: plan each load from one narrow outline

Symptom: Merging a large load scanned all raw tables six times, and a load delivered again was shuffled in full only to be dropped.
Evidence: On 0.1 GB, four loads made 23 passes over the raw tables; the count, day sizes, two searches for scattered copies and the look-up of stored ids each started from the raw rows.
Fix: One read saves five columns of the load and those steps use them; whole rows are read once more to be written, and not at all if the outline shows nothing new or better.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2970 -> 2403 s, shuffle 6.35 -> 5.54 GB, spill 0.00 -> 0.00 GB, read 14.42 -> 8.95 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 206 -> 172 MB; at 6 GB of input CPU 9673 -> 7460 s, shuffle 38.21 -> 33.34 GB, spill 0.00 -> 0.00 GB, read 86.25 -> 53.48 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 3045 -> 2270 s, shuffle 6.32 -> 5.51 GB, spill 0.00 -> 0.00 GB, read 14.38 -> 8.92 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 206 -> 172 MB.

@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.functions.times import within
+from clickloom.operators.gather import outlined
 from clickloom.plans import incremental
 from clickloom.plans.migration import Migration
 from clickloom.plans.runner import base_behind, run_migration
@@ -116,7 +117,8 @@ def merge_loads(migration: Migration, loads: Iterable[Load]) -> DataFrame:
     """Merge these loads in turn into the final table and summarize its events."""
     table = migration.final_table()
     for number, rows in loads:
-        incremental.merge_load(migration, table, rows, number)
+        with outlined(rows) as outline:
+            incremental.merge_load(migration, table, rows, number, outline)
     return table.read_stored().select(*summary_columns(migration.settings), "first_load", "last_load")
 
 

@@ -5,16 +5,20 @@ be repeated without effect. A load meets the history in the table's bucketed key
 only its own events are written.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
+
 from pyspark.sql import DataFrame
 
 from clickloom.functions.expressions import literal
 from clickloom.functions.times import within
 from clickloom.operators.classify import COPY_ORDER, DATED_COPY_ORDER, name_events, route
-from clickloom.operators.gather import COPY_DAY, COPY_KEY, EVENT_DAY, NOTE, is_gathered
+from clickloom.operators.gather import COPY_DAY, COPY_KEY, EVENT_DAY, NOTE, OUTLINE_SPLIT_BYTES, Outline, is_gathered
 from clickloom.operators.lookups import same_key, small_lookup
 from clickloom.plans.migration import BASE_TABLE, Migration
+from clickloom.session import splits_of_at_most
 from clickloom.settings import TimeRange
-from clickloom.sinks.scratch import materialize, staged
+from clickloom.sinks.scratch import Scratch, materialize, staged
 from clickloom.sinks.tables import KEY, PART, SavedTable
 
 _COPY_RANK = f"""CAST(struct({COPY_ORDER})
@@ -34,24 +38,28 @@ def append_load(migration: Migration, table: SavedTable, load: DataFrame, load_n
         _continue(migration, table, load_number, events, grouped=is_gathered(rows))
 
 
-def merge_load(migration: Migration, table: SavedTable, load: DataFrame, load_number: int) -> None:
+def merge_load(
+    migration: Migration, table: SavedTable, load: DataFrame, load_number: int, outline: Outline | None = None
+) -> None:
     """Migrate a load of base rows, insert its new ids, and replace stored events of which it has a better copy.
 
-    Whatever the loads and their order, each id ends up with the event that a full rebuild gives it.
+    Whatever the loads and their order, each id ends up with the event that a full rebuild gives it. Given its
+    `outline`, the load is read at most once.
     """
     if not table.exists:
-        _start(migration, table, load, load_number)
+        _start(migration, table, load, load_number, outline)
         return
-    with (
-        staged(stored_rivals(migration, table, load)) as rivals,
-        migration.gathered(load, _notes(rivals, "struct(beaten, first_load)")) as rows,
-    ):
-        winners = (
-            migration.stored_events(rows, load_number)
-            .where(f"{NOTE}.beaten IS NOT FALSE")
-            .selectExpr(f"* EXCEPT ({NOTE}, first_load)", f"least({NOTE}.first_load, first_load) AS first_load")
-        )
-        _continue(migration, table, load_number, winners, rivals.where("beaten"), grouped=is_gathered(rows))
+    with _staged_rivals(migration, table, load, outline, "*") as rivals:
+        beaten = rivals.where("beaten")
+        if outline and beaten.isEmpty() and _is_all_stored(table, outline, rivals.select(KEY)):
+            load, outline = load.limit(0), None
+        with migration.gathered(load, _notes(rivals, "struct(beaten, first_load)"), outline) as rows:
+            winners = (
+                migration.stored_events(rows, load_number)
+                .where(f"{NOTE}.beaten IS NOT FALSE")
+                .selectExpr(f"* EXCEPT ({NOTE}, first_load)", f"least({NOTE}.first_load, first_load) AS first_load")
+            )
+            _continue(migration, table, load_number, winners, beaten, grouped=is_gathered(rows))
 
 
 def stored_rivals(migration: Migration, table: SavedTable, load: DataFrame) -> DataFrame:
@@ -119,12 +127,35 @@ def reapply_rules(migration: Migration, table: SavedTable, base: DataFrame) -> D
     return changes.drop("outdated")
 
 
+@contextmanager
+def _staged_rivals(
+    migration: Migration, table: SavedTable, load: DataFrame, outline: Outline | None, *columns: str
+) -> Iterator[DataFrame]:
+    """Inside the block, these columns of a load's `stored_rivals`, found from its outline if it has one."""
+    rivals = stored_rivals(migration, table, outline.rows if outline else load).select(*columns)
+    with Scratch(migration.spark) as scratch:
+        with splits_of_at_most(migration.spark, OUTLINE_SPLIT_BYTES) if outline else nullcontext():
+            saved = scratch.save(rivals)
+        yield saved
+
+
 def _notes(rivals: DataFrame, note: str) -> DataFrame:
     return rivals.selectExpr(f"{KEY} AS {COPY_KEY}", COPY_DAY, f"{note} AS {NOTE}")
 
 
-def _start(migration: Migration, table: SavedTable, load: DataFrame, load_number: int) -> None:
-    with migration.gathered(load) as rows:
+def _is_all_stored(table: SavedTable, outline: Outline, found: DataFrame) -> bool:
+    """Whether it is certain that a load has no keys but those that were `found` in the table, as after a restart.
+
+    Counting its keys takes a shuffle, which is worth it only if the found ones account for half of its rows.
+    """
+    stored = found.distinct().count()
+    return 2 * stored >= outline.count and stored == outline.rows.selectExpr(table.layout.key).distinct().count()
+
+
+def _start(
+    migration: Migration, table: SavedTable, load: DataFrame, load_number: int, outline: Outline | None = None
+) -> None:
+    with migration.gathered(load, outline=outline) as rows:
         _continue(migration, table, load_number, migration.stored_events(rows, load_number), grouped=is_gathered(rows))
 
 

@@ -20,7 +20,7 @@ from clickloom.operators import classify
 from clickloom.operators.conform import RAW_SOURCE, conform, union_all
 from clickloom.operators.context_rules import conditional_rules, inline_rules, rules_by_relation, static_rules
 from clickloom.operators.contexts import attach_contexts
-from clickloom.operators.gather import COPY_DAY, EVENT_DAY, NOTE, gather_copies, is_gathered
+from clickloom.operators.gather import COPY_DAY, EVENT_DAY, NOTE, Outline, gather_copies, is_gathered
 from clickloom.operators.lookups import small_lookup
 from clickloom.presets import DEFAULTS
 from clickloom.settings import Settings, SourceSelection
@@ -204,9 +204,11 @@ class Migration:
         wanted = conformed.where(f"{of_source} AND {within('derived_tstamp', self.settings.time_range)}")
         return wanted.drop("raw_source").join(self.selected(sources), "source_relation", "left_semi")
 
-    def gathered(self, base: DataFrame, notes: DataFrame | None = None) -> AbstractContextManager[DataFrame]:
+    def gathered(
+        self, base: DataFrame, notes: DataFrame | None = None, outline: Outline | None = None
+    ) -> AbstractContextManager[DataFrame]:
         """These base rows as `gather_copies` arranges them for building whole events."""
-        return gather_copies(base, final_layout(self.settings).key, notes)
+        return gather_copies(base, final_layout(self.settings).key, notes, outline)
 
     def survivors(
         self, base: DataFrame, routes: DataFrame | None = None, order: str = classify.COPY_ORDER
