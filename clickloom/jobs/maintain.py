append_new_events: plan each load from one narrow outline

Symptom: Appending a large load scanned all raw tables six times, and a load whose ids were all stored was still shuffled in full.
Evidence: On 0.1 GB, four loads made 23 passes over the raw tables, of which only four built events; the rest counted, sized, ranked or looked up the same rows.
Fix: Those steps now use the load's saved outline of five columns, and whole rows are not read again if it shows that every id is stored.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2808 -> 2355 s, shuffle 6.16 -> 5.35 GB, spill 0.00 -> 0.00 GB, read 14.24 -> 8.78 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 206 -> 172 MB; at 6 GB of input CPU 9486 -> 6824 s, shuffle 37.04 -> 32.19 GB, spill 0.00 -> 0.00 GB, read 84.86 -> 52.12 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 2819 -> 2104 s, shuffle 6.14 -> 5.33 GB, spill 0.00 -> 0.00 GB, read 14.20 -> 8.74 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 206 -> 172 MB.

@@ -109,7 +109,8 @@ def append_loads(migration: Migration, loads: Iterable[Load]) -> DataFrame:
     """Append these loads in turn to the final table and summarize its events."""
     table = migration.final_table()
     for number, rows in loads:
-        incremental.append_load(migration, table, rows, number)
+        with outlined(rows) as outline:
+            incremental.append_load(migration, table, rows, number, outline)
     return table.read_stored().selectExpr(*summary_columns(migration.settings), "first_load AS load_number")
 
 

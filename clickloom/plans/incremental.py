@@ -25,17 +25,22 @@ _COPY_RANK = f"""CAST(struct({COPY_ORDER})
     AS struct<priority long, no_rule boolean, pattern string, relation string, load_id long>)"""
 
 
-def append_load(migration: Migration, table: SavedTable, load: DataFrame, load_number: int) -> None:
-    """Migrate a load of base rows and append the events whose id isn't stored yet."""
+def append_load(
+    migration: Migration, table: SavedTable, load: DataFrame, load_number: int, outline: Outline | None = None
+) -> None:
+    """Migrate a load of base rows and append the events whose id isn't stored yet.
+
+    Given its `outline`, the load is read at most once.
+    """
     if not table.exists:
-        _start(migration, table, load, load_number)
+        _start(migration, table, load, load_number, outline)
         return
-    with (
-        staged(_notes(stored_rivals(migration, table, load), "true")) as known,
-        migration.gathered(load, known) as rows,
-    ):
-        events = migration.stored_events(rows, load_number).where(f"{NOTE} IS NULL").drop(NOTE)
-        _continue(migration, table, load_number, events, grouped=is_gathered(rows))
+    with _staged_rivals(migration, table, load, outline, KEY, COPY_DAY) as known:
+        if outline and _is_all_stored(table, outline, known.select(KEY)):
+            load, outline = load.limit(0), None
+        with migration.gathered(load, _notes(known, "true"), outline) as rows:
+            events = migration.stored_events(rows, load_number).where(f"{NOTE} IS NULL").drop(NOTE)
+            _continue(migration, table, load_number, events, grouped=is_gathered(rows))
 
 
 def merge_load(

@@ -69,3 +69,19 @@ def test_a_load_without_a_new_id_still_brings_its_better_copies(spark, arrivals,
     migration = Migration(spark, arrivals.path, settings)
     loads = maintain.cut_into_loads(migration.build_base().where("event_id = 'a'"), {1: EARLY, 2: LATE})
     assert bag(maintain.merge_loads(migration, loads), "source_relation", "last_load") == {("web.click", 2): 1}
+
+
+def test_an_append_reads_a_load_twice_and_a_repeated_or_empty_one_once(spark, arrivals, settings, either_plan, reads):
+    stored = maintain.append_new_events(spark, arrivals.path, settings, {1: EARLY, 2: LATE, 3: LATE, 4: EMPTY})
+    assert bag(stored, "event_id", "source_relation", "derived_tstamp", "load_number") == {
+        ("", "web.click", None, 1): 1,
+        ("a", "web.tracks", at(), 1): 1,
+        ("b", "web.tracks", at(days=6), 2): 1,
+        (None, "web.click", at(), 1): 1,
+    }
+    assert reads("web_actions") == 2 + 2 + 1 + 1
+
+
+def test_loads_without_a_selected_source_give_an_empty_table(spark, warehouse, settings):
+    warehouse.add("web_actions", warehouse.raw("web.tracks", "a"))
+    assert maintain.append_new_events(spark, warehouse.path, settings, {1: EARLY, 2: LATE}).isEmpty()
