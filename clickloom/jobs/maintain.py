@@ -53,7 +53,8 @@ def monitor_ongoing_migration(
     final = migration.final_table()
     refresh_summary(migration, final)
     for number, rows in cut_into_loads(migration.build_base(), loads):
-        incremental.merge_load(migration, final, rows, number)
+        with outlined(rows) as outline:
+            incremental.merge_load(migration, final, rows, number, outline)
         refresh_summary(migration, final)
     return migration.table(LOG_TABLE).read()
 

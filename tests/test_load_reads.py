@@ -85,3 +85,16 @@ def test_an_append_reads_a_load_twice_and_a_repeated_or_empty_one_once(spark, ar
 def test_loads_without_a_selected_source_give_an_empty_table(spark, warehouse, settings):
     warehouse.add("web_actions", warehouse.raw("web.tracks", "a"))
     assert maintain.append_new_events(spark, warehouse.path, settings, {1: EARLY, 2: LATE}).isEmpty()
+
+
+def test_a_monitored_load_is_read_twice_and_a_repeated_one_once(spark, arrivals, settings, either_plan, reads):
+    log = maintain.monitor_ongoing_migration(spark, arrivals.path, settings, {0: EMPTY, 1: EARLY, 2: LATE, 3: LATE})
+    assert bag(log) == {
+        (1, None, "web.click", 1, 0, 0, 1): 1,
+        (1, at().date(), "web.click", 1, 0, 0, 1): 1,
+        (1, at().date(), "web.tracks", 1, 0, 0, 1): 1,
+        (2, at().date(), "web.tracks", 0, 0, 0, -1): 1,
+        (2, at(days=1).date(), "web.click", 1, 0, 0, 1): 1,
+        (2, at(days=6).date(), "web.tracks", 1, 0, 0, 1): 1,
+    }
+    assert reads("web_actions") == 2 + 2 + 2 + 1
